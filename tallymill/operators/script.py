@@ -1,25 +1,32 @@
 """Passing rows through an external program."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.sql_text import quote_name, quote_text
 
+NULL_MARKER = r"\N"
+
 
 def transform_with_script(rows: DataFrame, command: str, output_schema: str, delimiter: str = "\t") -> DataFrame:
-    r"""Pipe each partition through ``command`` as delimited lines, and type what it prints.
+    """Pipe each partition through ``command`` as delimited lines, and type what it prints.
 
-    ``\N`` stands for null in both directions. The job fails if the command ends with an error,
-    if a value holds the delimiter or a line break, or if a printed field doesn't fit its type.
+    ``NULL_MARKER`` stands for null in both directions. The job fails if the command ends with an
+    error, if a value holds the delimiter or a line break, or if a printed field doesn't fit its type.
     """
-    fields = StructType.fromDDL(output_schema).fields
     sent = rows.select(*(_as_field(name, delimiter) for name in rows.columns))
-    row_format = f"ROW FORMAT DELIMITED FIELDS TERMINATED BY {quote_text(delimiter)}"
-    outputs = ", ".join(f"{quote_name(field.name)} STRING" for field in fields)
-    select = f"SELECT TRANSFORM(*) {row_format} USING {quote_text(command)} AS ({outputs}) {row_format}"
+    # Output comes back as whole lines, because Spark would take its delimiter for a pattern.
+    select = (
+        f"SELECT TRANSFORM(*) ROW FORMAT DELIMITED FIELDS TERMINATED BY {quote_text(delimiter)} "
+        f"USING {quote_text(command)} AS (line STRING) ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\n'"
+    )
     printed = rows.sparkSession.sql(select.replace("{", "{{").replace("}", "}}") + " FROM {sent}", sent=sent)
-    return printed.select(*(_typed(field) for field in fields))
+    fields = printed.select(F.split("line", re.escape(delimiter)).alias("fields"))
+    columns = enumerate(StructType.fromDDL(output_schema))
+    return fields.select(*(_typed(F.get("fields", position), column) for position, column in columns))
 
 
 def _as_field(name: str, delimiter: str) -> Column:
@@ -29,7 +36,7 @@ def _as_field(name: str, delimiter: str) -> Column:
     return F.when(breaks_line, F.raise_error(complaint)).otherwise(text).alias(name)
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(quote_name(field.name))
-    complaint = F.concat(F.lit(f"The script's {field.name} is no {field.dataType.simpleString()}: "), text)
-    return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), F.raise_error(complaint))).alias(field.name)
+def _typed(field: Column, column: StructField) -> Column:
+    complaint = F.concat(F.lit(f"The script's {column.name} is no {column.dataType.simpleString()}: "), field)
+    value = F.coalesce(field.try_cast(column.dataType), F.raise_error(complaint))
+    return F.when(field != NULL_MARKER, value).alias(column.name)

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.paths import base_name, parent_path
+from tallymill.functions.paths import base_name, parent_path, path_depth
 from tallymill.functions.sql_text import quote_name, table_name
 from tallymill.sources.catalog import describe_table
 from tallymill.sources.folders import Location, literal_path
 
 PartitionSpec = Mapping[str, str | None]
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# How folder names spell a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class FileTable:
@@ -51,21 +52,24 @@ class FileTable:
 
         ``partition_key`` identifies a file's partition, and ``relative_path`` is its directory.
         """
+        spec, columns = spec or {}, self.info.partition_columns
         root = Location(self.spark, self.info.location)
-        schema = self.spark.table(self.name).schema
-        fields = [*StructType.fromDDL(_BINARY_FILE), *(schema[name] for name in self.info.partition_columns)]
         listing = self.spark.read.load(
-            literal_path(self._narrowest_folder(root, spec or {}).path),
-            "binaryFile",
-            StructType(fields),
-            basePath=root.path,
+            literal_path(self._narrowest_folder(root, spec).path), "binaryFile", recursiveFileLookup=True
+        )
+        file = F.struct(
+            parent_path(F.substr("path", F.lit(len(root.path) + 2))).alias("relative_path"),
+            base_name(F.col("_metadata.file_path")).alias("file_name"),
+            F.col("length").alias("file_size"),
         )
-        path = F.col("_metadata.file_path")
-        return listing.where(self.matching(spec or {})).select(
-            self.partition_key().alias("partition_key"),
-            F.substring_index(parent_path(path), "/", -len(self.info.partition_columns)).alias("relative_path"),
-            base_name(path).alias("file_name"),
-            F.col("_metadata.file_size").alias("file_size"),
+        folder = F.col("_file.relative_path")
+        schema = self.spark.table(self.name).schema
+        values = {name: _folder_value(folder, level).try_cast(schema[name].dataType) for level, name in enumerate(columns)}
+        return (
+            listing.select(file.alias("_file"))
+            .withColumns(values)
+            .where((path_depth(folder) == len(columns)) & self.matching(spec))
+            .select(self.partition_key().alias("partition_key"), "_file.*")
         )
 
     def adopt_file_columns(self, spec: PartitionSpec) -> None:
@@ -90,3 +94,9 @@ class FileTable:
                 break
             folder = child
         return folder
+
+
+def _folder_value(relative_path: Column, level: int) -> Column:
+    """Read the value from one ``column=value`` folder of a path. A plus sign in it is not an escape."""
+    escaped = F.regexp_extract(F.get(F.split(relative_path, "/"), level), "(?s)=(.*)", 1)
+    return F.nullif(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), F.lit(_NULL_PARTITION))

@@ -18,7 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallymill-"))
     return context.getCheckpointDir()

@@ -1,8 +1,10 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -33,6 +35,40 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+class SimulatedStop(Exception):
+    """Stands for a job that is killed at an awkward moment."""
+
+
+def stop(*_args: object, **_kwargs: object) -> None:
+    raise SimulatedStop
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def forget_last_batch(progress: Path) -> None:
+    """Make a stream look as if it had stopped between storing its last batch and recording that."""
+    last = max((path for path in (progress / "commits").iterdir() if path.name.isdigit()), key=lambda p: int(p.name))
+    for path in list(last.parent.iterdir()):
+        if path.name.lstrip(".").partition(".")[0] == last.name:
+            path.unlink()
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -77,6 +113,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, expected.fetchall())
 
 
+def assert_quantile(estimate: int, values: list[int], rank: float) -> None:
+    """Check that an estimate is one of the values, and within one percent of the wanted rank."""
+    assert estimate in values
+    assert sum(value < estimate for value in values) / len(values) <= rank + 0.01
+    assert sum(value <= estimate for value in values) / len(values) >= rank - 0.01
+
+
 def write_tree(root: Path, entries: Mapping[str, bytes | None]) -> str:
     """Create files with the given bytes, and directories for None."""
     root.mkdir(parents=True, exist_ok=True)
