@@ -1,5 +1,7 @@
 """Exact integer parsing and arithmetic, with or without Spark's ANSI mode."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,8 @@ def truncated_mean(total: Column, count: Column) -> Column:
     """Divide a wide total by a count toward zero, so -7/2 is -3. A count of zero gives null."""
     # Decimal division is slow, and needed only by the rare total beyond 64 bits.
     return F.when(count > 0, F.coalesce(quotient(total.try_cast("bigint"), count), quotient(total, count)))
+
+
+def is_among(name: str, values: Collection[int]) -> Column:
+    """Like ``isin``, without its call into the JVM for each of possibly thousands of integers."""
+    return F.expr(f"{name} IN ({', '.join(f'{value:d}' for value in values)})") if values else F.lit(False)

@@ -7,7 +7,7 @@ only the segments it has read, appends that land meanwhile stay, and running rea
 import math
 from dataclasses import replace
 
-from tallymill.plans.compaction import TARGET_FILE_BYTES
+from tallymill.plans.packing import TARGET_FILE_BYTES
 from tallymill.sources.folders import Location
 from tallymill.sources.store import Store, Table
 

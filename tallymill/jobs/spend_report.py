@@ -6,10 +6,12 @@ Rows keep their sum and count, so later transactions correct an average exactly.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import is_among
 from tallymill.operators import spend
 from tallymill.operators.joins import join_spread
+from tallymill.operators.upsert import add_stored_totals
 from tallymill.sources.store import Batch, Store, Table, Transaction
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize_and_total
 
 _REPORT = Table(
     "spend_windows",
@@ -61,12 +63,7 @@ def _upsert_windows(transaction: Transaction, transactions: DataFrame) -> None:
     """Write the windows that ``transactions`` touch, reading only those hours of the stored report."""
     sums = spend.window_sums(transactions)
     if transaction.segments(_REPORT):
-        added = materialize(sums)
-        hours = added.agg(F.collect_set("window_hour")).first()[0]
-        stored = transaction.read(_REPORT, F.col("window_hour").isin(hours))
-        sums = added.join(stored, ["account_id", "window_hour"], "left").select(
-            "account_id",
-            "window_hour",
-            *((added[name] + F.zeroifnull(stored[name])).alias(name) for name in ("amount_sum", "txn_count")),
-        )
+        added, hours = materialize_and_total(sums, F.collect_set("window_hour"))
+        stored = transaction.read(_REPORT, is_among("window_hour", hours))
+        sums = add_stored_totals(added, stored, ["account_id", "window_hour"])
     transaction.write(_REPORT, spend.with_averages(sums))

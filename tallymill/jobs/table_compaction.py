@@ -12,6 +12,7 @@ partitions during step 3; for tables that are never quiet, see ``jobs.online_com
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,16 @@ from pyspark.sql.types import AtomicType, StructType, VariantType
 
 from tallymill.errors import VerificationError
 from tallymill.functions.numbers import wide_sum
-from tallymill.functions.paths import base_name
 from tallymill.functions.sql_text import quote_name
 from tallymill.operators.joins import join_spread
-from tallymill.operators.ordering import number_rows, sum_before
+from tallymill.operators.ordering import number_rows
 from tallymill.plans import compaction as plans
-from tallymill.session import local_rows, session_with
+from tallymill.plans.packing import TARGET_FILE_BYTES, group_by_size
+from tallymill.session import in_steps, local_rows, session_with
 from tallymill.sources.catalog import set_table_property, table_property
 from tallymill.sources.folders import Location, literal_path
 from tallymill.sources.table_files import FileTable, PartitionSpec
-from tallymill.workspace import ScratchFolder, materialize
+from tallymill.workspace import ScratchFolder, materialize, materialize_and_total
 
 PENDING_PROPERTY = "tallymill.compaction.pending"
 
@@ -51,7 +52,7 @@ _FILE_FOR_FILE = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "hive.exec.dynamic.partition.mode": "nonstrict",
 }
-_FILE_KEY = ["_partition", "_file"]
+_REQUEST = "table_id int, table_type string, file_num bigint, file_count bigint, dir_count bigint"
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,14 @@ def compact_table(
     partition_spec: PartitionSpec | None = None,
     file_num: int | None = None,
     *,
-    target_bytes: int = plans.TARGET_FILE_BYTES,
+    target_bytes: int = TARGET_FILE_BYTES,
+    partitions_per_step: int = 1000,
 ) -> CompactionResult:
     """Merge whole files, within their partitions, into ``file_num`` files or else by ``target_bytes``.
 
     ``partition_spec`` limits the work to some partitions; a value of None stands for every value.
-    Partitions with nothing to merge are left alone. A request that can't be met changes nothing
-    and is answered with its status.
+    Partitions with nothing to merge are left alone, and the others are replaced in steps, which
+    limits the extra space needed. A request that can't be met changes nothing and gets its status.
     """
     if file_num is not None and file_num < 0:
         raise ValueError("file_num must not be negative.")
@@ -90,60 +92,49 @@ def compact_table(
         return CompactionResult("bucketed")
     _finish_interrupted(table)
 
-    files = materialize(table.files(partition_spec).withColumn("table_id", F.lit(0)))
-    request = {"table_type": F.lit(table.info.table_type), "file_num": F.lit(file_num or 0)}
-    counts = files.agg(F.count("*").alias("file_count"), F.count_distinct("relative_path").alias("dir_count"))
-    status, before = counts.withColumns(request).select(plans.request_status(), "file_count").first()
-    if status == "by_size":
-        grouped = plans.group_by_size(files, target_bytes)
-    elif status == "by_count":
-        grouped = plans.group_by_count(local_rows(spark, [(0, file_num)], "table_id int, file_num int"), files)
-    else:
+    files, before, partitions = materialize_and_total(
+        table.files(partition_spec).withColumn("table_id", F.lit(0)), F.count("*"), F.size(F.collect_set("relative_path"))
+    )
+    request = local_rows(spark, [(0, table.info.table_type, file_num, before, partitions)], _REQUEST)
+    status = request.select(plans.request_status()).first()[0]
+    if status not in ("by_size", "by_count"):
         return CompactionResult(status, before, before)
+    plan = materialize(plans.group_by_count(request, files) if file_num else group_by_size(files, target_bytes))
 
-    tasks = _assign_tasks(materialize(grouped))
-    work = _describe_work(tasks)
-    if not work.files:
-        return CompactionResult("unchanged", before, before)
-    table.adopt_file_columns(partition_spec or {})
-    staging = _stage(table, _with_file_key(table, table.rows(work.partitions)), tasks, work.tasks, sources=tasks)
-    _replace(table, staging, expected=table.rows(work.partitions))
-    return CompactionResult("compacted", before, before - work.files + work.tasks)
-
-
-def _assign_tasks(grouped: DataFrame) -> DataFrame:
-    """Number the groups of the directories that shrink from 0, as ``_task``."""
     shrinking = (
-        grouped.groupBy("relative_path")
-        .agg((F.max("group_no") + 1).alias("groups"), F.count("*").alias("files"))
+        plan.groupBy("relative_path", "partition_key")
+        .agg(F.count("*").alias("files"), (F.max("group_no") + 1).alias("groups"))
         .where(F.col("groups") < F.col("files"))
     )
-    first_tasks = sum_before(shrinking, ["relative_path"], "groups", "first_task")
-    return join_spread(grouped, first_tasks, ["relative_path"]).select(
-        F.col("partition_key").alias("_partition"),
-        F.col("file_name").alias("_file"),
-        (F.col("first_task") + F.col("group_no")).alias("_task"),
+    after = before
+    for step in in_steps(shrinking, partitions_per_step):
+        _compact_partitions(table, plan, step)
+        after -= sum(partition.files - partition.groups for partition in step)
+    return CompactionResult("compacted" if after < before else "unchanged", before, after)
+
+
+def _compact_partitions(table: FileTable, plan: DataFrame, partitions: list[Row]) -> None:
+    """Rewrite some partitions, with a task for each of their groups."""
+    folders = [partition.relative_path for partition in partitions]
+    keys = [partition.partition_key for partition in partitions]
+    *first_tasks, task_count = accumulate((partition.groups for partition in partitions), initial=0)
+    offsets = local_rows(table.spark, zip(folders, first_tasks), "relative_path string, first_task bigint")
+    tasks = join_spread(plan, offsets, ["relative_path"]).select(
+        "partition_key", F.col("source_file").alias("_file"), (F.col("first_task") + F.col("group_no")).alias("_task")
     )
-
-
-def _describe_work(tasks: DataFrame) -> Row:
-    """Count files and tasks, and name the partitions, which Spark needs in order to prune the scan."""
-    return tasks.agg(
-        F.count("*").alias("files"), (F.max("_task") + 1).alias("tasks"), F.collect_set("_partition").alias("partitions")
-    ).first()
-
-
-def _with_file_key(table: FileTable, rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"_partition": table.partition_key(), "_file": base_name(F.input_file_name())})
+    table.adopt_file_columns(folders)
+    staging = _stage(table, table.rows(keys).withColumn("_file", table.source_file()), tasks, task_count, tasks)
+    _replace(table, staging, expected=table.rows(keys))
 
 
 def _stage(table: FileTable, rows: DataFrame, tasks: DataFrame, task_count: int, sources: DataFrame) -> ScratchFolder:
     """Write one file per task, and the list of the ``sources`` they replace, next to the table."""
     staging = ScratchFolder(Location(table.spark, table.info.location).parent, "_compaction")
     with staging.discarded_on_error() as folder:
-        sources.select(_FILE_KEY).write.parquet(f"{folder.path}/sources")
-        merged = join_spread(rows, tasks, _FILE_KEY).repartitionById(max(task_count, 1), F.col("_task").cast("int"))
-        merged.drop("_task", *_FILE_KEY).write.option("maxRecordsPerFile", 0).parquet(f"{folder.path}/rows")
+        sources.select("partition_key", "_file").write.parquet(f"{folder.path}/sources")
+        assigned = join_spread(rows, tasks.select("_file", F.col("_task").cast("int")), ["_file"])
+        merged = assigned.drop("_file").repartitionById(max(task_count, 1), "_task").drop("_task")
+        merged.write.option("maxRecordsPerFile", 0).parquet(f"{folder.path}/rows")
     return staging
 
 
@@ -188,23 +179,25 @@ def _finish_interrupted(table: FileTable) -> None:
     Location(spark, table.info.location).make_folder()
     schema = spark.table(table.name).schema
     sources = spark.read.parquet(literal_path(f"{folder}/sources"))
-    saved = _with_file_key(table, spark.read.schema(schema).parquet(literal_path(f"{folder}/rows")))
-    present = _with_file_key(table, table.rows(sources.agg(F.collect_set("_partition")).first()[0]))
-    saved_files, present_files = _file_contents(saved, schema), _file_contents(present, schema)
+    saved = spark.read.schema(schema).parquet(literal_path(f"{folder}/rows")).withColumn("_file", F.input_file_name())
+    keys = sources.agg(F.collect_set("partition_key")).first()[0]
+    present = table.rows(keys).withColumn("_file", table.source_file())
+    saved_files, present_files = _file_contents(table, saved, schema), _file_contents(table, present, schema)
 
     # Spark adds a partition's new files only after removing all its old ones. In such a partition,
     # a file with the same rows as a staged one came from the overwrite; any other new file was appended.
-    untouched = present_files.join(sources, _FILE_KEY, "left_semi").select("_partition")
-    copies = saved_files.join(untouched, "_partition", "left_anti")
-    appended = present_files.join(sources, _FILE_KEY, "left_anti").join(copies, ["_fingerprint", "_copy_no"], "left_anti")
+    untouched = present_files.join(sources, "_file", "left_semi").select("partition_key").distinct()
+    copies = saved_files.join(untouched, "partition_key", "left_anti")
+    new_files = present_files.join(sources, "_file", "left_anti")
+    appended = new_files.join(copies, ["_fingerprint", "_copy_no"], "left_anti").select("_file")
 
-    tasks = number_rows(saved_files.unionByName(appended).select(_FILE_KEY), _FILE_KEY, "_task")
-    rows = saved.unionByName(join_spread(present, appended, _FILE_KEY, "left_semi"))
-    staging = _stage(table, rows, tasks, tasks.count(), sources.union(present_files.select(_FILE_KEY)))
-    _replace(table, staging, expected=rows.drop(*_FILE_KEY))
+    tasks = number_rows(saved_files.select("_file").union(appended), ["_file"], "_task")
+    rows = saved.unionByName(join_spread(present, appended, ["_file"], "left_semi"))
+    staging = _stage(table, rows, tasks, tasks.count(), sources.union(present_files.select(sources.columns)))
+    _replace(table, staging, expected=rows.drop("_file"))
 
 
-def _file_contents(rows: DataFrame, schema: StructType) -> DataFrame:
+def _file_contents(table: FileTable, rows: DataFrame, schema: StructType) -> DataFrame:
     """Fingerprint each file, numbering files with equal rows as ``_copy_no``."""
-    files = materialize(rows.groupBy(_FILE_KEY).agg(_fingerprint(schema)))
-    return number_rows(files, ["_file"], "_copy_no", within=["_fingerprint"])
+    files = rows.groupBy("_file", table.partition_key().alias("partition_key")).agg(_fingerprint(schema))
+    return number_rows(materialize(files), ["_file"], "_copy_no", within=["_fingerprint"])

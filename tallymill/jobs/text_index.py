@@ -53,15 +53,16 @@ class TextIndex:
         stamp = {"revision": F.lit(revision)}
         if self._keeps_positions(transaction, positions):
             transaction.write(_POSITIONS, index.word_positions(lines).withColumns(stamp))
-        transaction.write(_POSTINGS, index.count_terms(lines).withColumns(stamp))
-        files = lines.select("file_id").distinct().join(transaction.read(_FILES), "file_id", "left")
+        # Lines without words leave a posting without one, so all files can be told from the postings.
+        written = transaction.write(_POSTINGS, index.count_terms(lines, keep_wordless=True).withColumns(stamp))
+        files = written.select("file_id").distinct().join(transaction.read(_FILES), "file_id", "left")
         transaction.write(_FILES, files.withColumns(stamp).fillna(revision, ["first_revision"]))
         transaction.commit()
         return revision
 
     def postings(self) -> DataFrame:
         """Return the current postings."""
-        return _current(self._store.begin(), _POSTINGS)
+        return _current(self._store.begin(), _POSTINGS, F.col("word").isNotNull())
 
     def postings_since(self, revision: int) -> DataFrame:
         """Return the current postings, and whether their file was kept, added or replaced since then."""
@@ -71,7 +72,8 @@ class TextIndex:
             .when(F.col("first_revision") > revision, "added")
             .otherwise("replaced")
         )
-        current = join_spread(transaction.read(_POSTINGS), transaction.read(_FILES), ["file_id", "revision"])
+        postings = transaction.read(_POSTINGS, F.col("word").isNotNull())
+        current = join_spread(postings, transaction.read(_FILES), ["file_id", "revision"])
         return current.select("word", "file_id", "occurrences", origin.alias("origin"))
 
     def search_all_words(self, searches: Mapping[int, str]) -> DataFrame:
@@ -109,7 +111,7 @@ class TextIndex:
         return kept
 
 
-def _current(transaction: Transaction, table: Table, where: Column | None = None) -> DataFrame:
+def _current(transaction: Transaction, table: Table, where: Column) -> DataFrame:
     return _without_replaced(transaction, transaction.read(table, where)).drop("revision")
 
 

@@ -1,19 +1,19 @@
 """Jobs that turn traffic logs into reports and tables."""
 
-from collections.abc import Collection, Iterator
-from itertools import islice
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import narrow, wide_sum
+from tallymill.functions.numbers import narrow
 from tallymill.operators import traffic
 from tallymill.operators.joins import join_spread
-from tallymill.session import local_rows
+from tallymill.operators.upsert import add_stored_totals
+from tallymill.session import in_steps, local_rows
 from tallymill.sources.folders import Location, literal_path
 from tallymill.sources.store import Store, Table
 from tallymill.sources.text_files import list_files, read_delimited, read_lines, write_delimited
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize_and_total
 
 _FLOWS = "up_flow bigint, down_flow bigint, sum_flow bigint"
 _TOTAL_COLUMNS = ("line_count", "up_flow", "down_flow", "sum_flow")
@@ -30,7 +30,7 @@ _MERGED_FILES = Table("merged_files", "file_path string")
 _COUNTED_LINES = Table(
     "counted_lines",
     "usage_day string, digest binary, phone string, up_flow bigint, down_flow bigint",
-    layout=lambda rows: rows.hint("rebalance").sortWithinPartitions("usage_day"),
+    layout=lambda rows: rows.sortWithinPartitions("usage_day"),
 )
 
 
@@ -88,38 +88,32 @@ def merge_new_logs(input_path: str, store: Store, files_per_commit: int = 100_00
     Identical valid lines count once, also across files and runs. Totals, counted lines and merged
     files change in one commit, so a run that stops can simply be repeated.
     """
+    unmerged = list_files(store.spark, input_path).join(store.read(_MERGED_FILES), "file_path", "left_anti")
     merged = 0
-    for paths in _unmerged_files(input_path, store, files_per_commit):
-        _merge_files(paths, store)
-        merged += len(paths)
+    for files in in_steps(unmerged.select("file_path").hint("rebalance"), files_per_commit):
+        _merge_files([file.file_path for file in files], store)
+        merged += len(files)
     return merged
 
 
-def _unmerged_files(input_path: str, store: Store, chunk_size: int) -> Iterator[list[str]]:
-    unmerged = list_files(store.spark, input_path).join(store.read(_MERGED_FILES), "file_path", "left_anti")
-    rows = unmerged.select("file_path").hint("rebalance").toLocalIterator()
-    while chunk := [row.file_path for row in islice(rows, chunk_size)]:
-        yield chunk
-
-
 def _merge_files(paths: list[str], store: Store) -> None:
     transaction = store.begin()
     lines = read_lines(store.spark, [literal_path(path) for path in paths]).withColumnRenamed("line", "raw_line")
-    offered = materialize(
+    distinct_lines = (
         traffic.valid_records(lines)
         .withColumns({"usage_day": traffic.usage_day(), "digest": traffic.line_digest()})
         .select("usage_day", "digest", "phone", "up_flow", "down_flow")
         .distinct()
     )
-    # A resent line carries its original time, so only the history of the offered days is read.
-    days = offered.agg(F.collect_set("usage_day")).first()[0]
-    counted = transaction.read(_COUNTED_LINES).where(F.col("usage_day").isin(days))
-    fresh = transaction.write(_COUNTED_LINES, offered.join(counted, "digest", "left_anti"))
-
-    added = traffic.flow_totals(fresh)
-    touched = transaction.read(TOTALS).join(added, "phone", "left_semi")
-    sums = (narrow(wide_sum(name)).alias(name) for name in _TOTAL_COLUMNS)
-    transaction.write(TOTALS, touched.unionByName(added).groupBy("phone").agg(*sums))
+    if transaction.segments(_COUNTED_LINES):
+        # A resent line carries its original time, so only the history of the offered days is read.
+        offered, days = materialize_and_total(distinct_lines, F.collect_set("usage_day"))
+        counted = transaction.read(_COUNTED_LINES, F.col("usage_day").isin(days))
+        distinct_lines = offered.join(counted, "digest", "left_anti")
+    added = traffic.flow_totals(transaction.write(_COUNTED_LINES, distinct_lines))
+
+    totals = add_stored_totals(added, transaction.read(TOTALS), TOTALS.keys)
+    transaction.write(TOTALS, totals.withColumns({name: narrow(F.col(name)) for name in _TOTAL_COLUMNS}))
     transaction.write(_MERGED_FILES, local_rows(store.spark, zip(paths), _MERGED_FILES.schema).coalesce(1))
     transaction.commit()
 

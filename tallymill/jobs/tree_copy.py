@@ -15,7 +15,7 @@ from tallymill.operators.joins import join_spread
 from tallymill.plans.copying import balance_by_size
 from tallymill.sources.file_tree import ENTRY_SCHEMA, Tree, TreeRoot, list_tree
 from tallymill.sources.folders import Location
-from tallymill.tasks import map_rows
+from tallymill.tasks import map_rows, ship_task_code
 from tallymill.workspace import ScratchFolder, materialize
 
 
@@ -142,4 +142,5 @@ def _move_to_backup(unwanted: DataFrame, target: str, backup: str, workers: int)
     children = unwanted.select("rel_path", parent_path(F.col("rel_path")).alias("parent"))
     moving = unwanted.where("target_is_dir").select(F.col("rel_path").alias("parent"))
     topmost = join_spread(children, moving, ["parent"], "left_anti").select("rel_path")
+    ship_task_code()
     topmost.repartition(workers, "rel_path").foreachPartition(move)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import quotient
 from tallymill.operators.joins import join_spread
 from tallymill.operators.ordering import number_rows, sum_before
+from tallymill.sizing import measured
 
 CELL_KEY = ("row_key", "col_family", "qualifier")
 
@@ -111,7 +112,7 @@ def changes_since(log: DataFrame, snapshot_time: Column) -> DataFrame:
         .when(~old["cell_value"].eqNullSafe(new["cell_value"]), "changed")
     )
     return (
-        join_spread(puts, deletions, ["row_key"], "left")
+        join_spread(puts, measured(deletions), ["row_key"], "left")
         .select(
             *CELL_KEY,
             change.alias("change_kind"),
@@ -148,12 +149,15 @@ def _version_of(log: DataFrame) -> list[str]:
 def _newest(log: DataFrame, op: str, keys: tuple[str, ...]) -> DataFrame:
     version = _version_of(log)
     rest = [name for name in log.columns if name not in ("op", *keys, *version)]
-    newest = log.where(F.col("op") == op).groupBy(*keys).agg(F.max(F.struct(*version, *rest)).alias("newest"))
+    # This aggregate sorts its input. Leading with a hash spares it comparing keys that begin alike.
+    groups = log.where(F.col("op") == op).groupBy(F.xxhash64(*keys), *keys)
+    newest = groups.agg(F.max(F.struct(*version, *rest)).alias("newest"))
     return newest.select(*keys, F.lit(op).alias("op"), "newest.*")
 
 
 def _deletion_times(log: DataFrame) -> DataFrame:
-    return log.where(F.col("op") == "delete").groupBy("row_key").agg(F.max("written_at").alias("deleted_at"))
+    deletes = log.where(F.col("op") == "delete")
+    return measured(deletes.groupBy("row_key").agg(F.max("written_at").alias("deleted_at")))
 
 
 def _survives(written_at: Column, deleted_at: Column) -> Column:

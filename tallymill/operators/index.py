@@ -13,9 +13,11 @@ from tallymill.functions.text import indexed_words, search_words
 PAGE_BITS = 16
 
 
-def count_terms(lines: DataFrame) -> DataFrame:
-    """Make the postings: how often each word occurs in each file."""
-    return _words(lines).groupBy("word", "file_id").agg(F.count("*").alias("occurrences"))
+def count_terms(lines: DataFrame, *, keep_wordless: bool = False) -> DataFrame:
+    """Make the postings. With ``keep_wordless``, lines without words are counted under a null word."""
+    explode = F.explode_outer if keep_wordless else F.explode
+    words = lines.select(explode(indexed_words(F.col("line_text"))).alias("word"), "file_id")
+    return words.groupBy("word", "file_id").agg(F.count("*").alias("occurrences"))
 
 
 def add_postings(postings: DataFrame) -> DataFrame:
@@ -66,12 +68,8 @@ def word_summaries(postings: DataFrame) -> DataFrame:
 
 def estimate_size(lines: DataFrame) -> DataFrame:
     """Estimate the index's words and postings in one pass that shuffles only sketches."""
-    return _words(lines).agg(
+    return lines.withColumn("word", F.explode(indexed_words(F.col("line_text")))).agg(
         F.count("*").alias("total_words"),
         F.hll_sketch_estimate(distinct_sketch("word")).alias("distinct_words"),
         F.hll_sketch_estimate(distinct_sketch("word", "file_id")).alias("posting_count"),
     )
-
-
-def _words(lines: DataFrame) -> DataFrame:
-    return lines.select(F.explode(indexed_words(F.col("line_text"))).alias("word"), "file_id")

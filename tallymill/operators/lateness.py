@@ -15,21 +15,16 @@ from tallymill.operators.spend import TRANSACTION_COLUMNS, complete, window_sums
 WATERMARK_DELAY_SECONDS = 5
 
 
-def with_frontier(transactions: DataFrame, arrival: str) -> DataFrame:
-    """Add ``frontier``: the newest time, in epoch microseconds, among rows with an earlier ``arrival``."""
-    newest = transactions.groupBy(arrival).agg(clock.epoch_micros(F.max("transaction_time")).alias("newest"))
-    frontiers = max_before(newest, [arrival], "newest", "frontier").drop("newest")
-    return join_spread(transactions, frontiers, [arrival])
-
-
 def late_messages(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """List the decoded messages whose ``batch_no`` came after some of their windows had closed."""
     valid = complete(messages).select("message_id", "batch_no", *TRANSACTION_COLUMNS)
+    batches = valid.groupBy("batch_no").agg(clock.epoch_micros(F.max("transaction_time")).alias("newest"))
+    frontiers = max_before(batches, ["batch_no"], "newest", "frontier")
     watermark = F.col("frontier") - delay_seconds * clock.MICROS_PER_SECOND
     # A message's windows end at each of the five full hours that follow its time.
     closed = clock.hour_of_micros(watermark) - clock.hour_number(F.col("transaction_time"))
     return (
-        with_frontier(valid, "batch_no")
+        join_spread(valid, frontiers, ["batch_no"])
         .where(closed > 0)
         .select(
             "message_id",
@@ -69,11 +64,14 @@ def watermark_tradeoff(transactions: DataFrame, delays_seconds: Sequence[int]) -
 
     Transactions are taken in order of ``received_at``. All delays are measured in the same pass.
     """
-    arrived = with_frontier(complete(transactions).select("received_at", "transaction_time"), "received_at")
-    time = F.col("transaction_time")
-    lags = arrived.select(
-        (F.col("frontier") - clock.epoch_micros(time)).alias("behind"),
-        (F.col("frontier") - clock.hour_number(time) * clock.MICROS_PER_HOUR).alias("hour_behind"),
+    times = complete(transactions).select(
+        "received_at", clock.epoch_micros(F.col("transaction_time")).alias("time"), F.spark_partition_id().alias("split")
+    )
+    # Rows that arrive together are taken oldest first, so none of them can make another late. That
+    # lets a crowded instant, and by their input split even equal rows, be shared among tasks.
+    behind = F.col("frontier") - F.col("time")
+    lags = max_before(times, times.columns, "time", "frontier").select(
+        behind.alias("behind"), (behind + F.pmod("time", F.lit(clock.MICROS_PER_HOUR))).alias("hour_behind")
     )
     outcomes = []
     for seconds in delays_seconds:

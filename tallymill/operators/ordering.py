@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_spread
-from tallymill.sizing import has_small_inputs
+from tallymill.sizing import has_small_inputs, measured
 from tallymill.workspace import materialize
 
 SLICE = "_slice"
@@ -57,7 +57,7 @@ def number_rows(
     if not within:
         return numbered
     starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
-    return join_spread(numbered, starts, within).select(
+    return join_spread(numbered, measured(starts), within).select(
         *rows.columns, (F.col(name) - F.col("_start")).alias(name)
     )
 
@@ -67,7 +67,7 @@ def sum_before(rows: DataFrame, order: Sequence[Column | str], value: str, name:
     slices = sorted_slices(rows, order)
     carried = F.coalesce(_from_earlier_slices(slices, F.sum(value), operator.add), F.lit(0))
     local = F.coalesce(F.sum(value).over(_earlier_in_slice()), F.lit(0))
-    return slices.select(*rows.columns, (carried + local).alias(name))
+    return _one_task_per_slice(slices).select(*rows.columns, (carried + local).alias(name))
 
 
 def max_before(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
@@ -75,7 +75,12 @@ def max_before(rows: DataFrame, order: Sequence[Column | str], value: str, name:
     slices = sorted_slices(rows, order)
     carried = _from_earlier_slices(slices, F.max(value), max)
     local = F.max(value).over(_earlier_in_slice())
-    return slices.select(*rows.columns, F.greatest(carried, local).alias(name))
+    return _one_task_per_slice(slices).select(*rows.columns, F.greatest(carried, local).alias(name))
+
+
+def _one_task_per_slice(slices: DataFrame) -> DataFrame:
+    count = slice_count(slices)
+    return slices.repartitionById(count, SLICE) if count > 1 else slices
 
 
 def _earlier_in_slice() -> WindowSpec:

@@ -27,18 +27,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     time, null unless that is 13 digits of epoch milliseconds.
     """
     fields = F.split(F.rtrim("raw_line", F.lit("\t")), "\t", DOWN_FIELD + 2)
-    up, down = parse_long(F.get("_fields", UP_FIELD)), parse_long(F.get("_fields", DOWN_FIELD))
-    valid = up.isNotNull() & down.isNotNull()
-    time = F.get("_fields", TIME_FIELD)
-    fault = F.when(F.size("_fields") <= DOWN_FIELD, "short").otherwise("bad_number")
-    millis = F.when(matches(time, "[0-9]{13}"), time.try_cast("bigint"))
-    return lines.withColumn("_fields", evaluated_once(fields)).select(
-        *lines.columns,
-        F.when(valid, "ok").otherwise(fault).alias("status"),
-        F.when(valid, F.get("_fields", PHONE_FIELD)).alias("phone"),
-        F.when(valid, up).alias("up_flow"),
-        F.when(valid, down).alias("down_flow"),
-        quotient(millis, _MILLIS_PER_HOUR).alias("logged_hour"),
+    picked = F.struct(
+        F.size("_fields").alias("count"),
+        F.get("_fields", TIME_FIELD).alias("time"),
+        F.get("_fields", PHONE_FIELD).alias("phone"),
+        parse_long(F.get("_fields", UP_FIELD)).alias("up_flow"),
+        parse_long(F.get("_fields", DOWN_FIELD)).alias("down_flow"),
+    )
+    record = F.col("_record")
+    valid = record["up_flow"].isNotNull() & record["down_flow"].isNotNull()
+    status = F.when(valid, "ok").when(record["count"] <= DOWN_FIELD, "short").otherwise("bad_number")
+    millis = F.when(matches(record["time"], "[0-9]{13}"), record["time"].try_cast("bigint"))
+    return (
+        lines.withColumn("_fields", fields)
+        .withColumn("_record", evaluated_once(picked))
+        .select(
+            *lines.columns,
+            status.alias("status"),
+            *(F.when(valid, record[name]).alias(name) for name in ("phone", "up_flow", "down_flow")),
+            quotient(millis, _MILLIS_PER_HOUR).alias("logged_hour"),
+        )
     )
 
 

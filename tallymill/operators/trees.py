@@ -3,12 +3,12 @@
 ``side`` names the tree that an entry belongs to. Its root has no row and the empty ``rel_path``.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.paths import join_path, parent_path, path_and_ancestors
+from tallymill.functions.paths import parent_path, path_and_ancestors
 from tallymill.operators.joins import join_spread
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize_and_total
 
 
 def describe_contents(entries: DataFrame) -> DataFrame:
@@ -90,13 +90,13 @@ def _directory_paths(directories: DataFrame) -> DataFrame:
     unsettled = None
     while True:
         ancestors = paths.toDF("above", "further_above", "prefix")
-        progress = Observation()
-        paths = materialize(
+        doubled = (
             join_spread(paths, ancestors, ["above"], "left")
             .where(F.col("above").isNull() | F.col("prefix").isNotNull())
-            .select("entry_id", F.col("further_above").alias("above"), F.concat_ws("/", "prefix", "path").alias("path"))
-            .observe(progress, F.count("above").alias("unsettled"))
+            .select("entry_id", "further_above", F.concat_ws("/", "prefix", "path"))
+            .toDF(*paths.columns)
         )
-        before, unsettled = unsettled, progress.get["unsettled"]
+        before = unsettled
+        paths, unsettled = materialize_and_total(doubled, F.count("above"))
         if unsettled in (0, before):
             return paths.where(F.col("above").isNull()).select("entry_id", "path")

@@ -23,9 +23,7 @@ _STRING_STARTING_WITH_BRACE = r'"(?=\{|\\u007[bB])'
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Report for each upload whether it can be loaded, and where its first bad element is."""
-    verdicts = _parse(uploads, _REQUIRED_MEMBERS).withColumn(
-        "good", evaluated_once(F.transform("elements", lambda element: _is_good(element["record"])))
-    )
+    verdicts = uploads.withColumn("good", evaluated_once(_verdicts()))
     first_bad = F.nullif(F.array_position("good", False), F.lit(0)) - 1
     status = (
         F.when(F.col("payload").isNull(), "missing")
@@ -44,29 +42,24 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 
 def good_students(uploads: DataFrame) -> DataFrame:
     """Return the elements that have a name and all required members, with their place in the upload."""
-    return (
-        _elements(uploads, _REQUIRED_MEMBERS)
-        .where(_is_good(F.col("element.record")))
-        .select("upload_id", "uploaded_at", "element_no", "element.record.*")
-    )
+    good = _elements(uploads, _REQUIRED_MEMBERS).where(_is_good(F.col("record")))
+    return good.select("upload_id", "uploaded_at", "element_no", "record.*")
 
 
 def rejected_input(uploads: DataFrame) -> DataFrame:
     """Return what ``good_students`` leaves out: whole payloads, and elements with their position."""
-    parsed = _parse(uploads, _REQUIRED_MEMBERS).withColumn("elements", evaluated_once(F.col("elements")))
-
-    def reject(element_no: Column, reason: Column, text: Column) -> Column:
-        return F.struct(element_no.cast("int").alias("element_no"), reason.alias("reason"), text.alias("text"))
-
-    def if_bad(element: Column, position: Column) -> Column:
-        return F.when(~_is_good(element["record"]), reject(position, F.lit("bad_element"), element["text"]))
-
-    payload_fault = F.when(F.col("payload").isNull(), "missing").otherwise("malformed")
-    rejects = F.coalesce(
-        F.array_compact(F.transform("elements", if_bad)),
-        F.array(reject(F.lit(None), payload_fault, F.col("payload"))),
+    faulty = uploads.withColumn("good", evaluated_once(_verdicts())).where(
+        F.col("good").isNull() | F.array_contains("good", False)
+    )
+    judged = F.arrays_zip("good", _parse_array(F.col("payload"), "string").alias("text"))
+    is_element = F.col("element_no").isNotNull()
+    reason = F.when(is_element, "bad_element").when(F.col("payload").isNull(), "missing").otherwise("malformed")
+    text = F.when(is_element, F.col("element.text")).otherwise(F.col("payload"))
+    return (
+        faulty.select("upload_id", "payload", F.posexplode_outer(judged).alias("element_no", "element"))
+        .where(~F.col("element.good").eqNullSafe(True))
+        .select("upload_id", "element_no", reason.alias("reason"), text.alias("text"))
     )
-    return parsed.select("upload_id", F.inline(rejects))
 
 
 def student_puts(students: DataFrame) -> DataFrame:
@@ -96,7 +89,7 @@ def student_puts(students: DataFrame) -> DataFrame:
 
 def upload_cells(uploads: DataFrame) -> DataFrame:
     """Flatten every member of both families of each named element into a cell."""
-    record = F.col("element.record")
+    record = F.col("record")
     usable = record["name"] != ""
     for family in STUDENT_FAMILIES:
         usable &= record[family].isNotNull()
@@ -133,35 +126,37 @@ def _last_of_each_key(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
 
+def _verdicts() -> Column:
+    return F.transform(_records(F.col("payload"), _REQUIRED_MEMBERS), _is_good)
+
+
 def _elements(uploads: DataFrame, record_schema: str) -> DataFrame:
-    return _parse(uploads, record_schema).select(
-        "upload_id", "uploaded_at", F.posexplode_outer("elements").alias("element_no", "element")
+    records = _records(F.col("payload"), record_schema)
+    return uploads.select("upload_id", "uploaded_at", F.posexplode(records).alias("element_no", "record"))
+
+
+def _records(payload: Column, record_schema: str) -> Column:
+    """Parse a payload to a record per element, null for one that is no object; null if it is malformed."""
+    # A string element that spells an object looks like one once unquoted. Parsing a copy in which
+    # such strings are defaced tells them apart.
+    shapes = _parse_array(F.regexp_replace(payload, _STRING_STARTING_WITH_BRACE, '"_'), "string")
+    one_by_one = F.zip_with(
+        _parse_array(payload, "string"),
+        shapes,
+        lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, record_schema)),
     )
+    # A single element that is no object fails the parse of the whole array, which is much faster.
+    return F.coalesce(_parse_array(payload, f"struct<{record_schema}>"), one_by_one)
 
 
-def _parse(uploads: DataFrame, record_schema: str) -> DataFrame:
-    """Add ``elements``: the ``text`` and parsed ``record`` of each element, or null for a bad payload.
+def _parse_array(payload: Column, element_type: str) -> Column:
+    """Parse text that is exactly one JSON array; anything else is null.
 
-    Elements are parsed one by one, so that a bad one doesn't take its neighbours with it.
+    The parser ignores whatever follows the first value. So the text is wrapped in an outer array,
+    where it must be directly followed by a tag that it can't contain itself: its own hash.
     """
-    payload = F.col("payload")
-    # The parser ignores whatever follows the first value. A payload is whole only if, wrapped in
-    # an array, it is directly followed by a tag that it can't contain itself.
     tag = F.xxhash64(payload).cast("string")
-    wrapped = F.from_json(
-        F.concat(F.lit("["), payload, F.lit(",["), tag, F.lit("]]")), "array<array<string>>", _STANDARD_JSON
-    )
-    texts = F.when(F.get("_wrapped", 1) == F.array(tag), F.get("_wrapped", 0))
-
-    # A string element that spells an object looks like one once unquoted. Where that may be the
-    # case, a second parse with such strings defaced tells them apart.
-    defaced = F.from_json(F.regexp_replace(payload, _STRING_STARTING_WITH_BRACE, '"_'), "array<string>")
-    shapes = F.when(payload.rlike(_STRING_STARTING_WITH_BRACE), defaced).otherwise(F.array())
-
-    def parse_element(text: Column, shape: Column) -> Column:
-        record = F.when(F.coalesce(shape, text).startswith("{"), F.from_json(text, record_schema))
-        return F.struct(text.alias("text"), record.alias("record"))
-
-    return uploads.withColumn("_wrapped", evaluated_once(wrapped)).select(
-        *uploads.columns, F.zip_with(texts, shapes, parse_element).alias("elements")
-    )
+    wrapped = F.concat(F.lit("["), payload, F.lit(',[{"name":'), tag, F.lit("}]]"))
+    parsed = F.array(F.from_json(wrapped, f"array<array<{element_type}>>", _STANDARD_JSON))
+    whole = F.filter(parsed, lambda arrays: F.get(arrays, 1).cast("string").contains(tag))
+    return F.get(F.get(whole, 0), 0)

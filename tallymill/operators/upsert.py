@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.numbers import widen
 from tallymill.functions.sql_text import quote_name
 
 
@@ -15,6 +16,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(quote_name(field.name)).cast(field.dataType) for field in schema))
 
 
+def add_stored_totals(added: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each new total the one stored for its key, if any. The sums are wide integers."""
+    totals = [name for name in added.columns if name not in keys]
+    earlier = stored.select(*keys, F.struct(*totals).alias("_stored"))
+    return added.join(earlier, list(keys), "left").select(
+        *keys, *((widen(name) + F.zeroifnull(F.col("_stored")[name])).alias(name) for name in totals)
+    )
+
+
 def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row of the last layer that has it.
 

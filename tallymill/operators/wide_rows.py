@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import quotient
+from tallymill.operators.cells import CELL_KEY
 from tallymill.operators.joins import join_spread
+from tallymill.sizing import measured
 
 CELLS_PER_PART = 10_000
 
@@ -28,7 +30,7 @@ def row_parts(cells: DataFrame, families: Sequence[str], cells_per_part: int = C
         for family in families
     ]
     return (
-        join_spread(cells.select("row_key", "col_family", "qualifier", "cell_value"), split_rows, ["row_key"], "left")
+        join_spread(cells.select(*CELL_KEY, "cell_value"), measured(split_rows), ["row_key"], "left")
         .fillna(1, ["part_count"])
         .groupBy("row_key", F.pmod(F.hash("qualifier"), "part_count").alias("part_no"), "part_count")
         .agg(F.count("*").alias("cell_count"), *maps)

@@ -14,12 +14,10 @@ from tallymill.functions.numbers import quotient
 from tallymill.operators.joins import join_spread
 from tallymill.operators.ordering import number_rows
 from tallymill.operators.ranking import top_rows
-from tallymill.plans.packing import pack_by_size
+from tallymill.plans.packing import DIRECTORY, TARGET_FILE_BYTES, group_by_size
+from tallymill.sizing import measured
 from tallymill.workspace import materialize
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-DIRECTORY = ("table_id", "relative_path")
-
 
 def data_files(listing: DataFrame) -> DataFrame:
     """Leave out marker and checksum files."""
@@ -38,8 +36,9 @@ def directory_sizes(files: DataFrame) -> DataFrame:
 
 def directory_stats(files: DataFrame) -> DataFrame:
     """Return ``directory_sizes`` with the number of files in the whole table."""
-    tables = files.groupBy("table_id").agg(F.count("*").alias("table_file_count"))
-    return join_spread(directory_sizes(files), tables, ["table_id"])
+    directories = measured(directory_sizes(files))
+    tables = directories.groupBy("table_id").agg(F.sum("file_count").alias("table_file_count"))
+    return join_spread(directories, tables, ["table_id"])
 
 
 def size_quantiles(files: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
@@ -97,7 +96,7 @@ def allocate_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     Every directory gets one file. The rest go by largest remainder in proportion to the further
     files it has now, so none gets more than it has.
     """
-    directories = directory_sizes(files).select(*DIRECTORY, "file_count")
+    directories = measured(directory_sizes(files).select(*DIRECTORY, "file_count"))
     tables = (
         _table_sizes(directories)
         .join(requests.select("table_id", "file_num"), "table_id")
@@ -123,7 +122,7 @@ def allocate_files(requests: DataFrame, files: DataFrame) -> DataFrame:
 def cut_into_groups(files: DataFrame, shares: DataFrame, unit: tuple[str, ...]) -> DataFrame:
     """Cut the ``file_count`` ordered files of each ``unit`` into ``file_share`` near-equal runs."""
     order = [name for name in ("relative_path", "file_name") if name not in unit]
-    numbered = number_rows(join_spread(files, shares, unit), order, "file_no", within=unit)
+    numbered = number_rows(join_spread(files, measured(shares), unit), order, "file_no", within=unit)
     group_no = quotient(F.col("file_no") * F.col("file_share"), F.col("file_count"))
     return numbered.select(*files.columns, group_no.alias("group_no"))
 
@@ -144,11 +143,6 @@ def group_by_count(requests: DataFrame, files: DataFrame) -> DataFrame:
     return cut_into_groups(files, allocate_files(requests, files), DIRECTORY)
 
 
-def group_by_size(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Pack each directory's files, in name order, into groups of at most ``target_bytes``."""
-    return pack_by_size(files, DIRECTORY, target_bytes)
-
-
 def plan_outputs(requests: DataFrame, files: DataFrame) -> DataFrame:
     """List the files to write for all requests that can run, each with a summary of its inputs."""
     allowed = requests.where(F.col("table_type") != "EXTERNAL")

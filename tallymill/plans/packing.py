@@ -10,30 +10,34 @@ slices, and a directory that spans several is packed in three steps:
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.ordering import POSITION, SLICE, slice_count, sorted_slices
+from tallymill.operators.ordering import SLICE, slice_count, sorted_slices
+from tallymill.tasks import ship_task_code
 
-_DIRECTORY = "_directory"
-_WEIGHT = "_weight"
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+DIRECTORY = ("table_id", "relative_path")
 
+# The part of a directory that lies in one slice, as (directory, slice number).
+Piece = tuple[str, int]
 
-def pack_by_size(files: DataFrame, directory: Sequence[str], max_bytes: int) -> DataFrame:
-    """Add ``group_no``, from 0 within each ``directory``, to rows with ``file_name`` and ``file_size``."""
+
+def group_by_size(files: DataFrame, max_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Add ``group_no``, from 0 within each directory, to a listing."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive.")
-    slices = sorted_slices(files, [*directory, "file_name"])
+    ship_task_code()
+    slices = sorted_slices(files, [*DIRECTORY, "file_name"])
+    # All files above the limit behave alike, and clipping their weight keeps sums within 64 bits.
     weighed = slices.withColumns(
-        {
-            _DIRECTORY: F.to_json(F.struct(*directory)),
-            # All files above the limit behave alike, and clipping them keeps sums within 64 bits.
-            _WEIGHT: F.least("file_size", F.lit(max_bytes + 1)),
-        }
+        {"_directory": F.concat_ws("/", *DIRECTORY), "_weight": F.least("file_size", F.lit(max_bytes + 1))}
     )
     openings = _opening_states(weighed, max_bytes) if slice_count(slices) > 1 else {}
     columns = files.columns
@@ -42,44 +46,52 @@ def pack_by_size(files: DataFrame, directory: Sequence[str], max_bytes: int) ->
         current, group_no, filled = None, 0, 0
         for batch in batches:
             groups = []
-            for *piece, weight in zip(*batch.select([_DIRECTORY, SLICE, _WEIGHT]).to_pydict().values()):
+            for piece, weights in _pieces(batch):
                 if piece != current:
-                    current, (group_no, filled) = piece, openings.get(tuple(piece), (0, 0))
-                if filled > 0 and filled + weight > max_bytes:
-                    group_no, filled = group_no + 1, 0
-                filled += weight
-                groups.append(group_no)
+                    current, (group_no, filled) = piece, openings.get(piece, (0, 0))
+                for weight in weights.tolist():
+                    if filled > 0 and filled + weight > max_bytes:
+                        group_no, filled = group_no + 1, 0
+                    filled += weight
+                    groups.append(group_no)
             yield batch.select(columns).append_column("group_no", pa.array(groups, pa.int64()))
 
     return weighed.mapInArrow(pack, f"{files.schema.toDDL()}, group_no bigint")
 
 
-def _opening_states(weighed: DataFrame, max_bytes: int) -> dict[tuple[str, int], tuple[int, int]]:
-    """Map (directory, slice) to the group that is open, and its bytes, where that slice begins.
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[Piece, np.ndarray]]:
+    """Split the weights of a batch wherever the directory changes."""
+    runs = pc.run_end_encode(batch["_directory"])
+    weights = np.split(batch["_weight"].to_numpy(), runs.run_ends.to_numpy())
+    for directory, run in zip(runs.values.to_pylist(), weights):
+        yield (directory, batch[SLICE][0].as_py()), run
+
+
+def _opening_states(weighed: DataFrame, max_bytes: int) -> dict[Piece, tuple[int, int]]:
+    """Return the group that is open, and its bytes, where the outer pieces of each slice begin.
 
-    At most one directory crosses each border between slices, which bounds both the broadcast and
-    the result by the number of slices.
+    Only a slice's first and last directory can reach beyond it, so there are at most two per slice.
     """
-    spanning = weighed.groupBy(_DIRECTORY).agg((F.min(SLICE) < F.max(SLICE)).alias("spans")).where("spans")
 
-    def outline(piece: tuple, files: pd.DataFrame) -> pd.DataFrame:
-        weights = files.sort_values(POSITION)[_WEIGHT].to_numpy()
-        return pd.DataFrame([(*piece, *outline_slice(weights, max_bytes))])
+    def outline_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges: list[tuple[Piece, list[np.ndarray]]] = []
+        for piece, runs in groupby((run for batch in batches for run in _pieces(batch)), key=lambda run: run[0]):
+            edges[1:] = [(piece, [weights for _, weights in runs])]
+        for (directory, slice_no), weights in edges:
+            row = (directory, slice_no, *outline_slice(np.concatenate(weights), max_bytes))
+            yield pa.record_batch([[value] for value in row], ["directory", "slice", "offsets", "opened", "filled"])
 
     def chain(directory: tuple, outlines: pd.DataFrame) -> pd.DataFrame:
         ordered = outlines.sort_values("slice")
         states = chain_outlines(ordered[["offsets", "opened", "filled"]].itertuples(index=False), max_bytes)
         return pd.DataFrame([(*directory, no, *state) for no, state in zip(ordered["slice"], states)])
 
+    outline_schema = "directory string, slice bigint, offsets array<bigint>, opened array<bigint>, filled array<bigint>"
     states = (
-        weighed.join(F.broadcast(spanning), _DIRECTORY, "left_semi")
-        .select(_DIRECTORY, SLICE, POSITION, _WEIGHT)
-        .groupBy(_DIRECTORY, SLICE)
-        .applyInPandas(
-            outline, "directory string, slice int, offsets array<bigint>, opened array<bigint>, filled array<bigint>"
-        )
+        weighed.select("_directory", SLICE, "_weight")
+        .mapInArrow(outline_edges, outline_schema)
         .groupBy("directory")
-        .applyInPandas(chain, "directory string, slice int, group_no bigint, filled bigint")
+        .applyInPandas(chain, "directory string, slice bigint, group_no bigint, filled bigint")
     )
     return {(row.directory, row.slice): (row.group_no, row.filled) for row in states.collect()}
 

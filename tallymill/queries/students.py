@@ -6,11 +6,16 @@ from tallymill.jobs import directory
 from tallymill.jobs.cell_table import CellTable
 from tallymill.operators import lookup, uploads
 from tallymill.operators.cells import CELL_KEY
+from tallymill.sizing import on_all_cores
 from tallymill.sources.datasets import load
 from tallymill.sources.store import Store
 from tallymill.workspace import work_path
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(load(spark, data_dir, "student_uploads"))
+
+
 def student_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the student's name, or null on a miss."""
     requests = load(spark, data_dir, "name_requests").select("request_id", "student_id")
@@ -24,18 +29,18 @@ def name_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_upload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the sender of each upload what is wrong with it."""
-    return uploads.check_uploads(load(spark, data_dir, "student_uploads"))
+    return uploads.check_uploads(_uploads(spark, data_dir))
 
 
 def student_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the uploads into cells, keeping every qualifier of both families."""
-    return uploads.upload_cells(load(spark, data_dir, "student_uploads"))
+    return uploads.upload_cells(_uploads(spark, data_dir))
 
 
 def student_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the student table, load the uploads into it and scan it in key order."""
     table = CellTable.create_if_absent(spark, work_path(spark, "student-table"))
-    table.load_uploads(load(spark, data_dir, "student_uploads"))
+    table.load_uploads(_uploads(spark, data_dir))
     return table.scan().select(*CELL_KEY, "cell_value")
 
 
@@ -44,5 +49,5 @@ def student_directory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, work_path(spark, "directory"))
     directory.import_directory(load(spark, data_dir, "students"), store)
     before = store.read(directory.DIRECTORY)
-    directory.refresh_directory(load(spark, data_dir, "student_uploads"), store)
+    directory.refresh_directory(_uploads(spark, data_dir), store)
     return lookup.directory_changes(before, store.read(directory.DIRECTORY))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.text_index import TextIndex
 from tallymill.operators import filler, index, search
+from tallymill.sizing import on_all_cores
 from tallymill.sources.datasets import load
 from tallymill.sources.filler_files import read_keyed_filler_text, write_filler_text
 from tallymill.workspace import work_path
@@ -16,15 +17,23 @@ KEYWORDS_PER_FILE = 5
 FILLER_SEED = 42
 
 
+def _plain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(load(spark, data_dir, "text_lines"))
+
+
+def _filler_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(load(spark, data_dir, "filler_lines"))
+
+
 def _stored_index(spark: SparkSession, data_dir: str, *, positions: bool = False) -> TextIndex:
     stored = TextIndex(spark, work_path(spark, "index"))
-    stored.add_files(load(spark, data_dir, "text_lines"), positions=positions)
+    stored.add_files(_plain_lines(spark, data_dir), positions=positions)
     return stored
 
 
 def term_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each word occurs in each file."""
-    return index.count_terms(load(spark, data_dir, "text_lines"))
+    return index.count_terms(_plain_lines(spark, data_dir))
 
 
 def index_posting_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +44,8 @@ def index_posting_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverted_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the plain files, then merge in the revised and new files that came in the filler format."""
     stored = TextIndex(spark, work_path(spark, "index"))
-    first_revision = stored.add_files(load(spark, data_dir, "text_lines"))
-    stored.add_files(filler.decode_lines(load(spark, data_dir, "filler_lines")))
+    first_revision = stored.add_files(_plain_lines(spark, data_dir))
+    stored.add_files(filler.decode_lines(_filler_lines(spark, data_dir)))
     return stored.postings_since(first_revision)
 
 
@@ -57,26 +66,26 @@ def index_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each file by its most distinctive words."""
-    lines = load(spark, data_dir, "text_lines")
+    lines = _plain_lines(spark, data_dir)
     postings = index.count_terms(lines).where(F.col("word") != "")
     return search.file_keywords(search.weigh_postings(postings, lines.select("file_id").distinct()), KEYWORDS_PER_FILE)
 
 
 def index_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the size of the index before building it."""
-    return index.estimate_size(load(spark, data_dir, "text_lines"))
+    return index.estimate_size(_plain_lines(spark, data_dir))
 
 
 def filler_text_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the plain lines to text files in the filler format, and return what each became."""
-    lines = load(spark, data_dir, "text_lines")
+    lines = _plain_lines(spark, data_dir)
     write_filler_text(lines, work_path(spark, "filler-text"), FILLER_SEED)
     return filler.encode_lines(lines, FILLER_SEED)
 
 
 def filler_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the plain lines in the filler format, read them back, and flag those that were damaged."""
-    lines = load(spark, data_dir, "text_lines")
+    lines = _plain_lines(spark, data_dir)
     path = work_path(spark, "filler-text")
     write_filler_text(lines, path, FILLER_SEED, keyed=True)
     return filler.compare_with_original(lines, read_keyed_filler_text(spark, path))
@@ -84,4 +93,4 @@ def filler_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filler_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored files against the format's counting rule."""
-    return filler.audit_files(load(spark, data_dir, "filler_lines"))
+    return filler.audit_files(_filler_lines(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.plans import compaction
+from tallymill.plans import compaction, packing
 from tallymill.sources.datasets import load
 
 HOTSPOTS = 100
@@ -36,7 +36,7 @@ def compact_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_groups_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each directory's files into groups of at most 128 MiB."""
-    return compaction.group_by_size(_files(spark, data_dir))
+    return packing.group_by_size(_files(spark, data_dir))
 
 
 def compact_file_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Spark sessions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,3 +43,10 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataF
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def in_steps(work: DataFrame, size: int) -> Iterator[list[Row]]:
+    """Fetch the names of the files or partitions that a job works through, ``size`` at a time."""
+    rows = work.toLocalIterator()
+    while step := list(islice(rows, size)):
+        yield step

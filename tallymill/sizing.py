@@ -1,8 +1,9 @@
-"""The size check behind every choice between a cheap plan for small data and one for any size."""
+"""Choosing between a cheap plan for small data and one that holds at any size."""
 
 from pyspark.sql import DataFrame
 
 from tallymill.sources.folders import Location
+from tallymill.workspace import materialize
 
 
 def has_small_inputs(rows: DataFrame) -> bool:
@@ -22,3 +23,14 @@ def has_small_inputs(rows: DataFrame) -> bool:
             size = int(source.computeStats().sizeInBytes())
         budget -= size
     return budget >= 0
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """Materialize a summary of large inputs, so that ``has_small_inputs`` sees its own size."""
+    return summary if has_small_inputs(summary) else materialize(summary)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with too few splits before costly work on each row. Large scans are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -15,7 +15,7 @@ from functools import reduce
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.paths import path_depth
@@ -23,7 +23,7 @@ from tallymill.operators.ordering import number_rows
 from tallymill.session import local_rows
 from tallymill.sources.folders import Location
 from tallymill.tasks import map_rows
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, materialize_and_total
 
 ENTRY_SCHEMA = "rel_path string, is_dir boolean, file_size bigint"
 
@@ -110,11 +110,9 @@ def list_tree(spark: SparkSession, path: str, extra_directories: int = EXTRA_DIR
     while unlisted:
         directories = found.where("unlisted").select("rel_path")
         tasks = min(unlisted, 2 * spark.sparkContext.defaultParallelism)
-        progress = Observation()
         listed = _list_directories(directories.repartition(tasks), root, extra_directories if len(waves) > 1 else 0)
-        found = materialize(listed.observe(progress, F.count_if("unlisted").alias("unlisted")))
+        found, unlisted = materialize_and_total(listed, F.count_if("unlisted"))
         waves.append(found.where(~F.col("unlisted")).drop("unlisted"))
-        unlisted = progress.get["unlisted"]
     return reduce(DataFrame.union, waves)
 
 

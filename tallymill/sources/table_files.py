@@ -50,7 +50,8 @@ class FileTable:
     def files(self, spec: PartitionSpec | None = None) -> DataFrame:
         """List the data files of the partitions in ``spec`` without opening them.
 
-        ``partition_key`` identifies a file's partition, and ``relative_path`` is its directory.
+        Besides ``relative_path``, ``file_name`` and ``file_size``, each has the ``partition_key`` and
+        ``source_file`` that its rows have.
         """
         spec, columns = spec or {}, self.info.partition_columns
         root = Location(self.spark, self.info.location)
@@ -59,7 +60,8 @@ class FileTable:
         )
         file = F.struct(
             parent_path(F.substr("path", F.lit(len(root.path) + 2))).alias("relative_path"),
-            base_name(F.col("_metadata.file_path")).alias("file_name"),
+            base_name(F.col("path")).alias("file_name"),
+            self.source_file().alias("source_file"),
             F.col("length").alias("file_size"),
         )
         folder = F.col("_file.relative_path")
@@ -72,12 +74,16 @@ class FileTable:
             .select(self.partition_key().alias("partition_key"), "_file.*")
         )
 
-    def adopt_file_columns(self, spec: PartitionSpec) -> None:
-        """Add to the catalog any column that only the Parquet or ORC files of ``spec`` know of."""
+    def source_file(self) -> Column:
+        """Name the file that a row is being read from, relative to the table."""
+        return F.substring_index(F.input_file_name(), "/", -1 - len(self.info.partition_columns))
+
+    def adopt_file_columns(self, relative_paths: Collection[str]) -> None:
+        """Add to the catalog any column that only the Parquet or ORC files in these folders know of."""
         if self.info.provider not in ("parquet", "orc"):
             return
-        folder = self._narrowest_folder(Location(self.spark, self.info.location), spec)
-        combined = self.spark.read.load(literal_path(folder.path), self.info.provider, mergeSchema=True).schema
+        folders = [literal_path(f"{self.info.location}/{path}") for path in relative_paths]
+        combined = self.spark.read.load(folders, self.info.provider, mergeSchema=True).schema
         known = {name.lower() for name in self.spark.table(self.name).columns}
         if added := [field for field in combined if field.name.lower() not in known]:
             self.spark.sql(f"ALTER TABLE {table_name(self.name)} ADD COLUMNS ({StructType(added).toDDL()})")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tallymill.functions.numbers import parse_long
 from tallymill.functions.paths import base_name
 from tallymill.operators.joins import join_spread
+from tallymill.sizing import measured
 from tallymill.workspace import materialize
 
 
@@ -37,7 +38,7 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
         .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
         .select("file_path", "block", (lines_before + 1 - F.col("first_read")).alias("shift"))
     )
-    return join_spread(lines, blocks, ["file_path", "block"]).select(
+    return join_spread(lines, measured(blocks), ["file_path", "block"]).select(
         "file_path", (F.col("read_order") + F.col("shift")).alias("line_no"), "line"
     )
 

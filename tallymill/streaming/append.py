@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.sql_text import quote_name
 from tallymill.jobs.table_compaction import compact_table
 from tallymill.operators.upsert import conform
-from tallymill.plans.compaction import TARGET_FILE_BYTES
+from tallymill.plans.packing import TARGET_FILE_BYTES
 from tallymill.sources.catalog import describe_table
 from tallymill.sources.folders import Location
 from tallymill.sources.store import Batch

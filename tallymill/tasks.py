@@ -12,12 +12,15 @@ from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 10_000
 
-# Task functions travel with their job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+def ship_task_code() -> None:
+    """Have this package's task functions travel with their jobs, so executors needn't install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through a generator. They cross in Arrow batches of bounded size."""
+    ship_task_code()
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

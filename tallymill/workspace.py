@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallymill.sources.folders import Location
 
@@ -35,6 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_total(rows: DataFrame, *aggregates: Column) -> tuple:
+    """Return ``materialize(rows)`` followed by the values of ``aggregates``, gathered in the same pass."""
+    observed = Observation()
+    names = [f"total_{no}" for no in range(len(aggregates))]
+    stored = materialize(rows.observe(observed, *(total.alias(name) for total, name in zip(aggregates, names))))
+    values = observed.get
+    return stored, *(values[name] for name in names)
+
+
 class ScratchFolder:
     """A uniquely named folder that this object creates. It is the only kind the library removes."""
 

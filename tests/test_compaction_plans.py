@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymill.plans import compaction
-from tallymill.plans.packing import chain_outlines, outline_slice
+from tallymill.plans.packing import chain_outlines, group_by_size, outline_slice
 from tallymill.queries.warehouse import SIZE_QUANTILES, file_size_quantiles_approx
 from tallymill.queries.warehouse_sql import DATA_FILES
 from tests.support import assert_quantile, assert_rows, dataset, duck
@@ -43,7 +43,7 @@ def test_a_hot_directory_is_packed_exactly_across_slices(spark, large_data_plans
         groups = pack_one_by_one(sizes, 1000)
         expected += [(1, path, f"{no:05d}", size, group) for no, (size, (group, _)) in enumerate(zip(sizes, groups))]
     files = dataset(spark, "table_files", [row[:4] for row in draw.sample(expected, len(expected))])
-    assert_rows(compaction.group_by_size(files, 1000), expected)
+    assert_rows(group_by_size(files, 1000), expected)
 
 
 def test_shares_add_up_and_give_every_directory_between_one_and_all_its_files(spark, large_data_plans):
