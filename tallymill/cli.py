@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import __version__
 from tallymill.jobs import traffic, tree_copy
 from tallymill.jobs.cell_table import CellTable
 from tallymill.jobs.table_compaction import compact_table
@@ -127,6 +128,12 @@ def _spend_report(spark: SparkSession, args: argparse.Namespace) -> None:
     await_all(start_spend_report(spark, args.source, report, args.progress, args.interval, strict=args.strict))
 
 
+def _versions(spark: SparkSession, _args: argparse.Namespace) -> None:
+    """Print the versions of this library, Spark and Java."""
+    java = spark.sql("SELECT java_method('java.lang.System', 'getProperty', 'java.version')").first()[0]
+    print(f"tallymill {__version__}, Spark {spark.version}, Java {java}")
+
+
 def _report_none(findings: DataFrame, noun: str, details_path: str | None) -> bool:
     count = findings.count()
     print(f"{count} {noun}")
@@ -183,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     spend.add_argument("--jdbc-url", help="take the report for a table in this database instead of a folder")
     spend.add_argument("--interval", help="keep running, with a batch this often, such as '10 seconds'")
 
+    add("versions", _versions)
+
     for command in (load, apply, spend):
         command.add_argument("--strict", action="store_true", help="fail on invalid input instead of setting it aside")
     for command in (copy, diff, mirror):

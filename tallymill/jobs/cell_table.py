@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import InvalidInputError
 from tallymill.operators import cells, uploads, wide_rows
-from tallymill.sources.folders import Location
 from tallymill.sources.store import Batch, Store, Table
 from tallymill.workspace import materialize
 
@@ -33,8 +31,6 @@ REJECTED_UPLOADS = Table(
 )
 MUTATION_LOG = Table("mutation_log", _MUTATION)
 
-_DEFINITION_FILE = "table.json"
-
 
 class CellTable:
     """Cells by row key, column family and qualifier. Families are declared; qualifiers are free.
@@ -45,15 +41,15 @@ class CellTable:
 
     def __init__(self, spark: SparkSession, path: str):
         """Open an existing table."""
-        if not self.exists(spark, path):
-            raise FileNotFoundError(f"No cell table at {path}")
-        definition = json.loads((Location(spark, path) / _DEFINITION_FILE).read_text())
-        self.families: tuple[str, ...] = tuple(definition["families"])
         self.store = Store(spark, path)
+        self.families: tuple[str, ...] = tuple(self.store.begin().description.get("families", ()))
+        if not self.families:
+            raise FileNotFoundError(f"No cell table at {path}")
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        return (Location(spark, path) / _DEFINITION_FILE).exists()
+        """Test whether a table has been created at ``path`` and not dropped since."""
+        return "families" in Store(spark, path).begin().description
 
     @classmethod
     def create_if_absent(
@@ -62,13 +58,29 @@ class CellTable:
         """Open the table at ``path``, creating it first if need be. An existing one keeps its families."""
         if not families:
             raise ValueError("A cell table needs at least one column family.")
-        if not cls.exists(spark, path):
-            root = Location(spark, path)
-            draft = root / f"_draft-{uuid.uuid4().hex}"
-            draft.write_text(json.dumps({"families": list(families)}))
-            draft.move_to(root / _DEFINITION_FILE)
+        transaction = Store(spark, path).begin()
+        if "families" not in transaction.description:
+            if transaction.version and not transaction.description.get("dropped"):
+                raise FileExistsError(f"The store at {path} holds something other than a cell table.")
+            transaction.reset({"families": list(families)})
         return cls(spark, path)
 
+    @staticmethod
+    def drop_if_present(spark: SparkSession, path: str) -> None:
+        """Drop the table at ``path``, if any. Its files go out of use, but are not deleted."""
+        transaction = Store(spark, path).begin()
+        if "families" in transaction.description:
+            transaction.reset({"dropped": True})
+
+    def put(self, new_cells: DataFrame) -> None:
+        """Write cells (``row_key``, ``col_family``, ``qualifier``, ``cell_value``) as of now."""
+        self.apply(_stamped(new_cells, "put"), strict=True)
+
+    def delete_rows(self, row_keys: DataFrame) -> None:
+        """Delete every cell of each ``row_key`` as of now."""
+        no_cell = dict.fromkeys(["col_family", "qualifier", "cell_value"], F.lit(None).cast("string"))
+        self.apply(_stamped(row_keys.select("row_key").withColumns(no_cell), "delete"), strict=True)
+
     def apply(self, mutations: DataFrame, *, strict: bool = False, batch: Batch | None = None) -> None:
         """Apply puts and row deletes. Refused ones go to ``REJECTED_MUTATIONS``, or fail a strict run."""
         reasons = mutations.withColumn("reason", cells.rejection_reason(self.families))
@@ -127,6 +139,11 @@ class CellTable:
         transaction.commit()
 
 
+def _stamped(changes: DataFrame, op: str) -> DataFrame:
+    now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+    return changes.withColumns({"mutation_id": F.lit(0), "op": F.lit(op), "written_at": now})
+
+
 def compact_mutation_log(store: Store, families: Sequence[str] = uploads.STUDENT_FAMILIES) -> None:
     """Replace the raw ``MUTATION_LOG`` of a store with the mutations that still matter, atomically."""
     transaction = store.begin()

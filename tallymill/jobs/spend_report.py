@@ -62,7 +62,7 @@ def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def _upsert_windows(transaction: Transaction, transactions: DataFrame) -> None:
     """Write the windows that ``transactions`` touch, reading only those hours of the stored report."""
     sums = spend.window_sums(transactions)
-    if transaction.segments(_REPORT):
+    if transaction.was_written(_REPORT):
         added, hours = materialize_and_total(sums, F.collect_set("window_hour"))
         stored = transaction.read(_REPORT, is_among("window_hour", hours))
         sums = add_stored_totals(added, stored, ["account_id", "window_hour"])

@@ -92,9 +92,8 @@ def compact_table(
         return CompactionResult("bucketed")
     _finish_interrupted(table)
 
-    files, before, partitions = materialize_and_total(
-        table.files(partition_spec).withColumn("table_id", F.lit(0)), F.count("*"), F.size(F.collect_set("relative_path"))
-    )
+    listing = table.files(partition_spec).withColumn("table_id", F.lit(0))
+    files, before, partitions = materialize_and_total(listing, F.count("*"), F.size(F.collect_set("relative_path")))
     request = local_rows(spark, [(0, table.info.table_type, file_num, before, partitions)], _REQUEST)
     status = request.select(plans.request_status()).first()[0]
     if status not in ("by_size", "by_count"):
@@ -120,7 +119,9 @@ def _compact_partitions(table: FileTable, plan: DataFrame, partitions: list[Row]
     *first_tasks, task_count = accumulate((partition.groups for partition in partitions), initial=0)
     offsets = local_rows(table.spark, zip(folders, first_tasks), "relative_path string, first_task bigint")
     tasks = join_spread(plan, offsets, ["relative_path"]).select(
-        "partition_key", F.col("source_file").alias("_file"), (F.col("first_task") + F.col("group_no")).alias("_task")
+        "partition_key",
+        F.explode("source_names").alias("_file"),
+        (F.col("first_task") + F.col("group_no")).alias("_task"),
     )
     table.adopt_file_columns(folders)
     staging = _stage(table, table.rows(keys).withColumn("_file", table.source_file()), tasks, task_count, tasks)

@@ -97,7 +97,7 @@ class TextIndex:
         """Rewrite the index without the postings of replaced files."""
         transaction = self._store.begin()
         for table in (_POSTINGS, _POSITIONS):
-            if transaction.segments(table):
+            if transaction.was_written(table):
                 transaction.replace(table, _without_replaced(transaction, transaction.read(table)))
         transaction.commit()
 
@@ -105,7 +105,7 @@ class TextIndex:
     def _keeps_positions(transaction: Transaction, wanted: bool) -> bool:
         if transaction.version == 0:
             return wanted
-        kept = bool(transaction.segments(_POSITIONS))
+        kept = transaction.was_written(_POSITIONS)
         if wanted and not kept:
             raise InvalidInputError("This index was built without word positions.")
         return kept

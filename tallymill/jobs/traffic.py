@@ -105,7 +105,7 @@ def _merge_files(paths: list[str], store: Store) -> None:
         .select("usage_day", "digest", "phone", "up_flow", "down_flow")
         .distinct()
     )
-    if transaction.segments(_COUNTED_LINES):
+    if transaction.was_written(_COUNTED_LINES):
         # A resent line carries its original time, so only the history of the offered days is read.
         offered, days = materialize_and_total(distinct_lines, F.collect_set("usage_day"))
         counted = transaction.read(_COUNTED_LINES, F.col("usage_day").isin(days))

@@ -65,7 +65,8 @@ def mirror_tree(spark: SparkSession, source: str, target: str, backup: str, max_
         .otherwise("replaced")
     )
     copied = F.zeroifnull(F.when(difference.isNotNull(), F.col("source_file_size")))
-    return paths.where(F.col("rel_path") != "").select("rel_path", outcome.alias("outcome"), copied.alias("bytes_copied"))
+    below_root = paths.where(F.col("rel_path") != "")
+    return below_root.select("rel_path", outcome.alias("outcome"), copied.alias("bytes_copied"))
 
 
 def _require_apart(spark: SparkSession, *paths: str) -> None:

@@ -41,7 +41,8 @@ def directory_digests(placed: DataFrame, max_gathered_children: int = MAX_GATHER
     for depth in reversed(range(len(widest) + 1)):
         level = lines.where(F.col("depth") == depth).drop("depth")
         if levels:
-            level = level.union(levels[-1].select("side", _line_in_parent("d").alias("entry")).select("side", "entry.*"))
+            subdirectories = levels[-1].select("side", _line_in_parent("d").alias("entry"))
+            level = level.union(subdirectories.select("side", "entry.*"))
         digest = _digest_streamed if widest.get(depth, 0) > max_gathered_children else _digest_gathered
         levels.append(materialize(digest(level)))
     return reduce(DataFrame.union, levels)

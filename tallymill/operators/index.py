@@ -33,7 +33,8 @@ def word_positions(lines: DataFrame) -> DataFrame:
 
 def posting_pages(postings: DataFrame, page_bits: int = PAGE_BITS) -> DataFrame:
     """Write each word's postings as ``file_id:count`` lists, one row per page of file ids."""
-    entries = F.sort_array(F.collect_list(F.struct("file_id", F.concat_ws(":", "file_id", "occurrences").alias("text"))))
+    entry = F.struct("file_id", F.concat_ws(":", "file_id", "occurrences").alias("text"))
+    entries = F.sort_array(F.collect_list(entry))
     return postings.groupBy("word", F.shiftright("file_id", page_bits).alias("page_no")).agg(
         F.array_join(entries["text"], ",").alias("postings"),
         F.count("*").alias("file_count"),

@@ -65,7 +65,9 @@ def watermark_tradeoff(transactions: DataFrame, delays_seconds: Sequence[int]) -
     Transactions are taken in order of ``received_at``. All delays are measured in the same pass.
     """
     times = complete(transactions).select(
-        "received_at", clock.epoch_micros(F.col("transaction_time")).alias("time"), F.spark_partition_id().alias("split")
+        "received_at",
+        clock.epoch_micros(F.col("transaction_time")).alias("time"),
+        F.spark_partition_id().alias("split"),
     )
     # Rows that arrive together are taken oldest first, so none of them can make another late. That
     # lets a crowded instant, and by their input split even equal rows, be shared among tasks.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import join_spread
 from tallymill.operators.ranking import top_rows_per
 from tallymill.session import local_rows
+from tallymill.sizing import measured
 
 # Scores are compared at this precision, so the order of additions can't decide a tie.
 _SCORE_DECIMALS = 6
@@ -37,7 +38,8 @@ def files_with_all_words(postings: DataFrame, searches: Mapping[int, str]) -> Da
 def weigh_postings(postings: DataFrame, files: DataFrame) -> DataFrame:
     """Add a tf-idf ``weight``: occurrences times ln(all files / files that hold the word)."""
     all_files = files.agg(F.count("*")).scalar()
-    holders = postings.groupBy("word").agg(F.count("*").alias("holders"))
+    postings = measured(postings)
+    holders = measured(postings.groupBy("word").agg(F.count("*").alias("holders")))
     weight = F.col("occurrences") * F.ln(all_files / F.col("holders"))
     return join_spread(postings, holders, ["word"]).select(*postings.columns, weight.alias("weight"))
 

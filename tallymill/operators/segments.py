@@ -9,7 +9,7 @@ from tallymill.functions.numbers import wide_sum
 from tallymill.workspace import materialize
 
 # k-means can settle in a poor optimum. It is started again from other centres, up to this many
-# times in all, while it leaves more than this share of the variance unexplained.
+# times in all, while it lacks a centre or leaves more than this share of the variance unexplained.
 _MAX_STARTS = 8
 _UNEXPLAINED_SHARE = 0.4
 
@@ -53,8 +53,10 @@ def _learn_centres(levels: DataFrame, count: int, seed: int) -> list[list[float]
     points = levels.select(array_to_vector(F.array("up_level", "down_level")).alias("features"))
     models = []
     for start in range(_MAX_STARTS):
-        models.append(KMeans(k=count, seed=seed + start, tol=0.01, maxIter=30).fit(points))
-        if models[-1].summary.trainingCost <= _UNEXPLAINED_SHARE * scatter:
+        model = KMeans(k=count, seed=seed + start, initSteps=2 + start, tol=0.01, maxIter=30).fit(points)
+        models.append(model)
+        cost = model.summary.trainingCost
+        if cost <= _UNEXPLAINED_SHARE * scatter and (len(model.clusterCenters()) == count or cost == 0):
             break
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

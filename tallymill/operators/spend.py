@@ -86,7 +86,8 @@ def spike_alerts(transactions: DataFrame, factor: int = 10) -> DataFrame:
     return (
         join_spread(candidates, baselines, ["account_id", "window_hour"])
         .where(F.col("amount") > widen("baseline") * factor)
-        .select("account_id", "transaction_time", "amount", hour_start(F.col("window_hour")).alias("log_ts"), "baseline")
+        .withColumn("log_ts", hour_start(F.col("window_hour")))
+        .select("account_id", "transaction_time", "amount", "log_ts", "baseline")
     )
 
 

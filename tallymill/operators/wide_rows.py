@@ -53,7 +53,8 @@ def json_arrays(parts: DataFrame, families: Sequence[str], records_per_array: in
 def json_records(parts: DataFrame, families: Sequence[str]) -> DataFrame:
     """Render each row as one JSON record. Only rows of several parts are shuffled and rejoined."""
     maps = [F.map_from_entries(F.flatten(F.collect_list(F.map_entries(family)))).alias(family) for family in families]
-    rejoined = parts.where(F.col("part_count") > 1).groupBy("row_key").agg(F.sum("cell_count").alias("cell_count"), *maps)
+    split = parts.where(F.col("part_count") > 1)
+    rejoined = split.groupBy("row_key").agg(F.sum("cell_count").alias("cell_count"), *maps)
     rows = parts.where(F.col("part_count") == 1).select(rejoined.columns).union(rejoined)
     return rows.select("row_key", "cell_count", _record_json(families).alias("json_text"))
 

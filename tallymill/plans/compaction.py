@@ -62,7 +62,7 @@ def hotspots(tables: DataFrame, files: DataFrame, count: int, target_bytes: int
 
 def select_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Keep the files whose path has the segment ``column=value`` for each full entry of the spec."""
-    segments = F.transform("partition_spec", lambda entry: F.concat(entry["spec_column"], F.lit("="), entry["spec_value"]))
+    segments = F.transform("partition_spec", lambda entry: F.concat(entry.spec_column, F.lit("="), entry.spec_value))
     specs = requests.select("table_id", F.array_compact(segments).alias("segments"))
     unmatched = F.array_except("segments", F.split("relative_path", "/"))
     return join_spread(files, specs, ["table_id"]).where(F.zeroifnull(F.array_size(unmatched)) == 0).drop("segments")
@@ -148,11 +148,15 @@ def plan_outputs(requests: DataFrame, files: DataFrame) -> DataFrame:
     allowed = requests.where(F.col("table_type") != "EXTERNAL")
     sized = allowed.where(F.zeroifnull("file_num") == 0)
     counted = allowed.where(F.col("file_num") > 0)
-    grouped = group_by_size(select_files(sized, files)).unionByName(group_by_count(counted, select_files(counted, files)))
+    packed = group_by_size(select_files(sized, files))
+    grouped = packed.unionByName(group_by_count(counted, select_files(counted, files)))
     return grouped.groupBy(*DIRECTORY, "group_no").agg(
-        F.count("*").alias("input_files"), F.sum("file_size").alias("input_bytes"), F.min("file_name").alias("first_file")
+        F.count("*").alias("input_files"),
+        F.sum("file_size").alias("input_bytes"),
+        F.min("file_name").alias("first_file"),
     )
 
 
 def _table_sizes(directories: DataFrame) -> DataFrame:
-    return directories.groupBy("table_id").agg(F.sum("file_count").alias("table_files"), F.count("*").alias("table_dirs"))
+    sizes = F.sum("file_count").alias("table_files"), F.count("*").alias("table_dirs")
+    return directories.groupBy("table_id").agg(*sizes)

@@ -1,11 +1,12 @@
 """The index and filler reports, stated in DuckDB SQL."""
 
 _PIECES_OF = "if(rtrim({text}, ' ') = '', [], string_split(rtrim({text}, ' '), ' '))"
+_WORDS = f"if(line_text = '', [''], {_PIECES_OF.format(text='line_text')})"
 _WITHOUT_FILLERS = "regexp_replace({text}, ' ge{{2,256}}k', '', 'g')"
 
 _TERM_COUNTS_OF = f"""
     SELECT word, file_id, count(*) AS occurrences
-    FROM (SELECT file_id, unnest(if(line_text = '', [''], {_PIECES_OF.format(text="line_text")})) AS word FROM {{lines}})
+    FROM (SELECT file_id, unnest({_WORDS}) AS word FROM {{lines}})
     GROUP BY ALL
 """
 

@@ -1,10 +1,11 @@
-"""Spark sessions."""
+"""Spark sessions, their settings, and passing a job's own small lists in and out of them."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import SparkConf
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Lets Spark drop checkpoints that nothing uses any more, which a long-running stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,20 +22,39 @@ _DEFAULTS = {
 
 def build_session(app_name: str = "tallymill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with this library's preferred settings. Results don't depend on them."""
-    conf = SparkConf().setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Return a sibling of ``spark`` with some SQL settings changed, unseen by other threads."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            sibling.conf.set(key, value)
+            # Application-wide settings can't be set on a session, and apply to the sibling anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(key, value)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings of ``spark`` itself for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -65,6 +65,7 @@ class _Commit(NamedTuple):
     version: int
     segments: dict[str, list[Segment]]
     batches: dict[str, int]
+    description: dict[str, Any]
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and batch.writer in self.batches and self.batches[batch.writer] >= batch.number
@@ -122,10 +123,10 @@ class Store:
             else:
                 step //= 2
         if version == 0:
-            return _Commit(0, {}, {})
+            return _Commit(0, {}, {}, {})
         stored = json.loads(self._commit_file(version).read_text())
         segments = {name: [Segment(*item) for item in items] for name, items in stored["segments"].items()}
-        return _Commit(version, segments, stored["batches"])
+        return _Commit(version, segments, stored["batches"], stored["description"])
 
     def _publish(self, commit: _Commit) -> bool:
         """Claim a version. Renaming a folder never replaces a full one, so only one writer wins."""
@@ -157,14 +158,25 @@ class Transaction:
         """The number of commits that this transaction can see."""
         return self._base.version
 
+    @property
+    def description(self) -> dict[str, Any]:
+        """What the last ``reset`` said about the store."""
+        return self._base.description
+
     @property
     def is_replay(self) -> bool:
         """Whether this transaction's batch is already in the store."""
         return self._base.holds(self._batch)
 
     def segments(self, table: Table) -> list[Segment]:
+        """Return the table's segments, oldest first."""
         return self._base.segments.get(table.name, [])
 
+    def was_written(self, table: Table) -> bool:
+        """Test whether anything was ever written to the table. This counts as reading it."""
+        self._tables_read.add(table.name)
+        return bool(self.segments(table))
+
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """Return the table's rows. The commit fails if someone else changes them first.
 
@@ -199,6 +211,11 @@ class Transaction:
                 return
             latest = self._store._latest()
 
+    def reset(self, description: dict[str, Any]) -> None:
+        """Instead of committing, publish a store with no rows and a new description."""
+        if not self._store._publish(_Commit(self.version + 1, {}, {}, description)):
+            raise ConcurrentChangeError("The store changed before it could be reset.")
+
     def _applied_to(self, latest: _Commit) -> _Commit:
         for name in self._tables_read:
             if latest.segments.get(name) != self._base.segments.get(name):
@@ -212,7 +229,7 @@ class Transaction:
             with_added = [*current[:position], added, *current[position:]]
             segments[table.name] = [segment for segment in with_added if segment not in replaced]
         batches = latest.batches | dict([self._batch] if self._batch else [])
-        return _Commit(latest.version + 1, segments, batches)
+        return _Commit(latest.version + 1, segments, batches, latest.description)
 
     def _merge_full_levels(self, commit: _Commit) -> None:
         for table in {table for table, _, _ in self._changes}:

@@ -50,23 +50,26 @@ class FileTable:
     def files(self, spec: PartitionSpec | None = None) -> DataFrame:
         """List the data files of the partitions in ``spec`` without opening them.
 
-        Besides ``relative_path``, ``file_name`` and ``file_size``, each has the ``partition_key`` and
-        ``source_file`` that its rows have.
+        Besides ``relative_path``, ``file_name`` and ``file_size``, each has its rows' ``partition_key``,
+        and in ``source_names`` what ``source_file`` may call it.
         """
         spec, columns = spec or {}, self.info.partition_columns
         root = Location(self.spark, self.info.location)
         listing = self.spark.read.load(
             literal_path(self._narrowest_folder(root, spec).path), "binaryFile", recursiveFileLookup=True
         )
+        path = F.substr("path", F.lit(len(root.path) + 2))
+        # Spark's own readers report percent-encoded paths, Hive's plain ones, and a Hive table may get either.
+        spellings = [self.source_file(), path] if self.info.provider == "hive" else [self.source_file()]
         file = F.struct(
-            parent_path(F.substr("path", F.lit(len(root.path) + 2))).alias("relative_path"),
-            base_name(F.col("path")).alias("file_name"),
-            self.source_file().alias("source_file"),
+            parent_path(path).alias("relative_path"),
+            base_name(path).alias("file_name"),
             F.col("length").alias("file_size"),
+            F.array_distinct(F.array(*spellings)).alias("source_names"),
         )
         folder = F.col("_file.relative_path")
         schema = self.spark.table(self.name).schema
-        values = {name: _folder_value(folder, level).try_cast(schema[name].dataType) for level, name in enumerate(columns)}
+        values = {name: _folder_value(folder, no).try_cast(schema[name].dataType) for no, name in enumerate(columns)}
         return (
             listing.select(file.alias("_file"))
             .withColumns(values)

@@ -12,7 +12,7 @@ from tallymill.jobs.spend_report import merge_batch
 from tallymill.operators import spend
 from tallymill.operators.lateness import WATERMARK_DELAY_SECONDS
 from tallymill.operators.sliding import WINDOW_HOURS
-from tallymill.session import session_with
+from tallymill.session import overriding
 from tallymill.sources.jdbc import JdbcTable
 from tallymill.sources.store import Batch, Store, Table
 from tallymill.sources.topics import read_messages
@@ -66,8 +66,7 @@ def start_spend_report(
     An invalid message fails a strict run. Otherwise a second query sets such messages aside, for
     ``read_invalid_messages``.
     """
-    session = session_with(spark, _CURRENT_WATERMARK)
-    messages = spend.decode_messages(read_messages(session, source, "csv_line", **source_options))
+    messages = spend.decode_messages(read_messages(spark, source, "csv_line", **source_options))
 
     def upsert(windows: DataFrame, batch: Batch) -> None:
         if isinstance(report, JdbcTable):
@@ -76,7 +75,8 @@ def start_spend_report(
             store_batch(report, CLOSED_WINDOWS, windows, batch)
 
     averages = closed_window_averages(messages.where(_is_valid(strict)))
-    queries = [start_batches(averages, upsert, f"{progress_path}/windows", interval)]
+    with overriding(spark, _CURRENT_WATERMARK):
+        queries = [start_batches(averages, upsert, f"{progress_path}/windows", interval)]
     if not strict:
         set_aside = partial(_invalid_store(spark, progress_path).write, INVALID_MESSAGES)
         invalid = messages.where(F.col("status") != "ok")

@@ -3,11 +3,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallymill.session import build_session
+from tallymill.session import build_session, overriding
 from tallymill.sources.catalog import create_work_database
 from tallymill.sources.store import Store
 from tests.odd_rows import ODD_ROWS, write_datasets
-from tests.support import LARGE_DATA_SETTINGS, sample_dir, settings
+from tests.support import LARGE_DATA_SETTINGS, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, LARGE_DATA_SETTINGS):
+    with overriding(spark, LARGE_DATA_SETTINGS):
         yield
 
 

@@ -39,7 +39,7 @@ _LOG_LINES = [
     log_line("big", -9, 0),
     log_line("2", MAX_LONG + 1, 0),
     log_line("2", " 1", 0),
-    log_line("2", "1 ", 0),
+    log_line("2", "1\u2028", 0),
     log_line("2", "١", 0),
     log_line("2", "1.0", 0),
     log_line("2", "", 3),
@@ -70,7 +70,7 @@ _PAYLOADS = [
     json.dumps([student("Ann", "001", "B"), student("Ann", "1", "C"), student("ann ", 3, True)], indent=1),
     json.dumps([student(""), student(None), student("No class", class_name=None), student(17, "X9")]),
     json.dumps([student("Text family", info="{}"), student("List family", score=[]), student("Empty", info={})]),
-    json.dumps([student("Zoë", "9" * 19, {"a": [1, None]}, housing={"room": "1"}), student("Zoë", "4", "")]),
+    json.dumps([student("Zoë", "9" * 19, {"a": [1, None]}, housing={"room": "1"}), student("Zoe\u0308", "4", "")]),
     '[{"name":"Twice","info":{"a":"1","":null,"a":"2"},"score":{"b":"\\u00e9\\n"}}]',
 ]
 
@@ -116,7 +116,7 @@ _TEXTS = [
     "Lomi\tvrano dorim kelu brani",
     "geek starts, ends geek",
     "a geeky word g geekeek gek GEEK",
-    "é é 😀 ～    ",
+    "é e\u0301 😀 ～ \u2028 \u00a0",
     "one",
     "one two",
     " ".join(f"w{no}" for no in range(700)),
@@ -130,7 +130,7 @@ _STORED_TEXTS = [
     "  geek a b c geeek ",
     "geek a\tgeek b geeky g geekeek",
     "a b geek geek",
-    "a b geek ",
+    "a b geek\u2028",
     f"a g{'e' * 256}k b g{'e' * 257}k gek 😀",
 ]
 
@@ -234,11 +234,15 @@ ODD_ROWS = {
     ],
     "text_lines": [
         *((file_id, 5 * no, text) for no, text in enumerate(_TEXTS) for file_id in (no % 3, 70_000 + no % 2)),
-        (-1, 1, "﻿lomi Lomi vrano"),
+        (-1, 1, "\ufefflomi Lomi vrano"),
         (9, 1, " "),
         (10, 1, "dorim"),
     ],
-    "filler_lines": [*((no % 2 * 8, 7 * no, text) for no, text in enumerate(_STORED_TEXTS)), (1, 1, " "), (9, 1, "new")],
+    "filler_lines": [
+        *((no % 2 * 8, 7 * no, text) for no, text in enumerate(_STORED_TEXTS)),
+        (1, 1, " "),
+        (9, 1, "new"),
+    ],
     "fs_entries": [
         *((*entry, content is None, content) for *entry, content in _TREE),
         (15, 1, "source", "null bytes", False, None),
@@ -251,7 +255,8 @@ ODD_ROWS = {
         for name, size in [("_SUCCESS", 0), (".crc", 8), *((f"p{no:02d}", _FILE_SIZES[no]) for no in range(count))]
     ],
     "account_transactions": [
-        (account, amount, time and at(time), at(received), load) for account, amount, time, received, load in _TRANSACTIONS
+        (account, amount, time and at(time), at(received), load)
+        for account, amount, time, received, load in _TRANSACTIONS
     ],
     "transaction_topic": [(no, *message) for no, message in enumerate(_MESSAGES)],
 }

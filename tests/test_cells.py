@@ -14,6 +14,7 @@ from tallymill.jobs.cell_table import CellTable
 from tallymill.operators import cells, scores, uploads, wide_rows
 from tallymill.queries import cells as reports
 from tallymill.queries.cells_sql import LIVE_CELLS
+from tallymill.session import local_rows
 from tallymill.sources.datasets import load
 from tallymill.sources.store import Transaction
 from tests.odd_rows import student
@@ -62,6 +63,28 @@ def test_a_table_is_created_only_if_absent(spark, tmp_path):
         again.load_uploads(dataset(spark, "student_uploads", []))
 
 
+def test_put_delete_and_drop(spark, table, tmp_path):
+    def put_now(*rows):
+        table.put(local_rows(spark, rows, ", ".join(f"{name} string" for name in CELL)))
+
+    put_now(("a", "info", "class", "old"), ("b", "info", "class", "gone"))
+    table.delete_rows(local_rows(spark, [("b",)], "row_key string"))
+    put_now(("a", "info", "class", "new"), ("b", "score", "quiz", "7"))
+    assert_rows(table.cells().select(*CELL), [("a", "info", "class", "new"), ("b", "score", "quiz", "7")])
+
+    path = str(tmp_path / "cells")
+    for _ in range(2):
+        CellTable.drop_if_present(spark, path)
+        assert not CellTable.exists(spark, path)
+    assert CellTable.create_if_absent(spark, path, ["other"]).cells().isEmpty()
+
+
+def test_another_kind_of_store_is_not_taken_over(spark, store, tmp_path):
+    store.write(cell_table.MUTATION_LOG, dataset(spark, "cell_mutations", []))
+    with pytest.raises(FileExistsError):
+        CellTable.create_if_absent(spark, str(tmp_path / "store"))
+
+
 def test_shuffled_and_repeated_writes_equal_a_sequential_replay(spark, table):
     draw = random.Random(3)
     mutations = [
@@ -96,7 +119,8 @@ def test_gets_see_later_deletes_and_push_the_key_into_the_scan(spark, table):
 
 
 def test_refused_mutations_are_set_aside_or_fail_a_strict_run(spark, table):
-    mutations = dataset(spark, "cell_mutations", [put(1, "a", "q", "v"), put(2, "a", None, "v"), put(3, "a", "q", "v", 0, "x")])
+    puts = [put(1, "a", "q", "v"), put(2, "a", None, "v"), put(3, "a", "q", "v", family="housing")]
+    mutations = dataset(spark, "cell_mutations", puts)
     with pytest.raises(InvalidInputError):
         table.apply(mutations, strict=True)
     assert table.cells().isEmpty()
@@ -172,7 +196,8 @@ def test_an_export_can_be_loaded_as_uploads(spark, odd_dir, tmp_path):
     assert_rows(live.select(*CELL), exported)
 
     # An upload needs a name, so the row with the empty key is exported but can't be loaded.
-    reloaded = uploads.upload_cells(dataset(spark, "student_uploads", [(no, START, text) for no, text in enumerate(arrays)]))
+    as_uploads = dataset(spark, "student_uploads", [(no, START, text) for no, text in enumerate(arrays)])
+    reloaded = uploads.upload_cells(as_uploads)
     assert_rows(reloaded.select(*CELL), live.where("row_key <> ''").select(*CELL).collect())
 
 

@@ -38,7 +38,8 @@ def test_text_commands(spark, run, tmp_path):
     write_lines(tmp_path / "texts/4.txt", ["one two three", "", "four"])
     run("filler-write", tmp_path / "texts", tmp_path / "stored", "--compression", "gzip")
     run("filler-read", tmp_path / "stored", tmp_path / "plain")
-    assert "".join(path.read_text() for path in sorted((tmp_path / "plain").glob("part-*"))) == "one two three\n\nfour\n"
+    parts = sorted((tmp_path / "plain").glob("part-*"))
+    assert "".join(path.read_text() for path in parts) == "one two three\n\nfour\n"
 
     assert run("index", tmp_path / "texts", tmp_path / "index") == (0, "revision 1")
     run("search", tmp_path / "index", tmp_path / "hits", "five", "four one")
@@ -58,10 +59,15 @@ def test_compact_command(spark, run, database):
     table = f"{database}.numbers"
     spark.range(4, numPartitions=4).selectExpr("id", "'x' AS part").write.partitionBy("part").saveAsTable(table)
     assert run("compact", table, "--files", 9)[0] == 1
-    assert run("compact", table, "--partition", "part=x", "--files", 2) == (0, "The selected files were merged. Files: 4 -> 2")
+    merged = run("compact", table, "--partition", "part=x", "--files", 2)
+    assert merged == (0, "The selected files were merged. Files: 4 -> 2")
 
 
 def test_spend_report_command(spark, run, tmp_path):
     write_lines(tmp_path / "inbox/1.csv", ["1,10,2024-01-01 00:00:00", "2,20,2024-01-02 00:00:00"])
     assert run("spend-report", tmp_path / "inbox", tmp_path / "report", tmp_path / "progress", "--strict") == (0, "")
     assert_rows(Store(spark, str(tmp_path / "report")).read(CLOSED_WINDOWS).drop("log_ts"), [(1, 10)] * 5)
+
+
+def test_versions_command(spark, run):
+    assert f"Spark {spark.version}, Java " in run("versions")[1]

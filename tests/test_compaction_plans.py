@@ -24,7 +24,7 @@ def pack_one_by_one(sizes, limit):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([0, 0, 1, 1, 2, 5, 9, 10, 11]), min_size=1, max_size=12), min_size=1, max_size=6))
+@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 5, 9, 10, 11]), min_size=1, max_size=12), min_size=1, max_size=6))
 def test_chained_outlines_give_the_state_of_a_sequential_walk(runs):
     walk = [(0, 0), *pack_one_by_one([size for run in runs for size in run], 10)]
     starts = np.cumsum([0, *map(len, runs[:-1])])

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import clock, numbers, paths, text
 from tallymill.functions.sql_text import quote_text, table_name
-from tallymill.session import local_rows
-from tests.support import at, settings
+from tallymill.session import local_rows, overriding
+from tests.support import at
 
 
 def evaluate(spark, function, values, kind="string"):
-    return [row[0] for row in local_rows(spark, zip(values), f"value {kind}").select(function(F.col("value"))).collect()]
+    rows = local_rows(spark, zip(values), f"value {kind}")
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
 def test_words_keep_empty_pieces_except_at_the_end(spark):
@@ -32,14 +33,16 @@ def test_a_total_fails_only_if_it_really_exceeds_64_bits(spark, ansi):
     def total(value):
         return numbers.narrow(numbers.wide_sum(value))
 
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, total, [2**63 - 1, 5, -6], "bigint") == [2**63 - 2]
         assert evaluate(spark, total, [None], "bigint") == [None]
         with pytest.raises(PySparkException, match="64 bits"):
             evaluate(spark, total, [2**63 - 1, 1], "bigint")
 
 
-@pytest.mark.parametrize(("values", "mean"), [([100, 101], 100), ([-3, -4], -3), ([2**63 - 1] * 3, 2**63 - 1), ([], None)])
+@pytest.mark.parametrize(
+    ("values", "mean"), [([100, 101], 100), ([-3, -4], -3), ([2**63 - 1] * 3, 2**63 - 1), ([], None)]
+)
 def test_means_are_exact_and_truncated_toward_zero(spark, values, mean):
     def truncated(value):
         return numbers.truncated_mean(numbers.wide_sum(value), F.count(value))
@@ -48,7 +51,8 @@ def test_means_are_exact_and_truncated_toward_zero(spark, values, mean):
 
 
 def test_clock_ignores_time_zones_and_handles_times_before_1970(spark):
-    times = [at("2024-03-10 02:30:15.000001"), at("1969-12-31 23:59:59.999999"), at("0001-01-01"), at("9999-12-31 23:00")]
+    texts = ["2024-03-10 02:30:15.000001", "1969-12-31 23:59:59.999999", "0001-01-01", "9999-12-31 23:00"]
+    times = list(map(at, texts))
     spans = [time - at("1970-01-01") for time in times]
     micros = [span // timedelta(microseconds=1) for span in spans]
     hours = [span // timedelta(hours=1) for span in spans]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import join_spread
 from tallymill.operators.ordering import max_before, number_rows, sum_before
 from tallymill.operators.ranking import top_rows_per
-from tallymill.session import local_rows
+from tallymill.session import local_rows, overriding
 from tallymill.sizing import has_small_inputs
 from tallymill.workspace import materialize
-from tests.support import assert_rows, plan_of, settings
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -34,7 +34,7 @@ def test_salted_join_spreads_hot_and_null_keys(spark, large_data_plans, skewed_f
 
 def test_size_check_uses_the_stored_size_of_a_checkpoint(spark):
     rows = spark.range(100_000).select(F.xxhash64("id").alias("value"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert not has_small_inputs(rows.where("value = 1"))
         assert not has_small_inputs(materialize(rows))
         assert has_small_inputs(materialize(rows.where("value = 1")))

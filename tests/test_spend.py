@@ -17,7 +17,9 @@ def archive(spark, *rows):
 
 
 def test_loads_are_merged_once_and_never_as_an_average_of_averages(spark, store, tmp_path, monkeypatch):
-    first = archive(spark, (1, 10, "2024-05-01 10:00", 1), (1, 20, "2024-05-01 10:59", 1), (2, 5, "2024-05-01 10:00", 1))
+    first = archive(
+        spark, (1, 10, "2024-05-01 10:00", 1), (1, 20, "2024-05-01 10:59", 1), (2, 5, "2024-05-01 10:00", 1)
+    )
     second = archive(spark, (1, 100, "2024-05-01 14:00", 2))
     spend_report.merge_loads(first, store)
     before = spend_report.read_report(store).collect()
@@ -46,7 +48,8 @@ def test_window_sums_may_exceed_64_bits(spark):
 
 
 def test_window_quantiles_are_actual_amounts_of_the_right_rank(spark, data_dir):
-    amounts = dict(duck(data_dir).sql(f"SELECT log_ts, list(amount) FROM ({TRANSACTION_WINDOWS}) GROUP BY 1").fetchall())
+    by_window = f"SELECT log_ts, list(amount) FROM ({TRANSACTION_WINDOWS}) GROUP BY 1"
+    amounts = dict(duck(data_dir).sql(by_window).fetchall())
     rows = reports.spend_window_quantiles_approx(spark, data_dir).collect()
     assert {row.log_ts: row.txn_count for row in rows} == {start: len(found) for start, found in amounts.items()}
     for row in rows:
@@ -63,7 +66,9 @@ def test_window_quantiles_hold_far_beyond_the_size_of_a_sketch(spark):
 
 def test_the_forecast_beats_the_overall_median_on_the_held_out_day(spark):
     data_dir = sample_dir("sf0.01")
-    labelled = f"SELECT *, transaction_time::DATE < max(transaction_time::DATE) OVER () AS train FROM ({COMPLETE_TRANSACTIONS})"
+    labelled = f"""
+        SELECT *, transaction_time::DATE < max(transaction_time::DATE) OVER () AS train
+        FROM ({COMPLETE_TRANSACTIONS})"""
     facts = f"""
         SELECT account_id, count(*) FILTER (train) AS seen, avg(amount) FILTER (NOT train) AS actual
         FROM ({labelled}) GROUP BY 1 HAVING seen > 0 AND actual NOTNULL"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs import spend_report
 from tallymill.jobs.cell_table import REJECTED_MUTATIONS, CellTable
 from tallymill.operators.spend import active_accounts
-from tallymill.session import local_rows
+from tallymill.session import local_rows, overriding
 from tallymill.sources.datasets import SCHEMAS
 from tallymill.sources.jdbc import JdbcTable, upsert_statements
 from tallymill.sources.table_files import FileTable
@@ -19,7 +19,7 @@ from tallymill.sources.topics import source_settings
 from tallymill.streaming import append, cells, index, lookup, spend, traffic
 from tallymill.streaming.batches import await_all
 from tests.odd_rows import log_line
-from tests.support import assert_rows, at, dataset, forget_last_batch, settings, write_lines
+from tests.support import assert_rows, at, dataset, forget_last_batch, write_lines
 
 NOON = at("2024-05-01 12:00")
 TRANSACTION = "account_id bigint, amount bigint, transaction_time timestamp_ntz"
@@ -27,7 +27,7 @@ TRANSACTION = "account_id bigint, amount bigint, transaction_time timestamp_ntz"
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
@@ -133,13 +133,15 @@ def test_a_batch_replayed_after_a_compaction_adds_no_row(spark, run_with_replay,
         *deliveries,
     )
     assert_rows(spark.table(table).select("day", "value"), [row for rows in deliveries for row in rows])
-    assert sorted(row["count"] for row in FileTable(spark, table).files().groupBy("partition_key").count().collect()) == [1, 1, 2]
+    files = FileTable(spark, table).files().groupBy("partition_key").count()
+    assert_rows(files, [('["a"]', 2), ('["b"]', 1), ("[null]", 1)])
 
 
 def report_in_two_runs(spark, tmp_path, report):
     """Run the spend report over late, open and broken messages, which are made up for the test."""
     inbox, progress = tmp_path / "inbox", tmp_path / "progress"
-    write_lines(inbox / "1.csv", ["1,100,2024-01-01 00:30:00", "1,101,2024-01-01 03:10:00", "2,50,2024-01-01 07:00:05", "x"])
+    first = ["1,100,2024-01-01 00:30:00", "1,101,2024-01-01 03:10:00", "2,50,2024-01-01 07:00:05", "x"]
+    write_lines(inbox / "1.csv", first)
     await_all(spend.start_spend_report(spark, str(inbox), report, str(progress)))
     forget_last_batch(progress / "windows")
     forget_last_batch(progress / "screening")
@@ -186,8 +188,8 @@ def relational_report(spark):
     """A table in Derby, which runs in memory inside the test's own JVM and opens no port."""
     spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
     report = JdbcTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "spend_report")
-    columns = "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT CHECK (amount < 1000), PRIMARY KEY (account_id, log_ts)"
-    report.execute(spark, f"CREATE TABLE spend_report ({columns})")
+    columns = "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT CHECK (amount < 1000)"
+    report.execute(spark, f"CREATE TABLE spend_report ({columns}, PRIMARY KEY (account_id, log_ts))")
     return report
 
 

@@ -37,7 +37,8 @@ def test_only_standard_json_is_well_formed(spark):
 
 
 def test_rejected_input_names_the_payload_or_element(spark):
-    rejects = uploads.rejected_input(payloads(spark, None, "[1", "[]", json.dumps([None, student("Ann"), {"name": "x"}])))
+    mixed = json.dumps([None, student("Ann"), {"name": "x"}])
+    rejects = uploads.rejected_input(payloads(spark, None, "[1", "[]", mixed))
     assert_rows(
         rejects,
         [

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallymill.errors import VerificationError
 from tallymill.jobs import table_compaction
 from tallymill.jobs.table_compaction import PENDING_PROPERTY, CompactionResult, compact_table
-from tallymill.session import local_rows
+from tallymill.session import local_rows, overriding
 from tallymill.sources import catalog
-from tests.support import SimulatedStop, assert_rows, read_tree, settings, stop
+from tests.support import SimulatedStop, assert_rows, read_tree, stop
 
 ROWS = [*((no // 2, "a") for no in range(6)), (None, "b"), (None, "b"), (7, "b"), (8, "c")]
 
@@ -28,7 +28,7 @@ class SmallFiles:
         self.folder = Path(catalog.describe_table(spark, self.name).location.removeprefix("file:"))
 
     def append(self, rows):
-        with settings(self.spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        with overriding(self.spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
             local_rows(self.spark, rows, self.schema).coalesce(1).write.insertInto(self.name)
 
     def files(self):
@@ -91,7 +91,8 @@ def test_a_spec_selects_typed_null_and_escaped_partitions(spark, database):
     table.append(rows)
     other_day = read_tree(table.folder / "day=2024-05-10")
 
-    assert compact_table(spark, table.name, {"day": "2024-05-09", "path": None}, 4) == CompactionResult("compacted", 8, 4)
+    one_day = {"day": "2024-05-09", "path": None}
+    assert compact_table(spark, table.name, one_day, 4) == CompactionResult("compacted", 8, 4)
     assert read_tree(table.folder / "day=2024-05-10") == other_day
     assert compact_table(spark, table.name, {"path": "a/b=c+ 100%é"}) == CompactionResult("compacted", 3, 2)
     assert_rows(table.rows(), rows)

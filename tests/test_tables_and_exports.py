@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from tallymill.operators.script import transform_with_script
 from tallymill.queries.tables import distribute_by_account
-from tallymill.session import local_rows
+from tallymill.session import local_rows, overriding
 from tallymill.sources import catalog, exports
-from tests.support import assert_rows, at, duck, settings, write_lines
+from tests.support import assert_rows, at, duck, write_lines
 
 
 def test_a_twin_has_the_definition_of_its_model_and_outlives_it(spark, database):
@@ -36,8 +36,8 @@ def test_a_view_reads_files_in_place_and_is_replaced_only_on_request(spark, tmp_
     write_lines(tmp_path / "it's/a.txt", ['"a\t 1 \textra', "b"])
 
     def declare(schema, **flags):
-        path, options = str(tmp_path / "it's"), catalog.RAW_TAB_SEPARATED
-        return catalog.create_file_view(spark, "raw", path, "csv", schema=schema, options=options, shared=shared, **flags)
+        layout = {"schema": schema, "options": catalog.RAW_TAB_SEPARATED}
+        return catalog.create_file_view(spark, "raw", str(tmp_path / "it's"), "csv", shared=shared, **layout, **flags)
 
     name = declare("first string")
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
@@ -55,7 +55,8 @@ def test_a_view_reads_files_in_place_and_is_replaced_only_on_request(spark, tmp_
 def test_an_export_replaces_the_directory_and_alters_no_value(spark, tmp_path, file_format, options):
     characters = ["", " ", '"', "\\", ",", "\t", "\r", "\n", "N", "#", "😀"]
     texts = [None, *sorted({"".join(parts) for parts in product(characters, repeat=3)})]
-    values = [(text, at("2024-03-10 02:30:00.000001"), text) for text in texts] + [(None, None, None), (" ", None, None)]
+    values = [(text, at("2024-03-10 02:30:00.000001"), text) for text in texts]
+    values += [(None, None, None), (" ", None, None)]
     rows, path = local_rows(spark, values, "a string, time timestamp_ntz, b string"), str(tmp_path / "out")
 
     exports.export_directory(rows.limit(3), path, file_format, options)
@@ -76,7 +77,7 @@ def test_an_export_needs_a_path_that_is_not_its_own_input(spark, tmp_path):
 
 
 def test_each_account_lies_in_one_file(spark, data_dir):
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
         accounts = distribute_by_account(spark, data_dir).drop("file_name")
     totals = "SELECT account_id, count(*), sum(amount), 1 FROM account_transactions WHERE account_id NOTNULL GROUP BY 1"
     assert_rows(accounts, duck(data_dir).sql(totals).fetchall())

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.filler import decode_lines, encode_lines
 from tallymill.queries.text import filler_text_write
+from tallymill.session import overriding
 from tallymill.sources import filler_files, text_files
-from tests.support import assert_rows, dataset, duck, settings, write_lines
+from tests.support import assert_rows, dataset, duck, write_lines
 
 
 def lines(spark, texts):
@@ -32,7 +33,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, large_data_plans,
     texts = [f"line {no}" * (no % 7) for no in range(600)]
     write_lines(tmp_path / "7.txt", texts)
     (tmp_path / "8.txt.gz").write_bytes(gzip.compress(b"first\r\nlast"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         read = text_files.read_numbered_lines(spark, str(tmp_path))
     assert_rows(
         read.select(text_files.file_id(F.col("file_path")), "line_no", "line"),

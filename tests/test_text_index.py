@@ -80,7 +80,8 @@ def test_counting_in_parts_equals_counting_at_once(spark):
 
 
 def test_size_estimates_are_within_five_percent(spark, data_dir):
-    exact = duck(data_dir).sql(f"SELECT sum(occurrences), count(DISTINCT word), count(*) FROM ({TERM_COUNTS})").fetchall()[0]
+    sizes = f"SELECT sum(occurrences), count(DISTINCT word), count(*) FROM ({TERM_COUNTS})"
+    (exact,) = duck(data_dir).sql(sizes).fetchall()
     estimate = index_size_approx(spark, data_dir).first()
     assert estimate.total_words == exact[0]
     assert estimate[1:] == pytest.approx(exact[1:], rel=0.05)

@@ -50,8 +50,10 @@ def test_strict_report_fails_and_permissive_report_counts(spark, tmp_path):
         jobs.write_totals_report(spark, logs, out, strict=False)
 
 
-def test_a_line_is_split_only_once(spark):
-    assert plan_of(traffic.flow_totals(traffic.valid_records(log(spark, ["a"])))).count("split(") == 1
+def test_totals_read_one_column_and_split_each_line_once(spark, odd_dir):
+    plan = plan_of(reports.flow_sum_by_key(spark, odd_dir))
+    assert "ReadSchema: struct<raw_line:string>" in plan
+    assert plan.count("split(") == 1
 
 
 def test_ingesting_a_file_again_adds_nothing(spark, store):
@@ -91,7 +93,9 @@ def test_rebuilding_one_day_leaves_the_others_alone(spark, tmp_path):
 
 
 def test_active_phone_estimates_are_within_five_percent(spark, data_dir):
-    exact = f"SELECT coalesce(log_file, ''), count(*), count(DISTINCT phone) FROM ({VALID_LINES}) GROUP BY ROLLUP (log_file)"
+    exact = f"""
+        SELECT coalesce(log_file, ''), count(*), count(DISTINCT phone)
+        FROM ({VALID_LINES}) GROUP BY ROLLUP (log_file)"""
     truth = {name: counts for name, *counts in duck(data_dir).sql(exact).fetchall()}
     estimates = reports.traffic_active_phones_approx(spark, data_dir).collect()
     assert sorted(row.log_file for row in estimates) == sorted(truth)
@@ -114,7 +118,9 @@ def test_heavy_phones_are_found_among_more_phones_than_the_sketch_holds(spark):
 
 
 def test_segments_are_nearest_centres_that_explain_most_variance(spark, data_dir):
-    levels = f"SELECT phone, ln(1 + greatest(0, avg(up))), ln(1 + greatest(0, avg(down))) FROM ({VALID_LINES}) GROUP BY 1"
+    levels = f"""
+        SELECT phone, ln(1 + greatest(0, avg(up))), ln(1 + greatest(0, avg(down)))
+        FROM ({VALID_LINES}) GROUP BY phone"""
     segments = reports.traffic_usage_segments(spark, data_dir)
     assert_rows(segments.select("phone", "up_level", "down_level"), duck(data_dir).sql(levels).fetchall())
 

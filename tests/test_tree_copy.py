@@ -97,9 +97,8 @@ def test_mirror_copies_only_differences_and_destroys_nothing_extra(spark, tmp_pa
     )
 
     outcomes = mirror_tree(spark, source, target, str(tmp_path / "backup"), 2)
-    assert_rows(
-        outcomes.groupBy("outcome").sum("bytes_copied"), [("skipped", 0), ("created", 1), ("replaced", 6), ("deleted", 0)]
-    )
+    copied = outcomes.groupBy("outcome").sum("bytes_copied")
+    assert_rows(copied, [("skipped", 0), ("created", 1), ("replaced", 6), ("deleted", 0)])
     assert read_tree(target) == read_tree(source) == wanted
     assert os.stat(f"{target}/same").st_ino == skipped.st_ino
     (backup,) = (tmp_path / "backup").iterdir()

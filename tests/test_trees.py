@@ -49,7 +49,9 @@ def test_wide_directories_are_streamed_to_the_same_digests(spark):
 
 def test_the_balanced_plan_bounds_each_workers_bytes(spark, data_dir):
     plan = reports.tree_copy_plan_balanced(spark, data_dir)
-    sizes = "SELECT entry_id, coalesce(octet_length(file_bytes), 0) FROM fs_entries WHERE side = 'source' AND NOT is_dir"
+    sizes = """
+        SELECT entry_id, coalesce(octet_length(file_bytes), 0)
+        FROM fs_entries WHERE side = 'source' AND NOT is_dir"""
     assert_rows(plan.select("entry_id", "file_size"), duck(data_dir).sql(sizes).fetchall())
 
     rows, loads = plan.collect(), Counter()
