@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import matches
 
 WIDE_INTEGER = "decimal(38,0)"
+_HIGH_UNIT = 1 << 32
 
 
 def parse_long(text: Column) -> Column:
@@ -41,10 +42,18 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def truncated_mean(total: Column, count: Column) -> Column:
-    """Divide a wide total by a count toward zero, so -7/2 is -3. A count of zero gives null."""
-    # Decimal division is slow, and needed only by the rare total beyond 64 bits.
-    return F.when(count > 0, F.coalesce(quotient(total.try_cast("bigint"), count), quotient(total, count)))
+def split_sum(value: Column) -> tuple[Column, Column]:
+    """Sum 64-bit integers as multiples of 2**32 and remainders, for ``truncated_mean``.
+
+    The total may exceed 64 bits as with ``wide_sum``, but it is much faster over many small groups.
+    """
+    return F.sum(quotient(value, _HIGH_UNIT)), F.sum(value % _HIGH_UNIT)
+
+
+def truncated_mean(high: Column, low: Column, count: Column) -> Column:
+    """Divide a ``split_sum`` by a count toward zero, so -7/2 is -3. A count of zero gives null."""
+    mean = F.when(high == 0, quotient(low, count)).otherwise(quotient(widen(high) * _HIGH_UNIT + low, count))
+    return F.when(count > 0, mean)
 
 
 def is_among(name: str, values: Collection[int]) -> Column:

@@ -16,7 +16,7 @@ from tallymill.workspace import materialize_and_total
 _REPORT = Table(
     "spend_windows",
     "account_id bigint, log_ts timestamp_ntz, amount bigint, txn_count bigint, "
-    "amount_sum decimal(38,0), window_hour bigint",
+    "sum_high bigint, sum_low bigint, window_hour bigint",
     keys=("account_id", "log_ts"),
     layout=lambda rows: rows.sortWithinPartitions("window_hour"),
 )

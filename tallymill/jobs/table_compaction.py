@@ -7,8 +7,9 @@
 
 From step 3 on, a verified copy exists and the catalog knows where, so a run that stops anywhere is
 finished by the next one. This job never deletes a table's files by path: that is left to Spark and
-the catalog, at the price of writing the merged data twice. Nobody else may write to the affected
-partitions during step 3; for tables that are never quiet, see ``jobs.online_compaction``.
+the catalog, at the price of writing the merged data twice. During step 3 nobody else may write to the
+affected partitions, and reads of them may fail or come up short. For tables that are never quiet,
+see ``jobs.online_compaction``.
 """
 
 from dataclasses import dataclass
@@ -76,12 +77,14 @@ def compact_table(
     *,
     target_bytes: int = TARGET_FILE_BYTES,
     partitions_per_step: int = 1000,
+    merge_schemas: bool = True,
 ) -> CompactionResult:
     """Merge whole files, within their partitions, into ``file_num`` files or else by ``target_bytes``.
 
     ``partition_spec`` limits the work to some partitions; a value of None stands for every value.
     Partitions with nothing to merge are left alone, and the others are replaced in steps, which
     limits the extra space needed. A request that can't be met changes nothing and gets its status.
+    With ``merge_schemas``, top-level columns that only some files know of are added to the table first.
     """
     if file_num is not None and file_num < 0:
         raise ValueError("file_num must not be negative.")
@@ -107,6 +110,8 @@ def compact_table(
     )
     after = before
     for step in in_steps(shrinking, partitions_per_step):
+        if merge_schemas:
+            table.adopt_file_columns([partition.relative_path for partition in step])
         _compact_partitions(table, plan, step)
         after -= sum(partition.files - partition.groups for partition in step)
     return CompactionResult("compacted" if after < before else "unchanged", before, after)
@@ -123,7 +128,6 @@ def _compact_partitions(table: FileTable, plan: DataFrame, partitions: list[Row]
         F.explode("source_names").alias("_file"),
         (F.col("first_task") + F.col("group_no")).alias("_task"),
     )
-    table.adopt_file_columns(folders)
     staging = _stage(table, table.rows(keys).withColumn("_file", table.source_file()), tasks, task_count, tasks)
     _replace(table, staging, expected=table.rows(keys))
 

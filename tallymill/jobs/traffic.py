@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import narrow
+from tallymill.functions.numbers import narrow, widen
 from tallymill.operators import traffic
 from tallymill.operators.joins import join_spread
 from tallymill.operators.upsert import add_stored_totals
@@ -112,7 +112,8 @@ def _merge_files(paths: list[str], store: Store) -> None:
         distinct_lines = offered.join(counted, "digest", "left_anti")
     added = traffic.flow_totals(transaction.write(_COUNTED_LINES, distinct_lines))
 
-    totals = add_stored_totals(added, transaction.read(TOTALS), TOTALS.keys)
+    wide = added.withColumns({name: widen(name) for name in _TOTAL_COLUMNS})
+    totals = add_stored_totals(wide, transaction.read(TOTALS), TOTALS.keys)
     transaction.write(TOTALS, totals.withColumns({name: narrow(F.col(name)) for name in _TOTAL_COLUMNS}))
     transaction.write(_MERGED_FILES, local_rows(store.spark, zip(paths), _MERGED_FILES.schema).coalesce(1))
     transaction.commit()

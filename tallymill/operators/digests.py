@@ -22,43 +22,46 @@ MAX_GATHERED_CHILDREN = 100_000
 
 def directory_digests(placed: DataFrame, max_gathered_children: int = MAX_GATHERED_CHILDREN) -> DataFrame:
     """Digest every directory of entries that have paths and file digests, deepest level first."""
-    spark = placed.sparkSession
-    # A directory contributes an empty line to its own text, so that an empty one is hashed too.
-    own_line = F.struct(F.col("rel_path"), F.lit("").alias("name"), F.lit("").alias("line"))
-    lines = (
-        placed.select("side", F.when(F.col("is_dir"), own_line).otherwise(_line_in_parent("f")).alias("entry"))
-        .select("side", "entry.*")
-        .withColumn("depth", path_depth(F.col("rel_path")))
-    )
-    by_depth = work_path(spark, "digest-lines")
-    lines.write.parquet(by_depth, partitionBy="depth")
-    lines = spark.read.schema(lines.schema).parquet(by_depth)
-
+    lines = _lines_by_depth(placed)
     children = placed.groupBy("side", parent_path(F.col("rel_path")).alias("parent")).count()
-    widest = dict(children.groupBy(path_depth(F.col("parent"))).max("count").collect())
+    sizes = children.groupBy(path_depth(F.col("parent"))).agg(F.sum("count"), F.max("count"))
+    children_at = {depth: counts for depth, *counts in sizes.collect()}
 
+    subdirectory_line = F.inline(F.array(_line_in_parent("d")))
+    gathered = F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("name", "line")))["line"], ""), 256)
     levels: list[DataFrame] = []
-    for depth in reversed(range(len(widest) + 1)):
-        level = lines.where(F.col("depth") == depth).drop("depth")
+    for depth in reversed(range(len(children_at) + 1)):
+        level = lines.where(f"depth = {depth}").drop("depth")
         if levels:
-            subdirectories = levels[-1].select("side", _line_in_parent("d").alias("entry"))
-            level = level.union(subdirectories.select("side", "entry.*"))
-        digest = _digest_streamed if widest.get(depth, 0) > max_gathered_children else _digest_gathered
-        levels.append(materialize(digest(level)))
+            level = level.union(levels[-1].select("side", subdirectory_line))
+        total, widest = children_at.get(depth, (0, 0))
+        if widest > max_gathered_children:
+            digests = _digest_streamed(level)
+        else:
+            # Most levels of a deep tree are tiny, and then not worth a shuffle.
+            tiny = total + children_at.get(depth - 1, (0, 0))[0] <= max_gathered_children
+            digests = (level.coalesce(1) if tiny else level).groupBy("side", "rel_path").agg(gathered.alias("digest"))
+        levels.append(materialize(digests))
     return reduce(DataFrame.union, levels)
 
 
+def _lines_by_depth(placed: DataFrame) -> DataFrame:
+    """Store the lines that are known at the outset, so that each level reads only its own."""
+    # A directory adds an empty line to its own text, so that one without children is hashed too.
+    own_line = F.struct("rel_path", F.lit("").alias("name"), F.lit("").alias("line"))
+    line = F.when(F.col("is_dir"), own_line).otherwise(_line_in_parent("f"))
+    lines = placed.select("side", F.inline(F.array(line))).withColumn("depth", path_depth(F.col("rel_path")))
+    path = work_path(placed.sparkSession, "digest-lines")
+    lines.write.parquet(path, partitionBy="depth")
+    return placed.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def _line_in_parent(kind: str) -> Column:
     name = base_name(F.col("rel_path"))
     line = F.concat(F.lit(f"{kind} "), "digest", F.lit(" "), name, F.lit("\n"))
     return F.struct(parent_path(F.col("rel_path")).alias("rel_path"), name.alias("name"), line.alias("line"))
 
 
-def _digest_gathered(lines: DataFrame) -> DataFrame:
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("name", "line")))["line"], "")
-    return lines.groupBy("side", "rel_path").agg(F.sha2(text, 256).alias("digest"))
-
-
 def _digest_streamed(lines: DataFrame) -> DataFrame:
     """SHA-256 can't be split, but it can be fed from Spark's spilling sort in constant memory."""
 

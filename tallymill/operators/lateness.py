@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import clock
-from tallymill.functions.numbers import truncated_mean, wide_sum
+from tallymill.functions.numbers import truncated_mean
 from tallymill.operators.joins import join_spread
 from tallymill.operators.ordering import max_before
 from tallymill.operators.sliding import WINDOW_HOURS
-from tallymill.operators.spend import TRANSACTION_COLUMNS, complete, window_sums
+from tallymill.operators.spend import TRANSACTION_COLUMNS, WINDOW_SUMS, amount_sums, complete, window_sums
 
 WATERMARK_DELAY_SECONDS = 5
 
@@ -42,18 +42,18 @@ def reconcile_report(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_S
         late_messages(messages, delay_seconds)
         .withColumn("window_hour", F.explode(F.sequence(first_window, first_window + F.col("lost_windows") - 1)))
         .groupBy("account_id", "window_hour")
-        .agg(wide_sum("amount").alias("lost_sum"), F.count("*").alias("lost_messages"))
+        .agg(F.struct(*(total.alias(name) for name, total in amount_sums().items())).alias("lost"))
     )
-    total, count = F.col("amount_sum"), F.col("txn_count")
+    streamed = [F.col(name) - F.col("lost")[name] for name in WINDOW_SUMS]
     return (
         window_sums(messages)
         .join(lost, ["account_id", "window_hour"])
         .select(
             "account_id",
             clock.hour_start(F.col("window_hour")).alias("log_ts"),
-            truncated_mean(total - F.col("lost_sum"), count - F.col("lost_messages")).alias("streamed_amount"),
-            truncated_mean(total, count).alias("full_amount"),
-            "lost_messages",
+            truncated_mean(*streamed).alias("streamed_amount"),
+            truncated_mean(*map(F.col, WINDOW_SUMS)).alias("full_amount"),
+            F.col("lost.txn_count").alias("lost_messages"),
         )
         .where(~F.col("streamed_amount").eqNullSafe(F.col("full_amount")))
     )

@@ -5,17 +5,19 @@ A window is named by its start: ``log_ts`` as a time, ``window_hour`` as an hour
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallymill.functions.clock import hour_number, hour_start
-from tallymill.functions.numbers import parse_long, truncated_mean, wide_sum, widen
+from tallymill.functions.numbers import parse_long, split_sum, truncated_mean, widen
 from tallymill.functions.sketches import distinct_sketch
 from tallymill.functions.text import evaluated_once, matches
 from tallymill.operators.joins import join_spread
 from tallymill.operators.sliding import WINDOW_HOURS, window_totals, windows_holding
 
 TRANSACTION_COLUMNS = ("account_id", "amount", "transaction_time")
+# What a window needs for its average. Unlike averages, these add up.
+WINDOW_SUMS = ("sum_high", "sum_low", "txn_count")
 
 # yyyy-MM-dd HH:mm:ss with up to three decimals. The calendar has no year 0.
 _TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?"
@@ -55,20 +57,20 @@ def complete(transactions: DataFrame) -> DataFrame:
     return transactions.where(account & amount & time)
 
 
+def amount_sums() -> dict[str, Column]:
+    """Return the aggregates that make the ``WINDOW_SUMS``."""
+    return dict(zip(WINDOW_SUMS, (*split_sum(F.col("amount")), F.count("*"))))
+
+
 def window_sums(transactions: DataFrame) -> DataFrame:
-    """Total each account's amounts and transactions per window. Unlike averages, these add up."""
-    totals = {"amount_sum": wide_sum("amount"), "txn_count": F.count("*")}
-    return window_totals(complete(transactions), "account_id", hour_number(F.col("transaction_time")), totals)
+    """Compute the ``WINDOW_SUMS`` of each account and window."""
+    return window_totals(complete(transactions), "account_id", hour_number(F.col("transaction_time")), amount_sums())
 
 
 def with_averages(sums: DataFrame) -> DataFrame:
     """Add ``log_ts`` and the average ``amount``, truncated toward zero, to ``window_sums``."""
-    return sums.withColumns(
-        {
-            "log_ts": hour_start(F.col("window_hour")),
-            "amount": truncated_mean(F.col("amount_sum"), F.col("txn_count")),
-        }
-    )
+    average = truncated_mean(*map(F.col, WINDOW_SUMS))
+    return sums.withColumns({"log_ts": hour_start(F.col("window_hour")), "amount": average})
 
 
 def spike_alerts(transactions: DataFrame, factor: int = 10) -> DataFrame:

@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.numbers import widen
 from tallymill.functions.sql_text import quote_name
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select a table's columns by name, in its order and with its types."""
-    return rows.select(*(F.col(quote_name(field.name)).cast(field.dataType) for field in schema))
+    selected = rows.selectExpr(*map(quote_name, schema.names))
+    mistyped = [wanted for found, wanted in zip(selected.schema, schema) if found.dataType != wanted.dataType]
+    return selected.withColumns({field.name: F.col(quote_name(field.name)).cast(field.dataType) for field in mistyped})
 
 
 def add_stored_totals(added: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each new total the one stored for its key, if any. The sums are wide integers."""
+    """Add to each new total the one stored for its key, if any."""
     totals = [name for name in added.columns if name not in keys]
     earlier = stored.select(*keys, F.struct(*totals).alias("_stored"))
     return added.join(earlier, list(keys), "left").select(
-        *keys, *((widen(name) + F.zeroifnull(F.col("_stored")[name])).alias(name) for name in totals)
+        *keys, *((F.col(name) + F.zeroifnull(F.col("_stored")[name])).alias(name) for name in totals)
     )
 
 
@@ -38,6 +39,6 @@ def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     stacked = reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(no)) for no, rows in enumerate(changes)))
     newest = changes[0]
     if len(changes) > 1:
-        values = F.struct(*(name for name in base.columns if name not in keys))
-        newest = stacked.groupBy(keys).agg(F.max_by(values, "_layer").alias("_row")).select(*keys, "_row.*")
+        values = [F.max_by(name, "_layer").alias(name) for name in base.columns if name not in keys]
+        newest = stacked.groupBy(keys).agg(*values)
     return base.join(stacked.select(keys), keys, "left_anti").unionByName(newest).select(base.columns)

@@ -19,6 +19,7 @@ def row_parts(cells: DataFrame, families: Sequence[str], cells_per_part: int = C
     Nearly every row is one part. A wider one is spread by qualifier over parts of about
     ``cells_per_part`` cells, so that no task has to hold it whole.
     """
+    cells = measured(cells.select(*CELL_KEY, "cell_value"))
     split_rows = (
         cells.groupBy("row_key")
         .agg(F.ceil(F.count("*") / cells_per_part).cast("int").alias("part_count"))
@@ -30,7 +31,7 @@ def row_parts(cells: DataFrame, families: Sequence[str], cells_per_part: int = C
         for family in families
     ]
     return (
-        join_spread(cells.select(*CELL_KEY, "cell_value"), measured(split_rows), ["row_key"], "left")
+        join_spread(cells, measured(split_rows), ["row_key"], "left")
         .fillna(1, ["part_count"])
         .groupBy("row_key", F.pmod(F.hash("qualifier"), "part_count").alias("part_no"), "part_count")
         .agg(F.count("*").alias("cell_count"), *maps)

@@ -28,9 +28,3 @@ def has_small_inputs(rows: DataFrame) -> bool:
 def measured(summary: DataFrame) -> DataFrame:
     """Materialize a summary of large inputs, so that ``has_small_inputs`` sees its own size."""
     return summary if has_small_inputs(summary) else materialize(summary)
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with too few splits before costly work on each row. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -2,13 +2,14 @@
 
 import re
 from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.paths import base_name, parent_path, path_depth
-from tallymill.functions.sql_text import quote_name, table_name
+from tallymill.functions.sql_text import quote_name, quote_text, table_name
 from tallymill.sources.catalog import describe_table
 from tallymill.sources.folders import Location, literal_path
 
@@ -91,6 +92,12 @@ class FileTable:
         if added := [field for field in combined if field.name.lower() not in known]:
             self.spark.sql(f"ALTER TABLE {table_name(self.name)} ADD COLUMNS ({StructType(added).toDDL()})")
 
+    def register_partitions(self, relative_paths: Collection[str]) -> None:
+        """Make sure that the catalog knows the partitions stored in these folders."""
+        if self.info.partition_columns and relative_paths:
+            partitions = " ".join(map(_partition_clause, relative_paths))
+            self.spark.sql(f"ALTER TABLE {table_name(self.name)} ADD IF NOT EXISTS {partitions}")
+
     def _narrowest_folder(self, folder: Location, spec: PartitionSpec) -> Location:
         """Descend as far as ``spec`` names plain values, to spare listing the rest of the table."""
         schema = self.spark.table(self.name).schema
@@ -105,6 +112,14 @@ class FileTable:
         return folder
 
 
+def _partition_clause(relative_path: str) -> str:
+    entries = []
+    for folder in relative_path.split("/"):
+        name, value = map(unquote, folder.split("=", 1))
+        entries.append(f"{quote_name(name)} = {'NULL' if value == _NULL_PARTITION else quote_text(value)}")
+    return f"PARTITION ({', '.join(entries)})"
+
+
 def _folder_value(relative_path: Column, level: int) -> Column:
     """Read the value from one ``column=value`` folder of a path. A plus sign in it is not an escape."""
     escaped = F.regexp_extract(F.get(F.split(relative_path, "/"), level), "(?s)=(.*)", 1)

@@ -1,5 +1,7 @@
 """Appending a stream to a managed catalog table without letting small files pile up."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,9 +9,9 @@ from tallymill.functions.sql_text import quote_name
 from tallymill.jobs.table_compaction import compact_table
 from tallymill.operators.upsert import conform
 from tallymill.plans.packing import TARGET_FILE_BYTES
-from tallymill.sources.catalog import describe_table
 from tallymill.sources.folders import Location
 from tallymill.sources.store import Batch
+from tallymill.sources.table_files import FileTable
 from tallymill.streaming.batches import start_batches
 from tallymill.workspace import ScratchFolder
 
@@ -45,7 +47,8 @@ def append_once(spark: SparkSession, rows: DataFrame, table: str, batch: Batch)
     complete; then its files move into the table. A replay finds that folder and moves whatever is
     left in it, so it adds nothing twice even if the moved files have been compacted away.
     """
-    info = describe_table(spark, table)
+    target = FileTable(spark, table)
+    info = target.info
     if info.provider not in ("parquet", "orc") or info.is_bucketed:
         raise ValueError(f"{table} is not an unbucketed Parquet or ORC table.")
     root = Location(spark, info.location)
@@ -56,10 +59,10 @@ def append_once(spark: SparkSession, rows: DataFrame, table: str, batch: Batch)
             typed.write.save(f"{draft.path}/rows", info.provider, partitionBy=list(info.partition_columns))
             (draft / "rows").move_to(outbox)
 
-    for rel_path, _ in list(outbox.data_files()):
+    waiting = [rel_path for rel_path, _ in outbox.data_files()]
+    target.register_partitions({posixpath.dirname(rel_path) for rel_path in waiting})
+    for rel_path in waiting:
         destination = root / rel_path
         destination.parent.make_folder()
         (outbox / rel_path).move_to(destination)
-    if info.partition_columns:
-        spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions import clock
-from tallymill.functions.numbers import truncated_mean, wide_sum
+from tallymill.functions.numbers import split_sum, truncated_mean
 from tallymill.jobs.spend_report import merge_batch
 from tallymill.operators import spend
 from tallymill.operators.lateness import WATERMARK_DELAY_SECONDS
@@ -46,7 +46,7 @@ def closed_window_averages(transactions: DataFrame, delay_seconds: int = WATERMA
         transactions.select("account_id", "amount", event_time.alias("event_time"))
         .withWatermark("event_time", f"{delay_seconds} seconds")
         .groupBy("account_id", F.window("event_time", f"{WINDOW_HOURS} hours", "1 hour"))
-        .agg(truncated_mean(wide_sum("amount"), F.count("*")).alias("amount"))
+        .agg(truncated_mean(*split_sum(F.col("amount")), F.count("*")).alias("amount"))
         .select("account_id", log_ts.alias("log_ts"), "amount")
     )
 

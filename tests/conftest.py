@@ -7,6 +7,7 @@ from tallymill.session import build_session, overriding
 from tallymill.sources.catalog import create_work_database
 from tallymill.sources.store import Store
 from tests.odd_rows import ODD_ROWS, write_datasets
+from tests.random_rows import random_rows
 from tests.support import LARGE_DATA_SETTINGS, sample_dir
 
 
@@ -44,6 +45,11 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_datasets(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def random_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("random"), random_rows(seed=1))
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample datasets with Spark's default plans, and the odd rows with the plans for large data."""

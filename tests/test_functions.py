@@ -41,11 +41,19 @@ def test_a_total_fails_only_if_it_really_exceeds_64_bits(spark, ansi):
 
 
 @pytest.mark.parametrize(
-    ("values", "mean"), [([100, 101], 100), ([-3, -4], -3), ([2**63 - 1] * 3, 2**63 - 1), ([], None)]
+    ("values", "mean"),
+    [
+        ([100, 101], 100),
+        ([-3, -4], -3),
+        ([2**63 - 1] * 3, 2**63 - 1),
+        ([-(2**63)] * 3, -(2**63)),
+        ([2**32, -(2**32) + 1, -8], -2),
+        ([], None),
+    ],
 )
 def test_means_are_exact_and_truncated_toward_zero(spark, values, mean):
     def truncated(value):
-        return numbers.truncated_mean(numbers.wide_sum(value), F.count(value))
+        return numbers.truncated_mean(*numbers.split_sum(value), F.count(value))
 
     assert evaluate(spark, truncated, values, "bigint") == [mean]
 

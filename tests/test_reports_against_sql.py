@@ -79,3 +79,11 @@ REPORTS = {
 @pytest.mark.parametrize("report", REPORTS)
 def test_report_matches_sql(spark, data_dir, report):
     assert_matches_sql(report(spark, data_dir), REPORTS[report], data_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("datasets", ["random_dir", "empty_dir"])
+@pytest.mark.parametrize("report", REPORTS)
+def test_report_matches_sql_on_random_and_empty_datasets(spark, request, datasets, report):
+    folder = request.getfixturevalue(datasets)
+    assert_matches_sql(report(spark, folder), REPORTS[report], folder)

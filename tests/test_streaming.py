@@ -126,7 +126,7 @@ def test_topic_ingest_stores_each_message_once(run_with_replay, store):
 def test_a_batch_replayed_after_a_compaction_adds_no_row(spark, run_with_replay, database):
     table = f"{database}.appended"
     spark.sql(f"CREATE TABLE {table} (value int, day string) USING parquet PARTITIONED BY (day)")
-    deliveries = [[("a", 1), ("b", 1)], [("a", 1)], [("a", 1), (None, 2)]]
+    deliveries = [[("a", 1), ("b's 1/2%", 1)], [("a", 1)], [("a", 1), (None, 2)]]
     run_with_replay(
         lambda rows, progress: append.start_compacting_append(rows, table, progress, compact_every=2),
         "day string, value int",
@@ -134,7 +134,7 @@ def test_a_batch_replayed_after_a_compaction_adds_no_row(spark, run_with_replay,
     )
     assert_rows(spark.table(table).select("day", "value"), [row for rows in deliveries for row in rows])
     files = FileTable(spark, table).files().groupBy("partition_key").count()
-    assert_rows(files, [('["a"]', 2), ('["b"]', 1), ("[null]", 1)])
+    assert_rows(files, [('["a"]', 2), ("""["b's 1/2%"]""", 1), ("[null]", 1)])
 
 
 def report_in_two_runs(spark, tmp_path, report):

@@ -14,6 +14,7 @@ from tallymill.jobs import table_compaction
 from tallymill.jobs.table_compaction import PENDING_PROPERTY, CompactionResult, compact_table
 from tallymill.session import local_rows, overriding
 from tallymill.sources import catalog
+from tallymill.sources.table_files import FileTable
 from tests.support import SimulatedStop, assert_rows, read_tree, stop
 
 ROWS = [*((no // 2, "a") for no in range(6)), (None, "b"), (None, "b"), (7, "b"), (8, "c")]
@@ -59,6 +60,22 @@ def test_compaction_by_count_then_by_size(spark, table):
     assert [path.name for path in table.folder.parent.iterdir()] == ["small_files"]
 
 
+def test_a_stop_between_partitions_leaves_a_whole_table(spark, large_data_plans, table, monkeypatch):
+    steps = iter([table_compaction._compact_partitions, stop])
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(table_compaction, "_compact_partitions", lambda *args: next(steps)(*args))
+        compact_table(spark, table.name, partitions_per_step=1)
+    assert table.files().total() in (5, 8)
+    assert_rows(table.rows(), ROWS)
+
+    assert compact_table(spark, table.name).files_after == table.files().total() == 3
+    assert_rows(table.rows(), ROWS)
+
+
+def test_only_the_wanted_partitions_are_scanned(spark, table):
+    assert len(FileTable(spark, table.name).rows(['["b"]']).inputFiles()) == 3
+
+
 def test_groups_respect_the_target_size(spark, table):
     largest = max(path.stat().st_size for path in table.folder.rglob("part-*"))
     compact_table(spark, table.name, target_bytes=2 * largest)
