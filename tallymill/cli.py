@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ Command = Callable[[SparkSession, argparse.Namespace], bool | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a job. The exit status is 1 if it was refused, or found failures or differences."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return int(args.run(build_session(f"tallymill {args.command}"), args) is False)
 
 

@@ -100,9 +100,10 @@ class CellTable:
         """Return the live cells with the version and origin of their winning puts."""
         return self._live(None)
 
-    def scan(self) -> DataFrame:
-        """Return the live cells in key order, numbered by ``scan_no``."""
-        return cells.in_scan_order(self.cells().select(*cells.CELL_KEY, "cell_value", "written_at"))
+    def scan(self, *, numbered: bool = False) -> DataFrame:
+        """Return the live cells in byte order of row, family and qualifier, with a ``scan_no`` if asked."""
+        live = self.cells().select(*cells.CELL_KEY, "cell_value", "written_at")
+        return cells.in_scan_order(live) if numbered else live.orderBy(*cells.CELL_KEY)
 
     def get(self, row_key: str, family: str, qualifier: str) -> DataFrame:
         """Return one cell, or no row. Files are sorted by key, so nearly all of them are skipped."""

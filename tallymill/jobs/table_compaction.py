@@ -12,6 +12,7 @@ affected partitions, and reads of them may fail or come up short. For tables tha
 see ``jobs.online_compaction``.
 """
 
+import logging
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -32,6 +33,8 @@ from tallymill.sources.folders import Location, literal_path
 from tallymill.sources.table_files import FileTable, PartitionSpec
 from tallymill.workspace import ScratchFolder, materialize, materialize_and_total
 
+_log = logging.getLogger(__name__)
+
 PENDING_PROPERTY = "tallymill.compaction.pending"
 
 _MESSAGES = {
@@ -110,6 +113,7 @@ def compact_table(
     )
     after = before
     for step in in_steps(shrinking, partitions_per_step):
+        _log.info("Compacting %d partitions of %s", len(step), name)
         if merge_schemas:
             table.adopt_file_columns([partition.relative_path for partition in step])
         _compact_partitions(table, plan, step)
@@ -181,6 +185,7 @@ def _finish_interrupted(table: FileTable) -> None:
     folder = table_property(spark, table.name, PENDING_PROPERTY)
     if folder is None:
         return
+    _log.warning("Finishing an interrupted compaction of %s from %s", table.name, folder)
     Location(spark, table.info.location).make_folder()
     schema = spark.table(table.name).schema
     sources = spark.read.parquet(literal_path(f"{folder}/sources"))
@@ -200,6 +205,7 @@ def _finish_interrupted(table: FileTable) -> None:
     rows = saved.unionByName(join_spread(present, appended, ["_file"], "left_semi"))
     staging = _stage(table, rows, tasks, tasks.count(), sources.union(present_files.select(sources.columns)))
     _replace(table, staging, expected=rows.drop("_file"))
+    _log.warning("%s is whole again; %s is no longer needed", table.name, folder)
 
 
 def _file_contents(table: FileTable, rows: DataFrame, schema: StructType) -> DataFrame:

@@ -20,16 +20,23 @@ from tallymill.workspace import ScratchFolder, materialize
 
 
 def copy_tree(
-    spark: SparkSession, source: str, target: str, max_concurrency: int = 1, *, ignore_failures: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    max_concurrency: int = 1,
+    *,
+    ignore_failures: bool = False,
+    staging: str | None = None,
 ) -> DataFrame:
     """Copy a tree onto ``target``, overwriting files; a single file is copied to exactly that path.
 
     Returns a row per source entry, whose ``error`` is null if it was copied. Unless failures are
-    ignored, the first one fails the job. Files are written beside the target and renamed into it,
-    so a copy that stops leaves no half file there and can be run again.
+    ignored, the first one fails the job. Files are written to a new folder under ``staging``, by
+    default the target's parent, and then renamed into place. So a copy that stops leaves no half
+    file in the target, and can be run again. Both must be on the same file system.
     """
     _require_apart(spark, source, target)
-    return _copy_entries(list_tree(spark, source), source, target, max_concurrency, ignore_failures)
+    return _copy_entries(list_tree(spark, source), source, target, staging, max_concurrency, ignore_failures)
 
 
 def compare_trees(spark: SparkSession, source: str, target: str, max_concurrency: int = 1) -> DataFrame:
@@ -56,7 +63,7 @@ def mirror_tree(spark: SparkSession, source: str, target: str, backup: str, max_
     outdated = paths.where(difference != "extra").select(
         "rel_path", F.col("source_is_dir").alias("is_dir"), F.col("source_file_size").alias("file_size")
     )
-    _copy_entries(outdated, source, target, max_concurrency, ignore_failures=False)
+    _copy_entries(outdated, source, target, backup, max_concurrency, ignore_failures=False)
 
     outcome = (
         F.when(difference.isNull(), "skipped")
@@ -75,15 +82,17 @@ def _require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{inner.path} must not lie within {outer.path}.")
 
 
-def _copy_entries(entries: DataFrame, source: str, target: str, workers: int, ignore_failures: bool) -> DataFrame:
+def _copy_entries(
+    entries: DataFrame, source: str, target: str, staging: str | None, workers: int, ignore_failures: bool
+) -> DataFrame:
     if workers < 1:
         raise ValueError("max_concurrency must be at least 1.")
     spark = entries.sparkSession
     destination = Location(spark, target)
     assigned = balance_by_size(entries, "rel_path", workers).repartitionById(workers, "worker_no").drop("worker_no")
 
-    with ScratchFolder(destination.parent, ".copying") as staging:
-        roots = [TreeRoot.at(location) for location in (Location(spark, source), staging, destination)]
+    with ScratchFolder(Location(spark, staging) if staging else destination.parent, ".copying") as scratch:
+        roots = [TreeRoot.at(location) for location in (Location(spark, source), scratch, destination)]
 
         def copy(rows: Iterator[tuple]) -> Iterator[tuple]:
             opened = [root.open() for root in roots]

@@ -1,5 +1,6 @@
 """A many-to-one join that keeps its tasks even when a few keys hold most of the rows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tallymill.session import shuffle_partitions
 from tallymill.sizing import has_small_inputs
 
+_log = logging.getLogger(__name__)
+
 # A key outside the most frequent thousand has under 0.1 percent of the rows and is joined unsalted.
 _SALTED_KEYS = 1000
 
@@ -32,6 +35,7 @@ def join_spread(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     if not hot_hashes:
         return facts.join(dimension, keys, how)
 
+    _log.info("Salting %d hot values of %s over %d tasks", len(hot_hashes), keys, tasks)
     is_hot = key_hash.isin(hot_hashes)
     # The salt ignores row order, so a task that is run again sends every row the same way.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(tasks))

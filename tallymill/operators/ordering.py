@@ -17,7 +17,7 @@ from tallymill.sizing import has_small_inputs, measured
 from tallymill.workspace import materialize
 
 SLICE = "_slice"
-POSITION = "_position"
+_POSITION = "_position"
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
@@ -33,7 +33,7 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .withColumns(
             {
                 SLICE: F.spark_partition_id(),
-                POSITION: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
+                _POSITION: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
             }
         )
     )
@@ -53,7 +53,7 @@ def number_rows(
         return rows.withColumn(name, position.cast("bigint") - 1)
     slices = sorted_slices(rows, [*within, *order])
     earlier_rows = F.coalesce(_from_earlier_slices(slices, F.count("*"), operator.add), F.lit(0))
-    numbered = slices.select(*rows.columns, (earlier_rows + F.col(POSITION)).alias(name))
+    numbered = slices.select(*rows.columns, (earlier_rows + F.col(_POSITION)).alias(name))
     if not within:
         return numbered
     starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
@@ -84,7 +84,7 @@ def _one_task_per_slice(slices: DataFrame) -> DataFrame:
 
 
 def _earlier_in_slice() -> WindowSpec:
-    return Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(SLICE).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _from_earlier_slices(slices: DataFrame, total: Column, combine: Callable[[int, int], int]) -> Column:

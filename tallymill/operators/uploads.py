@@ -23,7 +23,6 @@ _STRING_STARTING_WITH_BRACE = r'"(?=\{|\\u007[bB])'
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Report for each upload whether it can be loaded, and where its first bad element is."""
-    verdicts = uploads.withColumn("good", evaluated_once(_verdicts()))
     first_bad = F.nullif(F.array_position("good", False), F.lit(0)) - 1
     status = (
         F.when(F.col("payload").isNull(), "missing")
@@ -31,7 +30,7 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
         .when(first_bad.isNull(), "ok")
         .otherwise("has_bad")
     )
-    return verdicts.select(
+    return _with_verdicts(uploads).select(
         "upload_id",
         status.alias("status"),
         F.zeroifnull(F.array_size("good")).alias("element_count"),
@@ -48,10 +47,8 @@ def good_students(uploads: DataFrame) -> DataFrame:
 
 def rejected_input(uploads: DataFrame) -> DataFrame:
     """Return what ``good_students`` leaves out: whole payloads, and elements with their position."""
-    faulty = uploads.withColumn("good", evaluated_once(_verdicts())).where(
-        F.col("good").isNull() | F.array_contains("good", False)
-    )
-    judged = F.arrays_zip("good", _parse_array(F.col("payload"), "string").alias("text"))
+    faulty = _with_verdicts(uploads).where(F.col("good").isNull() | F.array_contains("good", False))
+    judged = F.arrays_zip("good", F.col("texts").alias("text"))
     is_element = F.col("element_no").isNotNull()
     reason = F.when(is_element, "bad_element").when(F.col("payload").isNull(), "missing").otherwise("malformed")
     text = F.when(is_element, F.col("element.text")).otherwise(F.col("payload"))
@@ -126,37 +123,37 @@ def _last_of_each_key(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
 
-def _verdicts() -> Column:
-    return F.transform(_records(F.col("payload"), _REQUIRED_MEMBERS), _is_good)
+def _with_verdicts(uploads: DataFrame) -> DataFrame:
+    """Add ``texts``, and ``good`` with a flag for each element."""
+    return _with_texts(uploads).withColumn("good", evaluated_once(F.transform(_records(_REQUIRED_MEMBERS), _is_good)))
 
 
 def _elements(uploads: DataFrame, record_schema: str) -> DataFrame:
-    records = _records(F.col("payload"), record_schema)
-    return uploads.select("upload_id", "uploaded_at", F.posexplode(records).alias("element_no", "record"))
+    elements = F.posexplode(_records(record_schema)).alias("element_no", "record")
+    return _with_texts(uploads).select("upload_id", "uploaded_at", elements)
+
+
+def _with_texts(uploads: DataFrame) -> DataFrame:
+    """Add ``texts``: the text of each element, or null unless the payload is exactly one JSON array.
+
+    Only a parse to texts is strict; one to records skips over some syntax errors. Even so, the
+    parser ignores whatever follows the first value. So the payload is wrapped in an outer array,
+    where it must be directly followed by a tag that it can't contain itself: its own hash.
+    """
+    tag = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(",["), tag, F.lit("]]"))
+    parsed = uploads.withColumn("texts", evaluated_once(F.from_json(wrapped, "array<array<string>>", _STANDARD_JSON)))
+    return parsed.withColumn("texts", F.when(F.get("texts", 1) == F.array(tag), F.get("texts", 0)))
 
 
-def _records(payload: Column, record_schema: str) -> Column:
-    """Parse a payload to a record per element, null for one that is no object; null if it is malformed."""
+def _records(record_schema: str) -> Column:
+    """Parse a payload that has ``texts`` to a record per element, null for one that is no object."""
     # A string element that spells an object looks like one once unquoted. Parsing a copy in which
     # such strings are defaced tells them apart.
-    shapes = _parse_array(F.regexp_replace(payload, _STRING_STARTING_WITH_BRACE, '"_'), "string")
+    shapes = F.from_json(F.regexp_replace("payload", _STRING_STARTING_WITH_BRACE, '"_'), "array<string>")
     one_by_one = F.zip_with(
-        _parse_array(payload, "string"),
-        shapes,
-        lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, record_schema)),
+        "texts", shapes, lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, record_schema))
     )
-    # A single element that is no object fails the parse of the whole array, which is much faster.
-    return F.coalesce(_parse_array(payload, f"struct<{record_schema}>"), one_by_one)
-
-
-def _parse_array(payload: Column, element_type: str) -> Column:
-    """Parse text that is exactly one JSON array; anything else is null.
-
-    The parser ignores whatever follows the first value. So the text is wrapped in an outer array,
-    where it must be directly followed by a tag that it can't contain itself: its own hash.
-    """
-    tag = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit("["), payload, F.lit(',[{"name":'), tag, F.lit("}]]"))
-    parsed = F.array(F.from_json(wrapped, f"array<array<{element_type}>>", _STANDARD_JSON))
-    whole = F.filter(parsed, lambda arrays: F.get(arrays, 1).cast("string").contains(tag))
-    return F.get(F.get(whole, 0), 0)
+    # Parsing all elements at once is much faster, but fails if any of them is no object.
+    at_once = F.from_json("payload", f"array<struct<{record_schema}>>")
+    return F.when(F.col("texts").isNotNull(), F.coalesce(at_once, one_by_one))

@@ -31,7 +31,7 @@ def _stored_table(spark: SparkSession, data_dir: str) -> CellTable:
 
 def cells_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all mutations to a stored table and scan its cells in key order."""
-    return _stored_table(spark, data_dir).scan()
+    return _stored_table(spark, data_dir).scan(numbered=True)
 
 
 def cells_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:

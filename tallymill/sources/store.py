@@ -14,6 +14,7 @@ policy what to keep. Several writers may share a store wherever renaming a folde
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -28,6 +29,8 @@ from tallymill.operators.upsert import conform, overlay
 from tallymill.session import local_rows
 from tallymill.sources.folders import Location, literal_path
 
+_log = logging.getLogger(__name__)
+
 # This many segments of one level are merged into one of the next level, so both the number of
 # segments and the number of times a row is rewritten grow with the logarithm of the writes.
 SEGMENTS_PER_LEVEL = 8
@@ -77,6 +80,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Location(spark, path)
+        self.path = self._root.path
 
     def begin(self, batch: Batch | None = None) -> Transaction:
         """Start reading and writing from the latest commit."""
@@ -109,7 +113,7 @@ class Store:
         return {segment: self._folder(table, segment) for segment in self.begin().segments(table)}
 
     def _folder(self, table: Table, segment: Segment) -> str:
-        return f"{self._root.path}/{table.name}/{segment.name}"
+        return f"{self.path}/{table.name}/{segment.name}"
 
     def _commit_file(self, version: int) -> Location:
         return self._root / f"commits/{version:012d}/commit.json"
@@ -207,6 +211,7 @@ class Transaction:
         while self._changes and not latest.holds(self._batch):
             commit = self._applied_to(latest)
             if self._store._publish(commit):
+                _log.info("Committed version %d of %s", commit.version, self._store.path)
                 self._merge_full_levels(commit)
                 return
             latest = self._store._latest()

@@ -99,7 +99,7 @@ def test_shuffled_and_repeated_writes_equal_a_sequential_replay(spark, table):
     table.compact()
     table.apply(dataset(spark, "cell_mutations", mutations[140:] + mutations[:10]))
 
-    scanned = table.scan().collect()
+    scanned = table.scan(numbered=True).collect()
     assert [row[1:5] for row in scanned] == sorted(replay(mutations))
     assert [row.scan_no for row in scanned] == list(range(1, len(scanned) + 1))
 
@@ -143,7 +143,7 @@ def test_a_load_can_be_strict_stopped_and_repeated(spark, table, monkeypatch):
 
     table.load_uploads(upload)
     table.load_uploads(upload)
-    assert [row[1:5] for row in table.scan().collect()] == [
+    assert [row[:4] for row in table.scan().collect()] == [
         ("Ann", "info", "class", "A"),
         ("Ann", "info", "student_id", "1"),
         ("Ann", "score", "programming", "80"),

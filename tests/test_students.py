@@ -1,6 +1,7 @@
 """The directory and the JSON uploads. The students and the broken payloads are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -36,6 +37,42 @@ def test_only_standard_json_is_well_formed(spark):
     assert {row.status for row in uploads.check_uploads(payloads(spark, *texts)).collect()} == {"malformed"}
 
 
+def check_in_python(payload):
+    def is_good(element):
+        return (
+            isinstance(element, dict)
+            and element.get("name") not in (None, "")
+            and all(
+                isinstance(element.get(family), dict) and element[family].get(qualifier) is not None
+                for family, qualifiers in uploads.STUDENT_COLUMNS.items()
+                for qualifier in qualifiers
+            )
+        )
+
+    try:
+        elements = json.loads(payload, parse_constant=int)
+    except ValueError:
+        elements = None
+    if not isinstance(elements, list):
+        return "malformed", 0, 0, None
+    good = list(map(is_good, elements))
+    return ("ok", len(good), len(good), None) if all(good) else ("has_bad", len(good), sum(good), good.index(False))
+
+
+def test_checks_agree_with_pythons_parser_on_randomly_damaged_payloads(spark):
+    draw = random.Random(1)
+    intact = [[student("a")], [student("a", info=5), student("b", extra=[{}])], [student("a", 7, True), None, "x"]]
+    noise = ["", '"', "\n", "\\", "\\u", ",", ":", "{", "}", "[", "]", "NaN", "0", '"x"', " "]
+
+    def damaged(text):
+        position = draw.randrange(len(text))
+        return text[:position] + draw.choice(noise) + text[position + draw.choice([0, 1, 2, 4]) :]
+
+    texts = [damaged(json.dumps(draw.choice(intact), separators=(",", ":"))) for _ in range(10_000)]
+    expected = [(no, *check_in_python(text)) for no, text in enumerate(texts)]
+    assert_rows(uploads.check_uploads(payloads(spark, *texts)), expected)
+
+
 def test_rejected_input_names_the_payload_or_element(spark):
     mixed = json.dumps([None, student("Ann"), {"name": "x"}])
     rejects = uploads.rejected_input(payloads(spark, None, "[1", "[]", mixed))

@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from tallymill.jobs.tree_copy import compare_trees, copy_tree, mirror_tree
-from tallymill.sources.file_tree import list_tree, numbered_listing
+from tallymill.sources.file_tree import Tree, list_tree, numbered_listing
 from tests.support import assert_rows, read_tree, write_tree
 
 TREE = {
@@ -41,6 +42,12 @@ def test_listing_a_file_or_nothing(spark, source):
         list_tree(spark, f"{source}/absent")
 
 
+def test_file_systems_that_are_not_mounted_list_the_same_entries(source):
+    mounted, remote = Tree(fs.LocalFileSystem(), source), Tree(fs.SubTreeFileSystem(source, fs.LocalFileSystem()), "")
+    for directory in ("", "a b%20[1]", "_empty"):
+        assert sorted(remote.children(directory)) == sorted(mounted.children(directory))
+
+
 def test_listing_names_the_directory_that_fails(spark, source):
     os.symlink("loop", f"{source}/_empty/loop")
     with pytest.raises(PySparkException, match="Cannot list the directory .*/_empty"):
@@ -58,7 +65,8 @@ def test_copy_overwrites_files_and_keeps_the_rest(spark, source, tmp_path):
 
 
 def test_a_single_file_is_copied_to_exactly_the_target_path(spark, source, tmp_path):
-    copy_tree(spark, f"{source}/.hidden", str(tmp_path / "new/name"))
+    copy_tree(spark, f"{source}/.hidden", str(tmp_path / "new/name"), staging=str(tmp_path / "staging"))
+    assert read_tree(tmp_path / "staging") == {}
     assert read_tree(tmp_path / "new") == {"name": b"h"}
 
 
