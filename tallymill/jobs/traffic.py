@@ -123,7 +123,7 @@ def write_daily_usage(lines: DataFrame, path: str, days: Collection[str] | None
     """Write the bytes per phone and day to a table partitioned by ``usage_day``.
 
     ``lines`` must hold all lines, late ones included, of the days to build: those in ``days``, or
-    by default every day that occurs. Spark replaces those partitions and leaves the others alone.
+    by default every day that occurs. Spark replaces the days that have rows and leaves the rest alone.
     """
     records = traffic.valid_records(lines).withColumn("usage_day", traffic.usage_day())
     if days is not None:

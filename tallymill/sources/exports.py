@@ -29,11 +29,11 @@ def export_directory(
     *,
     overwrite: bool = False,
 ) -> None:
-    """Write ``rows`` to a directory. It must be new, unless Spark is asked to ``overwrite`` it."""
+    """Write ``rows`` to a directory. It must be new, unless Spark may ``overwrite`` an earlier export."""
     if not path or not path.strip():
         raise ValueError("An export needs a path.")
     if overwrite:
-        _refuse_own_input(rows, Location(rows.sparkSession, path))
+        _require_replaceable(rows, Location(rows.sparkSession, path))
     defaults = _EXACT_CSV if file_format == "csv" else {}
     rows.write.save(path, file_format, "overwrite" if overwrite else "errorifexists", **{**defaults, **(options or {})})
 
@@ -60,8 +60,14 @@ def write_distributed(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     rows.repartition(*keys).write.option("maxRecordsPerFile", 0).parquet(path)
 
 
-def _refuse_own_input(rows: DataFrame, target: Location) -> None:
-    """Spark clears the directory before it reads, so overwriting an input would lose the data."""
+def _require_replaceable(rows: DataFrame, target: Location) -> None:
+    """Refuse a directory that holds anything but exported files, as a mistyped path would, or the input."""
+    if not target.exists():
+        return
+    for rel_path, _ in target.data_files():
+        if not rel_path.startswith("part-") or "/" in rel_path:
+            raise FileExistsError(f"{target.path} is not an earlier export: it holds {rel_path}.")
+    # Spark clears the directory before it reads, so overwriting an input would lose the data.
     prefix = urlsplit(target.hadoop_path.toUri().toString())
     for source in map(urlsplit, rows.inputFiles()):
         if source[:2] == prefix[:2] and f"{source.path}/".startswith(prefix.path.rstrip("/") + "/"):

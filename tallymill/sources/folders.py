@@ -46,18 +46,22 @@ class Location:
         return f"{other.path}/".startswith(f"{self.path.rstrip('/')}/")
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         if not self.file_system.mkdirs(self.hadoop_path):
             raise OSError(f"Cannot create {self.path}")
 
     def move_to(self, target: Location) -> None:
+        """Rename this path. If ``target`` is an existing folder, Hadoop moves the path into it."""
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
     def read_text(self) -> str:
+        """Read a small UTF-8 file."""
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file that must not exist yet."""
         with closing(self.file_system.create(self.hadoop_path, False)) as stream:
             stream.write(bytearray(text.encode()))
 

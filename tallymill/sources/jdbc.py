@@ -17,6 +17,7 @@ class JdbcTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """Read the table over a single connection."""
         return spark.read.option("preferTimestampNTZ", True).jdbc(self.url, self.name, properties=dict(self.properties))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -17,10 +17,10 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = Location(spark, spark.conf.get("spark.checkpoint.dir"))
     assert configured.holds(Location(spark, work_path(spark, "test")))
 
-    _, before = configured.usage()
-    rows, count, largest = materialize_and_total(spark.range(100_000), F.count("*"), F.max("id"))
-    assert (count, largest, rows.count()) == (100_000, 99_999, 100_000)
-    assert configured.usage()[1] != before
+    rows, count, largest = materialize_and_total(spark.range(100), F.count("*"), F.max("id"))
+    assert (count, largest, rows.count()) == (100, 99, 100)
+    stored_at = rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    assert configured.holds(Location(spark, stored_at))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -76,6 +76,13 @@ def test_an_export_needs_a_path_that_is_not_its_own_input(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_an_export_overwrites_only_an_earlier_export(spark, tmp_path):
+    write_lines(tmp_path / "notes/todo.txt", ["keep me"])
+    with pytest.raises(FileExistsError, match="notes/todo.txt"):
+        exports.export_directory(spark.range(3), str(tmp_path), overwrite=True)
+    assert (tmp_path / "notes/todo.txt").exists()
+
+
 def test_each_account_lies_in_one_file(spark, data_dir):
     with overriding(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
         accounts = distribute_by_account(spark, data_dir).drop("file_name")
