@@ -1,7 +1,5 @@
 """A stored inverted index that takes revised files without being rebuilt."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession

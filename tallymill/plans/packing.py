@@ -76,6 +76,7 @@ def _opening_states(weighed: DataFrame, max_bytes: int) -> dict[Piece, tuple[int
     def outline_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges: list[tuple[Piece, list[np.ndarray]]] = []
         for piece, runs in groupby((run for batch in batches for run in _pieces(batch)), key=lambda run: run[0]):
+            # The first piece stays, and each later one takes the place of the one before.
             edges[1:] = [(piece, [weights for _, weights in runs])]
         for (directory, slice_no), weights in edges:
             row = (directory, slice_no, *outline_slice(np.concatenate(weights), max_bytes))

@@ -33,7 +33,7 @@ def work_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, exactly once, and keep them in the shared folder."""
+    """Compute ``rows`` now and keep them in the shared folder, so that later uses never compute them again."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
