@@ -42,7 +42,7 @@ def directory_stats(files: DataFrame) -> DataFrame:
 
 
 def size_quantiles(files: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    """Estimate the named quantiles of each table's file sizes, to a rank error of 0.1 percent."""
+    """Estimate the named quantiles of each table's file sizes, to a rank error of about 0.1 percent."""
     sizes = F.percentile_approx("file_size", list(quantiles.values()), 1000)
     return files.groupBy("table_id").agg(
         F.count("*").alias("file_count"), *(sizes[no].alias(name) for no, name in enumerate(quantiles))

@@ -14,8 +14,9 @@ from tallymill.operators.spend import active_accounts
 from tallymill.session import local_rows, overriding
 from tallymill.sources.datasets import SCHEMAS
 from tallymill.sources.jdbc import JdbcTable, upsert_statements
+from tallymill.sources.store import SEGMENTS_PER_LEVEL
 from tallymill.sources.table_files import FileTable
-from tallymill.sources.topics import source_settings
+from tallymill.sources.topics import read_messages, source_settings
 from tallymill.streaming import append, cells, index, lookup, spend, traffic
 from tallymill.streaming.batches import await_all
 from tests.odd_rows import log_line
@@ -88,6 +89,22 @@ def test_the_lines_of_a_file_add_up_over_batches(run_with_replay, store):
     assert_rows(store.read(index.LIVE_POSTINGS), [("a", 1, 3), ("b", 1, 1), ("a", 2, 1)])
 
 
+def test_a_running_stream_merges_its_own_segments(spark, store, tmp_path):
+    batches = SEGMENTS_PER_LEVEL + 2
+    for no in range(batches):
+        write_lines(tmp_path / f"inbox/{no}.log", [log_line("1", no, 1)])
+    lines = read_messages(spark, str(tmp_path / "inbox"), "raw_line", maxFilesPerTrigger=1)
+    query = traffic.start_traffic_totals(lines, store, str(tmp_path / "progress"), interval="10 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    up = sum(range(batches))
+    assert_rows(traffic.read_totals(store), [("1", batches, up, batches, up + batches)])
+    assert len({os.path.dirname(path) for path in traffic.read_totals(store).inputFiles()}) == 3
+
+
 def test_the_live_report_corrects_old_windows(run_with_replay, store):
     run_with_replay(
         lambda transactions, progress: spend.start_live_report(transactions, store, progress),
