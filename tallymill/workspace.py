@@ -7,7 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallymill.sources.folders import Location
+from tallymill.session import overriding
+from tallymill.sources.folders import Location, literal_path
+
+# Small row groups bound a writer's memory and let readers split the files finely.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +43,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as a table that lasts as long as the application, and read it back.
+
+    Unlike a checkpoint, the table is compressed and readers skip the columns they don't need. The
+    shuffle files that went into it are freed at once, so a long job needs disk for one step at a time.
+    """
+    spark = rows.sparkSession
+    table = ScratchFolder(Location(spark, shared_root(spark)), "table")
+    table.discard_on_exit()
+    with overriding(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").options(**_TABLE_OPTIONS).parquet(table.location.path)
+    return spark.read.schema(rows.schema).parquet(literal_path(table.location.path))
+
+
 def materialize_and_total(rows: DataFrame, *aggregates: Column) -> tuple:
     """Return ``materialize(rows)`` followed by the values of ``aggregates``, gathered in the same pass."""
     observed = Observation()
@@ -58,6 +77,10 @@ class ScratchFolder:
         """Remove the folder and what was written to it."""
         self.location.file_system.delete(self.location.hadoop_path, True)
 
+    def discard_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self.location.file_system.deleteOnExit(self.location.hadoop_path)
+
     @contextmanager
     def discarded_on_error(self) -> Iterator[Location]:
         """Keep the folder only if the block succeeds."""
