@@ -11,3 +11,7 @@ class ConcurrentChangeError(RuntimeError):
 
 class VerificationError(RuntimeError):
     """Rewritten rows differ from the rows they were meant to replace, so nothing was replaced."""
+
+
+class UnsupportedFileSystemError(ValueError):
+    """Tasks have no way to reach the files at an address."""

@@ -6,18 +6,22 @@ from datetime import UTC, datetime
 from itertools import permutations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.paths import parent_path
 from tallymill.operators import trees
 from tallymill.operators.joins import join_spread
 from tallymill.plans.copying import balance_by_size
-from tallymill.sources.file_tree import ENTRY_SCHEMA, Tree, TreeRoot, list_tree
+from tallymill.sources.file_tree import ENTRY_SCHEMA, Tree, TreeRoot, list_tree, move_entries
 from tallymill.sources.folders import Location
-from tallymill.tasks import map_rows, ship_task_code
+from tallymill.tasks import map_rows
 from tallymill.workspace import ScratchFolder, materialize
 
+# Up to this size, a file bound for an object store is read whole and uploaded under its final name.
+# A longer upload can't be called off if the source fails midway, so it is staged like any other.
+_DIRECT_UPLOAD_BYTES = 256 << 20
+
 
 def copy_tree(
     spark: SparkSession,
@@ -33,7 +37,8 @@ def copy_tree(
     Returns a row per source entry, whose ``error`` is null if it was copied. Unless failures are
     ignored, the first one fails the job. Files are written to a new folder under ``staging``, by
     default the target's parent, and then renamed into place. So a copy that stops leaves no half
-    file in the target, and can be run again. Both must be on the same file system.
+    file in the target, and can be run again. Both must be on the same file system. On an object
+    store, where an upload is atomic, only very large files are staged.
     """
     _require_apart(spark, source, target)
     return _copy_entries(list_tree(spark, source), source, target, staging, max_concurrency, ignore_failures)
@@ -44,6 +49,18 @@ def compare_trees(spark: SparkSession, source: str, target: str, max_concurrency
     return trees.list_differences(_pair_trees(spark, source, target, max_concurrency))
 
 
+def verify_copy(spark: SparkSession, source: str, target: str, max_concurrency: int = 1) -> tuple[bool, DataFrame]:
+    """Tell whether two trees are equal, and give every path below the roots its ``outcome``, sizes and digests."""
+    paired = _pair_trees(spark, source, target, max_concurrency)
+    outcomes = paired.where(F.col("rel_path") != "").select(
+        "rel_path",
+        F.coalesce(trees.difference(), F.lit("same")).alias("outcome"),
+        *(F.col(f"{side}_file_size").alias(f"{side}_size") for side in ("source", "target")),
+        *(F.col(f"{side}_digest").alias(f"{side}_sha256") for side in ("source", "target")),
+    )
+    return trees.list_differences(paired).isEmpty(), outcomes
+
+
 def mirror_tree(spark: SparkSession, source: str, target: str, backup: str, max_concurrency: int = 1) -> DataFrame:
     """Make the directory ``target`` equal to ``source``, copying only what differs.
 
@@ -77,7 +94,7 @@ def mirror_tree(spark: SparkSession, source: str, target: str, backup: str, max_
 
 
 def _require_apart(spark: SparkSession, *paths: str) -> None:
-    for outer, inner in permutations([Location(spark, path) for path in paths], 2):
+    for outer, inner in permutations([TreeRoot.at(Location(spark, path)) for path in paths], 2):
         if outer.holds(inner):
             raise ValueError(f"{inner.path} must not lie within {outer.path}.")
 
@@ -98,7 +115,7 @@ def _copy_entries(
             opened = [root.open() for root in roots]
             for rel_path, is_dir, file_size in rows:
                 try:
-                    _copy_entry(*opened, rel_path, is_dir)
+                    _copy_entry(*opened, rel_path, is_dir, file_size)
                     yield rel_path, is_dir, file_size, None
                 except OSError as error:
                     if not ignore_failures:
@@ -108,12 +125,17 @@ def _copy_entries(
         return materialize(map_rows(assigned, copy, f"{ENTRY_SCHEMA}, error string"))
 
 
-def _copy_entry(source: Tree, staging: Tree, target: Tree, rel_path: str, is_dir: bool) -> None:
+def _copy_entry(source: Tree, staging: Tree, target: Tree, rel_path: str, is_dir: bool, file_size: int | None) -> None:
     obstacle = fs.FileType.File if is_dir else fs.FileType.Directory
     if target.info(rel_path).type == obstacle:
         raise FileExistsError(f"A {obstacle.name.lower()} is in the way at {target.path(rel_path)}")
     if is_dir:
-        target.file_system.create_dir(target.path(rel_path))
+        target.make_directory(target.path(rel_path))
+        return
+    if target.is_object_store and file_size <= _DIRECT_UPLOAD_BYTES:
+        chunks = list(source.chunks(rel_path))
+        with target.file_system.open_output_stream(target.path(rel_path), compression=None) as stream:
+            stream.writelines(chunks)
         return
     partial = staging.path(uuid.uuid4().hex)
     with staging.file_system.open_output_stream(partial, compression=None) as stream:
@@ -139,18 +161,9 @@ def _pair_trees(spark: SparkSession, source: str, target: str, workers: int) ->
 
 def _move_to_backup(unwanted: DataFrame, target: str, backup: str, workers: int) -> None:
     spark = unwanted.sparkSession
-    target_root = TreeRoot.at(Location(spark, target))
-    backup_root = TreeRoot.at(Location(spark, backup) / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-
-    def move(rows: Iterator[Row]) -> None:
-        tree, kept = target_root.open(), backup_root.open()
-        for (rel_path,) in rows:
-            if tree.info(rel_path).type != fs.FileType.NotFound:
-                kept.receive(tree.path(rel_path), rel_path)
-
+    kept = Location(spark, backup) / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     # A directory takes its contents along, so only the topmost entries are moved.
     children = unwanted.select("rel_path", parent_path(F.col("rel_path")).alias("parent"))
     moving = unwanted.where("target_is_dir").select(F.col("rel_path").alias("parent"))
     topmost = join_spread(children, moving, ["parent"], "left_anti").select("rel_path")
-    ship_task_code()
-    topmost.repartition(workers, "rel_path").foreachPartition(move)
+    move_entries(topmost.repartition(workers, "rel_path"), Location(spark, target), kept)

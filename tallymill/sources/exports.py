@@ -1,5 +1,6 @@
 """Writing query results to plain directories."""
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from urllib.parse import urlsplit
@@ -64,9 +65,9 @@ def _require_replaceable(rows: DataFrame, target: Location) -> None:
     """Refuse a directory that holds anything but exported files, as a mistyped path would, or the input."""
     if not target.exists():
         return
-    for rel_path, _ in target.data_files():
-        if not rel_path.startswith("part-") or "/" in rel_path:
-            raise FileExistsError(f"{target.path} is not an earlier export: it holds {rel_path}.")
+    for name in target.visible_names():
+        if not re.fullmatch(r"part-\d+-[0-9a-f-]{36}[.-]c\d+\..+", name):
+            raise FileExistsError(f"{target.path} is not an earlier export: it holds {name}.")
     # Spark clears the directory before it reads, so overwriting an input would lose the data.
     prefix = urlsplit(target.hadoop_path.toUri().toString())
     for source in map(urlsplit, rows.inputFiles()):

@@ -10,18 +10,19 @@ import os
 import posixpath
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
-from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.paths import path_depth
+from tallymill.errors import UnsupportedFileSystemError
+from tallymill.functions.paths import join_path, path_depth
 from tallymill.operators.ordering import number_rows
 from tallymill.session import local_rows
-from tallymill.sources.folders import Location
+from tallymill.sources.file_systems import Connector, connector_for
+from tallymill.sources.folders import HIDDEN_NAME, Location, literal_path
 from tallymill.tasks import map_rows
 from tallymill.workspace import materialize, materialize_and_total
 
@@ -30,25 +31,31 @@ ENTRY_SCHEMA = "rel_path string, is_dir boolean, file_size bigint"
 # After the directories it was given, a task goes on into this many of those it finds. The rest are
 # shared out again, so a deep tree takes few jobs and a lopsided one still uses all tasks.
 EXTRA_DIRECTORIES_PER_TASK = 500
+# The one task that lists the root hands over sooner.
+_EXTRA_DIRECTORIES_AT_ROOT = 50
 
 _CHUNK_BYTES = 4 << 20
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_REMEMBERED_DIRECTORIES = 100_000
 
 
 @dataclass(frozen=True)
 class TreeRoot:
     """The address of a tree, in a form that can be sent to tasks."""
 
-    uri: str
+    connect: Connector = field(repr=False)
+    path: str
 
     @classmethod
     def at(cls, location: Location) -> TreeRoot:
-        address = location.hadoop_path.toUri()
-        scheme = _ARROW_SCHEMES.get(address.getScheme(), address.getScheme())
-        return cls(f"{scheme}://{address.getAuthority() or ''}{quote(address.getPath())}")
+        return cls(*connector_for(location))
+
+    def holds(self, other: TreeRoot) -> bool:
+        """Test whether ``other`` is this tree or lies in it, under whatever mounts they were named."""
+        same_store = (self.connect.func, self.connect.args) == (other.connect.func, other.connect.args)
+        return same_store and f"{other.path}/".startswith(f"{self.path.rstrip('/')}/")
 
     def open(self) -> Tree:
-        return Tree(*fs.FileSystem.from_uri(self.uri))
+        return Tree(self.connect(), self.path)
 
 
 @dataclass(frozen=True)
@@ -57,6 +64,12 @@ class Tree:
 
     file_system: fs.FileSystem
     root: str
+    _made: set[str] = field(default_factory=set)
+
+    @property
+    def is_object_store(self) -> bool:
+        """Whether a file appears only once it is complete, and renaming it would be a second copy."""
+        return self.file_system.type_name in ("s3", "gcs")
 
     def path(self, rel_path: str) -> str:
         return posixpath.join(self.root, rel_path) if rel_path else self.root
@@ -80,7 +93,8 @@ class Tree:
 
     def chunks(self, rel_path: str) -> Iterator[bytes]:
         """Yield a file's bytes as they are stored, whatever compression its name suggests."""
-        if not self.info(rel_path).is_file:
+        # Only mounted file systems have pipes and devices, on which a read might never end.
+        if self.file_system.type_name == "local" and not self.info(rel_path).is_file:
             raise OSError(f"Not a regular file: {self.path(rel_path)}")
         with self.file_system.open_input_stream(self.path(rel_path), compression=None) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
@@ -92,9 +106,17 @@ class Tree:
             digest.update(chunk)
         return digest.hexdigest()
 
+    def make_directory(self, path: str) -> None:
+        """Create ``path`` and its parents, unless this task has done so lately."""
+        if path not in self._made:
+            self.file_system.create_dir(path)
+            if len(self._made) >= _REMEMBERED_DIRECTORIES:
+                self._made.clear()
+            self._made.add(path)
+
     def receive(self, path: str, rel_path: str) -> None:
         """Rename ``path``, which lies on the same file system, to ``rel_path`` in this tree."""
-        self.file_system.create_dir(posixpath.dirname(self.path(rel_path)))
+        self.make_directory(posixpath.dirname(self.path(rel_path)))
         self.file_system.move(path, self.path(rel_path))
 
 
@@ -110,12 +132,43 @@ def list_tree(spark: SparkSession, path: str, extra_directories: int = EXTRA_DIR
     while unlisted:
         directories = found.where("unlisted").select("rel_path")
         tasks = min(unlisted, 2 * spark.sparkContext.defaultParallelism)
-        listed = _list_directories(directories.repartition(tasks), root, extra_directories if len(waves) > 1 else 0)
+        extra = extra_directories if len(waves) > 1 else min(extra_directories, _EXTRA_DIRECTORIES_AT_ROOT)
+        listed = _list_directories(directories.repartition(tasks) if tasks > 1 else directories, root, extra)
         found, unlisted = materialize_and_total(listed, F.count_if("unlisted"))
         waves.append(found.where(~F.col("unlisted")).drop("unlisted"))
     return reduce(DataFrame.union, waves)
 
 
+def list_data_files(spark: SparkSession, path: str) -> DataFrame:
+    """List ``file_path`` and ``file_size`` of the files under ``path`` that Spark would read, without opening them.
+
+    Tasks do the listing. Where they can't reach the file system, Spark's own listing stands in, which
+    holds all entries in one place and leaves out empty files.
+    """
+    root = Location(spark, path)
+    try:
+        entries = list_tree(spark, path)
+    except (UnsupportedFileSystemError, OSError):
+        listing = spark.read.load(literal_path(root.path), "binaryFile", recursiveFileLookup=True)
+        return listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
+    files = entries.where(~F.col("is_dir") & ~F.col("rel_path").rlike(HIDDEN_NAME))
+    return files.select(join_path(F.lit(root.path), F.col("rel_path")).alias("file_path"), "file_size")
+
+
+def move_entries(rel_paths: DataFrame, source: Location, target: Location) -> None:
+    """Have tasks rename each ``rel_path`` from one tree into another. Those that are gone count as moved."""
+    roots = TreeRoot.at(source), TreeRoot.at(target)
+
+    def move(rows: Iterator[tuple]) -> Iterator[tuple]:
+        old, new = (root.open() for root in roots)
+        for (rel_path,) in rows:
+            if old.info(rel_path).type != fs.FileType.NotFound:
+                new.receive(old.path(rel_path), rel_path)
+                yield (rel_path,)
+
+    map_rows(rel_paths.select("rel_path"), move, "rel_path string").write.format("noop").mode("append").save()
+
+
 def numbered_listing(entries: DataFrame) -> DataFrame:
     """Add each entry's ``depth`` and its position ``seq`` in byte order of the paths, from 0."""
     return number_rows(entries, ["rel_path"], "seq").select(

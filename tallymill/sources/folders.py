@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from tallymill.errors import UnsupportedFileSystemError
+
+# The names in a relative path that Spark's readers pass over.
+HIDDEN_NAME = r"(^|/)(\.|_[^=/]*(/|$))|\._COPYING_$"
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers don't take any part of it for a glob pattern."""
@@ -15,23 +20,34 @@ def literal_path(path: str) -> str:
 
 
 class Location:
-    """A file or folder. A path without a scheme lies on the cluster's default file system."""
+    """A file or folder, reached with the session's settings. Without a scheme it is on the default file system."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, beside: Location | None = None):
         self._spark = spark
         unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self.file_system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.settings = beside.settings if beside else spark._jsparkSession.sessionState().newHadoopConf()
+        try:
+            self.file_system = unqualified.getFileSystem(self.settings)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "UnsupportedFileSystemException":
+                raise UnsupportedFileSystemError(f"The session knows no file system for {path}.") from None
+            raise
         self.hadoop_path = self.file_system.makeQualified(unqualified)
         self.path: str = self.hadoop_path.toString()
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self.path.rstrip('/')}/{child}")
+        return Location(self._spark, f"{self.path.rstrip('/')}/{child}", beside=self)
 
     @property
     def parent(self) -> Location:
         """The enclosing folder; the root of a file system is its own parent."""
         parent = self.hadoop_path.getParent()
-        return self if parent is None else Location(self._spark, parent.toString())
+        return self if parent is None else Location(self._spark, parent.toString(), beside=self)
+
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this path is only a name in a mount table, for files that lie elsewhere."""
+        return ".viewfs." in self.file_system.getClass().getName()
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
@@ -65,15 +81,12 @@ class Location:
         with closing(self.file_system.create(self.hadoop_path, False)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def data_files(self) -> Iterator[tuple[str, int]]:
-        """Yield the relative path and size of each file below this folder that Spark would read."""
-        statuses = self.file_system.listStatusIterator(self.hadoop_path)
-        while statuses.hasNext():
-            status = statuses.next()
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")) and "=" not in name:
-                continue
-            if status.isDirectory():
-                yield from ((f"{name}/{below}", size) for below, size in (self / name).data_files())
-            else:
-                yield name, status.getLen()
+    def visible_names(self) -> list[str]:
+        """Return the names in this folder that Spark would read, if it exists. They are fetched in one call."""
+        if not self.exists():
+            return []
+        java = self._spark._jvm
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listed = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listed.split("\0") if path)
+        return sorted(name for name in names if not re.search(HIDDEN_NAME, name))

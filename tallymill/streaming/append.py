@@ -1,14 +1,15 @@
 """Appending a stream to a managed catalog table without letting small files pile up."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.functions.paths import parent_path
 from tallymill.functions.sql_text import quote_name
 from tallymill.jobs.table_compaction import compact_table
 from tallymill.operators.upsert import conform
 from tallymill.plans.packing import TARGET_FILE_BYTES
+from tallymill.sources.file_tree import list_data_files, move_entries
 from tallymill.sources.folders import Location
 from tallymill.sources.store import Batch
 from tallymill.sources.table_files import FileTable
@@ -59,10 +60,8 @@ def append_once(spark: SparkSession, rows: DataFrame, table: str, batch: Batch)
             typed.write.save(f"{draft.path}/rows", info.provider, partitionBy=list(info.partition_columns))
             (draft / "rows").move_to(outbox)
 
-    waiting = [rel_path for rel_path, _ in outbox.data_files()]
-    target.register_partitions({posixpath.dirname(rel_path) for rel_path in waiting})
-    for rel_path in waiting:
-        destination = root / rel_path
-        destination.parent.make_folder()
-        (outbox / rel_path).move_to(destination)
+    rel_path = F.substr("file_path", F.lit(len(outbox.path) + 2))
+    waiting = list_data_files(spark, outbox.path).select(rel_path.alias("rel_path"))
+    target.register_partitions(waiting.agg(F.collect_set(parent_path(F.col("rel_path")))).first()[0])
+    move_entries(waiting, outbox, root)
     spark.catalog.refreshTable(table)

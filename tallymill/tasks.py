@@ -10,22 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_ROWS_PER_BATCH = 10_000
-
 
 def ship_task_code() -> None:
     """Have this package's task functions travel with their jobs, so executors needn't install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Stream each partition's rows through a generator. They cross in Arrow batches of bounded size."""
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, batch_rows: int = 10_000
+) -> DataFrame:
+    """Stream each partition's rows through a generator. Its results return in Arrow batches of ``batch_rows``."""
     ship_task_code()
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = function(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+        while chunk := list(islice(results, batch_rows)):
             yield pa.RecordBatch.from_arrays(list(zip(*chunk)), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)

@@ -1,13 +1,19 @@
 """Listing, copying and mirroring real trees."""
 
 import os
+import pickle
+import uuid
 
 import pytest
 from pyarrow import fs
 from pyspark.errors import PySparkException
 
-from tallymill.jobs.tree_copy import compare_trees, copy_tree, mirror_tree
+from tallymill.errors import UnsupportedFileSystemError
+from tallymill.jobs.tree_copy import compare_trees, copy_tree, mirror_tree, verify_copy
+from tallymill.session import overriding
+from tallymill.sources.file_systems import connector_at
 from tallymill.sources.file_tree import Tree, list_tree, numbered_listing
+from tallymill.sources.folders import Location
 from tests.support import assert_rows, read_tree, write_tree
 
 TREE = {
@@ -114,3 +120,46 @@ def test_mirror_copies_only_differences_and_destroys_nothing_extra(spark, tmp_pa
 
     again = mirror_tree(spark, source, target, str(tmp_path / "backup"))
     assert_rows(again, [(path, "skipped", 0) for path in wanted])
+
+
+@pytest.mark.parametrize("job", ["copy", "mirror"])
+def test_a_job_that_stops_midway_leaves_only_whole_files_and_can_be_resumed(spark, tmp_path, job):
+    wanted = {f"file{no}": bytes([no]) * 1000 * no for no in range(10)}
+    source, target = write_tree(tmp_path / "source", wanted), write_tree(tmp_path / "target", {})
+    arguments = (spark, source, target) if job == "copy" else (spark, source, target, str(tmp_path / "backup"))
+    run = {"copy": copy_tree, "mirror": mirror_tree}[job]
+    # Files are copied largest first, so a link that leads nowhere yet stops the job between them.
+    os.symlink("../" + "./" * 1200 + "late", f"{source}/link")
+    with pytest.raises(PySparkException, match="Cannot copy 'link'"):
+        run(*arguments)
+    assert {}.items() < read_tree(target).items() < wanted.items()
+
+    (tmp_path / "late").write_bytes(b"now here")
+    run(*arguments)
+    assert read_tree(target) == {**wanted, "link": b"now here"}
+    assert verify_copy(spark, source, target)[0]
+
+
+def test_mounts_of_the_session_are_followed(spark, source, tmp_path):
+    name = f"m{uuid.uuid4().hex}"
+    with overriding(spark, {f"fs.viewfs.mounttable.{name}.link./data": tmp_path.as_uri()}):
+        copy_tree(spark, f"viewfs://{name}/data/my 100% source", f"viewfs://{name}/data/new/target", 2)
+        with pytest.raises(ValueError, match="must not lie within"):
+            copy_tree(spark, f"viewfs://{name}/data", f"{source}/inside")
+    assert read_tree(tmp_path / "new/target") == TREE
+
+
+@pytest.mark.parametrize("address", ["nonsense://host/tree", "https://host.invalid/tree"])
+def test_an_unsupported_file_system_is_refused_before_anything_is_written(spark, tmp_path, address):
+    with pytest.raises(UnsupportedFileSystemError):
+        copy_tree(spark, address, str(tmp_path / "target"))
+    assert read_tree(tmp_path) == {}
+
+
+def test_endpoints_and_credentials_travel_to_the_tasks(spark, tmp_path):
+    # The credentials are made up for the test.
+    settings = {"fs.s3a.endpoint": "store.invalid", "fs.s3a.access.key": "any", "fs.s3a.bucket.logs.access.key": "own"}
+    with overriding(spark, settings):
+        connect, path = connector_at("s3a", "logs", "/2024", Location(spark, str(tmp_path)).settings)
+    options = pickle.loads(pickle.dumps(connect)).keywords
+    assert (options["endpoint_override"], options["access_key"], path) == ("store.invalid", "own", "logs/2024")
