@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.session import shuffle_partitions
-from tallymill.sizing import has_small_inputs
+from tallymill.sizing import has_small_inputs, may_grow, needs_shuffle
+from tallymill.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -18,17 +19,26 @@ _SALTED_KEYS = 1000
 def join_spread(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with few rows per key.
 
-    A dimension whose inputs are within the session's broadcast threshold is broadcast. Otherwise
-    a sketch finds the hot keys; their facts are salted over all tasks and only their dimension
-    rows are replicated. Unlike adaptive skew handling, that also works if the dimension is an
-    aggregate, and inside a streaming batch.
+    A dimension is broadcast if its inputs are within the session's threshold and it can't outgrow
+    them. Otherwise a sketch finds the hot keys; their facts are salted over all tasks and only their
+    dimension rows are replicated. Unlike adaptive skew handling, that also works if the dimension is
+    an aggregate, and inside a streaming batch.
+
+    The sketch reads only the key columns of a scan. Facts that take a shuffle are materialized first,
+    so that none is run twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't be salted.")
     keys = list(keys)
     if has_small_inputs(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
+        if not may_grow(dimension):
+            return facts.join(F.broadcast(dimension), keys, how)
+        if has_small_inputs(facts):
+            return facts.join(dimension, keys, how)
+        return join_spread(facts, materialize(dimension), keys, how)
 
+    if needs_shuffle(facts):
+        facts = materialize(facts)
     tasks = shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     hot_hashes = _hot_values(facts, key_hash, tasks)

@@ -11,13 +11,22 @@ from tallymill.operators.joins import join_spread
 from tallymill.operators.ordering import max_before
 from tallymill.operators.sliding import WINDOW_HOURS
 from tallymill.operators.spend import TRANSACTION_COLUMNS, WINDOW_SUMS, amount_sums, complete, window_sums
+from tallymill.sizing import measured
 
 WATERMARK_DELAY_SECONDS = 5
 
 
 def late_messages(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """List the decoded messages whose ``batch_no`` came after some of their windows had closed."""
-    valid = complete(messages).select("message_id", "batch_no", *TRANSACTION_COLUMNS)
+    return _late(_valid(messages), delay_seconds)
+
+
+def _valid(messages: DataFrame) -> DataFrame:
+    """The analyses pass over the messages several times, but decode a large topic only once."""
+    return measured(complete(messages).select("message_id", "batch_no", *TRANSACTION_COLUMNS))
+
+
+def _late(valid: DataFrame, delay_seconds: int) -> DataFrame:
     batches = valid.groupBy("batch_no").agg(clock.epoch_micros(F.max("transaction_time")).alias("newest"))
     frontiers = max_before(batches, ["batch_no"], "newest", "frontier")
     watermark = F.col("frontier") - delay_seconds * clock.MICROS_PER_SECOND
@@ -37,16 +46,17 @@ def late_messages(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECO
 
 def reconcile_report(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Find the windows whose streamed average is missing, or wrong, because messages were late."""
+    valid = _valid(messages)
     first_window = clock.hour_number(F.col("transaction_time")) - (WINDOW_HOURS - 1)
     lost = (
-        late_messages(messages, delay_seconds)
+        _late(valid, delay_seconds)
         .withColumn("window_hour", F.explode(F.sequence(first_window, first_window + F.col("lost_windows") - 1)))
         .groupBy("account_id", "window_hour")
         .agg(F.struct(*(total.alias(name) for name, total in amount_sums().items())).alias("lost"))
     )
     streamed = [F.col(name) - F.col("lost")[name] for name in WINDOW_SUMS]
     return (
-        window_sums(messages)
+        window_sums(valid)
         .join(lost, ["account_id", "window_hour"])
         .select(
             "account_id",

@@ -9,6 +9,7 @@ from tallymill.functions.sketches import distinct_sketch
 from tallymill.functions.text import evaluated_once, matches
 from tallymill.operators.ranking import top_rows
 from tallymill.operators.sliding import window_totals
+from tallymill.sizing import measured
 
 # Positions of the fields in a log line, from 0.
 TIME_FIELD = 0
@@ -87,14 +88,14 @@ def file_quality(lines: DataFrame) -> DataFrame:
     A file's resends are its valid lines less those that first appear in it. That takes two
     aggregations and no join, so a line that is sent a billion times costs nothing extra.
     """
-    per_file = (
-        parse_lines(lines)
-        .groupBy("log_file")
-        .agg(F.count("*").alias("lines"), F.count("phone").alias("valid"), F.sum(line_flow()).alias("flow"))
+    digest = F.when(F.col("phone").isNotNull(), line_digest()).alias("digest")
+    parsed = measured(parse_lines(lines).select("log_file", digest, "up_flow", "down_flow"))
+    per_file = parsed.groupBy("log_file").agg(
+        F.count("*").alias("lines"), F.count("digest").alias("valid"), F.sum(line_flow()).alias("flow")
     )
     first_seen = (
-        valid_records(lines)
-        .groupBy(line_digest(), "up_flow", "down_flow")
+        parsed.dropna(subset="digest")
+        .groupBy("digest", "up_flow", "down_flow")
         .agg(F.min("log_file").alias("log_file"))
         .groupBy("log_file")
         .agg(F.count("*").alias("firsts"), F.sum(line_flow()).alias("first_flow"))

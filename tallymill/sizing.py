@@ -1,10 +1,15 @@
 """Choosing between a cheap plan for small data and one that holds at any size."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from tallymill.sources.folders import Location
 from tallymill.workspace import materialize
 
+_GROWING_STEPS = r"Generate|Join|Expand|\w+In(Arrow|Pandas)"
+_SHUFFLING_STEPS = r"Aggregate|Deduplicate|Join|Window|Sort|Repartition|Rebalance|FlatMap"
+
 
 def has_small_inputs(rows: DataFrame) -> bool:
     """Test whether all that ``rows`` reads fits within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -28,3 +33,17 @@ def has_small_inputs(rows: DataFrame) -> bool:
 def measured(summary: DataFrame) -> DataFrame:
     """Materialize a summary of large inputs, so that ``has_small_inputs`` sees its own size."""
     return summary if has_small_inputs(summary) else materialize(summary)
+
+
+def may_grow(rows: DataFrame) -> bool:
+    """Test whether ``rows`` can be more than all that they are computed from."""
+    return _has_step(rows, _GROWING_STEPS)
+
+
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Test whether computing ``rows`` takes more than a scan."""
+    return _has_step(rows, _SHUFFLING_STEPS)
+
+
+def _has_step(rows: DataFrame, names: str) -> bool:
+    return re.search(rf"(?m)^[ :+-]*({names})", rows._jdf.queryExecution().withCachedData().toString()) is not None

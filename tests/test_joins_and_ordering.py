@@ -32,6 +32,17 @@ def test_salted_join_spreads_hot_and_null_keys(spark, large_data_plans, skewed_f
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 8000 / 4
 
 
+def test_a_side_that_outgrows_its_input_is_not_forced_into_a_broadcast(spark, skewed_facts):
+    grown = spark.range(10).select(F.explode(F.sequence(F.col("id") * 5000, F.col("id") * 5000 + 4999)).alias("key"))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert "ResolvedHint" not in join_spread(skewed_facts, grown, ["key"])._jdf.queryExecution().analyzed().toString()
+
+
+def test_facts_that_take_a_shuffle_are_computed_once(spark, large_data_plans, skewed_facts):
+    joined = join_spread(skewed_facts.groupBy("id", "key").count(), spark.range(9).toDF("key"), ["key"])
+    assert "Aggregate" not in plan_of(joined)
+
+
 def test_size_check_uses_the_stored_size_of_a_checkpoint(spark):
     rows = spark.range(100_000).select(F.xxhash64("id").alias("value"))
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
