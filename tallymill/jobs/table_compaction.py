@@ -1,22 +1,24 @@
 """Merging the small files of a managed catalog table, in place.
 
-1. The planned groups are written to a staging folder, one file each.
-2. The staged rows are checked against the rows that the table holds at that moment.
-3. The staging folder is recorded in a table property, and Spark's ``INSERT OVERWRITE`` replaces the
-   affected partitions from it. Only then are the property and the folder dropped.
-
-From step 3 on, a verified copy exists and the catalog knows where, so a run that stops anywhere is
-finished by the next one. This job never deletes a table's files by path: that is left to Spark and
-the catalog, at the price of writing the merged data twice. During step 3 nobody else may write to the
-affected partitions, and reads of them may fail or come up short. For tables that are never quiet,
-see ``jobs.online_compaction``.
+Partitions are taken in steps of limited size. In each step:
+
+1. The planned groups are written to a twin of the table, one file each, in the table's own format.
+2. The twin is read back and checked against a fingerprint of the rows that was taken on the way.
+3. Each partition is switched through the catalog (see ``sources.table_twin``), unless its files have
+   changed since they were listed.
+
+That is two reads, one shuffle and one write. Other jobs may write to the table before, between and
+after switches, also after a stop. During the few metadata calls of a switch nobody may write to that
+partition, and a read of it may fail or come up short. One compaction may run per table. For tables that
+are never quiet, see ``jobs.online_compaction``.
 """
 
 import logging
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType, VariantType
 
@@ -24,18 +26,19 @@ from tallymill.errors import VerificationError
 from tallymill.functions.numbers import wide_sum
 from tallymill.functions.sql_text import quote_name
 from tallymill.operators.joins import join_spread
-from tallymill.operators.ordering import number_rows
 from tallymill.plans import compaction as plans
 from tallymill.plans.packing import TARGET_FILE_BYTES, group_by_size
-from tallymill.session import in_steps, local_rows, session_with
-from tallymill.sources.catalog import set_table_property, table_property
-from tallymill.sources.folders import Location, literal_path
+from tallymill.session import local_rows, overriding
 from tallymill.sources.table_files import FileTable, PartitionSpec
-from tallymill.workspace import ScratchFolder, materialize, materialize_and_total
+from tallymill.sources.table_twin import LaterWrites, Twin
+from tallymill.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
-PENDING_PROPERTY = "tallymill.compaction.pending"
+# The names of this many files take some tens of megabytes, so their groups can be broadcast.
+FILES_PER_STEP = 200_000
+BYTES_PER_STEP = 1 << 40
+_PARTITIONS_PER_STEP = 1000
 
 _MESSAGES = {
     "compacted": "The selected files were merged.",
@@ -45,15 +48,18 @@ _MESSAGES = {
     "no_files": "No data file is selected.",
     "too_few_files": "More files were asked for than are selected.",
     "too_many_partitions": "Fewer files were asked for than partitions are selected.",
+    "busy": "Some partitions changed while they were rewritten, and were left as they are.",
+    "in_doubt": (
+        "An earlier run stopped in the middle of a switch, and that partition has been written to since. "
+        "Say whether it was appended to or overwritten."
+    ),
 }
 
-# With these settings every staged file is read whole by a task of its own, and so stays one file.
-_FILE_FOR_FILE = {
-    "spark.sql.files.maxPartitionBytes": str(1 << 41),
-    "spark.sql.files.openCostInBytes": str(1 << 41),
-    "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
+# Each group must become one file, and no unreadable file may be passed over.
+_EXACT_REWRITE = {
     "spark.sql.files.maxRecordsPerFile": "0",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.files.ignoreCorruptFiles": "false",
+    "spark.sql.files.ignoreMissingFiles": "false",
     "hive.exec.dynamic.partition.mode": "nonstrict",
 }
 _REQUEST = "table_id int, table_type string, file_num bigint, file_count bigint, dir_count bigint"
@@ -79,27 +85,31 @@ def compact_table(
     file_num: int | None = None,
     *,
     target_bytes: int = TARGET_FILE_BYTES,
-    partitions_per_step: int = 1000,
+    step_bytes: int = BYTES_PER_STEP,
     merge_schemas: bool = True,
+    later_writes: LaterWrites | None = None,
+    on_switch: Callable[[str], None] | None = None,
 ) -> CompactionResult:
     """Merge whole files, within their partitions, into ``file_num`` files or else by ``target_bytes``.
 
     ``partition_spec`` limits the work to some partitions; a value of None stands for every value.
-    Partitions with nothing to merge are left alone, and the others are replaced in steps, which
-    limits the extra space needed. A request that can't be met changes nothing and gets its status.
-    With ``merge_schemas``, top-level columns that only some files know of are added to the table first.
+    Partitions with nothing to merge are left alone, and the others are replaced in steps of about
+    ``step_bytes``, which limits the extra space needed. A request that can't be met changes nothing and
+    gets its status; ``later_writes`` answers the status ``in_doubt``. With ``merge_schemas``, top-level columns
+    that only some files know of are added to the table first. ``on_switch`` is told each folder that is done.
     """
     if file_num is not None and file_num < 0:
         raise ValueError("file_num must not be negative.")
+    if not Twin(spark, name).settle(later_writes):
+        return CompactionResult("in_doubt")
     table = FileTable(spark, name)
     if table.info.table_type != "MANAGED":
         return CompactionResult("external")
     if table.info.is_bucketed:
         return CompactionResult("bucketed")
-    _finish_interrupted(table)
 
-    listing = table.files(partition_spec).withColumn("table_id", F.lit(0))
-    files, before, partitions = materialize_and_total(listing, F.count("*"), F.size(F.collect_set("relative_path")))
+    files = table.files(partition_spec).withColumn("table_id", F.lit(0))
+    before, partitions = files.agg(F.count("*"), F.count_distinct("relative_path")).first()
     request = local_rows(spark, [(0, table.info.table_type, file_num, before, partitions)], _REQUEST)
     status = request.select(plans.request_status()).first()[0]
     if status not in ("by_size", "by_count"):
@@ -108,107 +118,84 @@ def compact_table(
 
     shrinking = (
         plan.groupBy("relative_path", "partition_key")
-        .agg(F.count("*").alias("files"), (F.max("group_no") + 1).alias("groups"))
-        .where(F.col("groups") < F.col("files"))
+        .agg(
+            F.collect_list("file_name").alias("files"),
+            F.sum("file_size").alias("bytes"),
+            (F.max("group_no") + 1).alias("groups"),
+        )
+        .where(F.col("groups") < F.size("files"))
     )
-    after = before
-    for step in in_steps(shrinking, partitions_per_step):
+    after, busy = before, False
+    for step in _steps(shrinking.toLocalIterator(), step_bytes):
         _log.info("Compacting %d partitions of %s", len(step), name)
         if merge_schemas:
             table.adopt_file_columns([partition.relative_path for partition in step])
-        _compact_partitions(table, plan, step)
-        after -= sum(partition.files - partition.groups for partition in step)
-    return CompactionResult("compacted" if after < before else "unchanged", before, after)
-
-
-def _compact_partitions(table: FileTable, plan: DataFrame, partitions: list[Row]) -> None:
-    """Rewrite some partitions, with a task for each of their groups."""
-    folders = [partition.relative_path for partition in partitions]
-    keys = [partition.partition_key for partition in partitions]
+        twin = _rewritten(table, plan, step)
+        root = twin.root()
+        for partition in step:
+            if twin.switch(table, root, partition.relative_path, partition.files):
+                after -= len(partition.files) - partition.groups
+                if on_switch:
+                    on_switch(partition.relative_path)
+            else:
+                busy = True
+        twin.drop()
+    return CompactionResult("busy" if busy else "compacted" if after < before else "unchanged", before, after)
+
+
+def _steps(partitions: Iterable[Row], step_bytes: int) -> Iterator[list[Row]]:
+    """Gather partitions up to the limits. One that exceeds them by itself is a step of its own."""
+    step, files, size = [], 0, 0
+    for partition in partitions:
+        files, size = files + len(partition.files), size + partition.bytes
+        if step and (files > FILES_PER_STEP or size > step_bytes or len(step) == _PARTITIONS_PER_STEP):
+            yield step
+            step, files, size = [], len(partition.files), partition.bytes
+        step.append(partition)
+    if step:
+        yield step
+
+
+def _rewritten(table: FileTable, plan: DataFrame, partitions: list[Row]) -> Twin:
+    """Write the groups of some partitions to a new twin, and check that it holds their rows."""
+    spark, twin, taken = table.spark, Twin(table.spark, table.name), Observation()
+    schema = spark.table(table.name).schema
+    twin.create()
+    try:
+        with overriding(spark, _EXACT_REWRITE):
+            # Observed after the shuffle, rows count once even if earlier tasks are run twice.
+            grouped = _in_groups(table, plan, partitions)
+            observed = grouped.observe(taken, *_fingerprint(schema), F.count_if(F.col("_task").isNull()).alias("strays"))
+            observed.drop("_task").write.insertInto(twin.name)
+        if taken.get != {**spark.table(twin.name).agg(*_fingerprint(schema)).first().asDict(), "strays": 0}:
+            raise VerificationError(f"The rewritten rows aren't those of the listed files. {table.name} keeps its files.")
+    except BaseException:
+        twin.drop()
+        raise
+    return twin
+
+
+def _in_groups(table: FileTable, plan: DataFrame, partitions: list[Row]) -> DataFrame:
+    """Send every row to the ``_task`` of its file's group, which is null for a file that wasn't listed."""
     *first_tasks, task_count = accumulate((partition.groups for partition in partitions), initial=0)
+    folders = (partition.relative_path for partition in partitions)
     offsets = local_rows(table.spark, zip(folders, first_tasks), "relative_path string, first_task bigint")
-    tasks = join_spread(plan, offsets, ["relative_path"]).select(
-        "partition_key",
-        F.explode("source_names").alias("_file"),
-        (F.col("first_task") + F.col("group_no")).alias("_task"),
+    tasks = plan.join(F.broadcast(offsets), "relative_path").select(
+        F.explode("source_names").alias("_file"), (F.col("first_task") + F.col("group_no")).cast("int").alias("_task")
     )
-    staging = _stage(table, table.rows(keys).withColumn("_file", table.source_file()), tasks, task_count, tasks)
-    _replace(table, staging, expected=table.rows(keys))
-
-
-def _stage(table: FileTable, rows: DataFrame, tasks: DataFrame, task_count: int, sources: DataFrame) -> ScratchFolder:
-    """Write one file per task, and the list of the ``sources`` they replace, next to the table."""
-    staging = ScratchFolder(Location(table.spark, table.info.location).parent, "_compaction")
-    with staging.discarded_on_error() as folder:
-        sources.select("partition_key", "_file").write.parquet(f"{folder.path}/sources")
-        assigned = join_spread(rows, tasks.select("_file", F.col("_task").cast("int")), ["_file"])
-        merged = assigned.drop("_file").repartitionById(max(task_count, 1), "_task").drop("_task")
-        merged.write.option("maxRecordsPerFile", 0).parquet(f"{folder.path}/rows")
-    return staging
-
-
-def _replace(table: FileTable, staging: ScratchFolder, expected: DataFrame) -> None:
-    """Check that the staged rows are the ``expected`` ones, then overwrite their partitions."""
-    spark, schema = table.spark, expected.schema
-    with staging.discarded_on_error() as folder:
-        staged_path = literal_path(f"{folder.path}/rows")
-        staged = spark.read.schema(schema).parquet(staged_path)
-        wanted, written = expected.agg(_fingerprint(schema)).union(staged.agg(_fingerprint(schema))).collect()
-        if wanted != written:
-            raise VerificationError(f"The rewritten rows differ from those in {table.name}, which is left as it was.")
-
-    set_table_property(spark, table.name, PENDING_PROPERTY, folder.path)
-    writer = session_with(spark, _FILE_FOR_FILE)
-    writer.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
-    writer.read.schema(schema).parquet(staged_path).write.insertInto(table.name, overwrite=True)
-    set_table_property(spark, table.name, PENDING_PROPERTY, None)
-    spark.catalog.refreshTable(table.name)
-    staging.discard()
-
-
-def _fingerprint(schema: StructType) -> Column:
+    rows = table.rows([partition.partition_key for partition in partitions]).withColumn("_file", table.source_file())
+    if sum(len(partition.files) for partition in partitions) <= FILES_PER_STEP:
+        assigned = rows.join(F.broadcast(tasks), "_file", "left")
+    else:
+        assigned = join_spread(rows, tasks, ["_file"], "left")
+    return assigned.drop("_file").repartitionById(task_count, F.zeroifnull("_task"))
+
+
+def _fingerprint(schema: StructType) -> tuple[Column, Column]:
     """Aggregate rows to their number and the sum of their hashes, whatever their order."""
     parts = []
     for field in schema:
         value = F.col(quote_name(field.name))
         hashable = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
         parts += [value.isNull(), value if hashable else value.cast("string")]
-    return F.struct(F.count("*").alias("rows"), wide_sum(F.xxhash64(*parts)).alias("hashes")).alias("_fingerprint")
-
-
-def _finish_interrupted(table: FileTable) -> None:
-    """Complete an overwrite that an earlier run began, keeping any files appended since.
-
-    The earlier run's staging folder isn't this run's to remove, and is left for the operator.
-    """
-    spark = table.spark
-    folder = table_property(spark, table.name, PENDING_PROPERTY)
-    if folder is None:
-        return
-    _log.warning("Finishing an interrupted compaction of %s from %s", table.name, folder)
-    Location(spark, table.info.location).make_folder()
-    schema = spark.table(table.name).schema
-    sources = spark.read.parquet(literal_path(f"{folder}/sources"))
-    saved = spark.read.schema(schema).parquet(literal_path(f"{folder}/rows")).withColumn("_file", F.input_file_name())
-    keys = sources.agg(F.collect_set("partition_key")).first()[0]
-    present = table.rows(keys).withColumn("_file", table.source_file())
-    saved_files, present_files = _file_contents(table, saved, schema), _file_contents(table, present, schema)
-
-    # Spark adds a partition's new files only after removing all its old ones. In such a partition,
-    # a file with the same rows as a staged one came from the overwrite; any other new file was appended.
-    untouched = present_files.join(sources, "_file", "left_semi").select("partition_key").distinct()
-    copies = saved_files.join(untouched, "partition_key", "left_anti")
-    new_files = present_files.join(sources, "_file", "left_anti")
-    appended = new_files.join(copies, ["_fingerprint", "_copy_no"], "left_anti").select("_file")
-
-    tasks = number_rows(saved_files.select("_file").union(appended), ["_file"], "_task")
-    rows = saved.unionByName(join_spread(present, appended, ["_file"], "left_semi"))
-    staging = _stage(table, rows, tasks, tasks.count(), sources.union(present_files.select(sources.columns)))
-    _replace(table, staging, expected=rows.drop("_file"))
-    _log.warning("%s is whole again; %s is no longer needed", table.name, folder)
-
-
-def _file_contents(table: FileTable, rows: DataFrame, schema: StructType) -> DataFrame:
-    """Fingerprint each file, numbering files with equal rows as ``_copy_no``."""
-    files = rows.groupBy("_file", table.partition_key().alias("partition_key")).agg(_fingerprint(schema))
-    return number_rows(materialize(files), ["_file"], "_copy_no", within=["_fingerprint"])
+    return F.count("*").alias("rows"), wide_sum(F.xxhash64(*parts)).alias("hashes")

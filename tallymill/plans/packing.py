@@ -49,16 +49,24 @@ def group_by_size(files: DataFrame, max_bytes: int = TARGET_FILE_BYTES) -> DataF
             for piece, weights in _pieces(batch):
                 if piece != current:
                     current, (group_no, filled) = piece, openings.get(piece, (0, 0))
-                for weight in weights.tolist():
-                    if filled > 0 and filled + weight > max_bytes:
-                        group_no, filled = group_no + 1, 0
-                    filled += weight
-                    groups.append(group_no)
-            yield batch.select(columns).append_column("group_no", pa.array(groups, pa.int64()))
+                opened, filled = _openings(weights, filled, max_bytes)
+                groups.append(group_no + np.searchsorted(opened, np.arange(len(weights)), "right"))
+                group_no += len(opened)
+            yield batch.select(columns).append_column("group_no", pa.array(np.concatenate(groups), pa.int64()))
 
     return weighed.mapInArrow(pack, f"{files.schema.toDDL()}, group_no bigint")
 
 
+def _openings(weights: np.ndarray, carried: int, max_bytes: int) -> tuple[list[int], int]:
+    """Jump from group to group. Returns the files that open one, and the bytes in the last."""
+    offsets = np.concatenate([[0], np.cumsum(weights)])
+    opened, start = [], -carried
+    while (position := int(_next_opening(offsets, start, max_bytes))) < len(weights):
+        opened.append(position)
+        start = offsets[position]
+    return opened, int(offsets[-1] - start)
+
+
 def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[Piece, np.ndarray]]:
     """Split the weights of a batch wherever the directory changes."""
     runs = pc.run_end_encode(batch["_directory"])

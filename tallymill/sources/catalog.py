@@ -1,17 +1,20 @@
 """Catalog tables and views. Names are SQL identifiers, optionally with their database."""
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.sql_text import option_list, quote_name, quote_text, table_name
 from tallymill.workspace import work_path
 
-# CSV options that split at tabs and leave everything else as it is.
-RAW_TAB_SEPARATED = {"sep": "\t", "quote": "", "header": "false", "maxColumns": "1000000"}
+# A format for file views that splits lines at the option "sep", a tab by default, and alters nothing.
+# Spark's CSV reader can't do that: it skips lines that hold only white space.
+DELIMITED = "delimited"
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,17 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo:
     )
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """Return all properties of a table. ``SHOW TBLPROPERTIES`` would redact some, and add its options."""
+    table, state = spark.catalog.getTable(name), spark._jsparkSession.sessionState()
+    identifier = state.sqlParser().parseTableIdentifier(f"{quote_name(table.database)}.{quote_name(table.name)}")
+    properties = state.catalog().getTableMetadata(identifier).properties()
+    return dict(getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(properties))
+
+
 def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     """Return one of a table's properties, or None if it isn't set."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {table_name(name)}").collect()).get(key)
+    return table_properties(spark, name).get(key)
 
 
 def set_table_property(spark: SparkSession, name: str, key: str, value: str | None) -> None:
@@ -95,16 +106,31 @@ def create_file_view(
     """Declare a temporary view that reads files in place, and return the name to query it by.
 
     A ``shared`` view is visible to all sessions of the application. An existing view is an error
-    unless ``replace`` is set.
+    unless ``replace`` is set. In the ``DELIMITED`` format, missing and empty fields are null.
     """
-    kind = " ".join(["OR REPLACE"] * replace + ["GLOBAL"] * shared + ["TEMPORARY VIEW"])
-    columns = f"({schema})" if schema else ""
-    settings = option_list({**(options or {}), "path": path})
-    spark.sql(f"CREATE {kind} {quote_name(name)} {columns} USING {quote_name(file_format)} OPTIONS {settings}")
+    if file_format == DELIMITED:
+        rows = _read_fields(spark, path, schema, **(options or {}))
+    else:
+        rows = spark.read.load(path, file_format, schema, **(options or {}))
+    if shared:
+        declare = rows.createOrReplaceGlobalTempView if replace else rows.createGlobalTempView
+    else:
+        declare = rows.createOrReplaceTempView if replace else rows.createTempView
+    declare(quote_name(name))
     database = spark.conf.get("spark.sql.globalTempDatabase") + "." if shared else ""
     return database + quote_name(name)
 
 
+def _read_fields(spark: SparkSession, path: str, schema: str | None, sep: str = "\t", **options: object) -> DataFrame:
+    if schema is None:
+        raise ValueError("A view over delimited text needs a schema.")
+    columns = StructType.fromDDL(schema)
+    lines = spark.read.load(path, "text", **options)
+    split = lines.select(F.split("value", re.escape(sep), len(columns) + 1).alias("fields"))
+    fields = (F.nullif(F.get("fields", no), F.lit("")).try_cast(column.dataType) for no, column in enumerate(columns))
+    return split.select(*fields).toDF(*columns.names)
+
+
 def drop_file_view(spark: SparkSession, name: str, *, shared: bool = False) -> bool:
     """Forget a temporary view, leaving its files, and return whether it existed."""
     return spark.catalog.dropGlobalTempView(name) if shared else spark.catalog.dropTempView(name)

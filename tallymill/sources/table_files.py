@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallymill.functions.paths import base_name, parent_path, path_depth
 from tallymill.functions.sql_text import quote_name, quote_text, table_name
 from tallymill.sources.catalog import describe_table
+from tallymill.sources.file_tree import list_data_files
 from tallymill.sources.folders import Location, literal_path
 
 PartitionSpec = Mapping[str, str | None]
@@ -56,16 +57,14 @@ class FileTable:
         """
         spec, columns = spec or {}, self.info.partition_columns
         root = Location(self.spark, self.info.location)
-        listing = self.spark.read.load(
-            literal_path(self._narrowest_folder(root, spec).path), "binaryFile", recursiveFileLookup=True
-        )
-        path = F.substr("path", F.lit(len(root.path) + 2))
+        listing = list_data_files(self.spark, self._narrowest_folder(root, spec).path).where(F.col("file_size") > 0)
+        path = F.substr("file_path", F.lit(len(root.path) + 2))
         # Spark's own readers report percent-encoded paths, Hive's plain ones, and a Hive table may get either.
-        spellings = [self.source_file(), path] if self.info.provider == "hive" else [self.source_file()]
+        spellings = [path, _percent_decoded(path)] if self.info.provider == "hive" else [path]
         file = F.struct(
             parent_path(path).alias("relative_path"),
             base_name(path).alias("file_name"),
-            F.col("length").alias("file_size"),
+            "file_size",
             F.array_distinct(F.array(*spellings)).alias("source_names"),
         )
         folder = F.col("_file.relative_path")
@@ -80,7 +79,7 @@ class FileTable:
 
     def source_file(self) -> Column:
         """Name the file that a row is being read from, relative to the table."""
-        return F.substring_index(F.input_file_name(), "/", -1 - len(self.info.partition_columns))
+        return _percent_decoded(F.substring_index(F.input_file_name(), "/", -1 - len(self.info.partition_columns)))
 
     def adopt_file_columns(self, relative_paths: Collection[str]) -> None:
         """Add to the catalog any column that only the Parquet or ORC files in these folders know of."""
@@ -98,6 +97,14 @@ class FileTable:
             partitions = " ".join(map(_partition_clause, relative_paths))
             self.spark.sql(f"ALTER TABLE {table_name(self.name)} ADD IF NOT EXISTS {partitions}")
 
+    def has_partition(self, relative_path: str) -> bool:
+        """Test whether the catalog knows the partition stored in this folder."""
+        return not self.spark.sql(f"SHOW PARTITIONS {table_name(self.name)} {_partition_clause(relative_path)}").isEmpty()
+
+    def drop_partition(self, relative_path: str) -> None:
+        """Drop the partition stored in this folder. What becomes of its files is up to the catalog."""
+        self.spark.sql(f"ALTER TABLE {table_name(self.name)} DROP {_partition_clause(relative_path)}")
+
     def _narrowest_folder(self, folder: Location, spec: PartitionSpec) -> Location:
         """Descend as far as ``spec`` names plain values, to spare listing the rest of the table."""
         schema = self.spark.table(self.name).schema
@@ -121,6 +128,11 @@ def _partition_clause(relative_path: str) -> str:
 
 
 def _folder_value(relative_path: Column, level: int) -> Column:
-    """Read the value from one ``column=value`` folder of a path. A plus sign in it is not an escape."""
+    """Read the value from one ``column=value`` folder of a path."""
     escaped = F.regexp_extract(F.get(F.split(relative_path, "/"), level), "(?s)=(.*)", 1)
-    return F.nullif(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), F.lit(_NULL_PARTITION))
+    return F.nullif(_percent_decoded(escaped), F.lit(_NULL_PARTITION))
+
+
+def _percent_decoded(text: Column) -> Column:
+    """Decode the escapes in a path, where a plus sign is none."""
+    return F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

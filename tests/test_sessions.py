@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.session import in_steps, overriding, session_with
+from tallymill.session import in_steps, overriding
 from tallymill.sources.folders import Location
 from tallymill.workspace import ScratchFolder, materialize_and_total, shared_root, work_path
 from tests.support import SimulatedStop, read_tree, stop, write_tree
@@ -39,8 +39,9 @@ def test_a_scratch_folder_removes_only_itself(spark, tmp_path):
 
 def test_changed_settings_do_not_leak(spark):
     with overriding(spark, {SETTING: "7"}):
-        sibling = session_with(spark, {"spark.sql.ansi.enabled": "false"})
-    assert (sibling.conf.get(SETTING), sibling.conf.get("spark.sql.ansi.enabled")) == ("7", "false")
+        assert spark.conf.get(SETTING) == "7"
+        with overriding(spark, {"spark.sql.ansi.enabled": "false"}):
+            assert spark.conf.get("spark.sql.ansi.enabled") == "false"
     assert (spark.conf.get(SETTING, None), spark.conf.get("spark.sql.ansi.enabled")) == (None, "true")
 
 

@@ -1,23 +1,23 @@
 """Compaction of real catalog tables."""
 
-import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymill.errors import VerificationError
 from tallymill.jobs import table_compaction
-from tallymill.jobs.table_compaction import PENDING_PROPERTY, CompactionResult, compact_table
+from tallymill.jobs.table_compaction import CompactionResult, compact_table
 from tallymill.session import local_rows, overriding
 from tallymill.sources import catalog
 from tallymill.sources.table_files import FileTable
+from tallymill.sources.table_twin import Twin
 from tests.support import SimulatedStop, assert_rows, read_tree, stop
 
 ROWS = [*((no // 2, "a") for no in range(6)), (None, "b"), (None, "b"), (7, "b"), (8, "c")]
+LAYOUTS = ["parquet PARTITIONED BY (part)", "orc"]
 
 
 class SmallFiles:
@@ -32,6 +32,13 @@ class SmallFiles:
         with overriding(self.spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
             local_rows(self.spark, rows, self.schema).coalesce(1).write.insertInto(self.name)
 
+    def overwrite(self, rows):
+        with overriding(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            local_rows(self.spark, rows, self.schema).coalesce(1).write.insertInto(self.name, overwrite=True)
+
+    def is_tidy(self):
+        return [path.name for path in self.folder.parent.iterdir()] == ["small_files"]
+
     def files(self):
         return Counter(path.parent.name for path in self.folder.rglob("part-*"))
 
@@ -57,14 +64,14 @@ def test_compaction_by_count_then_by_size(spark, table):
     assert compact_table(spark, table.name) == CompactionResult("unchanged", 3, 3)
     assert_rows(table.rows(), ROWS)
     assert read_tree(table.folder / "part=c") == single
-    assert [path.name for path in table.folder.parent.iterdir()] == ["small_files"]
+    assert table.is_tidy()
 
 
 def test_a_stop_between_partitions_leaves_a_whole_table(spark, large_data_plans, table, monkeypatch):
-    steps = iter([table_compaction._compact_partitions, stop])
+    steps = iter([table_compaction._rewritten, stop])
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
-        patch.setattr(table_compaction, "_compact_partitions", lambda *args: next(steps)(*args))
-        compact_table(spark, table.name, partitions_per_step=1)
+        patch.setattr(table_compaction, "_rewritten", lambda *args: next(steps)(*args))
+        compact_table(spark, table.name, step_bytes=1)
     assert table.files().total() in (5, 8)
     assert_rows(table.rows(), ROWS)
 
@@ -116,10 +123,12 @@ def test_a_spec_selects_typed_null_and_escaped_partitions(spark, database):
 
 
 @pytest.mark.parametrize(("using", "suffix"), [("orc", ".orc"), ("csv OPTIONS (sep ';', header true)", ".csv")])
-def test_an_unpartitioned_table_keeps_its_format(spark, database, using, suffix):
+def test_an_unpartitioned_table_keeps_its_format_and_properties(spark, database, using, suffix):
     table = SmallFiles(spark, database, using=using)
     table.append(ROWS)
+    catalog.set_table_property(spark, table.name, "team", "billing")
     assert compact_table(spark, table.name, file_num=3) == CompactionResult("compacted", 10, 3)
+    assert catalog.table_properties(spark, table.name) == {"team": "billing"}
     assert [path.suffix for path in table.folder.glob("part-*")] == [suffix] * 3
     assert_rows(table.rows(), ROWS)
 
@@ -134,42 +143,78 @@ def test_a_column_that_only_newer_files_have_survives(spark, database):
     assert [spark.read.parquet(str(path)).columns for path in table.folder.glob("part-*")] == [["id", "note"]] * 2
 
 
-def test_rows_that_arrive_while_staging_stop_the_replacement(spark, table, monkeypatch):
-    stage = table_compaction._stage
-
-    def stage_then_append(*args, **kwargs):
-        staging = stage(*args, **kwargs)
-        table.append([(99, "a")])
-        return staging
-
-    monkeypatch.setattr(table_compaction, "_stage", stage_then_append)
+def test_rows_that_arrive_before_the_rewrite_stop_the_replacement(spark, table, monkeypatch):
+    monkeypatch.setattr(FileTable, "adopt_file_columns", lambda *_: table.append([(99, "a")]))
     with pytest.raises(VerificationError):
         compact_table(spark, table.name)
     assert_rows(table.rows(), [*ROWS, (99, "a")])
-    assert [path.name for path in table.folder.parent.iterdir()] == ["small_files"]
+    assert table.is_tidy()
 
 
-@pytest.mark.parametrize("using", ["parquet PARTITIONED BY (part)", "orc"])
-@pytest.mark.parametrize("moment", ["before", "during", "after"])
-def test_a_new_run_recovers_from_a_stop_at_the_overwrite(spark, database, monkeypatch, using, moment):
+@pytest.mark.parametrize("using", LAYOUTS)
+def test_the_table_is_whole_up_to_each_switch_and_keeps_a_late_append(spark, database, monkeypatch, using):
     table = SmallFiles(spark, database, using=using)
-    rows = [(1, "a")] * 4 + [(2, "b")] * 2
-    table.append(rows)
-    insert = DataFrameWriter.insertInto
+    table.append(ROWS)
+    switch, expected = Twin.switch, list(ROWS)
+
+    def append_then_switch(*args):
+        assert_rows(table.rows(), expected)
+        table.append([(99, "a")])
+        expected.append((99, "a"))
+        return switch(*args)
+
+    monkeypatch.setattr(Twin, "switch", append_then_switch)
+    assert compact_table(spark, table.name).status == "busy"
+    assert_rows(table.rows(), expected)
+    assert table.is_tidy()
 
-    def interrupted_insert(writer, *args, **kwargs):
-        if moment == "during":
-            shutil.rmtree(next(table.folder.glob("part=a"), table.folder))
-        elif moment == "after":
-            insert(writer, *args, **kwargs)
-        stop()
 
+def stopped_table(spark, database, monkeypatch, using, moment):
+    """Stop a compaction of two equal rows just before the old files go, right after, or once the new ones are in."""
+    table = SmallFiles(spark, database, using=using)
+    table.append([(1, "a")] * 2)
+    partitioned = "PARTITIONED" in using
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
-        patch.setattr(DataFrameWriter, "insertInto", interrupted_insert)
-        compact_table(spark, table.name, file_num=3)
+        if moment == "before":
+            patch.setattr(Twin, "switch", stop)
+        elif moment == "during":
+            patch.setattr(Twin, "_take_place" if partitioned else "_take_name", stop)
+        else:
+            patch.setattr(FileTable, "register_partitions", stop)
+        compact_table(spark, table.name, on_switch=stop)
+    return table
+
+
+@pytest.mark.parametrize("using", LAYOUTS)
+@pytest.mark.parametrize("moment", ["before", "after"])
+@pytest.mark.parametrize("reloaded", [False, True])
+def test_writes_after_a_stop_are_neither_lost_nor_doubled(spark, database, monkeypatch, using, moment, reloaded):
+    table = stopped_table(spark, database, monkeypatch, using, moment)
+    if reloaded:
+        table.overwrite([(1, "a")])
     table.append([(1, "a")])
 
     compact_table(spark, table.name)
-    assert_rows(table.rows(), [*rows, (1, "a")])
-    assert set(table.files().values()) == {1}
-    assert catalog.table_property(spark, table.name, PENDING_PROPERTY) is None
+    assert_rows(table.rows(), [(1, "a")] * (2 if reloaded else 3))
+    assert table.files().total() == 1 and table.is_tidy()
+
+
+@pytest.mark.parametrize("using", LAYOUTS)
+def test_a_switch_that_was_cut_short_is_finished(spark, database, monkeypatch, using):
+    table = stopped_table(spark, database, monkeypatch, using, "during")
+    assert compact_table(spark, table.name) == CompactionResult("unchanged", 1, 1)
+    assert_rows(table.rows(), [(1, "a")] * 2)
+    assert table.is_tidy()
+
+
+@pytest.mark.parametrize(("later_writes", "old_rows"), [("appended", 2), ("overwritten", 0)])
+def test_a_write_into_an_unfinished_switch_is_not_guessed_at(spark, database, monkeypatch, later_writes, old_rows):
+    table = stopped_table(spark, database, monkeypatch, LAYOUTS[0], "during")
+    (table.append if later_writes == "appended" else table.overwrite)([(2, "a")])
+    before = read_tree(table.folder.parent)
+    assert compact_table(spark, table.name).status == "in_doubt"
+    assert read_tree(table.folder.parent) == before
+
+    compact_table(spark, table.name, later_writes=later_writes)
+    assert_rows(table.rows(), [(2, "a"), *[(1, "a")] * old_rows])
+    assert table.is_tidy()
