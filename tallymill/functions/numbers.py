@@ -42,12 +42,18 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def split_parts(value: Column) -> tuple[Column, Column]:
+    """Split a 64-bit integer into its multiples of 2**32 and the remainder."""
+    return quotient(value, _HIGH_UNIT), value % _HIGH_UNIT
+
+
 def split_sum(value: Column) -> tuple[Column, Column]:
     """Sum 64-bit integers as multiples of 2**32 and remainders, for ``truncated_mean``.
 
     The total may exceed 64 bits as with ``wide_sum``, but it is much faster over many small groups.
     """
-    return F.sum(quotient(value, _HIGH_UNIT)), F.sum(value % _HIGH_UNIT)
+    high, low = split_parts(value)
+    return F.sum(high), F.sum(low)
 
 
 def truncated_mean(high: Column, low: Column, count: Column) -> Column:

@@ -6,6 +6,7 @@ only the segments it has read, appends that land meanwhile stay, and running rea
 
 import math
 from dataclasses import replace
+from itertools import groupby
 
 from tallymill.plans.packing import TARGET_FILE_BYTES
 from tallymill.sources.folders import Location
@@ -13,22 +14,22 @@ from tallymill.sources.store import Store, Table
 
 
 def compact_small_segments(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge the segments of an append-only table whose files are small, and return how many.
+    """Merge the segments that hold less than half of ``target_bytes``, and return how many.
 
-    Segments of well-sized files are skipped, so a frequent run rewrites little but the new data.
+    Larger ones are never rewritten, so a frequent run touches little but the new data. In a keyed
+    table, whose segments overrule each other in order, only neighbours are merged.
     """
-    if table.keys:
-        raise ValueError("Segments of a keyed table must be merged in order; use Store.compact.")
-    small, total_bytes, total_files = [], 0, 0
-    for segment, folder in store.segments_in_use(table).items():
-        sizes = [size for _, size in Location(store.spark, folder).data_files()]
-        if sum(sizes) <= len(sizes) * target_bytes / 2:
-            small.append(segment)
-            total_bytes += sum(sizes)
-            total_files += len(sizes)
-
-    wanted_files = max(1, math.ceil(total_bytes / target_bytes))
-    if wanted_files >= total_files:
-        return 0
-    store.compact(replace(table, layout=table.layout or (lambda rows: rows.coalesce(wanted_files))), small)
-    return len(small)
+    folders = store.segments_in_use(table)
+    sizes = {segment: Location(store.spark, folder).usage()[1] for segment, folder in folders.items()}
+    runs = [list(run) for small, run in groupby(sizes, lambda segment: 2 * sizes[segment] < target_bytes) if small]
+    groups = runs if table.keys else [[segment for run in runs for segment in run]]
+    mergeable = [segments for segments in groups if len(segments) > 1]
+    for segments in mergeable:
+        file_count = max(1, math.ceil(sum(map(sizes.get, segments)) / target_bytes))
+        store.compact(_in_files(table, file_count), segments)
+    return sum(map(len, mergeable))
+
+
+def _in_files(table: Table, count: int) -> Table:
+    arrange = table.layout or (lambda rows: rows)
+    return replace(table, layout=lambda rows: arrange(rows.coalesce(count)))

@@ -13,19 +13,20 @@ from tallymill.operators.upsert import add_stored_totals
 from tallymill.sources.store import Batch, Store, Table, Transaction
 from tallymill.workspace import materialize_and_total
 
-_REPORT = Table(
+REPORT = Table(
     "spend_windows",
     "account_id bigint, log_ts timestamp_ntz, amount bigint, txn_count bigint, "
-    "sum_high bigint, sum_low bigint, window_hour bigint",
+    "sum_high bigint, sum_low bigint, window_hour bigint, window_day bigint",
     keys=("account_id", "log_ts"),
-    layout=lambda rows: rows.sortWithinPartitions("window_hour"),
+    layout=lambda rows: rows.sortWithinPartitions("window_day", "window_hour"),
+    partition_by="window_day",
 )
 _MERGED_LOADS = Table("merged_loads", "load_no int")
 
 
 def read_report(store: Store) -> DataFrame:
     """Return the report, with one row per ``account_id`` and ``log_ts``."""
-    return store.read(_REPORT).select("account_id", "log_ts", "amount", "txn_count")
+    return store.read(REPORT).select("account_id", "log_ts", "amount", "txn_count")
 
 
 def merge_loads(transactions: DataFrame, store: Store) -> None:
@@ -54,16 +55,17 @@ def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("txn_count") > F.col("previous_count"), "updated")
         .otherwise("kept")
     )
-    return after.join(previous, list(_REPORT.keys), "left").select(
-        *_REPORT.keys, "amount", "previous_amount", outcome.alias("outcome")
+    return after.join(previous, list(REPORT.keys), "left").select(
+        *REPORT.keys, "amount", "previous_amount", outcome.alias("outcome")
     )
 
 
 def _upsert_windows(transaction: Transaction, transactions: DataFrame) -> None:
-    """Write the windows that ``transactions`` touch, reading only those hours of the stored report."""
+    """Write the windows that ``transactions`` touch, opening only their days of the stored report."""
     sums = spend.window_sums(transactions)
-    if transaction.was_written(_REPORT):
+    if transaction.was_written(REPORT):
         added, hours = materialize_and_total(sums, F.collect_set("window_hour"))
-        stored = transaction.read(_REPORT, is_among("window_hour", hours))
+        days = {hour // 24 for hour in hours}
+        stored = transaction.read(REPORT, is_among("window_day", days) & is_among("window_hour", hours))
         sums = add_stored_totals(added, stored, ["account_id", "window_hour"])
-    transaction.write(_REPORT, spend.with_averages(sums))
+    transaction.write(REPORT, spend.with_averages(sums).withColumn("window_day", F.floor(F.col("window_hour") / 24)))

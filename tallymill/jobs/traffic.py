@@ -10,9 +10,11 @@ from tallymill.operators import traffic
 from tallymill.operators.joins import join_spread
 from tallymill.operators.upsert import add_stored_totals
 from tallymill.session import in_steps, local_rows
+from tallymill.sizing import measured
+from tallymill.sources.file_tree import list_data_files
 from tallymill.sources.folders import Location, literal_path
 from tallymill.sources.store import Store, Table
-from tallymill.sources.text_files import list_files, read_delimited, read_lines, write_delimited
+from tallymill.sources.text_files import read_delimited, read_lines, write_delimited
 from tallymill.workspace import materialize_and_total
 
 _FLOWS = "up_flow bigint, down_flow bigint, sum_flow bigint"
@@ -30,7 +32,7 @@ _MERGED_FILES = Table("merged_files", "file_path string")
 _COUNTED_LINES = Table(
     "counted_lines",
     "usage_day string, digest binary, phone string, up_flow bigint, down_flow bigint",
-    layout=lambda rows: rows.sortWithinPartitions("usage_day"),
+    partition_by="usage_day",
 )
 
 
@@ -76,6 +78,7 @@ def ingest_lines(lines: DataFrame, store: Store) -> None:
     transaction = store.begin()
     fresh = join_spread(lines, transaction.read(_INGESTED_FILES), ["log_file"], "left_anti")
     parsed = traffic.parse_lines(fresh).withColumn("sum_flow", narrow(traffic.line_flow()))
+    parsed = measured(parsed.withColumn("raw_line", F.when(F.col("status") != "ok", F.col("raw_line"))))
     records = transaction.write(RECORDS, parsed.where(F.col("status") == "ok"))
     rejects = transaction.write(QUARANTINE, parsed.where(F.col("status") != "ok"))
     transaction.write(_INGESTED_FILES, records.select("log_file").union(rejects.select("log_file")).distinct())
@@ -88,7 +91,8 @@ def merge_new_logs(input_path: str, store: Store, files_per_commit: int = 100_00
     Identical valid lines count once, also across files and runs. Totals, counted lines and merged
     files change in one commit, so a run that stops can simply be repeated.
     """
-    unmerged = list_files(store.spark, input_path).join(store.read(_MERGED_FILES), "file_path", "left_anti")
+    arrived = list_data_files(store.spark, input_path).where(F.col("file_size") > 0)
+    unmerged = arrived.join(store.read(_MERGED_FILES), "file_path", "left_anti")
     merged = 0
     for files in in_steps(unmerged.select("file_path").hint("rebalance"), files_per_commit):
         _merge_files([file.file_path for file in files], store)

@@ -21,6 +21,11 @@ WINDOW_SUMS = ("sum_high", "sum_low", "txn_count")
 
 # yyyy-MM-dd HH:mm:ss with up to three decimals. The calendar has no year 0.
 _TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?"
+# Messages that are valid by their form alone: no number near the limits, and no 29 February.
+_PLAINLY_VALID = (
+    r"(-?\d{1,18},){2}[1-9]\d{3}-(?!02-(29|3)|(0[469]|11)-31)(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01]) "
+    r"([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,3})?"
+)
 # The size of a KLL quantile sketch; ranks are then off by about 0.15 percent at most.
 _QUANTILE_SKETCH_SIZE = 2048
 
@@ -51,6 +56,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def invalid_messages(messages: DataFrame) -> DataFrame:
+    """Return the messages that ``decode_messages`` refuses, decoding only those that don't look plainly valid."""
+    doubtful = messages.where(~matches(F.col("csv_line"), _PLAINLY_VALID).eqNullSafe(True))
+    return decode_messages(doubtful).where(F.col("status") != "ok")
+
+
 def complete(transactions: DataFrame) -> DataFrame:
     """Keep the transactions that have an account, an amount and a time."""
     account, amount, time = (F.col(name).isNotNull() for name in TRANSACTION_COLUMNS)

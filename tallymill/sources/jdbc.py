@@ -47,6 +47,9 @@ class JdbcTable:
         properties = getattr(spark._jvm, "java.util.Properties")()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
+        if "driver" in self.properties:
+            registry = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+            registry.register(self.properties["driver"])
         connect = getattr(spark._jvm, "java.sql.DriverManager").getConnection
         with closing(connect(self.url, properties)) as connection, closing(connection.createStatement()) as runner:
             connection.setAutoCommit(False)

@@ -7,8 +7,9 @@ file that lists the segments in use::
     <store>/commits/<version>/commit.json
 
 Readers see a commit completely or not at all, an upsert writes only the rows it touches, and
-segments never change. Nothing is ever deleted here: ``Store.segments_in_use`` tells a retention
-policy what to keep. Several writers may share a store wherever renaming a folder is atomic.
+segments never change. Merging them is a job of its own (``jobs.online_compaction``). Nothing is ever
+deleted here: ``Store.unused_folders`` tells a retention policy what can go. Several writers may share a
+store wherever renaming a folder is atomic.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,9 +32,8 @@ from tallymill.sources.folders import Location, literal_path
 
 _log = logging.getLogger(__name__)
 
-# This many segments of one level are merged into one of the next level, so both the number of
-# segments and the number of times a row is rewritten grow with the logarithm of the writes.
-SEGMENTS_PER_LEVEL = 8
+# A segment is known by the name of its folder.
+Segment = str
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ class Table:
 
     With ``keys``, which must not be null, writes are upserts: each holds a key at most once, and
     the newest row of a key wins. With ``combine``, that function merges the rows of several
-    writes. With neither, writes are appended. ``layout`` arranges rows into files.
+    writes. With neither, writes are appended. ``layout`` arranges rows into files, and
+    ``partition_by`` the files into folders, of which a filter on that column opens only those it needs.
     """
 
     name: str
@@ -50,6 +51,7 @@ class Table:
     keys: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     layout: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: str | None = None
 
 
 class Batch(NamedTuple):
@@ -59,11 +61,6 @@ class Batch(NamedTuple):
     number: int
 
 
-class Segment(NamedTuple):
-    name: str
-    level: int
-
-
 class _Commit(NamedTuple):
     version: int
     segments: dict[str, list[Segment]]
@@ -112,8 +109,15 @@ class Store:
         """Return the table's current segments, oldest first, with their folders."""
         return {segment: self._folder(table, segment) for segment in self.begin().segments(table)}
 
+    def unused_folders(self) -> list[str]:
+        """Return the segments that no table uses, which includes those of writes that are still running."""
+        tables = [name for name in self._root.visible_names() if name != "commits"]
+        present = [(table, name) for table in tables for name in (self._root / table).visible_names()]
+        in_use = self._latest().segments
+        return [f"{self.path}/{table}/{name}" for table, name in present if name not in in_use.get(table, ())]
+
     def _folder(self, table: Table, segment: Segment) -> str:
-        return f"{self.path}/{table.name}/{segment.name}"
+        return f"{self.path}/{table.name}/{segment}"
 
     def _commit_file(self, version: int) -> Location:
         return self._root / f"commits/{version:012d}/commit.json"
@@ -129,8 +133,7 @@ class Store:
         if version == 0:
             return _Commit(0, {}, {}, {})
         stored = json.loads(self._commit_file(version).read_text())
-        segments = {name: [Segment(*item) for item in items] for name, items in stored["segments"].items()}
-        return _Commit(version, segments, stored["batches"], stored["description"])
+        return _Commit(version, stored["segments"], stored["batches"], stored["description"])
 
     def _publish(self, commit: _Commit) -> bool:
         """Claim a version. Renaming a folder never replaces a full one, so only one writer wins."""
@@ -191,19 +194,18 @@ class Transaction:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append or upsert ``rows``, and return them as read from their new files."""
-        return self._add_segment(table, rows, level=0, replaces=[])
+        return self._add_segment(table, rows, replaces=[])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in the place of everything the table held when the transaction began."""
-        replaced = self.segments(table)
-        self._add_segment(table, rows, _level_above(replaced), replaced)
+        self._add_segment(table, rows, self.segments(table))
 
     def merge(self, table: Table, segments: Sequence[Segment]) -> None:
         """Rewrite ``segments`` as one, without changing what the table holds."""
         if segments:
             rows = self._resolve(table, segments)
             arranged = rows if table.layout else rows.hint("rebalance")
-            self._add_segment(table, arranged, _level_above(segments), segments)
+            self._add_segment(table, arranged, segments)
 
     def commit(self) -> None:
         """Publish all writes at once, on top of whatever others have appended in the meantime."""
@@ -212,7 +214,6 @@ class Transaction:
             commit = self._applied_to(latest)
             if self._store._publish(commit):
                 _log.info("Committed version %d of %s", commit.version, self._store.path)
-                self._merge_full_levels(commit)
                 return
             latest = self._store._latest()
 
@@ -236,19 +237,11 @@ class Transaction:
         batches = latest.batches | dict([self._batch] if self._batch else [])
         return _Commit(latest.version + 1, segments, batches, latest.description)
 
-    def _merge_full_levels(self, commit: _Commit) -> None:
-        for table in {table for table, _, _ in self._changes}:
-            newest = commit.segments[table.name][-SEGMENTS_PER_LEVEL:]
-            if len(newest) == SEGMENTS_PER_LEVEL and newest[0].level <= newest[-1].level:
-                # Losing a race to merge the same segments leaves the table correct.
-                with suppress(ConcurrentChangeError):
-                    self._store.compact(table, newest)
-
-    def _add_segment(self, table: Table, rows: DataFrame, level: int, replaces: Sequence[Segment]) -> DataFrame:
-        segment = Segment(uuid.uuid4().hex, level)
+    def _add_segment(self, table: Table, rows: DataFrame, replaces: Sequence[Segment]) -> DataFrame:
+        segment = uuid.uuid4().hex
         typed = conform(rows, StructType.fromDDL(table.schema))
         arranged = table.layout(typed) if table.layout else typed
-        arranged.write.parquet(self._store._folder(table, segment))
+        arranged.write.parquet(self._store._folder(table, segment), partitionBy=table.partition_by)
         self._changes.append((table, segment, replaces))
         return self._scan(table, [segment])
 
@@ -257,7 +250,13 @@ class Transaction:
         if not segments:
             return local_rows(spark, [], table.schema)
         folders = [literal_path(self._store._folder(table, segment)) for segment in segments]
-        rows = spark.read.schema(table.schema).parquet(*folders)
+        reader = spark.read.schema(table.schema)
+        if table.partition_by:
+            # Spark discovers partitions below one folder at a time, and puts their column last.
+            rows = reduce(DataFrame.unionByName, map(reader.parquet, folders))
+            rows = rows.select(StructType.fromDDL(table.schema).names)
+        else:
+            rows = reader.parquet(*folders)
         return rows if where is None else rows.where(where)
 
     def _resolve(self, table: Table, segments: Sequence[Segment], where: Column | None = None) -> DataFrame:
@@ -265,7 +264,3 @@ class Transaction:
             return overlay([self._scan(table, [segment], where) for segment in segments], table.keys)
         rows = self._scan(table, segments, where)
         return table.combine(rows) if len(segments) > 1 and table.combine else rows
-
-
-def _level_above(segments: Sequence[Segment]) -> int:
-    return max((segment.level + 1 for segment in segments), default=0)

@@ -1,13 +1,17 @@
 """What all streaming jobs share: a progress folder, a trigger, and batches that can be told apart."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.errors import ConcurrentChangeError
+from tallymill.jobs.online_compaction import compact_small_segments
 from tallymill.sources.store import Batch, Store, Table
 
+BATCHES_PER_MERGE = 16
+
 
 def start_batches(
     stream: DataFrame,
@@ -32,6 +36,26 @@ def start_batches(
     return writer.foreachBatch(handle_batch).trigger(**trigger).start()
 
 
+def merging(
+    handle: Callable[[DataFrame, Batch], object], store: Store, *tables: Table
+) -> Callable[[DataFrame, Batch], None]:
+    """Extend a batch handler so that now and then it merges the small segments that it has written."""
+
+    def handle_and_merge(rows: DataFrame, batch: Batch) -> None:
+        handle(rows, batch)
+        for table in tables if (batch.number + 1) % BATCHES_PER_MERGE == 0 else ():
+            # Losing a race to merge the same segments leaves the table correct.
+            with suppress(ConcurrentChangeError):
+                compact_small_segments(store, table)
+
+    return handle_and_merge
+
+
+def into_table(store: Store, table: Table) -> Callable[[DataFrame, Batch], None]:
+    """Return a batch handler that writes each batch to ``table`` once."""
+    return merging(lambda rows, batch: store_batch(store, table, rows, batch), store, table)
+
+
 def store_batch(store: Store, table: Table, rows: DataFrame, batch: Batch) -> None:
     """Write a batch once. A replay is still computed, because that is what saves the stream's state."""
     if not store.write(table, rows, batch):

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.jobs.cell_table import CellTable
+from tallymill.jobs.cell_table import CELL_LOG, REJECTED_MUTATIONS, CellTable
 from tallymill.sources.store import Batch
-from tallymill.streaming.batches import cached, start_batches
+from tallymill.streaming.batches import cached, merging, start_batches
 
 
 def start_mutation_stream(
@@ -20,4 +20,4 @@ def start_mutation_stream(
         with cached(rows):
             table.apply(rows, strict=strict, batch=batch)
 
-    return start_batches(mutations, apply, progress_path, interval)
+    return start_batches(mutations, merging(apply, table.store, CELL_LOG, REJECTED_MUTATIONS), progress_path, interval)

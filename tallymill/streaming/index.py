@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.jobs.text_index import sorted_by_word
 from tallymill.operators.index import add_postings, count_terms
 from tallymill.sources.store import Batch, Store, Table
-from tallymill.streaming.batches import start_batches
+from tallymill.streaming.batches import merging, start_batches
 
 LIVE_POSTINGS = Table(
     "live_postings", "word string, file_id bigint, occurrences bigint", combine=add_postings, layout=sorted_by_word
@@ -22,4 +22,4 @@ def start_indexing(lines: DataFrame, store: Store, progress_path: str, interval:
     def add_counts(rows: DataFrame, batch: Batch) -> None:
         store.write(LIVE_POSTINGS, count_terms(rows), batch)
 
-    return start_batches(lines, add_counts, progress_path, interval)
+    return start_batches(lines, merging(add_counts, store, LIVE_POSTINGS), progress_path, interval)

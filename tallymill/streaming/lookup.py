@@ -4,26 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.lookup import attach_names, require_unique_ids
+from tallymill.session import overriding
 from tallymill.sources.store import Batch, Store, Table
-from tallymill.streaming.batches import cached, start_batches, store_batch
+from tallymill.streaming.batches import cached, merging, start_batches, store_batch
 
 ANSWERS = Table(
     "answers", "request_id bigint, student_id bigint, requested_at timestamp_ntz, student_name string, found boolean"
 )
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_name_lookup(
     requests: DataFrame, directory: DataFrame, store: Store, progress_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append one answer per ``request_id`` to ``ANSWERS``.
 
-    A retry may come at any time, so every id stays in the state store. The join runs per batch,
-    where a hot student id can be salted.
+    A retry may come at any time, so every id stays in the state, which RocksDB keeps off the heap. The
+    join runs per batch, where a hot student id can be salted.
     """
     require_unique_ids(directory)
 
-    def answer(first_tries: DataFrame, batch: Batch) -> None:
-        with cached(first_tries):
-            store_batch(store, ANSWERS, attach_names(first_tries, directory), batch)
+    def answer(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            store_batch(store, ANSWERS, attach_names(rows, directory), batch)
 
-    return start_batches(requests.dropDuplicates(["request_id"]), answer, progress_path, interval)
+    first_tries = requests.dropDuplicates(["request_id"])
+    with overriding(requests.sparkSession, _STATE_ON_DISK):
+        return start_batches(first_tries, merging(answer, store, ANSWERS), progress_path, interval)

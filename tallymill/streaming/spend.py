@@ -1,26 +1,31 @@
 """Spend reports over streams of transactions."""
 
-from functools import partial
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions import clock
-from tallymill.functions.numbers import split_sum, truncated_mean
-from tallymill.jobs.spend_report import merge_batch
+from tallymill.functions.numbers import split_parts, truncated_mean
+from tallymill.jobs.spend_report import REPORT, merge_batch
 from tallymill.operators import spend
 from tallymill.operators.lateness import WATERMARK_DELAY_SECONDS
-from tallymill.operators.sliding import WINDOW_HOURS
+from tallymill.operators.sliding import WINDOW_HOURS, window_totals
 from tallymill.session import overriding
+from tallymill.sources.folders import literal_path
 from tallymill.sources.jdbc import JdbcTable
 from tallymill.sources.store import Batch, Store, Table
 from tallymill.sources.topics import read_messages
-from tallymill.streaming.batches import cached, start_batches, store_batch
+from tallymill.streaming.batches import cached, into_table, merging, start_batches
+from tallymill.workspace import materialize_and_total
 
 CLOSED_WINDOWS = Table(
     "closed_windows", "account_id bigint, log_ts timestamp_ntz, amount bigint", keys=("account_id", "log_ts")
 )
+# The same table, as a report that began with an archive fills it.
+COUNTED_WINDOWS = replace(CLOSED_WINDOWS, schema=f"{CLOSED_WINDOWS.schema}, archive_count bigint, stream_count bigint")
 INVALID_MESSAGES = Table("invalid_messages", "status string, csv_line string")
 TRANSACTIONS = Table(
     "transactions", "message_id bigint, account_id bigint, amount bigint, transaction_time timestamp_ntz"
@@ -28,6 +33,14 @@ TRANSACTIONS = Table(
 QUARANTINE = Table("quarantine", "message_id bigint, status string, csv_line string")
 HOURLY_ACTIVITY = Table("hourly_activity", "hour bigint, txn_count bigint, accounts binary", keys=("hour",))
 
+_PARTIAL_SUMS = ("sum_high", "sum_low", "archive_count", "stream_count")
+# An archive's last hours by account, each at the time of its newest transaction.
+_OPEN_HOURS = Table(
+    "open_hours",
+    "account_id bigint, transaction_time timestamp_ntz, " + ", ".join(f"{name} bigint" for name in _PARTIAL_SUMS),
+)
+_ARCHIVE = Batch("archive", 0)
+
 # By default Spark judges lateness by the watermark of the batch before, in case another stateful
 # operator follows. With a single one it can use the current watermark, so that what counts as
 # late doesn't depend on whether the stream happened to idle between two batches.
@@ -38,16 +51,23 @@ _CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "fal
 _EVENT_TIME_LEAD_MICROS = 730_485 * 24 * clock.MICROS_PER_HOUR
 
 
-def closed_window_averages(transactions: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Average each account's amounts per window, emitting and forgetting it once the watermark passes."""
+def closed_window_averages(
+    transactions: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, carried: DataFrame | None = None
+) -> DataFrame:
+    """Average each account's amounts per window, emitting and forgetting it once the watermark passes.
+
+    ``carried`` is a stream of partial sums from an archive, which count in ``archive_count``.
+    """
+    own_sums = dict(zip(_PARTIAL_SUMS, (*split_parts(F.col("amount")), F.lit(0), F.lit(1))))
+    parts = transactions.withColumns(own_sums).select("account_id", "transaction_time", *_PARTIAL_SUMS)
     event_time = F.timestamp_micros(clock.epoch_micros(F.col("transaction_time")) + _EVENT_TIME_LEAD_MICROS)
-    log_ts = clock.time_of_micros(F.unix_micros("window.start") - _EVENT_TIME_LEAD_MICROS)
-    return (
-        transactions.select("account_id", "amount", event_time.alias("event_time"))
+    return _averaged(
+        (parts if carried is None else parts.unionByName(carried))
+        .withColumn("event_time", event_time)
         .withWatermark("event_time", f"{delay_seconds} seconds")
         .groupBy("account_id", F.window("event_time", f"{WINDOW_HOURS} hours", "1 hour"))
-        .agg(truncated_mean(*split_sum(F.col("amount")), F.count("*")).alias("amount"))
-        .select("account_id", log_ts.alias("log_ts"), "amount")
+        .agg(*(F.sum(name).alias(name) for name in _PARTIAL_SUMS))
+        .withColumn("log_ts", clock.time_of_micros(F.unix_micros("window.start") - _EVENT_TIME_LEAD_MICROS))
     )
 
 
@@ -59,28 +79,32 @@ def start_spend_report(
     interval: str | None = None,
     *,
     strict: bool = False,
+    archive: DataFrame | None = None,
     **source_options: object,
 ) -> list[StreamingQuery]:
     """Upsert the closed windows of CSV messages, from a topic or folder, into a keyed report.
 
+    With an ``archive`` of earlier transactions, its finished windows are stored first and its open ones
+    carried into the stream, so that a window across the switch counts both. Give the archive at every
+    start with this progress folder; it is read only once.
+
     An invalid message fails a strict run. Otherwise a second query sets such messages aside, for
     ``read_invalid_messages``.
     """
-    messages = spend.decode_messages(read_messages(spark, source, "csv_line", **source_options))
-
-    def upsert(windows: DataFrame, batch: Batch) -> None:
-        if isinstance(report, JdbcTable):
-            report.upsert(windows, CLOSED_WINDOWS.keys)
-        else:
-            store_batch(report, CLOSED_WINDOWS, windows, batch)
+    messages = read_messages(spark, source, "csv_line", **source_options)
+    upsert = _into_report(report, CLOSED_WINDOWS if archive is None else COUNTED_WINDOWS)
+    carried, is_left = None, F.lit(True)
+    if archive is not None:
+        carried, is_left = _hand_over(archive, upsert, Store(spark, f"{progress_path}/handover"))
 
-    averages = closed_window_averages(messages.where(_is_valid(strict)))
+    averages = closed_window_averages(spend.decode_messages(messages).where(_is_valid(strict)), carried=carried)
     with overriding(spark, _CURRENT_WATERMARK):
-        queries = [start_batches(averages, upsert, f"{progress_path}/windows", interval)]
+        windows = f"{progress_path}/windows"
+        queries = [start_batches(averages, lambda rows, batch: upsert(rows.where(is_left), batch), windows, interval)]
     if not strict:
-        set_aside = partial(_invalid_store(spark, progress_path).write, INVALID_MESSAGES)
-        invalid = messages.where(F.col("status") != "ok")
-        queries.append(start_batches(invalid, set_aside, f"{progress_path}/screening", interval))
+        set_aside = into_table(_invalid_store(spark, progress_path), INVALID_MESSAGES)
+        screening = f"{progress_path}/screening"
+        queries.append(start_batches(spend.invalid_messages(messages), set_aside, screening, interval))
     return queries
 
 
@@ -96,7 +120,8 @@ def start_live_report(
 
     No window is ever final here, so the stored report serves as the state instead of a state store.
     """
-    return start_batches(transactions, lambda rows, batch: merge_batch(rows, store, batch), progress_path, interval)
+    fold_in = merging(lambda rows, batch: merge_batch(rows, store, batch), store, REPORT)
+    return start_batches(transactions, fold_in, progress_path, interval)
 
 
 def start_topic_ingest(
@@ -112,17 +137,69 @@ def start_topic_ingest(
                 transaction.write(QUARANTINE, decoded.where(F.col("status") != "ok"))
             transaction.commit()
 
-    return start_batches(spend.decode_messages(messages), land, progress_path, interval)
+    handle = merging(land, store, TRANSACTIONS, QUARANTINE)
+    return start_batches(spend.decode_messages(messages), handle, progress_path, interval)
 
 
 def start_account_activity(
     transactions: DataFrame, store: Store, progress_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a fixed-size sketch per hour in ``HOURLY_ACTIVITY``, for ``spend.active_accounts``."""
-    upsert = partial(store_batch, store, HOURLY_ACTIVITY)
+    upsert = into_table(store, HOURLY_ACTIVITY)
     return start_batches(spend.hourly_activity(transactions), upsert, progress_path, interval, "update")
 
 
+def _averaged(windows: DataFrame) -> DataFrame:
+    amount = truncated_mean(F.col("sum_high"), F.col("sum_low"), F.col("archive_count") + F.col("stream_count"))
+    return windows.select("account_id", "log_ts", amount.alias("amount"), "archive_count", "stream_count")
+
+
+def _hand_over(
+    archive: DataFrame, upsert: Callable[[DataFrame, Batch], None], handover: Store
+) -> tuple[DataFrame, Column]:
+    """Report the archive's finished windows, unless an earlier start has.
+
+    Returns the hours that its other windows still need, as a stream that arrives whole in the first
+    batch and so also sets the watermark, and a test for the windows that are left to the stream.
+    """
+    transaction = handover.begin(_ARCHIVE)
+    if not transaction.is_replay:
+        sums = (total.alias(name) for name, total in zip(_PARTIAL_SUMS, spend.amount_sums().values()))
+        hourly, last_finished = materialize_and_total(
+            spend.complete(archive)
+            .groupBy("account_id", clock.hour_number(F.col("transaction_time")).alias("hour"))
+            .agg(F.max("transaction_time").alias("transaction_time"), *sums, F.lit(0).alias("stream_count")),
+            _last_finished_window(),
+        )
+        windows = window_totals(hourly, "account_id", F.col("hour"), {name: F.sum(name) for name in _PARTIAL_SUMS})
+        finished = windows.where(F.col("window_hour") <= last_finished)
+        upsert(_averaged(finished.withColumn("log_ts", clock.hour_start(F.col("window_hour")))), _ARCHIVE)
+        transaction.write(_OPEN_HOURS, hourly.where(F.col("hour") > last_finished))
+        transaction.commit()
+
+    (folder,) = handover.segments_in_use(_OPEN_HOURS).values()
+    last_finished = handover.read(_OPEN_HOURS).agg(_last_finished_window()).first()[0]
+    is_left = F.lit(True) if last_finished is None else clock.hour_number(F.col("log_ts")) > last_finished
+    return handover.spark.readStream.schema(_OPEN_HOURS.schema).parquet(literal_path(folder)), is_left
+
+
+def _last_finished_window() -> Column:
+    watermark = F.max(clock.epoch_micros(F.col("transaction_time"))) - WATERMARK_DELAY_SECONDS * clock.MICROS_PER_SECOND
+    return clock.hour_of_micros(watermark) - WINDOW_HOURS
+
+
+def _into_report(report: Store | JdbcTable, table: Table) -> Callable[[DataFrame, Batch], None]:
+    """Return a batch handler that upserts windows. A relational table needn't have the columns with counts."""
+    if isinstance(report, Store):
+        return into_table(report, table)
+
+    def upsert(windows: DataFrame, _batch: Batch) -> None:
+        lacking = {"archive_count", "stream_count"} - set(map(str.lower, report.read(windows.sparkSession).columns))
+        report.upsert(windows.drop(*lacking), table.keys)
+
+    return upsert
+
+
 def _is_valid(strict: bool) -> Column:
     valid = F.col("status") == "ok"
     complaint = F.raise_error(F.format_string("Invalid message (%s): %s", "status", "csv_line"))

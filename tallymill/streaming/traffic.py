@@ -1,14 +1,12 @@
 """Per-phone traffic totals that follow the logs as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.traffic import flow_totals, parse_lines
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.batches import start_batches, store_batch
+from tallymill.streaming.batches import into_table, start_batches
 
 # Invalid lines are counted in the same table, in one row for each kind of fault.
 _TOTALS = Table(
@@ -23,7 +21,7 @@ def start_traffic_totals(
 ) -> StreamingQuery:
     """Total a stream of ``raw_line`` by phone, and upsert the phones that each batch changes."""
     totals = flow_totals(parse_lines(lines).fillna("", ["phone"]), "status")
-    return start_batches(totals, partial(store_batch, store, _TOTALS), progress_path, interval, "update")
+    return start_batches(totals, into_table(store, _TOTALS), progress_path, interval, "update")
 
 
 def read_totals(store: Store) -> DataFrame:

@@ -1,3 +1,4 @@
+from pathlib import Path
 from statistics import median
 
 import pytest
@@ -84,3 +85,21 @@ def test_the_forecast_beats_the_overall_median_on_the_held_out_day(spark):
 def test_the_forecast_sees_nothing_of_the_held_out_day(spark):
     days = [(1, amount, f"2024-05-0{day} 12:00", 1) for day, amount in enumerate([10, 2**40, 30, 999], start=1)]
     assert_rows(backtest_forecast(archive(spark, *days, (2, 5, "2024-05-04 12:00", 1))), [(1, 3, 999.0, 30.0)])
+
+
+def test_a_later_load_opens_only_the_days_it_touches(spark, store):
+    spend_report.merge_loads(archive(spark, (1, 10, "2024-05-01 12:00", 1), (1, 20, "2024-05-09 12:00", 1)), store)
+    (folder,) = store.segments_in_use(spend_report.REPORT).values()
+    # The first day's files are corrupted for the test, so that opening them would fail.
+    for path in min(Path(folder.removeprefix("file:")).glob("window_day=*")).glob("part-*"):
+        path.write_bytes(b"not Parquet")
+    spend_report.merge_loads(archive(spark, (1, 40, "2024-05-09 12:00", 2)), store)
+    later = store.read(spend_report.REPORT, F.col("window_day") > (at("2024-05-02") - at("1970-01-01")).days)
+    assert_rows(later.select("amount", "txn_count"), [(30, 2)] * 5)
+
+
+def test_screening_refuses_exactly_what_decoding_refuses(spark):
+    days = [f"{year}-{month:02}-{day:02}" for year in ("0000", 2023, 2024) for month in range(14) for day in range(33)]
+    lines = [None, "", *(f"1,-2,{day} 23:59:59.5" for day in days), "1,2,2024-01-01 24:00:00", f"{2**63},2,2024-01-01 00:00:00"]
+    messages = dataset(spark, "transaction_topic", [(no, 1, line) for no, line in enumerate(lines)])
+    assert_rows(spend.invalid_messages(messages), spend.decode_messages(messages).where("status <> 'ok'").collect())

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallymill.errors import ConcurrentChangeError
 from tallymill.jobs.online_compaction import compact_small_segments
 from tallymill.session import local_rows
-from tallymill.sources import store as store_module
 from tallymill.sources.folders import Location
 from tallymill.sources.store import Batch, Store, Table
 from tests.support import assert_rows
@@ -88,12 +87,19 @@ def test_a_merge_keeps_writes_that_overtake_it_and_yields_to_another_merge(store
     assert_rows(store.read(KEYED), [(1, "a"), (2, "c")])
 
 
-def test_segments_are_merged_level_by_level(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "SEGMENTS_PER_LEVEL", 3)
-    for no in range(13):
+def test_tiny_upserts_and_their_merge_leave_a_large_base_untouched(spark, store, rows):
+    store.write(KEYED, spark.range(5000, numPartitions=1).select("id", F.md5(F.col("id").cast("string")).alias("value")))
+    (base,) = store.segments_in_use(KEYED).values()
+    for no in range(20):
         store.write(KEYED, rows((no % 5, str(no))))
-    assert [segment.level for segment in store.segments_in_use(KEYED)] == [2, 1, 0]
-    assert_rows(store.read(KEYED), [(no % 5, str(no)) for no in range(8, 13)])
+    first, *tiny = store.segments_in_use(KEYED).values()
+    assert (first, len(tiny), store.unused_folders()) == (base, 20, [])
+
+    assert compact_small_segments(store, KEYED, target_bytes=100_000) == 20
+    assert list(store.segments_in_use(KEYED).values())[:-1] == [base]
+    assert store.unused_folders() == sorted(tiny)
+    assert_rows(store.read(KEYED, F.col("id") < 5), [(no % 5, str(no)) for no in range(15, 20)])
+    assert store.read(KEYED).count() == 5000
 
 
 def test_online_compaction_loses_no_concurrent_append(store, rows):
@@ -119,5 +125,5 @@ def test_online_compaction_leaves_well_sized_files_alone(spark, store, rows):
     assert compact_small_segments(store, LOG, target_bytes=100_000) == 0
     segments = store.segments_in_use(LOG)
     assert large in segments
-    assert [len(list(Location(spark, folder).data_files())) for folder in segments.values()] == [1, 1]
+    assert [len(Location(spark, folder).visible_names()) for folder in segments.values()] == [1, 1]
     assert store.read(LOG).count() == 5002

@@ -14,10 +14,9 @@ from tallymill.operators.spend import active_accounts
 from tallymill.session import local_rows, overriding
 from tallymill.sources.datasets import SCHEMAS
 from tallymill.sources.jdbc import JdbcTable, upsert_statements
-from tallymill.sources.store import SEGMENTS_PER_LEVEL
 from tallymill.sources.table_files import FileTable
 from tallymill.sources.topics import read_messages, source_settings
-from tallymill.streaming import append, cells, index, lookup, spend, traffic
+from tallymill.streaming import append, batches, cells, index, lookup, spend, traffic
 from tallymill.streaming.batches import await_all
 from tests.odd_rows import log_line
 from tests.support import assert_rows, at, dataset, forget_last_batch, write_lines
@@ -56,7 +55,7 @@ def test_traffic_totals(run_with_replay, store):
     assert_rows(traffic.read_invalid_counts(store), [("short", 2), ("bad_number", 1)])
 
 
-def test_name_lookup_answers_a_retried_request_once(spark, run_with_replay, store, large_data_plans):
+def test_name_lookup_answers_a_retried_request_once(spark, run_with_replay, store, large_data_plans, tmp_path):
     directory = dataset(spark, "students", [(1, "Ann")])
     run_with_replay(
         lambda requests, progress: lookup.start_name_lookup(requests, directory, store, progress),
@@ -65,6 +64,7 @@ def test_name_lookup_answers_a_retried_request_once(spark, run_with_replay, stor
         [(10, 1, NOON), (11, None, NOON)],
     )
     assert_rows(store.read(lookup.ANSWERS), [(10, 1, NOON, "Ann", True), (11, None, NOON, None, False)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
 
 
 def test_a_late_put_does_not_undo_a_delete(spark, run_with_replay, tmp_path):
@@ -89,9 +89,10 @@ def test_the_lines_of_a_file_add_up_over_batches(run_with_replay, store):
     assert_rows(store.read(index.LIVE_POSTINGS), [("a", 1, 3), ("b", 1, 1), ("a", 2, 1)])
 
 
-def test_a_running_stream_merges_its_own_segments(spark, store, tmp_path):
-    batches = SEGMENTS_PER_LEVEL + 2
-    for no in range(batches):
+def test_a_running_stream_merges_its_own_segments(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 4)
+    count = batches.BATCHES_PER_MERGE + 2
+    for no in range(count):
         write_lines(tmp_path / f"inbox/{no}.log", [log_line("1", no, 1)])
     lines = read_messages(spark, str(tmp_path / "inbox"), "raw_line", maxFilesPerTrigger=1)
     query = traffic.start_traffic_totals(lines, store, str(tmp_path / "progress"), interval="10 milliseconds")
@@ -100,8 +101,8 @@ def test_a_running_stream_merges_its_own_segments(spark, store, tmp_path):
         assert query.isActive
     finally:
         query.stop()
-    up = sum(range(batches))
-    assert_rows(traffic.read_totals(store), [("1", batches, up, batches, up + batches)])
+    up = sum(range(count))
+    assert_rows(traffic.read_totals(store), [("1", count, up, count, up + count)])
     assert len({os.path.dirname(path) for path in traffic.read_totals(store).inputFiles()}) == 3
 
 
@@ -194,6 +195,17 @@ def test_lateness_is_the_same_when_batches_follow_without_a_pause(spark, tmp_pat
     assert query.lastProgress.stateOperators[0].numRowsTotal == 5
 
 
+def test_an_archive_is_handed_over_once(spark, tmp_path, store):
+    archive = local_rows(spark, [(1, 10, at("2024-01-01 00:30")), (1, 30, at("2024-01-01 03:00:05"))], TRANSACTION)
+    inbox, progress = tmp_path / "inbox", tmp_path / "progress"
+    for no, message in enumerate(["1,80,2024-01-01 00:10:00", "2,1,2024-01-01 06:00:05"]):
+        write_lines(inbox / f"{no}.csv", [message])
+        await_all(spend.start_spend_report(spark, str(inbox), store, str(progress), strict=True, archive=archive))
+        forget_last_batch(progress / "windows")
+    report = store.read(spend.COUNTED_WINDOWS).select(F.hour("log_ts"), "amount", "archive_count", "stream_count")
+    assert_rows(report, [*((hour, 10, 1, 0) for hour in (20, 21, 22)), (23, 40, 2, 1), (0, 40, 2, 1), (1, 30, 1, 0)])
+
+
 def test_a_strict_spend_report_fails_on_an_invalid_message(spark, tmp_path, store):
     write_lines(tmp_path / "inbox/1.csv", ["1,2,yesterday"])
     with pytest.raises(StreamingQueryException, match=r"Invalid message \(bad_time\)"):
