@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import InvalidInputError
+from tallymill.functions.sql_text import option_list, table_name
 from tallymill.operators import cells, uploads, wide_rows
+from tallymill.sizing import measured
+from tallymill.sources import catalog
 from tallymill.sources.store import Batch, Store, Table
+from tallymill.sources.text_files import read_lines
 from tallymill.workspace import materialize
 
 _MUTATION = (
     "mutation_id bigint, row_key string, op string, col_family string, qualifier string, "
     "cell_value string, written_at timestamp_ntz"
 )
-_LOG = Table(
+CELL_LOG = Table(
     "log",
     f"{_MUTATION}, origin string, element_no int",
     combine=cells.compact_log,
@@ -31,6 +35,8 @@ REJECTED_UPLOADS = Table(
 )
 MUTATION_LOG = Table("mutation_log", _MUTATION)
 
+_CELL_TABLE_PROPERTY = "tallymill.cell_table"
+
 
 class CellTable:
     """Cells by row key, column family and qualifier. Families are declared; qualifiers are free.
@@ -67,11 +73,40 @@ class CellTable:
 
     @staticmethod
     def drop_if_present(spark: SparkSession, path: str) -> None:
-        """Drop the table at ``path``, if any. Its files go out of use, but are not deleted."""
+        """Drop the table at ``path``, if any. Its files become the store's ``unused_folders``."""
         transaction = Store(spark, path).begin()
         if "families" in transaction.description:
             transaction.reset({"dropped": True})
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> CellTable:
+        """Open a table that was made by ``create_named``."""
+        return cls(spark, _folder_of(spark, name))
+
+    @classmethod
+    def exists_named(cls, spark: SparkSession, name: str) -> bool:
+        """Test whether the catalog has a cell table of this name."""
+        return _is_cell_table(spark, name) and cls.exists(spark, _folder_of(spark, name))
+
+    @classmethod
+    def create_named(
+        cls, spark: SparkSession, name: str, families: Sequence[str] = uploads.STUDENT_FAMILIES
+    ) -> CellTable:
+        """Like ``create_if_absent``, inside the folder of a managed catalog table, which owns its space."""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table_name(name)} (row_key string) USING parquet "
+            f"COMMENT 'Read with CellTable.named' TBLPROPERTIES {option_list({_CELL_TABLE_PROPERTY: 'true'})}"
+        )
+        return cls.create_if_absent(spark, _folder_of(spark, name), families)
+
+    @staticmethod
+    def drop_named(spark: SparkSession, name: str) -> bool:
+        """Have the catalog drop a cell table with all its versions. Returns False if there is none."""
+        present = _is_cell_table(spark, name)
+        if present:
+            catalog.drop_table_if_present(spark, name)
+        return present
+
     def put(self, new_cells: DataFrame) -> None:
         """Write cells (``row_key``, ``col_family``, ``qualifier``, ``cell_value``) as of now."""
         self.apply(_stamped(new_cells, "put"), strict=True)
@@ -81,20 +116,28 @@ class CellTable:
         no_cell = dict.fromkeys(["col_family", "qualifier", "cell_value"], F.lit(None).cast("string"))
         self.apply(_stamped(row_keys.select("row_key").withColumns(no_cell), "delete"), strict=True)
 
-    def apply(self, mutations: DataFrame, *, strict: bool = False, batch: Batch | None = None) -> None:
-        """Apply puts and row deletes. Refused ones go to ``REJECTED_MUTATIONS``, or fail a strict run."""
+    def apply(self, mutations: DataFrame, *, strict: bool = False, batch: Batch | None = None) -> DataFrame:
+        """Apply puts and row deletes, and return their ``cells.newest_versions``.
+
+        Refused mutations go to ``REJECTED_MUTATIONS``, or fail a strict run.
+        """
         reasons = mutations.withColumn("reason", cells.rejection_reason(self.families))
-        changes = cells.compact_log(cells.accepted(mutations, self.families)).withColumns(
-            {"origin": F.lit("mutation"), "element_no": F.lit(0)}
-        )
+        newest = cells.newest_versions(cells.accepted(mutations, self.families))
+        changes = cells.without_masked(newest).withColumns({"origin": F.lit("mutation"), "element_no": F.lit(0)})
         self._write(changes, REJECTED_MUTATIONS, reasons.dropna(subset="reason").distinct(), strict, batch)
+        return newest
 
     def load_uploads(self, student_uploads: DataFrame, *, strict: bool = False) -> None:
         """Put the students of JSON uploads. Bad input goes to ``REJECTED_UPLOADS``, or fails a strict run."""
         if undeclared := set(uploads.STUDENT_FAMILIES) - set(self.families):
             raise InvalidInputError(f"The table lacks the column families {sorted(undeclared)}.")
-        puts = uploads.student_puts(uploads.good_students(student_uploads))
-        self._write(puts, REJECTED_UPLOADS, uploads.rejected_input(student_uploads), strict, None)
+        judged = measured(uploads.judge_elements(student_uploads))
+        puts = uploads.student_puts(uploads.good_elements(judged))
+        self._write(puts, REJECTED_UPLOADS, uploads.bad_elements(judged), strict, None)
+
+    def restore(self, backup_path: str) -> None:
+        """Put every cell of a folder that ``export_json`` wrote. A file that can't be decoded changes nothing."""
+        self.put(measured(wide_rows.cells_of_arrays(read_lines(self.store.spark, backup_path), self.families)))
 
     def cells(self) -> DataFrame:
         """Return the live cells with the version and origin of their winning puts."""
@@ -117,10 +160,10 @@ class CellTable:
 
     def compact(self) -> None:
         """Merge all writes, so that reading is a plain scan until the next one."""
-        self.store.compact(_LOG)
+        self.store.compact(CELL_LOG)
 
     def _live(self, where: Column | None) -> DataFrame:
-        return self.store.read(_LOG, where).where(F.col("op") == "put").drop("element_no")
+        return self.store.read(CELL_LOG, where).where(F.col("op") == "put").drop("element_no")
 
     def _require_family(self, family: str) -> None:
         if family not in self.families:
@@ -136,10 +179,21 @@ class CellTable:
             transaction.write(reject_table, rejects)
         elif (reject := rejects.first()) is not None:
             raise InvalidInputError(f"Nothing was written, because of {str(reject.asDict()):.500}")
-        transaction.write(_LOG, changes)
+        transaction.write(CELL_LOG, changes)
         transaction.commit()
 
 
+def _is_cell_table(spark: SparkSession, name: str) -> bool:
+    is_table = spark.catalog.tableExists(name) and not spark.catalog.getTable(name).isTemporary
+    return is_table and _CELL_TABLE_PROPERTY in catalog.table_properties(spark, name)
+
+
+def _folder_of(spark: SparkSession, name: str) -> str:
+    if not _is_cell_table(spark, name):
+        raise InvalidInputError(f"{name} is not a cell table.")
+    return f"{catalog.describe_table(spark, name).location}/_cells"
+
+
 def _stamped(changes: DataFrame, op: str) -> DataFrame:
     now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
     return changes.withColumns({"mutation_id": F.lit(0), "op": F.lit(op), "written_at": now})
@@ -153,13 +207,34 @@ def compact_mutation_log(store: Store, families: Sequence[str] = uploads.STUDENT
     transaction.commit()
 
 
-def write_wide_table(live_cells: DataFrame, families: Sequence[str], path: str) -> None:
-    """Write a new Parquet table with a map of all qualifiers and values for each row and family."""
-    wide_rows.row_parts(live_cells, families).write.parquet(path)
+def write_wide_table(
+    live_cells: DataFrame, families: Sequence[str], path: str, *, cells_per_part: int | None = None
+) -> None:
+    """Write a new Parquet table with a map of all qualifiers and values for each row and family.
+
+    A row stays whole however wide it is, unless ``cells_per_part`` asks for ``wide_rows.row_parts``.
+    """
+    _rows(live_cells, families, cells_per_part).write.parquet(path)
+
+
+def export_json(
+    live_cells: DataFrame,
+    families: Sequence[str],
+    path: str,
+    *,
+    array_bytes: int = 1 << 20,
+    cells_per_part: int | None = None,
+) -> DataFrame:
+    """Write one JSON record per row to a new folder, an array of them a line, and return those records.
+
+    With ``cells_per_part``, a wider row becomes several records. ``CellTable.restore`` reads both forms.
+    """
+    records = materialize(wide_rows.json_records(_rows(live_cells, families, cells_per_part), families))
+    wide_rows.json_arrays(records, array_bytes).write.text(path)
+    return records
 
 
-def export_json(live_cells: DataFrame, families: Sequence[str], path: str, records_per_array: int = 100) -> DataFrame:
-    """Write cells to a new folder in the upload format, one array a line, and return each row's record."""
-    parts = materialize(wide_rows.row_parts(live_cells, families))
-    wide_rows.json_arrays(parts, families, records_per_array).write.text(path)
-    return wide_rows.json_records(parts, families)
+def _rows(live_cells: DataFrame, families: Sequence[str], cells_per_part: int | None) -> DataFrame:
+    if cells_per_part is None:
+        return wide_rows.whole_rows(live_cells, families)
+    return wide_rows.row_parts(live_cells, families, cells_per_part)

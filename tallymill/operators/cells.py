@@ -51,15 +51,29 @@ def affects(*columns: tuple[str, str]) -> Column:
     return relevant
 
 
+def newest_versions(log: DataFrame) -> DataFrame:
+    """Reduce a log, in one pass, to each cell's newest put and each row's newest delete."""
+    version = _version_of(log)
+    rest = [name for name in log.columns if name not in ("op", "row_key", *version)]
+    keys = ["op", "row_key", *(F.when(F.col("op") == "put", F.col(name)) for name in CELL_KEY[1:])]
+    # This aggregate sorts its input. Leading with a hash spares it comparing keys that begin alike.
+    newest = log.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*version, *rest)).alias("newest"))
+    return measured(newest.select("op", "row_key", "newest.*").select(log.columns))
+
+
 def live_cells(log: DataFrame) -> DataFrame:
     """Return the winning put of each cell that no delete masks."""
-    puts = join_spread(_newest(log, "put", CELL_KEY), _deletion_times(log), ["row_key"], "left")
-    return puts.where(_survives(F.col("written_at"), F.col("deleted_at"))).select(log.columns)
+    return _unmasked_puts(newest_versions(log))
 
 
 def compact_log(log: DataFrame) -> DataFrame:
     """Shrink a log to its live puts and each row's newest delete, which late puts still need."""
-    return live_cells(log).unionByName(_newest(log, "delete", ("row_key",)))
+    return without_masked(newest_versions(log))
+
+
+def without_masked(newest: DataFrame) -> DataFrame:
+    """Drop from ``newest_versions`` the puts that a delete masks."""
+    return _unmasked_puts(newest).unionByName(newest.where(F.col("op") == "delete"))
 
 
 def in_scan_order(cells: DataFrame) -> DataFrame:
@@ -76,10 +90,10 @@ def get_cells(requests: DataFrame, column_cells: DataFrame) -> DataFrame:
     )
 
 
-def delete_effects(log: DataFrame) -> DataFrame:
-    """Count, for each deleted row, the cells that its newest delete removed and those written since."""
-    deletions = _deletion_times(log)
-    cells = log.where(F.col("op") == "put").groupBy(*CELL_KEY).agg(F.max("written_at").alias("written_at"))
+def delete_effects(newest: DataFrame) -> DataFrame:
+    """Count from ``newest_versions``, for each deleted row, the cells removed and those written since."""
+    deletions = _deletion_times(newest)
+    cells = newest.where(F.col("op") == "put").select("row_key", "written_at")
     affected = join_spread(cells, deletions, ["row_key"]).unionByName(deletions, allowMissingColumns=True)
     return affected.groupBy("row_key", "deleted_at").agg(
         F.count_if(F.col("written_at") <= F.col("deleted_at")).alias("cells_removed"),
@@ -146,18 +160,13 @@ def _version_of(log: DataFrame) -> list[str]:
     return [name for name in _VERSION if name in log.columns]
 
 
-def _newest(log: DataFrame, op: str, keys: tuple[str, ...]) -> DataFrame:
-    version = _version_of(log)
-    rest = [name for name in log.columns if name not in ("op", *keys, *version)]
-    # This aggregate sorts its input. Leading with a hash spares it comparing keys that begin alike.
-    groups = log.where(F.col("op") == op).groupBy(F.xxhash64(*keys), *keys)
-    newest = groups.agg(F.max(F.struct(*version, *rest)).alias("newest"))
-    return newest.select(*keys, F.lit(op).alias("op"), "newest.*")
+def _unmasked_puts(newest: DataFrame) -> DataFrame:
+    puts = join_spread(newest.where(F.col("op") == "put"), _deletion_times(newest), ["row_key"], "left")
+    return puts.where(_survives(F.col("written_at"), F.col("deleted_at"))).select(newest.columns)
 
 
-def _deletion_times(log: DataFrame) -> DataFrame:
-    deletes = log.where(F.col("op") == "delete")
-    return measured(deletes.groupBy("row_key").agg(F.max("written_at").alias("deleted_at")))
+def _deletion_times(newest: DataFrame) -> DataFrame:
+    return measured(newest.where(F.col("op") == "delete").select("row_key", F.col("written_at").alias("deleted_at")))
 
 
 def _survives(written_at: Column, deleted_at: Column) -> Column:

@@ -1,11 +1,12 @@
 """Student uploads: each ``payload`` is a JSON array of objects with a name and two families.
 
-Spark's JSON parser reads any value as a string if asked to, so a number counts as its JSON text.
+A value that is no string counts as its JSON text, and a number keeps its spelling.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.json_text import shield_numbers, unshield_numbers, with_element_texts
 from tallymill.functions.text import evaluated_once
 
 # The members that every student record must have, by column family.
@@ -17,7 +18,6 @@ _REQUIRED_MEMBERS = "name string, " + ", ".join(
     for family, qualifiers in STUDENT_COLUMNS.items()
 )
 _ALL_MEMBERS = "name string, " + ", ".join(f"{family} map<string, string>" for family in STUDENT_FAMILIES)
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_STARTING_WITH_BRACE = r'"(?=\{|\\u007[bB])'
 
 
@@ -39,26 +39,56 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def good_students(uploads: DataFrame) -> DataFrame:
-    """Return the elements that have a name and all required members, with their place in the upload."""
-    good = _elements(uploads, _REQUIRED_MEMBERS).where(_is_good(F.col("record")))
-    return good.select("upload_id", "uploaded_at", "element_no", "record.*")
-
+def judge_elements(uploads: DataFrame) -> DataFrame:
+    """Decode uploads to a row per element, and one per payload that is no array.
 
-def rejected_input(uploads: DataFrame) -> DataFrame:
-    """Return what ``good_students`` leaves out: whole payloads, and elements with their position."""
-    faulty = _with_verdicts(uploads).where(F.col("good").isNull() | F.array_contains("good", False))
-    judged = F.arrays_zip("good", F.col("texts").alias("text"))
-    is_element = F.col("element_no").isNotNull()
-    reason = F.when(is_element, "bad_element").when(F.col("payload").isNull(), "missing").otherwise("malformed")
-    text = F.when(is_element, F.col("element.text")).otherwise(F.col("payload"))
+    A good element, with a name and all required members, has a ``record``. Anything else has a ``reason``
+    and its ``text``.
+    """
+    elements = F.arrays_zip(_records(_REQUIRED_MEMBERS).alias("record"), F.col("texts").alias("text"))
+    record, is_element = F.col("element.record"), F.col("element_no").isNotNull()
+    reason = (
+        F.when(is_element, F.when(~_is_good(record), "bad_element"))
+        .when(F.col("unread").isNull(), "missing")
+        .otherwise("malformed")
+    )
+    families = (
+        F.struct(*(unshield_numbers(record[family][name]).alias(name) for name in qualifiers)).alias(family)
+        for family, qualifiers in STUDENT_COLUMNS.items()
+    )
+    is_good = F.col("reason").isNull()
     return (
-        faulty.select("upload_id", "payload", F.posexplode_outer(judged).alias("element_no", "element"))
-        .where(~F.col("element.good").eqNullSafe(True))
-        .select("upload_id", "element_no", reason.alias("reason"), text.alias("text"))
+        _with_texts(uploads)
+        .where(~F.array_size("texts").eqNullSafe(0))
+        .withColumn("unread", F.when(F.col("texts").isNull(), F.col("payload")))
+        .select("upload_id", "uploaded_at", "unread", F.posexplode_outer(elements).alias("element_no", "element"))
+        .withColumn("reason", reason)
+        .select(
+            "upload_id",
+            "uploaded_at",
+            "element_no",
+            "reason",
+            F.when(is_good, F.struct(unshield_numbers(record["name"]).alias("name"), *families)).alias("record"),
+            F.when(~is_good, F.coalesce("unread", unshield_numbers(F.col("element.text")))).alias("text"),
+        )
     )
 
 
+def good_elements(judged: DataFrame) -> DataFrame:
+    """Return the good records among ``judge_elements``, with their place in the upload."""
+    return judged.where(F.col("reason").isNull()).select("upload_id", "uploaded_at", "element_no", "record.*")
+
+
+def bad_elements(judged: DataFrame) -> DataFrame:
+    """Return the rest of ``judge_elements``: whole payloads, and elements with their position."""
+    return judged.where(F.col("reason").isNotNull()).select("upload_id", "element_no", "reason", "text")
+
+
+def good_students(uploads: DataFrame) -> DataFrame:
+    """Return the elements that have a name and all required members, with their place in the upload."""
+    return good_elements(judge_elements(uploads))
+
+
 def student_puts(students: DataFrame) -> DataFrame:
     """Turn ``good_students`` into puts of the required cells, keeping only each name's newest record."""
     newest = students.groupBy("name").agg(
@@ -97,10 +127,11 @@ def upload_cells(uploads: DataFrame) -> DataFrame:
         .select(
             "upload_id",
             "element_no",
-            record["name"].alias("row_key"),
+            unshield_numbers(record["name"]).alias("row_key"),
             F.explode(families).alias("col_family", "members"),
         )
         .select("*", F.inline(_last_of_each_key(F.col("members"))).alias("qualifier", "cell_value"))
+        .withColumn("cell_value", unshield_numbers(F.col("cell_value")))
         .drop("members")
     )
 
@@ -134,26 +165,19 @@ def _elements(uploads: DataFrame, record_schema: str) -> DataFrame:
 
 
 def _with_texts(uploads: DataFrame) -> DataFrame:
-    """Add ``texts``: the text of each element, or null unless the payload is exactly one JSON array.
-
-    Only a parse to texts is strict; one to records skips over some syntax errors. Even so, the
-    parser ignores whatever follows the first value. So the payload is wrapped in an outer array,
-    where it must be directly followed by a tag that it can't contain itself: its own hash.
-    """
-    tag = F.xxhash64("payload").cast("string")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",["), tag, F.lit("]]"))
-    parsed = uploads.withColumn("texts", evaluated_once(F.from_json(wrapped, "array<array<string>>", _STANDARD_JSON)))
-    return parsed.withColumn("texts", F.when(F.get("texts", 1) == F.array(tag), F.get("texts", 0)))
+    """Add the payload as ``json`` with its numbers shielded, and the ``texts`` of its elements."""
+    shielded = uploads.withColumn("json", evaluated_once(shield_numbers(F.col("payload"))))
+    return with_element_texts(shielded, "json", "texts")
 
 
 def _records(record_schema: str) -> Column:
     """Parse a payload that has ``texts`` to a record per element, null for one that is no object."""
     # A string element that spells an object looks like one once unquoted. Parsing a copy in which
     # such strings are defaced tells them apart.
-    shapes = F.from_json(F.regexp_replace("payload", _STRING_STARTING_WITH_BRACE, '"_'), "array<string>")
+    shapes = F.from_json(F.regexp_replace("json", _STRING_STARTING_WITH_BRACE, '"_'), "array<string>")
     one_by_one = F.zip_with(
         "texts", shapes, lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, record_schema))
     )
     # Parsing all elements at once is much faster, but fails if any of them is no object.
-    at_once = F.from_json("payload", f"array<struct<{record_schema}>>")
+    at_once = F.from_json("json", f"array<struct<{record_schema}>>")
     return F.when(F.col("texts").isNotNull(), F.coalesce(at_once, one_by_one))

@@ -1,23 +1,27 @@
-"""Cells gathered into rows, with a map from qualifier to value for each column family."""
+"""Cells gathered into rows, with a map from qualifier to value for each column family, and such rows as JSON."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import quotient
+from tallymill.functions.json_text import with_element_texts
 from tallymill.operators.cells import CELL_KEY
 from tallymill.operators.joins import join_spread
 from tallymill.sizing import measured
+from tallymill.tasks import map_rows
 
-CELLS_PER_PART = 10_000
 
+def whole_rows(cells: DataFrame, families: Sequence[str]) -> DataFrame:
+    """Gather cells into one row per ``row_key``, with its ``cell_count`` and a map per family."""
+    return cells.groupBy("row_key").agg(*_gathered(families))
 
-def row_parts(cells: DataFrame, families: Sequence[str], cells_per_part: int = CELLS_PER_PART) -> DataFrame:
-    """Gather cells into ``row_key``, ``part_no``, ``part_count``, ``cell_count`` and a map per family.
 
-    Nearly every row is one part. A wider one is spread by qualifier over parts of about
-    ``cells_per_part`` cells, so that no task has to hold it whole.
+def row_parts(cells: DataFrame, families: Sequence[str], cells_per_part: int) -> DataFrame:
+    """Like ``whole_rows``, for tables with rows too wide for one task.
+
+    Such a row is spread by qualifier over ``part_count`` rows of about ``cells_per_part`` cells, each with
+    its ``part_no``.
     """
     cells = measured(cells.select(*CELL_KEY, "cell_value"))
     split_rows = (
@@ -25,40 +29,59 @@ def row_parts(cells: DataFrame, families: Sequence[str], cells_per_part: int = C
         .agg(F.ceil(F.count("*") / cells_per_part).cast("int").alias("part_count"))
         .where(F.col("part_count") > 1)
     )
-    entry = F.struct("qualifier", "cell_value")
-    maps = [
-        F.map_from_entries(F.sort_array(F.collect_list(F.when(F.col("col_family") == family, entry)))).alias(family)
-        for family in families
-    ]
     return (
         join_spread(cells, measured(split_rows), ["row_key"], "left")
         .fillna(1, ["part_count"])
         .groupBy("row_key", F.pmod(F.hash("qualifier"), "part_count").alias("part_no"), "part_count")
-        .agg(F.count("*").alias("cell_count"), *maps)
+        .agg(*_gathered(families))
     )
 
 
-def json_arrays(parts: DataFrame, families: Sequence[str], records_per_array: int) -> DataFrame:
-    """Pack materialized row parts into JSON arrays in the upload format, one ``payload`` each.
+def json_records(rows: DataFrame, families: Sequence[str]) -> DataFrame:
+    """Render each row as one JSON record in the upload format."""
+    record = F.to_json(F.struct(F.col("row_key").alias("name"), *families))
+    return rows.select("row_key", "cell_count", record.alias("json_text"))
 
-    The parts of a wide row become records with the same name, which a load puts together again.
-    """
-    records = parts.select(
-        quotient(F.monotonically_increasing_id(), records_per_array).alias("array_no"),
-        _record_json(families).alias("record"),
-    )
-    members = F.array_join(F.collect_list("record"), ",")
-    return records.groupBy("array_no").agg(F.concat(F.lit("["), members, F.lit("]")).alias("payload")).drop("array_no")
 
+def json_arrays(records: DataFrame, max_bytes: int) -> DataFrame:
+    """Join records into JSON arrays of at most ``max_bytes``, without a shuffle. A longer record stands alone."""
+
+    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
+        members, filled = [], 1
+        for text, size in rows:
+            if members and filled + size + 1 > max_bytes:
+                yield (f"[{','.join(members)}]",)
+                members, filled = [], 1
+            members.append(text)
+            filled += size + 1
+        if members:
+            yield (f"[{','.join(members)}]",)
 
-def json_records(parts: DataFrame, families: Sequence[str]) -> DataFrame:
-    """Render each row as one JSON record. Only rows of several parts are shuffled and rejoined."""
-    maps = [F.map_from_entries(F.flatten(F.collect_list(F.map_entries(family)))).alias(family) for family in families]
-    split = parts.where(F.col("part_count") > 1)
-    rejoined = split.groupBy("row_key").agg(F.sum("cell_count").alias("cell_count"), *maps)
-    rows = parts.where(F.col("part_count") == 1).select(rejoined.columns).union(rejoined)
-    return rows.select("row_key", "cell_count", _record_json(families).alias("json_text"))
+    return map_rows(records.select("json_text", F.octet_length("json_text")), pack, "payload string", batch_rows=16)
+
+
+def cells_of_arrays(lines: DataFrame, families: Sequence[str]) -> DataFrame:
+    """Turn each ``line`` that ``json_arrays`` made back into cells. Any other fails the job, naming its ``file_path``."""
+    members = ["name", *families]
+    schema = ", ".join(["name string", *(f"`{family}` map<string, string>" for family in families)])
+    complaint = F.raise_error(F.concat(F.lit("Cannot decode the backup file "), "file_path"))
+    record = F.col("record")
+    complete = F.size(F.json_object_keys("text")) == len(members)
+    for member in members:
+        complete &= record[member].isNotNull()
+    by_family = F.create_map(*(part for family in families for part in (F.lit(family), record[family])))
+    return (
+        with_element_texts(lines, "line", "texts")
+        .select("file_path", F.explode(F.coalesce("texts", complaint)).alias("text"))
+        .withColumn("record", F.from_json("text", schema))
+        .select(record["name"], F.explode(F.when(complete, by_family).otherwise(complaint)))
+        .toDF("row_key", "col_family", "members")
+        .select("row_key", "col_family", F.explode("members").alias("qualifier", "cell_value"))
+    )
 
 
-def _record_json(families: Sequence[str]) -> Column:
-    return F.to_json(F.struct(F.col("row_key").alias("name"), *families))
+def _gathered(families: Sequence[str]) -> Iterator[Column]:
+    yield F.count("*").alias("cell_count")
+    for family in families:
+        entries = F.collect_list(F.when(F.col("col_family") == family, F.struct("qualifier", "cell_value")))
+        yield F.map_from_entries(F.sort_array(entries)).alias(family)

@@ -7,13 +7,18 @@ from tallymill.jobs import cell_table
 from tallymill.jobs.cell_table import CellTable
 from tallymill.operators import cells, lookup, scores
 from tallymill.operators.uploads import STUDENT_FAMILIES
+from tallymill.session import local_rows
+from tallymill.sources.catalog import create_work_database
 from tallymill.sources.datasets import load
+from tallymill.sources.folders import Location
 from tallymill.sources.store import Store
 from tallymill.workspace import materialize, work_path
 
 SNAPSHOT_TIME = "2024-05-13 00:00:00"
 KEY_RANGES = 16
 
+_TABLE_STATE = "step_no int, table_exists boolean, cell_count bigint, row_count bigint, leftover_files bigint"
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.accepted(load(spark, data_dir, "cell_mutations"), STUDENT_FAMILIES)
@@ -42,8 +47,8 @@ def cells_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table with its row deletes carried out, and report what each of them did."""
-    _stored_table(spark, data_dir)
-    return cells.delete_effects(_log(spark, data_dir))
+    table = CellTable.create_if_absent(spark, work_path(spark, "cell-table"))
+    return cells.delete_effects(table.apply(load(spark, data_dir, "cell_mutations")))
 
 
 def cells_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,42 @@ def cells_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_table.export_json(live, STUDENT_FAMILIES, work_path(spark, "cell-export"))
 
 
+def cells_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the table up as JSON, restore that folder into a new table, and scan it."""
+    backup = work_path(spark, "cell-backup")
+    cell_table.export_json(cells.live_cells(_log(spark, data_dir)), STUDENT_FAMILIES, backup)
+    restored = CellTable.create_if_absent(spark, work_path(spark, "cell-table"))
+    restored.restore(backup)
+    return restored.scan().drop("written_at")
+
+
+def cells_table_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a named table, drop it twice, rebuild it with one family from the puts, and observe each step."""
+    name, mutations = f"{create_work_database(spark)}.students", load(spark, data_dir, "cell_mutations")
+    first = CellTable.create_named(spark, name)
+    first.apply(mutations)
+    written = (cell_table.CELL_LOG, cell_table.REJECTED_MUTATIONS)
+    folders = [Location(spark, path) for table in written for path in first.store.segments_in_use(table).values()]
+    states = []
+
+    def observe() -> None:
+        exists, counts = CellTable.exists_named(spark, name), (None, None)
+        if exists:
+            counts = CellTable.named(spark, name).cells().agg(F.count("*"), F.count_distinct("row_key")).first()
+        leftovers = sum(len(folder.visible_names()) for folder in folders) if states else None
+        states.append((len(states) + 1, exists, *counts, leftovers))
+
+    observe()
+    for _ in range(2):
+        CellTable.drop_named(spark, name)
+        observe()
+    second = CellTable.create_named(spark, name, ["info"])
+    observe()
+    second.apply(mutations.where(F.col("op") == "put"))
+    observe()
+    return local_rows(spark, states, _TABLE_STATE)
+
+
 def cells_split_points_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the row keys that cut the table into key ranges of about equal write load."""
     return cells.split_points(load(spark, data_dir, "cell_mutations"), KEY_RANGES)

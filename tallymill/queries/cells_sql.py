@@ -112,3 +112,15 @@ PREDICTED_SCORES = f"""
              ELSE avg(programming) OVER () END AS predicted
     FROM ({STUDENT_SCORES}) WHERE understanding IS NOT NULL
 """
+
+RESTORED_CELLS = f"SELECT row_key, col_family, qualifier, cell_value FROM ({LIVE_CELLS})"
+
+STATES_AROUND_A_DROP = f"""
+    SELECT 1 AS step_no, true AS table_exists, count(*) AS cell_count, count(DISTINCT row_key) AS row_count,
+        NULL::BIGINT AS leftover_files
+    FROM ({LIVE_CELLS})
+    UNION ALL VALUES (2, false, NULL, NULL, 0), (3, false, NULL, NULL, 0), (4, true, 0, 0, 0)
+    UNION ALL
+    SELECT 5, true, count(DISTINCT (row_key, qualifier)), count(DISTINCT row_key), 0
+    FROM cell_mutations WHERE {_ACCEPTED_PUT} AND col_family = 'info'
+"""

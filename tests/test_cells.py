@@ -4,21 +4,23 @@ import json
 import random
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.errors import InvalidInputError
 from tallymill.jobs import cell_table
 from tallymill.jobs.cell_table import CellTable
-from tallymill.operators import cells, scores, uploads, wide_rows
+from tallymill.operators import cells, scores, uploads
 from tallymill.queries import cells as reports
 from tallymill.queries.cells_sql import LIVE_CELLS
 from tallymill.session import local_rows
 from tallymill.sources.datasets import load
 from tallymill.sources.store import Transaction
 from tests.odd_rows import student
-from tests.support import SimulatedStop, assert_rows, at, dataset, duck, plan_of, stop
+from tests.support import SimulatedStop, assert_rows, at, dataset, duck, plan_of, stop, write_lines
 
 FAMILIES = uploads.STUDENT_FAMILIES
 CELL = (*cells.CELL_KEY, "cell_value")
@@ -178,19 +180,50 @@ def test_json_records_hold_exactly_the_live_cells(spark, data_dir):
     assert sorted(cells_in(records)) == sorted(live)
 
 
-def test_a_wide_row_is_split_into_parts_and_rejoined(spark, odd_dir):
-    live = cells.live_cells(cells.accepted(load(spark, odd_dir, "cell_mutations"), FAMILIES))
-    parts = wide_rows.row_parts(live, FAMILIES, cells_per_part=8)
-    sizes = [part.cell_count for part in parts.where("row_key = 'Wide'").collect()]
-    assert (len(sizes), sum(sizes)) == (5, 40)
-    assert_rows(live.select(*CELL), cells_in(wide_rows.json_records(parts, FAMILIES).collect()))
+@pytest.mark.parametrize(("cells_per_part", "wide_records"), [(None, 1), (10_000, 3)])
+def test_a_very_wide_row_is_exported_as_returned_and_restored_whole(spark, tmp_path, cells_per_part, wide_records):
+    wanted = [("Wide", "score", f"q{no}", str(no)) for no in range(30_000)]
+    wanted += [("", "info", "", None), ('"\n😀', "score", "1.0", "75.10"), ('"\n😀', "score", "1.00", "")]
+    live, backup = local_rows(spark, wanted, ", ".join(f"{name} string" for name in CELL)), str(tmp_path / "backup")
+    returned = cell_table.export_json(live, FAMILIES, backup, cells_per_part=cells_per_part).collect()
+    written = [record for row in spark.read.text(backup).collect() for record in json.loads(row.value)]
+    assert sorted(written, key=str) == sorted((json.loads(row.json_text) for row in returned), key=str)
+    assert sum(record["name"] == "Wide" for record in written) == wide_records
+
+    restored = CellTable.create_if_absent(spark, str(tmp_path / "restored"))
+    for _ in range(2):
+        restored.restore(backup)
+    assert_rows(restored.cells().select(*CELL), wanted)
+
+
+# The damaged backups are made up for the test.
+@pytest.mark.parametrize("line", ['[{"name":"a","info":{},"score":{"q":"1"', '[{"name":"a","info":{},"score":7}]'])
+def test_a_restore_names_the_file_it_cannot_decode(spark, tmp_path, line):
+    write_lines(tmp_path / "backup/damaged.txt", ['[{"name":"b","info":{"q":"1"},"score":{}}]', line])
+    restored = CellTable.create_if_absent(spark, str(tmp_path / "restored"))
+    with pytest.raises(PySparkException, match="Cannot decode the backup file .*damaged.txt"):
+        restored.restore(str(tmp_path / "backup"))
+    assert restored.cells().isEmpty()
+
+
+def test_dropping_a_named_table_frees_its_folder_and_no_other_table(spark, database):
+    name, other = f"{database}.students", f"{database}.other"
+    spark.range(1).write.saveAsTable(other)
+    named = CellTable.create_named(spark, name)
+    named.apply(dataset(spark, "cell_mutations", [put(1, "a", "q", "1")]))
+    assert [CellTable.drop_named(spark, table) for table in (name, name, other)] == [True, False, False]
+    assert not Path(named.store.path.removeprefix("file:")).exists()
+    assert spark.table(other).count() == 1
+    with pytest.raises(InvalidInputError, match="not a cell table"):
+        CellTable.create_named(spark, other)
 
 
 def test_an_export_can_be_loaded_as_uploads(spark, odd_dir, tmp_path):
     live = cells.live_cells(cells.accepted(load(spark, odd_dir, "cell_mutations"), FAMILIES))
-    cell_table.export_json(live, FAMILIES, str(tmp_path / "export"), records_per_array=2)
+    cell_table.export_json(live, FAMILIES, str(tmp_path / "export"), array_bytes=300)
     arrays = [row.value for row in spark.read.text(str(tmp_path / "export")).collect()]
-    assert max(len(json.loads(text)) for text in arrays) == 2
+    shared = [text for text in arrays if len(json.loads(text)) > 1]
+    assert shared and max(len(text.encode()) for text in shared) <= 300
     records = [record for text in arrays for record in json.loads(text)]
     exported = [(row["name"], family, *cell) for row in records for family in FAMILIES for cell in row[family].items()]
     assert_rows(live.select(*CELL), exported)

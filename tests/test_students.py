@@ -75,7 +75,7 @@ def test_checks_agree_with_pythons_parser_on_randomly_damaged_payloads(spark):
 
 def test_rejected_input_names_the_payload_or_element(spark):
     mixed = json.dumps([None, student("Ann"), {"name": "x"}])
-    rejects = uploads.rejected_input(payloads(spark, None, "[1", "[]", mixed))
+    rejects = uploads.bad_elements(uploads.judge_elements(payloads(spark, None, "[1", "[]", mixed)))
     assert_rows(
         rejects,
         [
@@ -85,3 +85,19 @@ def test_rejected_input_names_the_payload_or_element(spark):
             (3, 2, "bad_element", '{"name":"x"}'),
         ],
     )
+
+
+def test_numbers_keep_their_spelling(spark):
+    values = {"student_id": "20210000000001.0", "class": "1e400", "understanding": "75.10", "programming": "-0"}
+    extras = {"long": "1.2345678901234567890123", "nested": '[1.50,"2.0,",{"k":-3E+2}]'}
+    info, score = (
+        ", ".join(f'"{key}": {value} ' for key, value in members)
+        for members in (list(values.items())[:2], [*list(values.items())[2:], *extras.items()])
+    )
+    text = f'[{{"name": 1.0, "info": {{{info}, "quoted": "a\\" 1.50}}"}}, "score": {{{score}}}}}]'
+    sent = payloads(spark, text, "[01.5]", "[1.]", "[{1.5: 2}]")
+
+    found = uploads.upload_cells(sent).select("row_key", "qualifier", "cell_value")
+    assert_rows(found, [("1.0", *cell) for cell in {**values, **extras, "quoted": 'a" 1.50}'}.items()])
+    assert_rows(uploads.student_puts(uploads.good_students(sent)).select("qualifier", "cell_value"), values.items())
+    assert_rows(uploads.check_uploads(sent).select("status"), [("ok",), *[("malformed",)] * 3])
