@@ -35,16 +35,21 @@ class TextIndex:
         self._store = Store(spark, path)
 
     def add_folder(self, path: str, *, positions: bool = False) -> int:
-        """Index the text files in ``path``, which are named by their ids, such as ``17.txt``."""
+        """Index the text files in ``path``, which are named by their ids, such as ``17.txt``.
+
+        Two files with one id are refused. An empty file replaces an earlier version like any other.
+        """
+        delivered = text_files.file_ids(self._store.spark, path)
         numbered = self._keeps_positions(self._store.begin(), positions)
         read = text_files.read_numbered_lines if numbered else text_files.read_lines
         lines = read(self._store.spark, path).withColumn("file_id", text_files.file_id(F.col("file_path")))
-        return self.add_files(lines.withColumnRenamed("line", "line_text"), positions=positions)
+        return self.add_files(lines.withColumnRenamed("line", "line_text"), positions=positions, delivered=delivered)
 
-    def add_files(self, lines: DataFrame, *, positions: bool = False) -> int:
+    def add_files(self, lines: DataFrame, *, positions: bool = False, delivered: DataFrame | None = None) -> int:
         """Index whole files, in place of any earlier versions of them, and return the revision.
 
-        Whether the index keeps word positions is decided by its first delivery.
+        Whether the index keeps word positions is decided by its first delivery. ``delivered`` may list
+        each ``file_id`` once, so that files without lines count too.
         """
         transaction = self._store.begin()
         revision = transaction.version + 1
@@ -53,7 +58,9 @@ class TextIndex:
             transaction.write(_POSITIONS, index.word_positions(lines).withColumns(stamp))
         # Lines without words leave a posting without one, so all files can be told from the postings.
         written = transaction.write(_POSTINGS, index.count_terms(lines, keep_wordless=True).withColumns(stamp))
-        files = written.select("file_id").distinct().join(transaction.read(_FILES), "file_id", "left")
+        if delivered is None:
+            delivered = written.select("file_id").distinct()
+        files = delivered.join(transaction.read(_FILES), "file_id", "left")
         transaction.write(_FILES, files.withColumns(stamp).fillna(revision, ["first_revision"]))
         transaction.commit()
         return revision

@@ -15,7 +15,8 @@ def transform_with_script(rows: DataFrame, command: str, output_schema: str, del
     """Pipe each partition through ``command`` as delimited lines, and type what it prints.
 
     ``NULL_MARKER`` stands for null in both directions. The job fails if the command ends with an
-    error, if a value holds the delimiter or a line break, or if a printed field doesn't fit its type.
+    error, if a value holds the delimiter or a line break, or if a printed field is missing or doesn't
+    fit its type.
     """
     sent = rows.select(*(_as_field(name, delimiter) for name in rows.columns))
     # Output comes back as whole lines, because Spark would take its delimiter for a pattern.
@@ -39,4 +40,5 @@ def _as_field(name: str, delimiter: str) -> Column:
 def _typed(field: Column, column: StructField) -> Column:
     complaint = F.concat(F.lit(f"The script's {column.name} is no {column.dataType.simpleString()}: "), field)
     value = F.coalesce(field.try_cast(column.dataType), F.raise_error(complaint))
-    return F.when(field != NULL_MARKER, value).alias(column.name)
+    missing = F.raise_error(f"The script printed a line without the field {column.name}.")
+    return F.when(field.isNull(), missing).when(field != NULL_MARKER, value).alias(column.name)

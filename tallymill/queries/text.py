@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs.filler_table import FillerTable
 from tallymill.jobs.text_index import TextIndex
 from tallymill.operators import filler, index, search
 from tallymill.sources.datasets import load
 from tallymill.sources.filler_files import read_keyed_filler_text, write_filler_text
-from tallymill.workspace import work_path
+from tallymill.sources.text_files import write_delimited
+from tallymill.workspace import materialize, work_path
 
 ALL_WORD_SEARCHES = {1: "lomi tave", 2: "dorim kelu brani", 3: "Lomi vrano", 4: "lomi qqq"}
 RANKED_SEARCHES = {1: "dorim kelu", 2: "nakel fomel vrano", 3: "Lomi qqq"}
@@ -69,9 +71,17 @@ def index_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filler_text_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the plain lines to text files in the filler format, and return what each became."""
-    lines = load(spark, data_dir, "text_lines")
-    write_filler_text(lines, work_path(spark, "filler-text"), FILLER_SEED)
-    return filler.encode_lines(lines, FILLER_SEED)
+    stored = materialize(filler.encode_lines(load(spark, data_dir, "text_lines").orderBy(*filler.LINE_KEY), FILLER_SEED))
+    write_delimited(stored, work_path(spark, "filler-text"), ["stored_text"])
+    return stored
+
+
+def filler_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stored lines as a table, append the plain lines as a second delivery, and read both back."""
+    table = FillerTable(spark, work_path(spark, "filler-table"))
+    table.append_stored(load(spark, data_dir, "filler_lines"), delivery_no=1)
+    table.append_lines(load(spark, data_dir, "text_lines"), delivery_no=2, seed=FILLER_SEED)
+    return table.read().select("delivery_no", *filler.LINE_KEY, F.rtrim("line_text").alias("read_text"))
 
 
 def filler_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,8 @@ FILLER_AUDIT = f"""
         sum(strlen(stored_text))::BIGINT AS stored_bytes
     FROM lines LEFT JOIN marked USING (file_id, line_no) GROUP BY file_id
 """
+
+LINES_OF_BOTH_DELIVERIES = """
+    SELECT delivery_no, file_id, line_no, rtrim(regexp_replace(stored_text, ' ge{2,256}k', '', 'g'), ' ') AS read_text
+    FROM (SELECT 1 AS delivery_no, * FROM filler_lines UNION ALL SELECT 2, * FROM text_lines)
+"""

@@ -1,22 +1,29 @@
 """Folders of UTF-8 text files, plain or compressed."""
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.errors import InvalidInputError
 from tallymill.functions.numbers import parse_long
 from tallymill.functions.paths import base_name
 from tallymill.operators.joins import join_spread
 from tallymill.sizing import measured
+from tallymill.sources.file_tree import TreeRoot, list_data_files
+from tallymill.sources.folders import Location
+from tallymill.tasks import map_rows
 from tallymill.workspace import materialize
 
+# The codecs that both tasks and Spark's reader know, with the suffix by which they are recognized.
+CODEC_SUFFIXES = {"none": "", "gzip": ".gz", "bzip2": ".bz2"}
 
-def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """List the non-empty data files under ``path`` as ``file_path`` and ``file_size``, unread."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
+_BYTE_ORDER_MARK = "\ufeff"
+_LINES_PER_WRITE = 1000
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -49,6 +56,42 @@ def file_id(file_path: Column) -> Column:
     return F.coalesce(number, F.raise_error(F.concat(F.lit("File is not named by a number: "), file_path)))
 
 
+def file_ids(spark: SparkSession, path: str) -> DataFrame:
+    """List the ``file_id`` of every file under ``path``, empty ones included. Fails if two files have the same."""
+    listed = list_data_files(spark, path).select("file_path", file_id(F.col("file_path")).alias("file_id"))
+    spread = listed.groupBy("file_id").agg(F.min("file_path").alias("one"), F.max("file_path").alias("other"))
+    if clash := spread.where("one <> other").first():
+        raise InvalidInputError(f"{clash.one} and {clash.other} both have the file id {clash.file_id}.")
+    return listed.select("file_id")
+
+
+def write_files(lines: DataFrame, path: str, compression: str = "none") -> None:
+    """Write each ``line`` to the file that its ``file_name`` names, in order of ``line_no``, in a new folder.
+
+    A file is written by one task, which streams it.
+    """
+    folder, suffix = Location(lines.sparkSession, path), CODEC_SUFFIXES[compression]
+    if folder.exists():
+        raise FileExistsError(f"The output folder already exists: {path}")
+    root = TreeRoot.at(folder)
+    folder.make_folder()
+
+    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        tree = root.open()
+        for name, file_rows in groupby(rows, itemgetter(0)):
+            tree.make_directory(posixpath.dirname(tree.path(name)))
+            chunks = iter(lambda own=file_rows: "".join(f"{line}\n" for _, line in islice(own, _LINES_PER_WRITE)), "")
+            with tree.file_system.open_output_stream(tree.path(name + suffix), "detect" if suffix else None) as stream:
+                for no, chunk in enumerate(chunks):
+                    # Readers drop one mark at the start of a file, so a text that has its own gets two.
+                    doubled = no == 0 and chunk.startswith(_BYTE_ORDER_MARK)
+                    stream.write((_BYTE_ORDER_MARK * doubled + chunk).encode())
+            yield (name,)
+
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+    map_rows(ordered, write, "file_name string").write.format("noop").mode("append").save()
+
+
 def write_delimited(
     rows: DataFrame, path: str, columns: Sequence[str], *, single_file: bool = False, compression: str = "none"
 ) -> None:

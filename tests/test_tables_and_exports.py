@@ -33,17 +33,17 @@ def test_a_twin_has_the_definition_of_its_model_and_outlives_it(spark, database)
 
 @pytest.mark.parametrize("shared", [False, True])
 def test_a_view_reads_files_in_place_and_is_replaced_only_on_request(spark, tmp_path, shared):
-    write_lines(tmp_path / "it's/a.txt", ['"a\t 1 \textra', "b"])
+    write_lines(tmp_path / "it's/a.txt", ['"a\t 1 \textra', "b", "\t "])
 
     def declare(schema, **flags):
-        layout = {"schema": schema, "options": catalog.RAW_TAB_SEPARATED}
-        return catalog.create_file_view(spark, "raw", str(tmp_path / "it's"), "csv", shared=shared, **layout, **flags)
+        folder = str(tmp_path / "it's")
+        return catalog.create_file_view(spark, "raw", folder, catalog.DELIMITED, schema=schema, shared=shared, **flags)
 
     name = declare("first string")
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         declare("first string, second string")
     declare("first string, second string", replace=True)
-    assert_rows(spark.table(name), [('"a', " 1 "), ("b", None)])
+    assert_rows(spark.table(name), [('"a', " 1 "), ("b", None), (None, " ")])
     assert spark.newSession().catalog.tableExists(name) == shared
 
     assert catalog.drop_file_view(spark, "raw", shared=shared)
@@ -78,7 +78,7 @@ def test_an_export_needs_a_path_that_is_not_its_own_input(spark, tmp_path):
 
 def test_an_export_overwrites_only_an_earlier_export(spark, tmp_path):
     write_lines(tmp_path / "notes/todo.txt", ["keep me"])
-    with pytest.raises(FileExistsError, match="notes/todo.txt"):
+    with pytest.raises(FileExistsError, match="it holds notes"):
         exports.export_directory(spark.range(3), str(tmp_path), overwrite=True)
     assert (tmp_path / "notes/todo.txt").exists()
 
@@ -103,3 +103,8 @@ def test_a_script_gets_and_returns_delimited_typed_rows(spark):
 def test_script_problems_fail_the_job(spark, text, command, complaint):
     with pytest.raises((PySparkException, Py4JJavaError), match=complaint):
         transform_with_script(local_rows(spark, [(text,)], "text string"), command, "number int").collect()
+
+
+def test_a_script_that_prints_too_few_fields_fails_the_job(spark):
+    with pytest.raises(PySparkException, match="without the field second"):
+        transform_with_script(spark.range(1), "cat", "first int, second string").collect()

@@ -7,11 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.jobs.filler_table import FillerTable
 from tallymill.operators.filler import decode_lines, encode_lines
 from tallymill.queries.text import filler_text_write
 from tallymill.session import overriding
 from tallymill.sources import filler_files, text_files
-from tests.support import assert_rows, dataset, duck, write_lines
+from tallymill.sources.folders import Location
+from tests.support import SimulatedStop, assert_rows, dataset, duck, read_tree, stop, write_lines
 
 
 def lines(spark, texts):
@@ -91,3 +93,17 @@ def test_plain_compressed_files_keep_their_order_and_read_as_a_view(spark, large
     assert stored.splitlines() == [f"line é😀 geek {no}" for no in range(250)]
     filler_files.create_filler_view(spark, "decoded", path)
     assert_rows(spark.sql("SELECT line_text, filler_count FROM decoded"), [(text, 1) for text in texts])
+
+
+def test_a_stopped_or_repeated_delivery_adds_no_line_twice(spark, tmp_path, monkeypatch):
+    table = FillerTable(spark, str(tmp_path / "table"))
+    table.append_stored(dataset(spark, "filler_lines", [(7, 1, "one two geek three")]), 1)
+    before = read_tree(tmp_path / "table")
+    write_lines(tmp_path / "texts/7.txt", ["a b c", ""])
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(Location, "move_to", stop)
+        table.append_folder(str(tmp_path / "texts"), 2)
+    assert [table.append_folder(str(tmp_path / "texts"), 2) for _ in range(2)] == [True, False]
+
+    assert_rows(table.read(), [(1, 7, 1, "one two three", 1), (2, 7, 1, "a b c", 1), (2, 7, 2, "", 0)])
+    assert before.items() <= read_tree(tmp_path / "table").items()

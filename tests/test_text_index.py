@@ -89,3 +89,19 @@ def test_size_estimates_are_within_five_percent(spark, data_dir):
 
 def test_an_empty_index_has_size_zero(spark, empty_dir):
     assert_rows(index_size_approx(spark, empty_dir), [(0, 0, 0)])
+
+
+def test_two_files_with_one_id_are_refused(stored, tmp_path):
+    write_lines(tmp_path / "texts/17.txt", ["red cat", "big dog"])
+    write_lines(tmp_path / "texts/17.1.txt", ["blue fish", "big dog"])
+    with pytest.raises(InvalidInputError, match="17.1.txt and .*17.txt both have the file id 17"):
+        stored.add_folder(str(tmp_path / "texts"), positions=True)
+
+
+def test_an_emptied_file_loses_its_postings(stored, tmp_path):
+    write_lines(tmp_path / "first/1.txt", ["old"])
+    write_lines(tmp_path / "first/2.txt", ["kept"])
+    write_lines(tmp_path / "second/1.txt", [])
+    for delivery in ("first", "second"):
+        stored.add_folder(str(tmp_path / delivery))
+    assert_rows(stored.postings(), [("kept", 2, 1)])
