@@ -3,18 +3,19 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import __version__
-from tallymill.jobs import traffic, tree_copy
-from tallymill.jobs.cell_table import CellTable
+from tallymill.jobs import filler_table, traffic, tree_copy
+from tallymill.jobs.cell_table import CellTable, export_json
 from tallymill.jobs.table_compaction import compact_table
 from tallymill.jobs.text_index import TextIndex
 from tallymill.operators.lookup import look_up_names
 from tallymill.session import build_session
-from tallymill.sources import filler_files, text_files
+from tallymill.sources import text_files
 from tallymill.sources.jdbc import JdbcTable
 from tallymill.sources.store import Store
 from tallymill.streaming.batches import await_all
@@ -72,17 +73,31 @@ def _get_cell(spark: SparkSession, args: argparse.Namespace) -> bool:
     return cell is not None
 
 
+def _backup_cells(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write all cells of a cell table to a folder of JSON records."""
+    table = CellTable(spark, args.table)
+    export_json(table.cells(), table.families, args.backup, cells_per_part=args.cells_per_record)
+
+
+def _restore_cells(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put every cell of a backup into a cell table, creating it if need be."""
+    CellTable.create_if_absent(spark, args.table).restore(args.backup)
+
+
 def _filler_write(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Convert a folder of plain text to the filler format."""
-    numbered = text_files.read_numbered_lines(spark, args.input)
-    lines = numbered.withColumnsRenamed({"file_path": "file_id", "line": "line_text"})
-    filler_files.write_filler_text(lines, args.output, args.seed, compression=args.compression)
+    """Convert a folder of plain text to the filler format, file by file."""
+    filler_table.encode_folder(spark, args.input, args.output, args.seed, args.compression)
 
 
 def _filler_read(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Convert a folder in the filler format to plain text."""
-    lines = filler_files.read_filler_text(spark, args.input, numbered=True).orderBy("file_path", "line_no")
-    text_files.write_delimited(lines, args.output, ["line_text"])
+    """Convert a folder in the filler format to plain text, file by file."""
+    filler_table.decode_folder(spark, args.input, args.output)
+
+
+def _filler_append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a folder of files named like 17.txt to a table in the filler format, once."""
+    added = filler_table.FillerTable(spark, args.table).append_folder(args.input, args.delivery, args.seed)
+    print(f"delivery {args.delivery} {'appended' if added else 'was there already'}")
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,15 +135,35 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Merge the small files of a managed table."""
     spec = {column: value or None for column, _, value in (entry.partition("=") for entry in args.partition)}
-    result = compact_table(spark, args.table, spec, args.files)
+    result = compact_table(spark, args.table, spec, args.files, later_writes=args.later_writes)
     print(f"{result.message} Files: {result.files_before} -> {result.files_after}")
     return result.status in ("compacted", "unchanged")
 
 
 def _spend_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a report of average spend per sliding window from a folder or kafka://broker:port/topic."""
-    report = JdbcTable(args.jdbc_url, args.report) if args.jdbc_url else Store(spark, args.report)
-    await_all(start_spend_report(spark, args.source, report, args.progress, args.interval, strict=args.strict))
+    queries = start_spend_report(
+        spark,
+        args.source,
+        _relational_table(args) if args.jdbc_url else Store(spark, args.report),
+        args.progress,
+        args.interval,
+        strict=args.strict,
+        archive=spark.read.parquet(args.archive) if args.archive else None,
+        **dict(args.source_option),
+    )
+    await_all(queries)
+
+
+def _relational_table(args: argparse.Namespace) -> JdbcTable:
+    password = args.jdbc_password_file.read_text().rstrip("\r\n") if args.jdbc_password_file else None
+    given = {"driver": args.jdbc_driver, "user": args.jdbc_user, "password": password}
+    return JdbcTable(args.jdbc_url, args.report, {key: value for key, value in given.items() if value is not None})
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _versions(spark: SparkSession, _args: argparse.Namespace) -> None:
@@ -168,11 +203,15 @@ def _parser() -> argparse.ArgumentParser:
     apply = add("apply-mutations", _apply_mutations, "mutations", "table")
     add("scan-cells", _scan_cells, "table", "output")
     add("get-cell", _get_cell, "table", "row", "family", "qualifier")
+    backup = add("backup-cells", _backup_cells, "table", "backup")
+    backup.add_argument("--cells-per-record", type=int, help="split wider rows into several records")
+    add("restore-cells", _restore_cells, "backup", "table")
 
     write = add("filler-write", _filler_write, "input", "output")
-    write.add_argument("--seed", type=int, default=0, help="the same seed and input give the same text")
-    write.add_argument("--compression", default="none", help="a codec such as gzip or bzip2")
+    write.add_argument("--compression", choices=text_files.CODEC_SUFFIXES, default="none")
     add("filler-read", _filler_read, "input", "output")
+    append = add("filler-append", _filler_append, "input", "table")
+    append.add_argument("delivery", type=int)
 
     index = add("index", _index, "texts", "index")
     index.add_argument("--positions", action="store_true", help="keep word positions, for phrase searches")
@@ -188,15 +227,23 @@ def _parser() -> argparse.ArgumentParser:
     compact = add("compact", _compact, "table")
     compact.add_argument("--partition", action="append", default=[], metavar="COLUMN[=VALUE]")
     compact.add_argument("--files", type=int, help="the number of files wanted (default: about 128 MiB each)")
+    compact.add_argument("--later-writes", choices=["appended", "overwritten"], help="settle a run that is in doubt")
 
     spend = add("spend-report", _spend_report, "source", "report", "progress")
     spend.add_argument("--jdbc-url", help="take the report for a table in this database instead of a folder")
+    spend.add_argument("--jdbc-driver", help="the class that connects to the database, if its URL doesn't tell")
+    spend.add_argument("--jdbc-user")
+    spend.add_argument("--jdbc-password-file", type=Path)
+    spend.add_argument("--source-option", action="append", type=_setting, default=[], metavar="KEY=VALUE")
+    spend.add_argument("--archive", help="a Parquet table of earlier transactions to begin the report with")
     spend.add_argument("--interval", help="keep running, with a batch this often, such as '10 seconds'")
 
     add("versions", _versions)
 
     for command in (load, apply, spend):
         command.add_argument("--strict", action="store_true", help="fail on invalid input instead of setting it aside")
+    for command in (write, append):
+        command.add_argument("--seed", type=int, default=0, help="the same seed and input give the same text")
     for command in (copy, diff, mirror):
         command.add_argument("-m", "--max-concurrency", type=int, default=1, help="tasks that read files at once")
     for command in (copy, diff):

@@ -27,7 +27,9 @@ def test_student_commands(spark, run, odd_dir, tmp_path):
     run("apply-mutations", f"{odd_dir}/cell_mutations.parquet", table)
     assert run("get-cell", table, "Bob", "score", "programming") == (0, "100")
     assert run("get-cell", table, "Bob", "info", "class") == (1, "")
-    run("scan-cells", table, tmp_path / "scan")
+    run("backup-cells", table, tmp_path / "backup")
+    run("restore-cells", tmp_path / "backup", tmp_path / "restored")
+    run("scan-cells", tmp_path / "restored", tmp_path / "scan")
     assert spark.read.parquet(str(tmp_path / "scan")).where("row_key = '17'").count() == 4
 
     run("look-up", f"{odd_dir}/name_requests.parquet", f"{odd_dir}/students.parquet", tmp_path / "answers")
@@ -36,12 +38,13 @@ def test_student_commands(spark, run, odd_dir, tmp_path):
 
 def test_text_commands(spark, run, tmp_path):
     write_lines(tmp_path / "texts/4.txt", ["one two three", "", "four"])
+    write_lines(tmp_path / "texts/more 100%+/5.txt", ["six seven eight"])
     run("filler-write", tmp_path / "texts", tmp_path / "stored", "--compression", "gzip")
     run("filler-read", tmp_path / "stored", tmp_path / "plain")
-    parts = sorted((tmp_path / "plain").glob("part-*"))
-    assert "".join(path.read_text() for path in parts) == "one two three\n\nfour\n"
+    assert read_tree(tmp_path / "plain") == read_tree(tmp_path / "texts")
+    assert run("filler-append", tmp_path / "plain", tmp_path / "table", 1) == (0, "delivery 1 appended")
 
-    assert run("index", tmp_path / "texts", tmp_path / "index") == (0, "revision 1")
+    assert run("index", tmp_path / "plain", tmp_path / "index") == (0, "revision 1")
     run("search", tmp_path / "index", tmp_path / "hits", "five", "four one")
     assert_rows(spark.read.parquet(str(tmp_path / "hits")), [(2, 4, 2)])
 
@@ -69,5 +72,16 @@ def test_spend_report_command(spark, run, tmp_path):
     assert_rows(Store(spark, str(tmp_path / "report")).read(CLOSED_WINDOWS).drop("log_ts"), [(1, 10)] * 5)
 
 
+def test_connection_settings_are_given_apart_from_addresses(run, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(cli, "start_spend_report", lambda *args, **options: started.append((args[2], options)) or [])
+    # The credentials are made up for the test.
+    write_lines(tmp_path / "password", ["not=real"])
+    database = ["--jdbc-url", "jdbc:mysql://host/db", "--jdbc-user", "ann", "--jdbc-password-file", tmp_path / "password"]
+    run("spend-report", "kafka://host:1/topic", "report", "progress", *database, "--source-option", "kafka.client.id=a=b")
+    ((report, options),) = started
+    assert (report.properties, options["kafka.client.id"]) == ({"user": "ann", "password": "not=real"}, "a=b")
+
+
 def test_versions_command(spark, run):
     assert f"Spark {spark.version}, Java " in run("versions")[1]

@@ -67,6 +67,9 @@ REPORTS = {
     tables.table_lifecycle: tables_sql.LIFECYCLE_STATES,
     tables.directory_export: tables_sql.EXPORTED_FIGURES,
     tables.script_transform: tables_sql.TOTALS_BY_DIRECTION,
+    cells.cells_backup_restore: cells_sql.RESTORED_CELLS,
+    cells.cells_table_drop: cells_sql.STATES_AROUND_A_DROP,
+    text.filler_table_append: text_sql.LINES_OF_BOTH_DELIVERIES,
     spend.spend_sliding_average: spend_sql.SLIDING_AVERAGES,
     spend.spend_report_upsert: spend_sql.UPSERTED_AVERAGES,
     spend.spend_late_messages: spend_sql.LATE_MESSAGES,
