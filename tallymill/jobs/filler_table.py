@@ -57,7 +57,7 @@ class FillerTable:
         return True
 
     def read(self) -> DataFrame:
-        """Return all lines decoded, as ``delivery_no``, ``file_id``, ``line_no``, ``line_text`` and ``filler_count``."""
+        """Return every line's ``delivery_no``, ``file_id``, ``line_no``, ``line_text`` and ``filler_count``."""
         delivery_no = F.regexp_extract(F.input_file_name(), r"/delivery_no=(-?\d+)/[^/]+$", 1).cast("int")
         lines = filler_files.read_keyed_filler_text(self._spark, literal_path(self._root.path))
         return lines.select(delivery_no.alias("delivery_no"), "*")

@@ -164,11 +164,11 @@ def _rewritten(table: FileTable, plan: DataFrame, partitions: list[Row]) -> Twin
     try:
         with overriding(spark, _EXACT_REWRITE):
             # Observed after the shuffle, rows count once even if earlier tasks are run twice.
-            grouped = _in_groups(table, plan, partitions)
-            observed = grouped.observe(taken, *_fingerprint(schema), F.count_if(F.col("_task").isNull()).alias("strays"))
+            strays = F.count_if(F.col("_task").isNull()).alias("strays")
+            observed = _in_groups(table, plan, partitions).observe(taken, *_fingerprint(schema), strays)
             observed.drop("_task").write.insertInto(twin.name)
         if taken.get != {**spark.table(twin.name).agg(*_fingerprint(schema)).first().asDict(), "strays": 0}:
-            raise VerificationError(f"The rewritten rows aren't those of the listed files. {table.name} keeps its files.")
+            raise VerificationError(f"The rewritten rows aren't those listed in {table.name}, which keeps its files.")
     except BaseException:
         twin.drop()
         raise

@@ -99,6 +99,12 @@ def _require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{inner.path} must not lie within {outer.path}.")
 
 
+def _default_staging(target: Location) -> Location:
+    """The parent of a mount point is another file system, so a mounted directory holds its own staging folder."""
+    is_mounted_directory = target.is_mounted and target.file_system.isDirectory(target.hadoop_path)
+    return target if is_mounted_directory else target.parent
+
+
 def _copy_entries(
     entries: DataFrame, source: str, target: str, staging: str | None, workers: int, ignore_failures: bool
 ) -> DataFrame:
@@ -108,7 +114,7 @@ def _copy_entries(
     destination = Location(spark, target)
     assigned = balance_by_size(entries, "rel_path", workers).repartitionById(workers, "worker_no").drop("worker_no")
 
-    with ScratchFolder(Location(spark, staging) if staging else destination.parent, ".copying") as scratch:
+    with ScratchFolder(Location(spark, staging) if staging else _default_staging(destination), ".copying") as scratch:
         roots = [TreeRoot.at(location) for location in (Location(spark, source), scratch, destination)]
 
         def copy(rows: Iterator[tuple]) -> Iterator[tuple]:

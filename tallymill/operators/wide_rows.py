@@ -61,7 +61,7 @@ def json_arrays(records: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def cells_of_arrays(lines: DataFrame, families: Sequence[str]) -> DataFrame:
-    """Turn each ``line`` that ``json_arrays`` made back into cells. Any other fails the job, naming its ``file_path``."""
+    """Turn each ``line`` that ``json_arrays`` made back into cells. Any other fails, naming its ``file_path``."""
     members = ["name", *families]
     schema = ", ".join(["name string", *(f"`{family}` map<string, string>" for family in families)])
     complaint = F.raise_error(F.concat(F.lit("Cannot decode the backup file "), "file_path"))

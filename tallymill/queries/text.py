@@ -71,7 +71,8 @@ def index_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filler_text_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the plain lines to text files in the filler format, and return what each became."""
-    stored = materialize(filler.encode_lines(load(spark, data_dir, "text_lines").orderBy(*filler.LINE_KEY), FILLER_SEED))
+    lines = load(spark, data_dir, "text_lines").orderBy(*filler.LINE_KEY)
+    stored = materialize(filler.encode_lines(lines, FILLER_SEED))
     write_delimited(stored, work_path(spark, "filler-text"), ["stored_text"])
     return stored
 

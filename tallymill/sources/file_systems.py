@@ -38,8 +38,7 @@ def connector_at(scheme: str, authority: str, path: str, settings) -> tuple[Conn
     if scheme == "file":
         return partial(fs.LocalFileSystem), path
     if scheme == "hdfs":
-        prefixes = ("dfs.", "hadoop.security.", "ipc.client.")
-        options = {prefix + key: value for prefix in prefixes for key, value in settings.getPropsWithPrefix(prefix).items()}
+        options = dict(settings.getValByRegex(r"^(dfs|hadoop\.security|ipc\.client)\."))
         return partial(fs.HadoopFileSystem, f"hdfs://{authority}", 0, extra_conf=options), path
     if scheme in ("s3", "s3a", "s3n"):
         names = {"access_key": "access.key", "secret_key": "secret.key", "session_token": "session.token"}
@@ -53,4 +52,4 @@ def connector_at(scheme: str, authority: str, path: str, settings) -> tuple[Conn
         return partial(fs.AzureFileSystem, host.partition(".")[0], account_key=key), container + path
     if scheme == "gs":
         return partial(fs.GcsFileSystem, project_id=setting("fs.gs.project.id")), authority + path
-    raise UnsupportedFileSystemError(f"Tasks can't reach {scheme}://{authority}{path}: it is not on one supported file system.")
+    raise UnsupportedFileSystemError(f"{scheme}://{authority}{path} is not on one file system that tasks can reach.")

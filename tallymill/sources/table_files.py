@@ -99,7 +99,8 @@ class FileTable:
 
     def has_partition(self, relative_path: str) -> bool:
         """Test whether the catalog knows the partition stored in this folder."""
-        return not self.spark.sql(f"SHOW PARTITIONS {table_name(self.name)} {_partition_clause(relative_path)}").isEmpty()
+        known = self.spark.sql(f"SHOW PARTITIONS {table_name(self.name)} {_partition_clause(relative_path)}")
+        return not known.isEmpty()
 
     def drop_partition(self, relative_path: str) -> None:
         """Drop the partition stored in this folder. What becomes of its files is up to the catalog."""

@@ -48,7 +48,7 @@ class Twin:
         return Location(self._spark, catalog.describe_table(self._spark, self.name).location)
 
     def switch(self, table: FileTable, root: Location, relative_path: str, rewritten: Sequence[str]) -> bool:
-        """Replace a folder of ``table`` with that under the twin's ``root``, if it holds just the ``rewritten`` files."""
+        """Replace a folder of ``table`` with the one under ``root``, if it holds just the ``rewritten`` files."""
         folder = Location(self._spark, table.info.location) / relative_path
         present = set(folder.visible_names())
         unplanned = (folder / name for name in present.difference(rewritten))

@@ -77,8 +77,9 @@ def test_connection_settings_are_given_apart_from_addresses(run, tmp_path, monke
     monkeypatch.setattr(cli, "start_spend_report", lambda *args, **options: started.append((args[2], options)) or [])
     # The credentials are made up for the test.
     write_lines(tmp_path / "password", ["not=real"])
-    database = ["--jdbc-url", "jdbc:mysql://host/db", "--jdbc-user", "ann", "--jdbc-password-file", tmp_path / "password"]
-    run("spend-report", "kafka://host:1/topic", "report", "progress", *database, "--source-option", "kafka.client.id=a=b")
+    settings = ["--jdbc-url", "jdbc:mysql://host/db", "--jdbc-user", "ann"]
+    settings += ["--jdbc-password-file", tmp_path / "password", "--source-option", "kafka.client.id=a=b"]
+    run("spend-report", "kafka://host:1/topic", "report", "progress", *settings)
     ((report, options),) = started
     assert (report.properties, options["kafka.client.id"]) == ({"user": "ann", "password": "not=real"}, "a=b")
 

@@ -35,7 +35,8 @@ def test_salted_join_spreads_hot_and_null_keys(spark, large_data_plans, skewed_f
 def test_a_side_that_outgrows_its_input_is_not_forced_into_a_broadcast(spark, skewed_facts):
     grown = spark.range(10).select(F.explode(F.sequence(F.col("id") * 5000, F.col("id") * 5000 + 4999)).alias("key"))
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        assert "ResolvedHint" not in join_spread(skewed_facts, grown, ["key"])._jdf.queryExecution().analyzed().toString()
+        joined = join_spread(skewed_facts, grown, ["key"])
+    assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()
 
 
 def test_facts_that_take_a_shuffle_are_computed_once(spark, large_data_plans, skewed_facts):

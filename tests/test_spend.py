@@ -100,6 +100,7 @@ def test_a_later_load_opens_only_the_days_it_touches(spark, store):
 
 def test_screening_refuses_exactly_what_decoding_refuses(spark):
     days = [f"{year}-{month:02}-{day:02}" for year in ("0000", 2023, 2024) for month in range(14) for day in range(33)]
-    lines = [None, "", *(f"1,-2,{day} 23:59:59.5" for day in days), "1,2,2024-01-01 24:00:00", f"{2**63},2,2024-01-01 00:00:00"]
+    lines = [None, "", *(f"1,-2,{day} 23:59:59.5" for day in days)]
+    lines += ["1,2,2024-01-01 24:00:00", f"{2**63},2,2024-01-01 00:00:00"]
     messages = dataset(spark, "transaction_topic", [(no, 1, line) for no, line in enumerate(lines)])
     assert_rows(spend.invalid_messages(messages), spend.decode_messages(messages).where("status <> 'ok'").collect())

@@ -88,7 +88,7 @@ def test_a_merge_keeps_writes_that_overtake_it_and_yields_to_another_merge(store
 
 
 def test_tiny_upserts_and_their_merge_leave_a_large_base_untouched(spark, store, rows):
-    store.write(KEYED, spark.range(5000, numPartitions=1).select("id", F.md5(F.col("id").cast("string")).alias("value")))
+    store.write(KEYED, spark.range(5000, numPartitions=1).selectExpr("id", "md5(string(id)) AS value"))
     (base,) = store.segments_in_use(KEYED).values()
     for no in range(20):
         store.write(KEYED, rows((no % 5, str(no))))
