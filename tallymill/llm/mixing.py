@@ -19,9 +19,6 @@ from tallymill.operators.ordering import number_rows, sum_before
 from tallymill.session import local_rows
 from tallymill.workspace import materialize, stored
 
-# Points meet the sources' intervals through an equi-join on cells of this many points.
-_POINTS_PER_CELL = 256
-
 
 class Mixture(NamedTuple):
     """What a mix takes from each document, and where it puts it."""
@@ -103,7 +100,8 @@ def _source_key() -> Column:
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         given = [(source, float(weight)) for source, weight in weights.items()]
-        keyed = local_rows(sources.sparkSession, given, "source string, weight double").withColumn("source", _source_key())
+        named = local_rows(sources.sparkSession, given, "source string, weight double")
+        keyed = named.withColumn("source", _source_key())
         return sources.join(F.broadcast(keyed), "source", "left").fillna({"weight": 0.0})
     pattern = F.lit([float(weight) for weight in weights])
     numbered = number_rows(sources, ["source"], "no")
@@ -128,15 +126,17 @@ def _schedule(sources: DataFrame) -> DataFrame:
 
     The first 2^b van der Corput points are the multiples of 2^-b, in the order of their reversed bits.
     Each source gets an interval with one of them per block; points beyond all intervals are passed
-    over, so slots ascend with gaps.
+    over, so slots ascend with gaps. Points meet intervals through an equi-join on cells as long as the
+    average interval, which makes at most about two pairs per point however the weights are spread.
     """
-    total = sources.agg(F.sum("blocks")).first()[0] or 0
+    total, source_count = sources.agg(F.zeroifnull(F.sum("blocks")), F.count("*")).first()
+    points_per_cell = total // max(source_count, 1) + 1
     bits = max(total - 1, 1).bit_length()
     point = sum(F.shiftleft(F.shiftright("id", bit).bitwiseAND(1), bits - 1 - bit) for bit in range(bits))
     points = sources.sparkSession.range(1 << bits).select(F.col("id").alias("slot"), point.alias("point"))
 
     def cell(of: str) -> Column:
-        return F.expr(f"({of}) div {_POINTS_PER_CELL}")
+        return F.expr(f"({of}) div {points_per_cell}")
 
     covered = F.sequence(cell("blocks_before"), cell("blocks_before + blocks - 1"))
     cells = sources.where("blocks > 0").select("source", "blocks_before", "blocks", F.explode(covered).alias("cell"))
