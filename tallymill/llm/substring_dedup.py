@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import fragments
@@ -30,6 +30,8 @@ from tallymill.session import shuffle_partitions
 from tallymill.workspace import stored
 
 _FRAGMENTS_PER_SORT = 8192
+_PIECE = ["doc_id", "start", "bytes"]
+_RUNS = "doc_id bigint, start int, windows int"
 _CUT = "anchor bigint, doc_id bigint, start int"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -48,7 +50,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, crowd: int = 2048
     if min_bytes < fragments.SHORTEST_ANCHOR or crowd < 1:
         raise ValueError(f"min_bytes must be at least {fragments.SHORTEST_ANCHOR}, and crowd at least 1.")
     lengths = sorted({max(fragments.SHORTEST_ANCHOR, min_bytes * percent // 100) for percent in (24, 64, 92, 100)})
-    corpus = texts_by_id(documents).select("doc_id", F.lit(0).alias("start"), F.col("text").cast("binary").alias("bytes"))
+    corpus = texts_by_id(documents).selectExpr("doc_id", "0 AS start", "binary(text) AS bytes")
 
     alone, crowded = F.col("places") == 1, F.col("places") > crowd
     census = stored(
@@ -62,7 +64,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, crowd: int = 2048
         map_batches(
             shards.repartition(shuffle_partitions(documents.sparkSession), "anchor").sortWithinPartitions("anchor"),
             lambda batches: (_first_seen(group, min_bytes) for group in _whole_anchors(batches)),
-            "doc_id bigint, start int, windows int",
+            _RUNS,
         )
     )
     repeated = _edges(passages.select(*first_seen.columns).union(first_seen))
@@ -77,7 +79,7 @@ def _census(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
         found = fragments.cut(*flat_bytes(batch["bytes"]), window, anchor_length)
         return *_located(batch, found), found.windows, found.places
 
-    described = map_slices(pieces.select("doc_id", "start", "bytes"), describe, f"{_CUT}, windows int, places int", "bytes")
+    described = map_slices(pieces.select(_PIECE), describe, f"{_CUT}, windows int, places int", by="bytes")
     anywhere = (F.max(name).alias(name) for name in ("doc_id", "start", "windows"))
     return described.groupBy("anchor").agg(F.sum("places").alias("places"), *anywhere)
 
@@ -90,7 +92,7 @@ def _fragments(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
         ends = starts + found.windows + window - 1
         return *_located(batch, found), [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
-    return map_slices(pieces.select("doc_id", "start", "bytes"), spell_out, f"{_CUT}, bytes binary", "bytes")
+    return map_slices(pieces.select(_PIECE), spell_out, f"{_CUT}, bytes binary", by="bytes")
 
 
 def _located(batch: pa.RecordBatch, found: fragments.Fragments) -> Sequence:
@@ -113,21 +115,25 @@ def _edges(runs: DataFrame) -> DataFrame:
 
 def _without_windows(corpus: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """Return the passages that hold all windows outside ``runs``."""
-    all_windows = F.length("bytes") - window + 1
 
-    def passage(first: Column) -> Column:
-        start, windows = F.get("edges", first), F.get("edges", first + 1) - F.get("edges", first)
-        content = F.col("bytes").substr(start + 1, windows + window - 1)
-        return F.struct(start.alias("start"), windows.alias("windows"), content.alias("bytes"))
+    def cut(batch: pa.RecordBatch) -> Sequence:
+        passages = [
+            (doc_id, start, end - start, content[start : end + window - 1])
+            for doc_id, content, edges in _with_edges(batch)
+            for start, end in _between([0, *edges, len(content) - window + 1])
+        ]
+        return list(zip(*passages)) or [[]] * 4
 
-    even = F.sequence(F.lit(0), F.size("edges") - 2, F.lit(2))
-    filled = F.filter(even, lambda first: F.get("edges", first) < F.get("edges", first + 1))
-    return (
-        corpus.where(all_windows > 0)
-        .join(_edges(runs), "doc_id", "left")
-        .withColumn("edges", F.concat(F.array(F.lit(0)), F.coalesce("edges", F.array()), F.array(all_windows)))
-        .select("doc_id", F.inline(F.transform(filled, passage)))
-    )
+    return map_slices(corpus.join(_edges(runs), "doc_id", "left"), cut, f"{_RUNS}, bytes binary", by="bytes")
+
+
+def _with_edges(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[int]]]:
+    all_edges = ([] if edges is None else edges.tolist() for edges in batch["edges"].to_numpy(zero_copy_only=False))
+    return zip(batch["doc_id"].to_pylist(), batch["bytes"].to_pylist(), all_edges)
+
+
+def _between(edges: list[int]) -> Iterator[tuple[int, int]]:
+    return ((start, end) for start, end in zip(edges[::2], edges[1::2]) if start < end)
 
 
 def _shardable(pieces: DataFrame, crowded: DataFrame, window: int, lengths: list[int], crowd: int) -> DataFrame:
@@ -192,10 +198,9 @@ def _first_seen(group: pa.Table, window: int) -> Sequence:
 
 def _cut_out(batch: pa.RecordBatch, window: int) -> Sequence:
     all_removed, all_kept = [], []
-    for content, edges in zip(batch["bytes"].to_pylist(), batch["edges"].to_numpy(zero_copy_only=False)):
-        runs = np.zeros((0, 2), np.int64) if edges is None else edges.reshape(-1, 2)
+    for _, content, edges in _with_edges(batch):
         cuts: list[int] = []
-        for start, end in runs[runs[:, 0] < runs[:, 1]].tolist():
+        for start, end in _between(edges):
             if cuts and start <= cuts[-1]:
                 cuts[-1] = end + window - 1
             else:
