@@ -11,8 +11,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# Decisions are a few numbers each, so this many of them take some tens of megabytes.
-_BROADCAST_DECISIONS = 1_000_000
+# This many rows of a few numbers each take some tens of megabytes.
+_BROADCAST_ROWS = 1_000_000
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,12 +31,9 @@ def texts(documents: DataFrame) -> DataFrame:
 
 
 def texts_by_id(documents: DataFrame) -> DataFrame:
-    """Return one text per non-null ``doc_id``: the least, if several rows share the id.
-
-    Only the ids are shuffled to find out whether any does.
-    """
+    """Return one text per non-null ``doc_id``: the least, if several rows share the id."""
     identified = texts(documents).where(F.col("doc_id").isNotNull())
-    if identified.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if not _repeats_ids(identified):
         return identified
     return stored(identified.groupBy("doc_id").agg(F.min("text").alias("text")))
 
@@ -46,20 +43,21 @@ def in_sample(population: Column | int, size: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(population), F.lit(1))) < size
 
 
-def join_decisions(documents: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join narrow rows of numbers to ``documents`` by ``doc_id``.
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """Store and count narrow rows of numbers. Mark up to a million for a broadcast, and leave more to a shuffle."""
+    numbers = stored(numbers)
+    return F.broadcast(numbers) if numbers.count() <= _BROADCAST_ROWS else numbers
+
 
-    The decisions are counted first. Up to a million are broadcast, which leaves the texts where they
-    are; more are joined through a shuffle.
-    """
-    decisions = stored(decisions)
-    return documents.join(F.broadcast(decisions) if decisions.count() <= _BROADCAST_DECISIONS else decisions, "doc_id", how)
+def join_decisions(documents: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join narrow rows of numbers to ``documents`` by ``doc_id``. If they are few, the texts stay where they are."""
+    return documents.join(broadcast_if_few(decisions), "doc_id", how)
 
 
 def keep_documents(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Return one row of ``documents``, with all its columns, for each ``doc_id`` in ``kept``."""
     chosen = join_decisions(documents, kept.select("doc_id"), "left_semi")
-    if not documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if _repeats_ids(documents):
         chosen = chosen.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
     return with_columns_of(chosen, documents)
 
@@ -67,3 +65,8 @@ def keep_documents(documents: DataFrame, kept: DataFrame) -> DataFrame:
 def with_columns_of(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Select the columns of ``model`` in its order, whatever characters their names hold."""
     return rows.select(*("`{}`".format(name.replace("`", "``")) for name in model.columns))
+
+
+def _repeats_ids(documents: DataFrame) -> bool:
+    """Shuffle only the ids to find out, so that the texts of a table with unique ones needn't be."""
+    return not documents.groupBy("doc_id").count().where("count > 1").isEmpty()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallymill.llm.batches import Words, flat_bytes, map_batches, slices
-from tallymill.llm.corpus import texts
+from tallymill.llm.corpus import broadcast_if_few, texts
 from tallymill.operators.ordering import sum_before
 from tallymill.workspace import stored
 
@@ -58,7 +58,7 @@ def decompose(documents: DataFrame, tokenizer_file: str, end_id: int, max_length
 def bucket_sequences(pieces: DataFrame) -> DataFrame:
     """Make each piece a sequence: add a gapless ``sequence_id``, longest bucket first, and ``offset`` 0.
 
-    The pieces aren't shuffled. Each partition sorts its own by length and learns where its share of
+    There is no global sort. Each partition sorts its own pieces by length and learns where its share of
     each bucket begins, which takes one number per partition and length. So the order within a bucket
     follows the input's partitions.
     """
@@ -71,7 +71,7 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
     shifts = sum_before(shares, [F.desc("length"), "_part"], "size", "before").select(
         "length", "_part", (F.col("before") - F.col("first")).alias("_shift")
     )
-    return placed.join(F.broadcast(shifts), ["length", "_part"]).select(
+    return placed.join(broadcast_if_few(shifts), ["length", "_part"]).select(
         *pieces.columns,
         (F.col("_place") + F.col("_shift")).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"),
