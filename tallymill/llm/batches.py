@@ -88,7 +88,8 @@ class Words(NamedTuple):
         flat = parts.flatten()
         filled = pc.greater(pc.binary_length(flat), 0)
         encoded = flat.filter(filled).dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), parts.value_parent_indices().filter(filled).to_numpy())
+        rows = parts.value_parent_indices().filter(filled)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), rows.to_numpy())
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.session import shuffle_partitions
 from tallymill.tasks import ship_task_code
@@ -40,7 +41,7 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
-    """Index all ``vectors``, one row per block of about ``block_rows``. Of rows with one id, the least vector counts."""
+    """Index all ``vectors``, one row per block of about ``block_rows``. Of rows with one id, the least counts."""
     ship_task_code()
     blocks, _ = _in_blocks(vectors, block_rows, "block")
     return stored(blocks.groupBy("block").applyInArrow(_slice_block, _INDEX))
@@ -67,7 +68,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = 51
         for_each(index, "batch", batch_count - 1)
         .groupBy("block", "batch")
         .cogroup(for_each(batches, "block", last_block).groupBy("block", "batch"))
-        .applyInArrow(lambda block, batch: _search_block(block, batch, k), "query_id bigint, vec_id bigint, score bigint")
+        .applyInArrow(lambda block, batch: _search_block(block, batch, k), from_arrow_schema(_HITS))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

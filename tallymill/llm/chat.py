@@ -101,7 +101,8 @@ def format_conversations(
 
     Null roles and texts are empty. Turns without a number come last, and those with equal numbers,
     repeated rows included, are all kept, ordered by role and text. Rows without ``conv_id`` form one
-    conversation. Other columns are ignored, and no rows give no rows.
+    conversation. Rows with one turn number share a part however many they are. Other columns are
+    ignored, and no rows give no rows.
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit((1 << 63) - 1))
     turns = conversations.select(

@@ -37,6 +37,7 @@ def find_copies(documents: DataFrame, keep: Literal["smallest", "largest"] = "sm
     best, preferred = (F.min, F.asc_nulls_last) if keep == "smallest" else (F.max, F.desc_nulls_last)
     runs = stored(_runs_of_equals(_in_ranges(texts(documents)), preferred("doc_id")))
 
+    # There are at most two of these per range, so what they add up to can be broadcast.
     pieces = runs.where(F.col("cut_content").isNotNull())
     group = Window.partitionBy("cut_content")
     united = pieces.select(

@@ -75,8 +75,9 @@ def train(documents: DataFrame, sample_size: int = 5000, min_share: float = 2e-6
     """Learn from the ``text`` and ``lang`` of about ``sample_size`` documents per language, picked by ``doc_id``.
 
     A language keeps the words, and the n-grams of each size, that make up at least ``min_share`` of
-    its own, which bounds the model. Rows with a null ``lang`` teach nothing; without any other rows,
-    the model knows no language.
+    its own. That bounds the model, which has a cost per kept feature and language, so raise it for
+    dozens of languages. Rows with a null ``lang`` teach nothing; without any other rows, the model knows
+    no language. Repeated rows count each time, and other columns are ignored.
     """
     spark = documents.sparkSession
     labelled = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
@@ -145,6 +146,7 @@ def _feature_shares(sample: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     features = stored(grams).unionByName(words.withColumn("size", F.lit(_WHOLE_WORD)))
+    # Five rows per language, of which ``train`` allows only so many.
     totals = features.groupBy("lang_no", "size").agg(F.sum("count").alias("total"))
     return features.join(F.broadcast(totals), ["lang_no", "size"]).select(
         "lang_no", "size", "feature", (F.col("count") / F.col("total")).alias("share")

@@ -9,11 +9,12 @@ pattern. Confident patterns thus find identifiers that no rule knows, and those
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import texts
 from tallymill.operators.joins import join_spread
+from tallymill.session import local_rows
 from tallymill.sizing import has_small_inputs
 from tallymill.workspace import stored
 
@@ -65,6 +66,7 @@ _CANDIDATE_RULE = _Rule(rf"(?<![\w.%+-])(?:{'|'.join(_SHAPES.values())})", r"[0-
 _WORD = r"\p{L}+"
 # The words of a context lie within this many characters before an identifier.
 _CONTEXT_REACH = 80
+_IDENTIFIERS = "value string, kind string, confidence double"
 
 
 class Bootstrap(NamedTuple):
@@ -98,10 +100,11 @@ def find_personal_data(
     mentions = stored(_locate(scanned))
     candidates = mentions.where(F.col("kind") == _CANDIDATE).drop("kind")
 
-    accepted = F.coalesce(*(F.when(F.col("kind") == kind, rule.accepts(F.col("value"))) for kind, rule in _RULES.items()))
-    ruled = mentions.where(accepted).withColumns({"learned": F.lit(False), "confidence": F.lit(1.0)})
-    discovered = _discover(_pattern_graph(corpus, candidates, seeds, bootstrap), bootstrap)
-    learned = join_spread(candidates, discovered, ["value"]).withColumn("learned", F.lit(True))
+    verdicts = (F.when(F.col("kind") == kind, rule.accepts(F.col("value"))) for kind, rule in _RULES.items())
+    ruled = mentions.where(F.coalesce(*verdicts)).withColumns({"learned": F.lit(False), "confidence": F.lit(1.0)})
+    given = _given(documents.sparkSession, seeds)
+    discovered = _discover(_pattern_graph(corpus, candidates, given, bootstrap), bootstrap)
+    learned = join_spread(candidates, discovered.union(given), ["value"]).withColumn("learned", F.lit(True))
 
     span = F.struct("start", "end", "kind", "learned", "confidence")
     found = ruled.unionByName(learned).groupBy("row_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
@@ -118,7 +121,8 @@ def _scan(corpus: DataFrame) -> DataFrame:
     }
 
     def described(kind: str) -> Column:
-        gaps = F.when(F.size(kind) > 0, F.slice(F.split(text, rules[kind].pattern), 1, F.size(kind))).otherwise(F.array())
+        count = F.size(kind)
+        gaps = F.when(count > 0, F.slice(F.split(text, rules[kind].pattern), 1, count)).otherwise(F.array())
 
         def match(value: Column, gap: Column) -> Column:
             before = F.right(gap, F.lit(_CONTEXT_REACH if kind == _CANDIDATE else 0))
@@ -162,7 +166,15 @@ def _seed_kind(value: Column) -> Column:
     return F.coalesce(*(F.when(holds(_RULES[kind]), kind) for kind in ("email", "phone", "ip", "card")))
 
 
-def _pattern_graph(corpus: DataFrame, candidates: DataFrame, seeds: DataFrame | None, limits: Bootstrap) -> DataFrame:
+def _given(spark: SparkSession, seeds: DataFrame | None) -> DataFrame:
+    """Return the caller's seeds that no rule finds anyway, each value once."""
+    if seeds is None:
+        return local_rows(spark, [], _IDENTIFIERS)
+    unruled = seeds.where(_seed_kind(F.col("value")).isNull() & F.col("kind").isNotNull())
+    return stored(unruled.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")))
+
+
+def _pattern_graph(corpus: DataFrame, candidates: DataFrame, given: DataFrame, limits: Bootstrap) -> DataFrame:
     """Return the distinct edges from a selective pattern (``context``, ``shape``) to a ``value``.
 
     Each edge also has its pattern's number of ``identifiers``, and its value's ``seed_kind``, if any.
@@ -174,19 +186,15 @@ def _pattern_graph(corpus: DataFrame, candidates: DataFrame, seeds: DataFrame |
         .select(F.explode(_contexts_ending_at(words, F.size(words) - 1)).alias("context"), shape.alias("shape"), value)
         .groupBy("context", "shape", "value")
         .agg(F.count("*").alias("uses"))
-        .withColumn("seed_kind", _seed_kind(value))
     )
-    if seeds is not None:
-        given = stored(seeds.groupBy("value").agg(F.min("kind").alias("given")))
-        edges = join_spread(edges, given, ["value"], "left")
-        edges = edges.withColumn("given", F.when(F.col("seed_kind").isNull(), F.col("given")))
-    edges = stored(edges if seeds is not None else edges.withColumn("given", F.lit(None).cast("string")))
+    seeded = join_spread(edges, given, ["value"], "left").withColumn("seed_kind", F.coalesce("kind", _seed_kind(value)))
+    edges = stored(seeded.drop("kind", "confidence"))
 
     # A pattern that is followed by nothing but seeds has nothing to discover.
     patterns = stored(
         edges.groupBy("context", "shape")
-        .agg(F.count("*").alias("identifiers"), F.sum("uses").alias("hits"), F.count("seed_kind").alias("ruled"))
-        .where((F.col("identifiers") > limits.min_support) & (F.col("identifiers") > F.col("ruled")))
+        .agg(F.count("*").alias("identifiers"), F.sum("uses").alias("hits"), F.count("seed_kind").alias("seeds"))
+        .where((F.col("identifiers") > limits.min_support) & (F.col("identifiers") > F.col("seeds")))
     )
     selectivity = F.col("identifiers") / (F.col("identifiers") + F.greatest(F.expr("occurrences - hits"), F.lit(0)))
     selective = (
@@ -194,8 +202,7 @@ def _pattern_graph(corpus: DataFrame, candidates: DataFrame, seeds: DataFrame |
         .where(selectivity >= limits.min_selectivity)
         .select("context", "shape", "identifiers")
     )
-    graph = join_spread(edges, stored(selective), ["context", "shape"], "left")
-    return stored(graph.where(F.col("identifiers").isNotNull() | F.col("given").isNotNull()))
+    return stored(join_spread(edges, stored(selective), ["context", "shape"]))
 
 
 def _occurrences(corpus: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -212,16 +219,10 @@ def _occurrences(corpus: DataFrame, contexts: DataFrame) -> DataFrame:
     return uses.groupBy("context").agg(F.count("*").alias("occurrences"))
 
 
-def _discover(graph: DataFrame, limits: Bootstrap) -> DataFrame:
-    """Score the graph in turns. Return the ``kind`` and ``confidence`` of each ``value`` that no rule finds."""
-
-    def certain(kind: str) -> DataFrame:
-        named = graph.where(F.col(kind).isNotNull())
-        return named.select("value", F.col(kind).alias("kind"), F.lit(1.0).alias("confidence")).distinct()
-
-    edges = graph.where(F.col("identifiers").isNotNull()).withColumn("seed_kind", F.coalesce("seed_kind", "given"))
+def _discover(edges: DataFrame, limits: Bootstrap) -> DataFrame:
+    """Score the graph in turns. Return the ``kind`` and ``confidence`` of each ``value`` found beyond the seeds."""
     unknown = edges.where(F.col("seed_kind").isNull())
-    discovered = certain("given").limit(0)
+    discovered = local_rows(edges.sparkSession, [], _IDENTIFIERS)
     for _ in range(0 if unknown.isEmpty() else limits.iterations):
         # Decimals add up to the same in any order, so no threshold depends on the partitions.
         weight = F.coalesce("confidence", F.lit(1.0)).cast("decimal(10, 9)")
@@ -241,4 +242,4 @@ def _discover(graph: DataFrame, limits: Bootstrap) -> DataFrame:
                 F.max("confidence").alias("confidence"),
             )
         )
-    return stored(discovered.unionByName(certain("given")))
+    return discovered

@@ -59,11 +59,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when strings of 100 bytes that occur earlier are removed."""
-    removed_bytes = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
     return remove_repeats(load(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_bytes",
-        removed_bytes.alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -96,14 +96,16 @@ def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Count the spans of each base kind, digest those, and list all spans as ``kind:start:end``."""
 
     def sortable(span: Column) -> Column:
-        rank = F.coalesce(F.nullif(F.array_position(F.lit(list(base_kinds)), span["kind"]), F.lit(0)), F.lit(len(base_kinds) + 1))
-        return F.struct(span["start"].alias("start"), rank.alias("rank"), span["end"].alias("end"), span["kind"].alias("kind"))
+        rank = F.array_position(F.array(*map(F.lit, base_kinds), span["kind"]), span["kind"])
+        start, end, kind = (span[name].alias(name) for name in ("start", "end", "kind"))
+        return F.struct(start, rank.alias("rank"), end, kind)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return found.withColumn("spans", F.sort_array(F.transform("spans", sortable))).select(
         "doc_id",
@@ -149,7 +151,9 @@ def _digest_parts(parts: Iterator[tuple]) -> Iterator[tuple]:
         turns, loss_chars, formatted_chars = 0, 0, 0
         turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
         for _, part_turns, transcript, loss, part_chars in own_parts:
-            turns, loss_chars, formatted_chars = turns + part_turns, loss_chars + len(loss), formatted_chars + part_chars
+            turns += part_turns
+            loss_chars += len(loss)
+            formatted_chars += part_chars
             turns_digest.update(transcript.encode())
             loss_digest.update(loss.encode())
         yield conv_id, turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars

@@ -73,15 +73,16 @@ def find_secrets(documents: DataFrame, min_score: float = 0.6) -> DataFrame:
     """
 
     def scan(batch: pa.RecordBatch) -> Sequence:
-        found = [sorted([*_pattern_spans(text), *_literal_spans(text, min_score)]) for text in batch["text"].to_pylist()]
-        return batch["doc_id"], found
+        found = ([*_pattern_spans(text), *_literal_spans(text, min_score)] for text in batch["text"].to_pylist())
+        return batch["doc_id"], list(map(sorted, found))
 
     return map_slices(texts(documents), scan, _FINDINGS)
 
 
 def _pattern_spans(text: str) -> Iterator[tuple]:
     if "=" in text or ":" in text:
-        yield from ((*found.span(), "assign", 1.0, found[1]) for found in _ASSIGN.finditer(text) if len(found[2]) >= _MIN_LENGTH)
+        long_enough = (found for found in _ASSIGN.finditer(text) if len(found[2]) >= _MIN_LENGTH)
+        yield from ((*found.span(), "assign", 1.0, found[1]) for found in long_enough)
     for kind, pattern in _KEY_FORMATS.items():
         yield from ((*found.span(), kind, 1.0, None) for found in pattern.finditer(text))
 

@@ -28,14 +28,16 @@ def odd_rows():
     roles = ["user", "assistant", "assistant", "system", None, "</s>", "<|text|>\\"]
     return [
         *((no % 9, draw.randint(-20, 20), draw.choice(roles), "".join(draw.choices(atoms, k=8))) for no in range(400)),
-        *[(10, 0, "user", None), (10, None, "assistant", ""), (None, 0, "user", "hi"), *[(11, 1, "assistant", "again")] * 2],
+        *[(10, 0, "user", None), (10, None, "assistant", ""), (None, 0, "user", "hi")],
+        *[(11, 1, "assistant", "again")] * 2,
         (12, 0, "assistant", "long </s>" * 100_000),
     ]
 
 
 @pytest.mark.parametrize("turns_per_part", [4, 256])
 def test_the_output_reads_back_to_the_input(spark, turns_per_part):
-    rows = odd_rows() + [(100 + conv_id, *rest) for conv_id, *rest in sample_rows("conversations", "conv_id", "turn", "role", "text")]
+    sample = sample_rows("conversations", "conv_id", "turn", "role", "text")
+    rows = odd_rows() + [(100 + conv_id, *rest) for conv_id, *rest in sample]
     report = queries.chat_round_trip(table(spark, rows, SCHEMA), turns_per_part)
     assert_rows(report.drop("formatted_chars"), by_brute_force(rows))
 

@@ -10,8 +10,8 @@ from tests.support import assert_matches_sql, assert_rows, duck, plan_of, sample
 LONG = "x" * 300_000
 ODD = [
     *[(1, None), (2, ""), (3, " "), (4, "Éa"), (5, "éA"), (6, "ÉA"), (7, "K"), (8, "K"), (9, "k"), (-4, "k")],
-    *[(10, LONG + "a"), (11, LONG + "b"), (12, LONG.upper() + "A"), (13, "twice"), (13, "twice"), (14, "a\0"), (15, "a")],
-    *[(None, "k"), (None, "no id")],
+    *[(10, LONG + "a"), (11, LONG + "b"), (12, LONG.upper() + "A"), (13, "twice"), (13, "twice")],
+    *[(14, "a\0"), (15, "a"), (None, "k"), (None, "no id")],
     *((no, "The crowd" if no % 2 else "the CROWD") for no in range(100, 400)),
 ]
 
@@ -22,7 +22,8 @@ def by_brute_force(rows, best):
         groups[lowered(text)].append(doc_id)
     for text, ids in groups.items():
         keep_id = best((doc_id for doc_id in ids if doc_id is not None), default=None)
-        yield from ((doc_id, keep_id, len(ids), no == ids.index(keep_id), sha256(text)) for no, doc_id in enumerate(ids))
+        for no, doc_id in enumerate(ids):
+            yield doc_id, keep_id, len(ids), no == ids.index(keep_id), sha256(text)
 
 
 @pytest.mark.parametrize(("keep", "best"), [("smallest", min), ("largest", max)])

@@ -26,7 +26,8 @@ def by_brute_force(rows, size, percent):
     for doc_id, text in rows:
         words = words_of(lowered(text))
         sets[doc_id] = {tuple(words[no : no + size]) for no in range(max(len(words) - size + 1, bool(words)))}
-    links = [(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if x and 100 * len(x & y) >= percent * len(x | y)]
+    pairs = combinations(sets.items(), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= percent * len(x | y)]
     return [(doc_id, len(sets[doc_id]), label) for doc_id, label in least_reachable(sets, links).items()]
 
 
@@ -38,7 +39,8 @@ def odd_rows():
     for _ in range(30):
         all_words.append(chain := edited(draw, chain, 2))
     all_words += [long, edited(draw, long, 50), exact, exact[:-1], exact[:-3]]
-    all_texts = [*map(" ".join, all_words), None, "", " \n", "One", "one ", "one\ttwo", "ONE two", "É", "é", "a a a a a a a"]
+    all_texts = list(map(" ".join, all_words))
+    all_texts += [None, "", " \n", "One", "one ", "one\ttwo", "ONE two", "É", "é", "a a a a a a a"]
     draw.shuffle(all_texts)
     return list(enumerate(all_texts, start=-20))
 
@@ -65,7 +67,8 @@ def test_the_tree_finds_exactly_the_pairs_within_the_bound():
 
 def test_components_of_a_chain_and_a_random_graph(spark):
     draw = random.Random(1)
-    links = [(no, no + 1) for no in range(60)] + [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
+    links = [(no, no + 1) for no in range(60)]
+    links += [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
     expected = least_reachable({vertex for link in links for vertex in link}, links)
     assert_rows(connected_components(local_rows(spark, links, "a bigint, b bigint")), expected.items())
 

@@ -35,7 +35,8 @@ def test_held_out_documents_are_identified(spark):
 
 
 def test_known_words_come_first_and_unknown_ones_back_off(spark, model):
-    all_texts = ["ЖЗЖЗ!", "abbacdeed", "abcdeabcdeabcde", "клклиижзклклии", "xxжxx", "e" * 300_000, "abc " * 9 + "жик " * 50_000]
+    all_texts = ["ЖЗЖЗ!", "abbacdeed", "abcdeabcdeabcde", "клклиижзклклии", "xxжxx"]
+    all_texts += ["e" * 300_000, "abc " * 9 + "жик " * 50_000]
     expected = ["latin", "cyrillic", "latin", "cyrillic", "cyrillic", "latin", "cyrillic"]
     assert [language for language, _ in identified(spark, model, all_texts)] == expected
 
@@ -45,7 +46,7 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_commonest(spa
 
 
 def test_the_filter_keeps_whole_rows(spark, model):
-    documents = table(spark, [(1, "abc ade"), (1, "abc ade"), (2, "жик кил"), (3, None), (4, "42"), (5, "漢字")])
+    documents = table(spark, [*[(1, "abc ade")] * 2, (2, "жик кил"), (3, None), (4, "42"), (5, "漢字")])
     kept = language_id.keep_identified(documents, model, min_score=0.6, languages=["latin"])
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id"), [(1,), (1,)])

@@ -49,7 +49,8 @@ def test_odd_rows_and_capped_sources_meet_the_targets_in_any_order(spark, large_
     rows += [(-4, "same row", "hot")] * 2
     usage = mixing.mix_sources(table(spark, rows, SCHEMA), (1, 2, 3), block_words=16).usage().collect()
     check_usage(usage, rows)
-    assert_rows(mixing.mix_sources(table(spark, rows[::-1], SCHEMA).coalesce(1), (1, 2, 3), block_words=16).usage(), usage)
+    reordered = table(spark, rows[::-1], SCHEMA).coalesce(1)
+    assert_rows(mixing.mix_sources(reordered, (1, 2, 3), block_words=16).usage(), usage)
 
 
 def test_slots_are_full_blocks_and_every_stretch_has_the_target_shares(spark):

@@ -36,7 +36,8 @@ def check_numbering(sequences):
 def test_pieces_hold_exactly_the_tokenizers_ids(spark, large_data_plans, vocabulary):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     sequences = packing.bucket_sequences(packing.decompose(table(spark, ODD), tokenizer_file, 2, 256)).collect()
-    assert Counter((*row[:4], bytes(row.ids)) for row in sequences) == Counter(expected_pieces(ODD, tokenizer_file, 256))
+    found = Counter((*row[:4], bytes(row.ids)) for row in sequences)
+    assert found == Counter(expected_pieces(ODD, tokenizer_file, 256))
     check_numbering(sequences)
 
 

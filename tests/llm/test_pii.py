@@ -38,7 +38,8 @@ def by_brute_force(rows):
 
 def learned(spark, all_texts, **options):
     found = pii.find_personal_data(table(spark, enumerate(all_texts)), **options).collect()
-    return {(span.kind, all_texts[row.doc_id][span.start : span.end]) for row in found for span in row.spans if span.learned}
+    spans = ((all_texts[row.doc_id], span) for row in found for span in row.spans if span.learned)
+    return {(span.kind, text[span.start : span.end]) for text, span in spans}
 
 
 def test_report_matches_brute_force_and_learns_nothing_from_random_contexts(spark):
@@ -49,7 +50,8 @@ def test_report_matches_brute_force_and_learns_nothing_from_random_contexts(spar
 
 def test_odd_and_random_texts_match_brute_force(spark, large_data_plans):
     draw = random.Random(1)
-    atoms = [*"a@.-_+ (1)", "😀", "\n", "a@b.c", "1.2", "255", "256", "007", "4111 1111 1111 1111", "+49 30 123456", "٣"]
+    atoms = [*"a@.-_+ (1)", "😀", "\n", "a@b.c", "1.2", "255", "256", "007"]
+    atoms += ["4111 1111 1111 1111", "+49 30 123456", "٣"]
     rows = [(no, "".join(draw.choices(atoms, k=30))) for no in range(300)]
     rows += [(-1, None), (-2, ""), (None, "a@b.c_d@e.f"), (-3, "1.2.3.4.5.6.7.8"), (-3, "1.2.3.4.5.6.7.8")]
     report = queries.span_report(pii.find_personal_data(table(spark, rows)), pii.KINDS)
@@ -57,7 +59,8 @@ def test_odd_and_random_texts_match_brute_force(spark, large_data_plans):
 
 
 def test_endless_words_and_numbers(spark):
-    long_texts = ["a" * 400_000 + " @", "1 " * 200_000, "9" * 400_000 + ".1.1", "a@" + "b." * 200_000 + "c", "x@y.z " * 20_000]
+    long_texts = ["a" * 400_000 + " @", "1 " * 200_000, "9" * 400_000 + ".1.1"]
+    long_texts += ["a@" + "b." * 200_000 + "c", "x@y.z " * 20_000]
     found = pii.find_personal_data(table(spark, enumerate(long_texts)))
     assert_rows(found.selectExpr("doc_id", "size(spans)"), enumerate([0, 0, 0, 1, 20_000]))
 

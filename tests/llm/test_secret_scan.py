@@ -49,7 +49,8 @@ def test_odd_random_and_long_texts_match_brute_force(spark):
     atoms = [*"=: \"'\n😀", "Token", "toKen", "API_KEY", "passwd", "abc", "AKIA", "ABCD1234", "0123456789ab"]
     rows = [(no, "".join(draw.choices(atoms, k=40))) for no in range(500)]
     rows += [(-1, None), (-2, ""), (None, "token=abcdef"), *[(-3, "secret: 123456")] * 2]
-    rows += [(-4, "a" * 500_000 + "=1"), (-5, "a=" * 100_000), (-6, 'token="' * 50_000), (-7, "x" + " " * 500_000 + ":")]
+    rows += [(-4, "a" * 500_000 + "=1"), (-5, "a=" * 100_000)]
+    rows += [(-6, 'token="' * 50_000), (-7, "x" + " " * 500_000 + ":")]
     report = queries.span_report(secret_scan.find_secrets(table(spark, rows)), secret_scan.KINDS)
     assert_rows(report.drop("spans"), by_brute_force(rows))
 

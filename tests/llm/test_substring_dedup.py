@@ -33,18 +33,12 @@ def odd_rows():
     base, line = random_words(draw, 90), " ".join(random_words(draw, 9))
     passage = " ".join(random_words(draw, 30, "äöü😀"))
     odd = [None, "", "a" * 99, "a" * 100, "a" * 101, "a" * 5000, "ab" * 900, "\0" * 300, line * 9, passage + passage]
-    return list(
-        enumerate(
-            [
-                *odd,
-                *(" ".join(edited(draw, base, draw.randint(0, 3))) for _ in range(40)),
-                *(" ".join([*random_words(draw, 25), draw.choice([line, passage]), *random_words(draw, 25)]) for _ in range(40)),
-                *("".join(draw.choices("ab", weights=(30, 1), k=400)) for _ in range(10)),
-                " ".join(random_words(draw, 40_000) + base),
-            ],
-            start=-5,
-        )
-    )
+    odd += [" ".join(edited(draw, base, draw.randint(0, 3))) for _ in range(40)]
+    for _ in range(40):
+        odd.append(" ".join([*random_words(draw, 25), draw.choice([line, passage]), *random_words(draw, 25)]))
+    odd += ["".join(draw.choices("ab", weights=(30, 1), k=400)) for _ in range(10)]
+    odd.append(" ".join(random_words(draw, 40_000) + base))
+    return list(enumerate(odd, start=-5))
 
 
 @settings(deadline=None, max_examples=300)
@@ -64,7 +58,8 @@ def test_suffixes_are_sorted_and_compared_to_the_depth(content, depth, draw):
 def test_every_window_lies_in_one_fragment_and_equal_ones_share_an_anchor(contents, anchor_length):
     bounds = np.cumsum([0, *map(len, contents)])
     anchors, covered = {}, []
-    for row, first, windows, anchor, _ in zip(*fragments.cut(np.frombuffer(b"".join(contents), np.uint8), bounds, 20, anchor_length)):
+    found = fragments.cut(np.frombuffer(b"".join(contents), np.uint8), bounds, 20, anchor_length)
+    for row, first, windows, anchor, _ in zip(*found):
         for start in range(first, first + windows):
             covered.append((row, start))
             assert anchors.setdefault(contents[row][start : start + 20], anchor) == anchor
