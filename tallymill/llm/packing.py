@@ -4,26 +4,20 @@ A document of 4,109 tokens becomes pieces of 4,096, 8, 4 and 1. Each piece is a
 so none crosses documents, and sequences of equal length form a bucket from which batches are drawn.
 """
 
-import os
-from array import array
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallymill.llm.batches import Words, flat_bytes, map_batches, slices
+from tallymill.llm.batches import map_batches, slices
 from tallymill.llm.corpus import broadcast_if_few, texts
+from tallymill.llm.tokenizing import Encoder
 from tallymill.operators.ordering import sum_before
 from tallymill.workspace import stored
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
-_WHITE_SPACE_PROBE = " One  two,\n\nit's\t3 . \r\n"
 
 
 def decompose(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -41,7 +35,7 @@ def decompose(documents: DataFrame, tokenizer_file: str, end_id: int, max_length
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        encoder = _Encoder(*shared.value)
+        encoder = Encoder(*shared.value)
         for batch in batches:
             for part in slices(batch["text"]):
                 encoded = (ids + end for ids in encoder.encode(batch["text"][part]))
@@ -85,38 +79,3 @@ def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
         length = min(max_length, 1 << ((tokens - start).bit_length() - 1))
         yield start, length
         start += length
-
-
-class _Encoder:
-    """Encodes texts; each distinct word only once, if the tokenizer splits at white space and drops it."""
-
-    def __init__(self, definition: str, remembered: dict[str, bytes]):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._remembered = remembered
-        whole, *words = self._ids([_WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
-        self._by_word = whole == b"".join(words)
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return list(self._ids(texts.to_pylist()))
-        words = Words.between_spaces(texts)
-        distinct = words.distinct.to_pylist()
-        encoded = list(map(self._remembered.get, distinct))
-        missing = [no for no, ids in enumerate(encoded) if ids is None]
-        for no, ids in zip(missing, self._ids([distinct[no] for no in missing])):
-            encoded[no] = ids
-        room = _REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((distinct[no], encoded[no]) for no in islice(missing, room))
-
-        data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
-        return [data[start:end].tobytes() for start, end in pairwise(offsets[words.bounds(len(texts))])]
-
-    def _ids(self, strings: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(strings), _WORDS_PER_CALL):
-            step = strings[first : first + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(step, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
