@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
         if current is None or not Location(spark, configured).holds(Location(spark, current)):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
     return context.getCheckpointDir()
