@@ -2,12 +2,14 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from tallymill.llm import corpus
 from tallymill.llm.corpus import SCHEMAS
 from tallymill.workspace import stored
 from tests.llm.corpora import edited, random_words, table
 
 
-def test_each_stage_takes_effect(spark):
+def test_each_stage_takes_effect_when_decisions_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "_BROADCAST_ROWS", -1)
     draw = random.Random(1)
     clean = [random_words(draw, 200) for _ in range(29)] + [random_words(draw, 6000)]
     rows = [(no, " ".join(words), "xx", "rare" if no < 2 else None, None) for no, words in enumerate(clean)]
