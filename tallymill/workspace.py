@@ -12,7 +12,11 @@ from tallymill.sources.folders import Location, literal_path
 
 # Small row groups bound a writer's memory and let readers split the files finely.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TABLE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,7 +56,7 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     table = ScratchFolder(Location(spark, shared_root(spark)), "table")
     table.discard_on_exit()
-    with overriding(spark, _FREE_SHUFFLES):
+    with overriding(spark, _TABLE_SETTINGS):
         rows.write.mode("append").options(**_TABLE_OPTIONS).parquet(table.location.path)
     return spark.read.schema(rows.schema).parquet(literal_path(table.location.path))
 
