@@ -39,8 +39,11 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
 
 
 def in_sample(population: Column | int, size: int) -> Column:
-    """Pick about ``size`` of ``population`` documents by their ids, the same in every run; all, if there are fewer."""
-    return F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(population), F.lit(1))) < size
+    """Pick about ``size`` of ``population`` documents, the same in every run; all, if there are fewer.
+
+    The text is hashed with the id, so that rows with a null or shared id aren't all picked together.
+    """
+    return F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.lit(population), F.lit(1))) < size
 
 
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:

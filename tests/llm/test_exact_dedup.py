@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 from tallymill.llm import exact_dedup, queries, queries_sql
-from tallymill.llm.corpus import texts
+from tallymill.llm.corpus import in_sample, texts
 from tests.llm.corpora import lowered, sha256, table
 from tests.support import assert_matches_sql, assert_rows, duck, plan_of, sample_dir
 
@@ -44,6 +44,13 @@ def test_a_crowd_of_copies_is_spread_over_ranges_in_one_shuffle(spark):
     assert plan.count(") Exchange") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize("doc_id", ["NULL", "7"])
+def test_texts_that_share_an_id_are_sampled_and_spread_like_any_others(spark, doc_id):
+    rows = texts(spark.range(20_000).selectExpr(f"{doc_id} AS doc_id", "string(id) AS text"))
+    assert 50 < rows.where(in_sample(20_000, 100)).count() < 200
+    assert max(row["count"] for row in exact_dedup._in_ranges(rows).groupBy("range").count().collect()) < 5000
+
+
 def test_dropping_copies_keeps_whole_rows(spark):
     documents = table(spark, [(1, "a"), (2, "A"), (3, None), (4, ""), (5, "b"), (5, "b"), (None, "c")])
     kept = exact_dedup.drop_copies(documents)
