@@ -71,7 +71,8 @@ def mix_sources(
     sources = sum_before(sources, ["source"], "source_size", "words_before")
     sources = stored(sum_before(sources, ["source"], "blocks", "blocks_before"))
 
-    shuffled_order = ["source", F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size"]
+    # Rows that tie before row_id are interchangeable. It lets the sort spread a crowd of them over its tasks.
+    shuffled_order = ["source", F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size", "row_id"]
     laid_out = join_spread(sum_before(sized, shuffled_order, "size", "position"), sources, ["source"])
     pieces = _cut_into_blocks(laid_out, max_epochs, block_words).join(_schedule(sources), ["source", "block"])
     return Mixture(
