@@ -71,14 +71,18 @@ class LanguageModel:
         return costs
 
 
-def train(documents: DataFrame, sample_size: int = 5000, min_share: float = 2e-6) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of about ``sample_size`` documents per language, picked by ``doc_id``.
+def train(
+    documents: DataFrame, sample_size: int = 5000, min_share: float = 2e-6, max_bytes: int = 256 << 20
+) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of about ``sample_size`` documents per language, picked by a hash.
 
     A language keeps the words, and the n-grams of each size, that make up at least ``min_share`` of
-    its own. That bounds the model, which has a cost per kept feature and language, so raise it for
-    dozens of languages. Rows with a null ``lang`` teach nothing; without any other rows, the model knows
-    no language. Repeated rows count each time, and other columns are ignored.
+    its own. Every executor gets the model, so that share is doubled until it fits in ``max_bytes``;
+    rarer words then back off to n-grams. Rows with a null ``lang`` teach nothing; without any other rows,
+    the model knows no language. Repeated rows count each time, and other columns are ignored.
     """
+    if min_share <= 0 or max_bytes < 0:
+        raise ValueError("min_share must be positive, and max_bytes can't be negative.")
     spark = documents.sparkSession
     labelled = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull())
@@ -87,7 +91,10 @@ def train(documents: DataFrame, sample_size: int = 5000, min_share: float = 2e-6
         raise InvalidInputError(f"The column lang has more than {_MOST_LANGUAGES} distinct values.")
     numbered = local_rows(spark, [(no, *row) for no, row in enumerate(sizes)], "lang_no int, lang string, total bigint")
     sample = labelled.join(F.broadcast(numbered), "lang").where(in_sample(F.col("total"), sample_size))
-    features = _feature_shares(sample.select("lang_no", "text")).where(F.col("share") >= min_share).toArrow()
+    shares = _feature_shares(sample.select("lang_no", "text"))
+    while _most_bytes(shares.where(F.col("share") >= min_share), len(sizes)) > max_bytes:
+        min_share *= 2
+    features = shares.where(F.col("share") >= min_share).toArrow()
 
     def costs_of(size: int) -> tuple[pa.Array, np.ndarray]:
         rows = features.filter(pc.field("size") == size)
@@ -153,6 +160,11 @@ def _feature_shares(sample: DataFrame) -> DataFrame:
     )
 
 
+def _most_bytes(features: DataFrame, language_count: int) -> int:
+    """Bound the size of ``features`` and of their model: a spelling, a few numbers and a cost per language each."""
+    return features.agg(F.zeroifnull(F.sum(F.octet_length("feature") + 20 + 4 * language_count))).first()[0]
+
+
 def _count_words(batch: pa.RecordBatch) -> Sequence:
     counted = []
     for lang_no in batch["lang_no"].unique():

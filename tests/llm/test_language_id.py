@@ -45,6 +45,16 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_commonest(spa
     assert identified(spark, model, [None, "", " 12 + 3 ́", "漢字"]) == [("und", 0.0)] * 3 + [("latin", 0.5)]
 
 
+def test_a_model_is_thinned_to_its_size_limit_and_still_tells_languages_apart(spark):
+    draw = random.Random(1)
+    alphabets = {"latin": "abcde", "cyrillic": "жзикл"}
+    rows = [(no, " ".join(random_words(draw, 80, alphabets[lang])), lang) for no in range(30) for lang in alphabets]
+    small = language_id.train(table(spark, rows, SCHEMA), max_bytes=20_000)
+    arrays = [small.words, small.word_costs, *(array for pair in small.grams.values() for array in pair)]
+    assert 0 < sum(array.nbytes for array in arrays) <= 20_000
+    assert [language for language, _ in identified(spark, small, ["eddabce", "ллкизжз"])] == list(alphabets)
+
+
 def test_the_filter_keeps_whole_rows(spark, model):
     documents = table(spark, [*[(1, "abc ade")] * 2, (2, "жик кил"), (3, None), (4, "42"), (5, "漢字")])
     kept = language_id.keep_identified(documents, model, min_score=0.6, languages=["latin"])
