@@ -1,7 +1,7 @@
 """Conversations as training text: a template marks the turns, and a state machine checks their order.
 
 The machine's state is the role that spoke last. Each turn is one transition, which emits the turn's
-segments with their loss flags. A conversation is handled in parts of consecutive turn numbers, each of
+segments with their loss flags. A conversation is handled in bounded parts of consecutive turns, each of
 which is told the state it starts in, so a very long one is spread over many tasks.
 """
 
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import whole_text
+from tallymill.operators.joins import join_spread
+from tallymill.operators.ordering import number_rows
+from tallymill.workspace import stored
 
 START = None
 
@@ -95,32 +98,35 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, one output row per part of a conversation.
 
-    Returns ``conv_id``, ``part`` (ascending), ``parts`` (their number), ``segments`` (``text`` and ``loss``),
+    Returns ``conv_id``, ``part`` (from 0), ``parts`` (their number), ``segments`` (``text`` and ``loss``),
     ``bad_turns`` (those that the template doesn't allow where they stand) and ``ends_well`` (null but
-    in the last part). A bad turn is still written, and the machine goes on from its role.
+    in the last part). A bad turn is still written, and the machine goes on from its role. No part has
+    more than ``turns_per_part`` turns, and only a conversation with more than that is divided.
 
     Null roles and texts are empty. Turns without a number come last, and those with equal numbers,
     repeated rows included, are all kept, ordered by role and text. Rows without ``conv_id`` form one
-    conversation. Rows with one turn number share a part however many they are. Other columns are
-    ignored, and no rows give no rows.
+    conversation. Other columns are ignored, and no rows give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError(f"turns_per_part must be at least 1, not {turns_per_part}")
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit((1 << 63) - 1))
     turns = conversations.select(
         "conv_id",
         number.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text().alias("text"),
-    ).withColumn("part", F.expr(f"turn div {turns_per_part}"))
+    )
+    turns = _placed(turns, turns_per_part)
 
     spoken = F.when(F.col("turn").isNotNull(), F.struct("turn", "role", "text"))
     parts = (
         turns.unionByName(_handovers(turns), allowMissingColumns=True)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "stretch", "share")
         .agg(
             F.sort_array(F.collect_list(spoken)).alias("turns"),
             F.max("entry_state").alias("entry_state"),
+            F.coalesce(F.max("part"), F.lit(0)).alias("part"),
             F.coalesce(F.max("parts"), F.lit(1)).alias("parts"),
-            F.coalesce(F.max("is_last"), F.lit(True)).alias("is_last"),
         )
     )
 
@@ -135,23 +141,51 @@ def format_conversations(
         "parts",
         F.flatten(F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"]))).alias("segments"),
         "machine.bad_turns",
-        F.when(F.col("is_last"), F.col("machine.state").isin(*template.final_states)).alias("ends_well"),
+        F.when(F.expr("part = parts - 1"), F.col("machine.state").isin(*template.final_states)).alias("ends_well"),
     )
 
 
+def _placed(turns: DataFrame, size: int) -> DataFrame:
+    """Add the ``stretch`` and ``share`` that order a conversation's parts, of at most ``size`` turns each.
+
+    A long conversation is cut into stretches of turn numbers, which takes no sort. Only where repeated
+    or missing numbers overfill a stretch are its turns ranked, by a sort over all tasks, and shared out.
+    """
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key", F.concat_ws(":", "conv_id", "stretch"))
+
+    def overfull(rows: DataFrame) -> DataFrame:
+        return stored(rows.groupBy("key").count().where(F.col("count") > size))
+
+    turns = keyed(turns.withColumns({"stretch": F.lit(0), "share": F.lit(0)}))
+    if (long := overfull(turns)).isEmpty():
+        return turns
+    stretch = F.when(F.col("count").isNull(), 0).otherwise(F.expr(f"turn div {size}"))
+    turns = keyed(join_spread(turns, long, ["key"], "left").withColumn("stretch", stretch).drop("count"))
+    if (crowded := overfull(turns)).isEmpty():
+        return turns
+    marked = join_spread(turns, crowded, ["key"], "left")
+    crowd = stored(marked.where("count IS NOT NULL").withColumn("row_id", F.monotonically_increasing_id()))
+    ranked = number_rows(crowd, ["turn", "role", "text", "row_id"], "rank", within=["key"])
+    shared_out = ranked.withColumn("share", F.expr(f"rank div {size}"))
+    return marked.where("count IS NULL").select(turns.columns).union(shared_out.select(turns.columns))
+
+
 def _handovers(turns: DataFrame) -> DataFrame:
     """For conversations of several parts, tell each part the state that the one before ends in. Reads no text."""
     conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy("part")
+    in_order = conversation.orderBy("stretch", "share")
     return (
-        turns.groupBy("conv_id", "part")
+        turns.groupBy("conv_id", "stretch", "share")
         .agg(F.max(F.struct("turn", "role"))["role"].alias("exit_state"))
         .select(
             "conv_id",
-            "part",
+            "stretch",
+            "share",
             F.lag("exit_state").over(in_order).alias("entry_state"),
+            (F.row_number().over(in_order) - 1).alias("part"),
             F.count("*").over(conversation).alias("parts"),
-            F.lead("part").over(in_order).isNull().alias("is_last"),
         )
         .where("parts > 1")
     )

@@ -67,6 +67,18 @@ def test_turn_order_is_checked_across_parts(spark, turns_per_part):
     assert_rows(found.select("conv_id", "sum(bad_turns)", "max(ends_well)"), expected)
 
 
+def test_parts_are_bounded_however_turns_are_numbered(spark, large_data_plans):
+    rows = [(1, None, "assistant", f"unnumbered {no}") for no in range(95)]
+    rows += [(None, 3, "user", "repeated")] * 41 + [(None, 0, "system", "first"), (None, 900, "assistant", "last")]
+    rows += [(2, no * 1000, "user", "far apart") for no in range(10)]
+    conversations = table(spark, rows, SCHEMA)
+    parts = chat.format_conversations(conversations, turns_per_part=10)
+    sizes = {1: [10] * 9 + [5], None: [10] * 4 + [2, 1], 2: [10]}
+    expected = [(conv_id, no, len(own), size) for conv_id, own in sizes.items() for no, size in enumerate(own)]
+    assert_rows(parts.selectExpr("conv_id", "part", "parts", "size(segments) div 3"), expected)
+    assert_rows(queries.chat_round_trip(conversations, 10).drop("formatted_chars"), by_brute_force(rows))
+
+
 def test_markers_that_could_be_forged_are_refused():
     with pytest.raises(ValueError, match="control string"):
         chat.ChatTemplate(turn_end="<<end>>")
