@@ -29,6 +29,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        # The worker outlives the task, and its allocators would keep what they have freed from the executor.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 

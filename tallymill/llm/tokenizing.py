@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from tallymill.llm.batches import Words, flat_bytes
 
-_REMEMBERED_WORDS = 1_000_000
+# Some 40 MB in each worker. Further words are encoded again wherever they occur.
+_REMEMBERED_WORDS = 250_000
 _WORDS_PER_CALL = 256
 # Latin letters followed by punctuation, except the apostrophe, which may begin a token of its own.
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<marks>[!-&(-/:-?]*)$"
