@@ -148,8 +148,9 @@ def format_conversations(
 def _placed(turns: DataFrame, size: int) -> DataFrame:
     """Add the ``stretch`` and ``share`` that order a conversation's parts, of at most ``size`` turns each.
 
-    A long conversation is cut into stretches of turn numbers, which takes no sort. Only where repeated
-    or missing numbers overfill a stretch are its turns ranked, by a sort over all tasks, and shared out.
+    A long conversation is marked ``divided`` and cut into stretches of turn numbers, which takes no sort.
+    Only where repeated or missing numbers overfill a stretch are its turns ranked, by a sort over all
+    tasks, and shared out.
     """
 
     def keyed(rows: DataFrame) -> DataFrame:
@@ -158,11 +159,11 @@ def _placed(turns: DataFrame, size: int) -> DataFrame:
     def overfull(rows: DataFrame) -> DataFrame:
         return stored(rows.groupBy("key").count().where(F.col("count") > size))
 
-    turns = keyed(turns.withColumns({"stretch": F.lit(0), "share": F.lit(0)}))
+    turns = keyed(turns.withColumns({"stretch": F.lit(0), "share": F.lit(0), "divided": F.lit(False)}))
     if (long := overfull(turns)).isEmpty():
         return turns
-    stretch = F.when(F.col("count").isNull(), 0).otherwise(F.expr(f"turn div {size}"))
-    turns = keyed(join_spread(turns, long, ["key"], "left").withColumn("stretch", stretch).drop("count"))
+    turns = join_spread(turns, long, ["key"], "left").withColumn("divided", F.col("count").isNotNull()).drop("count")
+    turns = keyed(turns.withColumn("stretch", F.when(F.col("divided"), F.expr(f"turn div {size}")).otherwise(0)))
     if (crowded := overfull(turns)).isEmpty():
         return turns
     marked = join_spread(turns, crowded, ["key"], "left")
@@ -177,7 +178,8 @@ def _handovers(turns: DataFrame) -> DataFrame:
     conversation = Window.partitionBy("conv_id")
     in_order = conversation.orderBy("stretch", "share")
     return (
-        turns.groupBy("conv_id", "stretch", "share")
+        turns.where("divided")
+        .groupBy("conv_id", "stretch", "share")
         .agg(F.max(F.struct("turn", "role"))["role"].alias("exit_state"))
         .select(
             "conv_id",

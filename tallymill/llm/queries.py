@@ -16,6 +16,7 @@ from tallymill.llm.jaccard_join import near_duplicate_groups
 from tallymill.llm.mixing import mix_sources
 from tallymill.llm.substring_dedup import remove_repeats
 from tallymill.tasks import map_rows
+from tallymill.workspace import stored
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_OF_DOCUMENT = 2
@@ -132,15 +133,23 @@ def chat_round_trip(conversations: DataFrame, turns_per_part: int = 256) -> Data
             }
         )
     )
-    whole = parts.where("parts = 1").select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+    # Everything is formatted once. Only the parts of long conversations keep their texts beyond that.
+    is_divided = F.col("parts") > 1
+    digested = stored(
+        parts.select(
+            "conv_id",
+            "part",
+            "parts",
+            "n_turns",
+            F.sha2("transcript", 256).alias("turns_sha256"),
+            F.length("loss").cast("bigint").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            "formatted_chars",
+            *(F.when(is_divided, F.col(text)).alias(text) for text in ("transcript", "loss")),
+        )
     )
-    divided = parts.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    whole = digested.where(~is_divided).drop("part", "parts", "transcript", "loss")
+    divided = digested.where(is_divided).repartition("conv_id").sortWithinPartitions("conv_id", "part")
     streamed = divided.select("conv_id", "n_turns", "transcript", "loss", "formatted_chars")
     return whole.union(map_rows(streamed, _digest_parts, whole.schema.simpleString()))
 
