@@ -1,14 +1,16 @@
 """Secrets in source code and configuration, found by fixed patterns and by the names they are assigned to.
 
 A lexer reads assignments as pairs of a name and its literals or references. Constants are followed
-through references, so ``a = "hunter22"`` is reported once ``db_password = a`` uses it. A literal's
+through references and concatenation, so ``a = "hunter22"`` is reported once ``db_password = a`` or
+``DB_PASSWORD=${a}`` uses it, and so are the short pieces that a secret is joined from. A literal's
 score is how sensitive the name it reaches is, times how much it looks like a real value.
 """
 
+import heapq
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,16 +30,29 @@ _MIN_LENGTH = 6
 
 # The operators :=, =>, = and :, but not those of comparisons, scopes or URLs.
 _OPERATOR = re.compile(r"[:=](?<![:=!<>][:=])(?:(?<=:)=|(?<==)>|(?![:=]|//))")
-# Matched backwards from an operator: quotes and brackets that close a key, then the name.
-_NAME_REVERSED = re.compile(r"""[ \t]*+\]?["']?([\w.$-]++)""")
+# Matched backwards from an operator: an array's size, or quotes and brackets that close a key, then the name.
+_NAME_REVERSED = re.compile(r"""[ \t]*+(?:\][0-9]*+\[|\]?["']?)([\w.$-]++)""")
 _TYPE_ANNOTATION = re.compile(r"[ \t]*+[A-Za-z&][\w.\[\]<>?]*+[ \t]++=(?!=)")
+# Names that no operator follows directly.
+_DECLARATION = re.compile(
+    r"""(?<![\w-])(?:
+        (?:\#define|ENV|setenv)[ \t]++(\w++)[ \t]                   # a directive
+        | (?:var|const)[ \t]++(\w++)[ \t]++[\w.\[\]]++[ \t]*+=(?!=)  # a name before its type
+        | --(\w[\w-]*+)[ \t]++(?!-)                                 # a command's option
+    )
+    | <([\w.-]++)>(?=[^<\s]++</)                                    # an XML element
+    """,
+    re.VERBOSE,
+)
 _OPERAND = re.compile(
     r"""[ \t]*+(?:
-        [rbuf]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-        | (?P<bare>[^\s"'`,;&(){}\[\]:=]++=*+)(?![(\[{])
+        [rbuf]{0,2}(?P<fence>"{3}|'{3})(?P<block>(?s:.*?))(?P=fence)
+        | [rbuf]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+        | (?P<bare>(?:\$\{[\w.-]++\}|(?!</)[^\s"'`,;&(){}\[\]:=])++=*+)(?![(\[{])
     )(?P<more>[ \t]*+\+)?""",
     re.VERBOSE,
 )
+_INTERPOLATION = re.compile(r"\$(?:\{([\w.-]++)\}|(\w++))")
 
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Words that mark a name as sensitive, and how strongly.
@@ -54,9 +69,9 @@ _PLACEHOLDER = re.compile(r"(?i)\$\w+|\$?\{.*\}|<.*>|%.*[%s]|[x*.#_-]+|change_?m
 class _Operand(NamedTuple):
     start: int
     end: int
-    value: str
+    value: str  # what is left of it without the references
     quoted: bool
-    is_reference: bool
+    references: list[str]
 
 
 def find_secrets(documents: DataFrame, min_score: float = 0.6) -> DataFrame:
@@ -90,34 +105,50 @@ def _pattern_spans(text: str) -> Iterator[tuple]:
 def _literal_spans(text: str, min_score: float) -> Iterator[tuple]:
     """Walk the assignments backwards, handing each name's sensitivity to the definitions that it uses."""
     reached: dict[str, tuple[float, str]] = {}
-    for name, operands in reversed(list(_assignments(text))):
-        sensitivity, target = max((_sensitivity(name), name), reached.pop(name, (0.0, "")))
+    for name, operands, length in reversed(list(_assignments(text))):
+        own = _sensitivity(name) if length >= _MIN_LENGTH else 0.0
+        sensitivity, target = max((own, name), reached.pop(name, (0.0, "")))
         for operand in operands if sensitivity else ():
-            if operand.is_reference:
-                reached[operand.value] = max((sensitivity, target), reached.get(operand.value, (0.0, "")))
-            elif (score := sensitivity * _plausibility(operand)) >= min_score:
+            for used in operand.references:
+                reached[used] = max((sensitivity, target), reached.get(used, (0.0, "")))
+            if (score := sensitivity * _plausibility(operand)) >= min_score:
                 yield operand.start, operand.end, LITERAL, score, target
 
 
-def _assignments(text: str) -> Iterator[tuple[str, list[_Operand]]]:
-    """Yield each name with the operands joined into its value. A bare word is a reference if it is defined."""
-    backwards, defined = text[::-1], set()
+def _assignments(text: str) -> Iterator[tuple[str, list[_Operand], int]]:
+    """Yield each name, the operands joined into its value, and that value's length up to ``_MIN_LENGTH``."""
+    lengths: dict[str, int] = {}
+    declared = ((found.end(), found[found.lastindex]) for found in _DECLARATION.finditer(text))
+    for position, name in heapq.merge(_names_before_operators(text), declared):
+        operands = list(_operands(text, position, lengths))
+        length = sum(len(operand.value) + sum(map(lengths.get, operand.references)) for operand in operands)
+        lengths[name] = min(length, _MIN_LENGTH)
+        yield name, operands, lengths[name]
+
+
+def _names_before_operators(text: str) -> Iterator[tuple[int, str]]:
+    """Yield where each assigned value begins, and its name."""
+    backwards = text[::-1]
     for operator in _OPERATOR.finditer(text):
-        named = _NAME_REVERSED.match(backwards, len(text) - operator.start())
-        if named is None:
-            continue
-        annotation = _TYPE_ANNOTATION.match(text, operator.end()) if operator[0] == ":" else None
-        position, operands = (annotation or operator).end(), []
-        while found := _OPERAND.match(text, position):
-            form = "quoted" if found["quote"] else "bare"
-            quoted = form == "quoted"
-            operands.append(_Operand(*found.span(form), found[form], quoted, not quoted and found[form] in defined))
-            if not found["more"]:
-                break
-            position = found.end()
-        name = named[1][::-1].lstrip("-")
-        defined.add(name)
-        yield name, operands
+        if named := _NAME_REVERSED.match(backwards, len(text) - operator.start()):
+            annotation = _TYPE_ANNOTATION.match(text, operator.end()) if operator[0] == ":" else None
+            yield (annotation or operator).end(), named[1][::-1].lstrip("-")
+
+
+def _operands(text: str, position: int, defined: Container[str]) -> Iterator[_Operand]:
+    """Read operands joined by plus signs. A bare word, ``$name`` or ``${name}`` is a reference if it is defined."""
+    while found := _OPERAND.match(text, position):
+        form = "block" if found["fence"] else "quoted" if found["quote"] else "bare"
+        value = found[form]
+        if form == "bare" and value in defined:
+            value, references = "", [value]
+        else:
+            references = [name for use in _INTERPOLATION.finditer(value) if (name := use[use.lastindex]) in defined]
+            value = _INTERPOLATION.sub("", value) if references else value
+        yield _Operand(*found.span(form), value, form != "bare", references)
+        if not found["more"]:
+            break
+        position = found.end()
 
 
 def _sensitivity(name: str) -> float:
@@ -130,7 +161,7 @@ def _sensitivity(name: str) -> float:
 def _plausibility(literal: _Operand) -> float:
     """Rate a literal by its entropy. A bare word of letters is more likely prose or an unknown variable."""
     value = literal.value
-    if len(value) < _MIN_LENGTH or _PLACEHOLDER.fullmatch(value):
+    if len(value) < (1 if literal.quoted else _MIN_LENGTH) or _PLACEHOLDER.fullmatch(value):
         return 0.0
     bits = -sum(count * math.log2(count / len(value)) for count in Counter(value).values()) / len(value)
     wordy = not literal.quoted and re.sub(r"[._!?-]", "", value).isalpha()

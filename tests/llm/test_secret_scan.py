@@ -25,6 +25,16 @@ LITERALS = {
     'password_file = "/etc/keys/1"\ntokenizer = "word-bpe-49k"\ngreeting = "h3llo there"': [],
     'password = "${DB_PASSWORD}"\nsecret = "********"\npwd = read_v2("name")\nif password == "abc123xyz":': [],
     "The secret: patience, mostly.": [],
+    'var dbPassword string = "g0-made-up"': [("g0-made-up", "dbPassword")],
+    'char passphrase[16] = "c-m4de-up";': [("c-m4de-up", "passphrase")],
+    '#define API_KEY "k3y-m4de-up"\nENV DB_PASS d0cker!pw': [("k3y-m4de-up", "API_KEY"), ("d0cker!pw", "DB_PASS")],
+    "login --user somebody1 --password cl1!m4de --token --verbose2": [("cl1!m4de", "password")],
+    "<user>somebody1</user><password>xml!m4de</password>": [("xml!m4de", "password")],
+    'private_key = """m4de\nup-l1nes"""': [("m4de\nup-l1nes", "private_key")],
+    "a=sh3ll!one\nb=sh3ll!two\nc=unu5ed!x\nPASS=${a}$b": [("sh3ll!one", "PASS"), ("sh3ll!two", "PASS")],
+    'base.key: y4ml!m4de\nsecret: "${base.key}"': [("y4ml!m4de", "secret")],
+    'a = "Zx8"\npwd = a + "1!k"': [("Zx8", "pwd"), ("1!k", "pwd")],
+    'a = "Zx8"\npwd = a + "1!"\ntoken = 1234 + 5678': [],
 }
 
 
@@ -51,6 +61,7 @@ def test_odd_random_and_long_texts_match_brute_force(spark):
     rows += [(-1, None), (-2, ""), (None, "token=abcdef"), *[(-3, "secret: 123456")] * 2]
     rows += [(-4, "a" * 500_000 + "=1"), (-5, "a=" * 100_000)]
     rows += [(-6, 'token="' * 50_000), (-7, "x" + " " * 500_000 + ":")]
+    rows += [(-8, "<a>" * 100_000), (-9, 'a = "x"\n' + "a = a + a\n" * 50_000), (-10, "--a " * 100_000)]
     report = queries.span_report(secret_scan.find_secrets(table(spark, rows)), secret_scan.KINDS)
     assert_rows(report.drop("spans"), by_brute_force(rows))
 
