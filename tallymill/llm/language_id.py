@@ -3,6 +3,9 @@
 A word that the model knows in any language costs its negative log frequency in each language. An
 unknown word costs the mean over its known 4-grams; if it has none, over its 3-grams, and so on down
 to single letters. A text gets the language in which all its words cost least.
+
+Some language always costs least, even for a text in none of them. Such a text is told by its low
+familiarity: the model knows few of its words and 4-grams.
 """
 
 import math
@@ -37,29 +40,36 @@ class LanguageModel:
     words: pa.Array
     word_costs: np.ndarray
     grams: dict[int, tuple[np.ndarray, np.ndarray]]  # by size: sorted hashes, and their costs
+    coverage: np.ndarray  # the share of a new text's 4-grams that should be known, if it is in that language
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        """Return the ``language`` and ``score`` of each text, as described for ``language_of``."""
+        """Return the ``language``, ``score`` and ``familiarity`` of each text, as described for ``language_of``."""
         tokens, words = _split(texts)
-        per_word = np.column_stack([self._costs(words.distinct), np.ones(len(words.distinct))])
+        per_word = np.column_stack([*self._rate(words.distinct), np.ones(len(words.distinct))])
         per_word *= pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)[:, None]
         per_token = _sum_rows(per_word, words.codes, words.rows, len(tokens.distinct))
         per_text = _sum_rows(per_token, tokens.codes, tokens.rows, len(texts))
 
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names = np.full(len(texts), UNDETERMINED, object)
+        scores, familiarity = np.zeros(len(texts)), np.zeros(len(texts))
         if self.languages:
             worded = per_text[:, -1] > 0
-            costs, word_counts = per_text[worded, :-1], per_text[worded, -1:]
-            names[worded] = np.array(self.languages, object)[costs.argmin(axis=1)]
+            costs, known, word_counts = per_text[worded, :-2], per_text[worded, -2], per_text[worded, -1:]
+            best = costs.argmin(axis=1)
+            names[worded] = np.array(self.languages, object)[best]
             # Words of one text are far from independent, so evidence grows only with the root of their number.
             scores[worded] = 1 / np.exp((costs.min(axis=1, keepdims=True) - costs) / np.sqrt(word_counts)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["language", "score"])
+            # One word in every text's favour keeps a few odd words from counting as another language.
+            familiarity[worded] = np.minimum((known + 1) / (word_counts[:, 0] * self.coverage[best] + 1), 1)
+        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(familiarity)]
+        return pa.StructArray.from_arrays(columns, ["language", "score", "familiarity"])
 
-    def _costs(self, words: pa.Array) -> np.ndarray:
+    def _rate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return each word's costs, and how much of it is known: all, or else a share of its 4-grams."""
         costs = np.zeros((len(words), len(self.languages)))
         known = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         costs[known >= 0] = self.word_costs[known[known >= 0]]
-        unscored = np.flatnonzero(known < 0)
+        known_share, unscored = (known >= 0).astype(float), np.flatnonzero(known < 0)
         for size, (known_hashes, gram_costs) in self.grams.items():
             hashes, owners = _gram_hashes([f" {word} " for word in words.take(unscored).to_pylist()], size)
             places = np.minimum(np.searchsorted(known_hashes, hashes), len(known_hashes) - 1)
@@ -67,8 +77,10 @@ class LanguageModel:
             hits = np.bincount(owners[found], minlength=len(unscored))
             costs[unscored] = _sum_rows(gram_costs, places[found], owners[found], len(unscored))
             costs[unscored] /= np.maximum(hits, 1)[:, None]
+            if size == _GRAM_SIZES[0]:
+                known_share[unscored] = hits / np.maximum(np.bincount(owners, minlength=len(unscored)), 1)
             unscored = unscored[hits == 0]
-        return costs
+        return costs, known_share
 
 
 def train(
@@ -110,19 +122,23 @@ def train(
             hashes, _ = _gram_hashes(spelled.to_pylist(), size)
             order = np.argsort(hashes)
             grams[size] = hashes[order], costs[order]
-    return LanguageModel([row.lang for row in sizes], *costs_of(_WHOLE_WORD), grams)
+    languages = [row.lang for row in sizes]
+    return LanguageModel(languages, *costs_of(_WHOLE_WORD), grams, _coverage(features, len(sizes)))
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """Return a struct of the whole text's ``language`` and a ``score`` from 0 to 1, its share of the evidence.
+    """Return a struct of the whole text's ``language``, ``score`` and ``familiarity``, both from 0 to 1.
+
+    The score is that language's share of the evidence. Familiarity is how much of the text the model
+    knows, over how much it should know of a text in that language.
 
     A null text, one without letters, and any text under a model without languages, is ``und`` with
-    score 0. Ties, as for letters that the model has never seen, go to the more common language.
+    both at 0. Ties, as for letters that the model has never seen, go to the more common language.
     """
     ship_task_code()
     shared = spark.sparkContext.broadcast(vars(model))
 
-    @F.arrow_udf("language string, score double")
+    @F.arrow_udf("language string, score double, familiarity double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         received = LanguageModel(**shared.value)
         for batch in batches:
@@ -132,12 +148,30 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Sequence[str] | None = None,
+    min_familiarity: float = 0.2,
 ) -> DataFrame:
-    """Keep the rows, unchanged, whose text is in one of ``languages`` (by default, any that the model knows)."""
+    """Keep the rows, unchanged, whose text is in one of ``languages`` (by default, any that the model knows).
+
+    A text goes if it is null or has no letters, if it could as well be in another language (``min_score``),
+    or if it looks like none that was learned (``min_familiarity``).
+    """
     found = language_of(documents.sparkSession, model, F.col("text"))
     wanted = list(model.languages if languages is None else languages)
-    return documents.where(found["language"].isin(wanted) & (found["score"] >= min_score))
+    convincing = (found["score"] >= min_score) & (found["familiarity"] >= min_familiarity)
+    return documents.where(found["language"].isin(wanted) & convincing)
+
+
+def _coverage(features: pa.Table, language_count: int) -> np.ndarray:
+    """Add up each language's shares of 4-grams. Its rarest ones are left out, and stand for those never seen."""
+    grams = features.filter(pc.field("size") == _GRAM_SIZES[0])
+    owners, shares = grams["lang_no"].to_numpy(), grams["share"].to_numpy()
+    rarest = np.ones(language_count)
+    np.minimum.at(rarest, owners, shares)
+    return np.bincount(owners, shares * (shares > rarest[owners]), language_count)
 
 
 def _feature_shares(sample: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def model(spark):
 
 def identified(spark, model, all_texts):
     found = table(spark, enumerate(all_texts)).select("doc_id", language_id.language_of(spark, model, F.col("text")))
-    return [tuple(result) for _, result in sorted(found.collect())]
+    return [(result.language, result.score) for _, result in sorted(found.collect())]
 
 
 def test_held_out_documents_are_identified(spark):
@@ -62,6 +62,22 @@ def test_the_filter_keeps_whole_rows(spark, model):
     assert_rows(kept.select("doc_id"), [(1,), (1,)])
 
 
+def test_the_filter_drops_a_language_that_was_never_learned(spark, model):
+    draw = random.Random(2)
+    unseen, foreign = " ".join(random_words(draw, 200, "abcde")), " ".join(random_words(draw, 200, "aemnoprstuvw"))
+    assert identified(spark, model, [foreign])[0][1] > 0.9
+    documents = table(spark, [(1, unseen), (2, foreign), (3, f"{unseen} {foreign}"), (4, "漢字 " * 50), (5, "amor")])
+    assert_rows(language_id.keep_identified(documents, model).select("doc_id"), [(1,), (3,), (5,)])
+
+
+def test_the_filter_keeps_a_language_whose_long_grams_seldom_repeat(spark):
+    draw = random.Random(3)
+    signs = "".join(map(chr, range(0x4E00, 0x5600)))
+    rows = [(no, " ".join(random_words(draw, 50, signs)), "signs" if no < 20 else None) for no in range(25)]
+    documents = table(spark, rows, SCHEMA)
+    assert language_id.keep_identified(documents, language_id.train(documents)).count() == 25
+
+
 def test_no_rows_teach_no_language_and_give_no_rows(spark, model):
     assert identified(spark, language_id.train(table(spark, [], SCHEMA)), ["words"]) == [("und", 0.0)]
     assert identified(spark, model, []) == []
