@@ -29,13 +29,17 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
-        # The worker outlives the task, and its allocators would keep what they have freed from the executor.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Return what a task has freed to the executor. Its worker outlives it, and would keep that memory."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str, by: str = "text"
 ) -> DataFrame:

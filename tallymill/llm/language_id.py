@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import InvalidInputError
-from tallymill.llm.batches import Words, map_slices, mixed, slices
+from tallymill.llm.batches import Words, map_slices, mixed, release_memory, slices
 from tallymill.llm.corpus import in_sample, whole_text
 from tallymill.session import local_rows
 from tallymill.tasks import ship_task_code
@@ -143,6 +143,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
         received = LanguageModel(**shared.value)
         for batch in batches:
             yield pa.concat_arrays([received.identify(batch[part]) for part in slices(batch)])
+        release_memory()
 
     return identify(F.coalesce(text.cast("string"), F.lit("")))
 
