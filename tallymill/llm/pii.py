@@ -12,10 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.corpus import texts
+from tallymill.llm.corpus import broadcast_if_few, texts
 from tallymill.operators.joins import join_spread
 from tallymill.session import local_rows
-from tallymill.sizing import has_small_inputs
 from tallymill.workspace import stored
 
 
@@ -66,6 +65,8 @@ _CANDIDATE_RULE = _Rule(rf"(?<![\w.%+-])(?:{'|'.join(_SHAPES.values())})", r"[0-
 _WORD = r"\p{L}+"
 # The words of a context lie within this many characters before an identifier.
 _CONTEXT_REACH = 80
+# The share of the texts that is counted ahead of the whole. It changes the work done, never the result.
+_PREVIEW = 1 / 16
 _IDENTIFIERS = "value string, kind string, confidence double"
 
 
@@ -77,7 +78,7 @@ class Bootstrap(NamedTuple):
     min_support: int = 3
     # Their summed confidence, over the pattern's distinct identifiers plus one.
     min_confidence: float = 0.5
-    # A pattern's distinct identifiers, over those plus all uses of its words without one. Rules out "the".
+    # A pattern's distinct identifiers, over those plus the distinct uses of its words without one. Rules out "the".
     min_selectivity: float = 0.25
 
 
@@ -93,7 +94,8 @@ def find_personal_data(
     Of equally likely kinds, an identifier gets the first by name.
 
     A null or empty text has no spans. Every row is answered on its own, even if its id is null or
-    repeated, and copies add no support to a pattern. Other columns are ignored, and no rows give no rows.
+    repeated, and copies count neither for nor against a pattern. Other columns are ignored, and no rows
+    give no rows.
     """
     corpus = texts(documents)
     scanned = stored(_scan(corpus))
@@ -115,10 +117,7 @@ def _scan(corpus: DataFrame) -> DataFrame:
     """List each text's matches with the length and the last words of the gap before each."""
     rules = {**_RULES, _CANDIDATE: _CANDIDATE_RULE}
     text = F.col("text")
-    values = {
-        kind: F.when(text.rlike(rule.hint), F.regexp_extract_all(text, F.lit(rule.pattern), 0)).otherwise(F.array())
-        for kind, rule in rules.items()
-    }
+    values = {kind: _matches(text, rule) for kind, rule in rules.items()}
 
     def described(kind: str) -> Column:
         count = F.size(kind)
@@ -148,6 +147,14 @@ def _locate(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _matches(text: Column, rule: _Rule) -> Column:
+    return F.when(text.rlike(rule.hint), F.regexp_extract_all(text, F.lit(rule.pattern), 0)).otherwise(F.array())
+
+
+def _shape(value: Column) -> Column:
+    return F.coalesce(*(F.when(value.rlike(f"^(?:{pattern})$"), name) for name, pattern in _SHAPES.items()))
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
@@ -180,12 +187,11 @@ def _pattern_graph(corpus: DataFrame, candidates: DataFrame, given: DataFrame, l
     Each edge also has its pattern's number of ``identifiers``, and its value's ``seed_kind``, if any.
     """
     value, words = F.col("value"), F.col("words")
-    shape = F.coalesce(*(F.when(value.rlike(f"^(?:{pattern})$"), name) for name, pattern in _SHAPES.items()))
+    shape = _shape(value)
     edges = (
         candidates.withColumn("words", _words(F.col("before")))
         .select(F.explode(_contexts_ending_at(words, F.size(words) - 1)).alias("context"), shape.alias("shape"), value)
-        .groupBy("context", "shape", "value")
-        .agg(F.count("*").alias("uses"))
+        .distinct()
     )
     seeded = join_spread(edges, given, ["value"], "left").withColumn("seed_kind", F.coalesce("kind", _seed_kind(value)))
     edges = stored(seeded.drop("kind", "confidence"))
@@ -193,30 +199,90 @@ def _pattern_graph(corpus: DataFrame, candidates: DataFrame, given: DataFrame, l
     # A pattern that is followed by nothing but seeds has nothing to discover.
     patterns = stored(
         edges.groupBy("context", "shape")
-        .agg(F.count("*").alias("identifiers"), F.sum("uses").alias("hits"), F.count("seed_kind").alias("seeds"))
+        .agg(F.count("*").alias("identifiers"), F.count("seed_kind").alias("seeds"))
+        .withColumn("of_any_shape", F.sum("identifiers").over(Window.partitionBy("context")))
         .where((F.col("identifiers") > limits.min_support) & (F.col("identifiers") > F.col("seeds")))
     )
-    selectivity = F.col("identifiers") / (F.col("identifiers") + F.greatest(F.expr("occurrences - hits"), F.lit(0)))
-    selective = (
-        patterns.join(_occurrences(corpus, patterns.select("context")), "context")
-        .where(selectivity >= limits.min_selectivity)
-        .select("context", "shape", "identifiers")
-    )
+    selective = _selective(corpus, patterns, limits.min_selectivity).select("context", "shape", "identifiers")
     return stored(join_spread(edges, stored(selective), ["context", "shape"]))
 
 
-def _occurrences(corpus: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Count in all texts how often at least the given ``contexts`` occur."""
-    words = F.col("words")
-    previous = F.array_prepend(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.lit(""))
-    uses = (
-        corpus.select(_words(F.col("text")).alias("words"))
-        .select(F.inline_outer(F.arrays_zip(previous.alias("previous"), words)))
-        .select(F.explode(F.array(words, F.concat_ws(" ", "previous", words))).alias("context"))
+def _selective(corpus: DataFrame, patterns: DataFrame, least: float) -> DataFrame:
+    """Keep the ``patterns`` with few misses, which are uses of their context that no identifier follows.
+
+    A common word shows in the many settings it has in the corpus, or in how often the very texts that
+    hold its identifiers use it otherwise. The larger count is taken, and neither grows with copies.
+    """
+    holds = F.col("identifiers") / (F.col("of_any_shape") + F.zeroifnull("misses")) >= least
+    # More texts only add settings, so a pattern that fails on some fails on all, and needn't be shuffled.
+    previewed = _distinct_misses(_uses(corpus.sample(_PREVIEW, seed=0), patterns))
+    patterns = stored(patterns.join(previewed, "context", "left").where(holds).drop("misses"))
+    if patterns.isEmpty():
+        return patterns
+    uses = stored(_uses(corpus, patterns))
+    return (
+        patterns.join(_distinct_misses(uses), "context", "left")
+        .join(_misses_beside_identifiers(uses), ["context", "shape"], "left")
+        .withColumn("misses", F.greatest("misses", "beside"))
+        .where(holds)
+    )
+
+
+def _uses(corpus: DataFrame, patterns: DataFrame) -> DataFrame:
+    """List each use of at least the contexts of ``patterns``, with the ``value`` that follows it, if any.
+
+    ``left`` and ``right`` are the words around it, and empty at an identifier or an end of the text.
+    For a use inside an identifier, both are that identifier's hash.
+    """
+    text, words = F.col("text"), F.col("words")
+    gaps = F.when(F.size("value") > 0, F.split(text, _CANDIDATE_RULE.pattern)).otherwise(F.array(text))
+    runs, is_gap = F.concat(gaps, "value"), F.array_repeat(F.lit(True), F.size("value") + 1)
+    in_reach = F.when(F.right("run", F.lit(_CONTEXT_REACH)).rlike(_WORD), F.col("value"))
+    inside = F.when(F.col("is_gap").isNull(), F.xxhash64("run").cast("string"))
+    padded = F.concat(F.lit(["", ""]), words, F.lit([""]))
+    places = enumerate(("earlier", "previous", "word", "right"), start=1)
+    shifted = (F.slice(padded, place, F.size(words)).alias(name) for place, name in places)
+    contexts = F.array(
+        F.struct(F.col("previous").alias("left"), F.col("word").alias("context")),
+        F.struct(F.col("earlier").alias("left"), F.concat_ws(" ", "previous", "word").alias("context")),
+    )
+    wanted = broadcast_if_few(patterns.select(F.xxhash64("context").alias("key")))
+    return (
+        corpus.withColumns({"row_id": F.monotonically_increasing_id(), "value": _matches(text, _CANDIDATE_RULE)})
+        .select("row_id", F.inline_outer(F.arrays_zip(runs.alias("run"), "value", is_gap.alias("is_gap"))))
+        .select("row_id", in_reach.alias("value"), inside.alias("inside"), _words(F.col("run")).alias("words"))
+        .select("row_id", "value", "inside", F.inline_outer(F.arrays_zip(*shifted)))
+        .withColumn("value", F.when(F.col("right") == "", F.col("value")))
+        .select("row_id", F.inline_outer(contexts), "right", "value", "inside")
+        .join(wanted, F.xxhash64("context") == F.col("key"), "left_semi")
+        .select("row_id", "context", "value", *(F.coalesce("inside", side).alias(side) for side in ("left", "right")))
+    )
+
+
+def _distinct_misses(uses: DataFrame) -> DataFrame:
+    """Count each context's ``misses`` by their distinct neighbours, on the side that has fewer.
+
+    A shared passage fixes a neighbour on at least one side, even if it begins or ends with the context.
+    """
+    # Having no word to the left doesn't make two uses the same passage.
+    left = F.when(F.col("left") != "", F.col("left")).otherwise(F.concat(F.lit(" "), "right"))
+    misses = F.least(F.count_distinct(left), F.count_distinct("right"))
+    return uses.where(F.col("value").isNull()).groupBy("context").agg(misses.alias("misses"))
+
+
+def _misses_beside_identifiers(uses: DataFrame) -> DataFrame:
+    """Sum over each pattern's distinct identifiers the misses per hit in the best text that holds it."""
+    # Decimals add up to the same in any order.
+    per_hit = F.try_divide(F.count("*") - F.count("value"), F.count("value")).cast("decimal(18, 6)")
+    per_text = uses.groupBy("row_id", "context").agg(per_hit.alias("beside"))
+    return (
+        uses.where(F.col("value").isNotNull())
+        .join(per_text, ["row_id", "context"])
+        .groupBy("context", "value")
+        .agg(F.min("beside").alias("beside"))
+        .groupBy("context", _shape(F.col("value")).alias("shape"))
+        .agg(F.sum("beside").cast("double").alias("beside"))
     )
-    if has_small_inputs(contexts):
-        uses = uses.join(F.broadcast(contexts), "context", "left_semi")
-    return uses.groupBy("context").agg(F.count("*").alias("occurrences"))
 
 
 def _discover(edges: DataFrame, limits: Bootstrap) -> DataFrame:

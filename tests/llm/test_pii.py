@@ -3,9 +3,11 @@
 import random
 import re
 
+import pytest
+
 from tallymill.llm import pii, queries
 from tallymill.session import local_rows
-from tests.llm.corpora import sample_rows, span_summary, table
+from tests.llm.corpora import random_words, sample_rows, span_summary, table
 from tests.support import assert_rows, sample_dir
 
 
@@ -91,5 +93,22 @@ def test_common_words_and_copies_teach_nothing_but_given_seeds_do(spark):
     assert learned(spark, all_texts, seeds=seeds) == {("passport", code) for code in passports}
 
 
+RING_TEXTS = [*(f"Please ring +49 30 5551{no} today." for no in range(10, 40)), "Or ring 030 555010 instead."]
+
+
+@pytest.mark.parametrize("shared", ["a gold ring", "{} a gold ring {}, order {number}"])
+def test_copies_of_an_unrelated_text_or_passage_change_nothing(spark, shared):
+    draw = random.Random(1)
+    copies = [shared.format(*random_words(draw, 2), number=7_000_000 + no) for no in range(3000)]
+    assert learned(spark, RING_TEXTS + copies) == {("phone", "030 555010")}
+
+
+@pytest.mark.parametrize("preview", [0.0, 1.0])
+def test_distinct_uses_in_unrelated_texts_still_rule_a_context_out(spark, monkeypatch, preview):
+    monkeypatch.setattr(pii, "_PREVIEW", preview)
+    others = [f"ring {word}" for word in random_words(random.Random(1), 120)]
+    assert learned(spark, RING_TEXTS + others) == set()
+
+
 def test_no_rows_give_no_rows(spark):
     assert pii.find_personal_data(table(spark, [])).isEmpty()
