@@ -117,7 +117,10 @@ def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
 
 
 def chat_round_trip(conversations: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """Format ``conversations``, then count and digest the turns and the loss text as read back from the output."""
+    """Format ``conversations``, then count and digest the turns and the loss text as read back from the output.
+
+    ``bad_turns`` counts a conversation's turns that are out of order, and ``ends_well`` judges its last one.
+    """
     template = chat.ChatTemplate()
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parts = (
@@ -145,24 +148,28 @@ def chat_round_trip(conversations: DataFrame, turns_per_part: int = 256) -> Data
             F.length("loss").cast("bigint").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
             "formatted_chars",
+            F.col("bad_turns").cast("bigint").alias("bad_turns"),
+            "ends_well",
             *(F.when(is_divided, F.col(text)).alias(text) for text in ("transcript", "loss")),
         )
     )
     whole = digested.where(~is_divided).drop("part", "parts", "transcript", "loss")
     divided = digested.where(is_divided).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    streamed = divided.select("conv_id", "n_turns", "transcript", "loss", "formatted_chars")
+    streamed = divided.select("conv_id", "n_turns", "transcript", "loss", "formatted_chars", "bad_turns", "ends_well")
     return whole.union(map_rows(streamed, _digest_parts, whole.schema.simpleString()))
 
 
 def _digest_parts(parts: Iterator[tuple]) -> Iterator[tuple]:
     """SHA-256 is sequential, so the parts of a long conversation are streamed through it in order."""
     for conv_id, own_parts in groupby(parts, itemgetter(0)):
-        turns, loss_chars, formatted_chars = 0, 0, 0
+        turns, loss_chars, formatted_chars, bad_turns = 0, 0, 0, 0
         turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-        for _, part_turns, transcript, loss, part_chars in own_parts:
+        for _, part_turns, transcript, loss, part_chars, part_bad_turns, ends_well in own_parts:
             turns += part_turns
             loss_chars += len(loss)
             formatted_chars += part_chars
+            bad_turns += part_bad_turns
             turns_digest.update(transcript.encode())
             loss_digest.update(loss.encode())
-        yield conv_id, turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
+        turns_sha256, loss_sha256 = turns_digest.hexdigest(), loss_digest.hexdigest()
+        yield conv_id, turns, turns_sha256, loss_chars, loss_sha256, formatted_chars, bad_turns, ends_well

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -19,7 +20,9 @@ def by_brute_force(rows):
     for conv_id, turns in conversations.items():
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        yield conv_id, len(turns), sha256(transcript), len(loss), sha256(loss)
+        roles = [chat.START, *(role for *_, role, _ in sorted(turns))]
+        bad_turns = sum(role not in chat.ChatTemplate().transitions.get(state, ()) for state, role in pairwise(roles))
+        yield conv_id, len(turns), sha256(transcript), len(loss), sha256(loss), bad_turns, roles[-1] == "assistant"
 
 
 def odd_rows():
@@ -67,6 +70,14 @@ def test_turn_order_is_checked_across_parts(spark, turns_per_part):
     assert_rows(found.select("conv_id", "sum(bad_turns)", "max(ends_well)"), expected)
 
 
+@pytest.mark.parametrize("turns_per_part", [2, 256])
+def test_the_report_tells_valid_conversations_from_others(spark, turns_per_part):
+    spoken = ["user assistant user assistant", "user user assistant system", "assistant user assistant"]
+    rows = [(no, turn, role, "hi") for no, roles in enumerate(spoken) for turn, role in enumerate(roles.split())]
+    report = queries.chat_round_trip(table(spark, rows, SCHEMA), turns_per_part)
+    assert_rows(report.select("conv_id", "bad_turns", "ends_well"), [(0, 0, True), (1, 2, False), (2, 1, True)])
+
+
 def test_parts_are_bounded_however_turns_are_numbered(spark, large_data_plans):
     rows = [(1, None, "assistant", f"unnumbered {no}") for no in range(95)]
     rows += [(None, 3, "user", "repeated")] * 41 + [(None, 0, "system", "first"), (None, 900, "assistant", "last")]
