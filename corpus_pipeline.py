@@ -24,13 +24,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their weights. A repeated document keeps its id."""
+    """Drop, repeat and interleave documents so that the sources have their weights. A repeat keeps its id."""
     return mixing.resample(docs, mixing.mix_sources(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return its sequences with their ids, numbered bucket by bucket."""
-    return packing.bucket_sequences(packing.decompose(docs, tokenizer_file(), END_OF_DOCUMENT))
+    """Tokenize every row and return its sequences with their ids, numbered bucket by bucket in the rows' order."""
+    return packing.pack_in_order(docs, tokenizer_file(), END_OF_DOCUMENT)
 
 
 STAGES = [

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import join_decisions, whole_text, with_columns_of
@@ -85,12 +85,19 @@ def resample(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Repeat each row of ``documents`` as often as ``mixture`` takes it; rows without an id go.
 
     Texts stay whole: the one document per source that is taken in part is rounded to the nearer count.
+    The rows come in the order of the mix, each repeat where its first word is scheduled.
     """
-    copies = f"copies_{uuid.uuid4().hex}"
-    times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    taken = mixture.usage().groupBy("doc_id").agg(times.alias(copies)).where(F.col(copies) > 0)
-    repeated = join_decisions(documents, taken).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return with_columns_of(repeated, documents)
+    place = f"place_{uuid.uuid4().hex}"
+    sizes = mixture.documents.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    repeats = (
+        mixture.pieces.groupBy("doc_id", "epoch")
+        .agg(F.sum("words").alias("words"), F.min(F.struct("slot", "offset")).alias(place))
+        .withColumn("taken", F.sum("words").over(Window.partitionBy("doc_id")))
+        .join(sizes, "doc_id")
+        .where(F.col("epoch") < F.round(F.try_divide("taken", "size")))
+    )
+    repeated = join_decisions(documents, repeats.select("doc_id", place))
+    return with_columns_of(repeated.orderBy(f"{place}.slot", f"{place}.offset"), documents)
 
 
 def _source_key() -> Column:

@@ -8,13 +8,14 @@ from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import map_batches, slices
 from tallymill.llm.corpus import broadcast_if_few, texts
 from tallymill.llm.tokenizing import Encoder
 from tallymill.operators.ordering import sum_before
+from tallymill.sizing import needs_shuffle
 from tallymill.workspace import stored
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -28,11 +29,47 @@ def decompose(documents: DataFrame, tokenizer_file: str, end_id: int, max_length
     ``end_id``. Every row is a document of its own, even if its id is null or repeated. Other columns
     are ignored, and no rows give no rows. Only the submitting machine needs ``tokenizer_file``.
     """
+    return _cut(texts(documents), tokenizer_file, end_id, max_length)
+
+
+def bucket_sequences(pieces: DataFrame) -> DataFrame:
+    """Make each piece a sequence: add a gapless ``sequence_id``, longest bucket first, and ``offset`` 0.
+
+    There is no global sort. Each partition sorts its own pieces by length and learns where its share of
+    each bucket begins, which takes one number per partition and length. So the order within a bucket
+    follows the input's partitions.
+    """
+    ordered = pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start")
+    return _number(ordered.withColumn("_part", F.spark_partition_id()))
+
+
+def pack_in_order(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 4096) -> DataFrame:
+    """Do ``decompose`` and ``bucket_sequences``, but number each bucket in the order of ``documents``.
+
+    A table that is read from files counts in the order in which it was written.
+    """
+    pieces = _cut(texts(documents).withColumn("_part", _stretch(documents)), tokenizer_file, end_id, max_length)
+    arrived = pieces.withColumn("_arrival", F.monotonically_increasing_id())
+    return _number(arrived.sortWithinPartitions(F.desc("length"), "_part", "_arrival").drop("_arrival"))
+
+
+def _stretch(rows: DataFrame) -> Column:
+    """Name the consecutive ``rows`` that a task reads at a stretch, such that the names sort in the rows' order."""
+    if needs_shuffle(rows):
+        return F.spark_partition_id()
+    # Spark deals files to partitions by size, so only their names tell the order. A longer number is a later one.
+    file, start = F.input_file_name(), F.input_file_block_start()
+    return F.format_string("%05d%s%020d%010d", F.length(file), file, start, F.spark_partition_id())
+
+
+def _cut(rows: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
+    """Cut each row's ``text`` into pieces, which keep the row's other columns."""
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     # A Python worker keeps a broadcast value from task to task, and with it the words it has encoded.
-    shared = documents.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))
+    shared = rows.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))
     end = end_id.to_bytes(4, "little")
+    carried = rows.drop("doc_id", "text").dtypes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         encoder = Encoder(*shared.value)
@@ -40,33 +77,26 @@ def decompose(documents: DataFrame, tokenizer_file: str, end_id: int, max_length
             for part in slices(batch["text"]):
                 encoded = (ids + end for ids in encoder.encode(batch["text"][part]))
                 pieces = [
-                    (doc_id, start, length, len(ids) // 4, ids[4 * start : 4 * (start + length)])
-                    for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoded)
+                    (row, start, length, len(ids) // 4, ids[4 * start : 4 * (start + length)])
+                    for row, ids in enumerate(encoded, part.start)
                     for start, length in binary_pieces(len(ids) // 4, max_length)
                 ]
-                yield list(zip(*pieces))
-
-    return map_batches(texts(documents), cut, _PIECES)
+                owners, *columns = zip(*pieces)
+                owners = pa.array(owners)
+                yield [batch["doc_id"].take(owners), *columns, *(batch[name].take(owners) for name, _ in carried)]
 
+    return map_batches(rows, cut, ", ".join([_PIECES, *map(" ".join, carried)]))
 
-def bucket_sequences(pieces: DataFrame) -> DataFrame:
-    """Make each piece a sequence: add a gapless ``sequence_id``, longest bucket first, and ``offset`` 0.
 
-    There is no global sort. Each partition sorts its own pieces by length and learns where its share of
-    each bucket begins, which takes one number per partition and length. So the order within a bucket
-    follows the input's partitions.
-    """
-    placed = stored(
-        pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start").withColumns(
-            {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+def _number(ordered: DataFrame) -> DataFrame:
+    """Number pieces that each partition holds by falling ``length``, then by a ``_part`` that no other has."""
+    placed = stored(ordered.withColumn("_place", F.monotonically_increasing_id()))
     shares = placed.groupBy("length", "_part").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
     shifts = sum_before(shares, [F.desc("length"), "_part"], "size", "before").select(
         "length", "_part", (F.col("before") - F.col("first")).alias("_shift")
     )
     return placed.join(broadcast_if_few(shifts), ["length", "_part"]).select(
-        *pieces.columns,
+        *ordered.drop("_part").columns,
         (F.col("_place") + F.col("_shift")).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"),
     )

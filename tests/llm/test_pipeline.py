@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from tallymill.llm import corpus
+from tallymill.llm import corpus, mixing
 from tallymill.llm.corpus import SCHEMAS
+from tallymill.llm.queries import SOURCE_WEIGHTS
+from tallymill.session import overriding
 from tallymill.workspace import stored
 from tests.llm.corpora import edited, random_words, table
 
@@ -34,6 +36,27 @@ def test_each_stage_takes_effect_when_decisions_are_too_many_to_broadcast(spark,
     assert max(row.length for row in results["packing"]) == 4096
 
 
+def test_sequences_follow_the_schedule_of_the_mix(spark):
+    draw = random.Random(1)
+    rows = [(no, " ".join(random_words(draw, 100)), "aaaabc"[no % 6]) for no in range(240)]
+    documents = table(spark, rows, "doc_id bigint, text string, source string")
+    firsts = mixing.mix_sources(documents, SOURCE_WEIGHTS).pieces.where("start = 0").orderBy("slot", "offset")
+    scheduled = [piece.doc_id for piece in firsts.collect()]
+    assert max(Counter(scheduled).values()) == 3
+
+    # Several files of unequal size, which Spark reads back largest first.
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = corpus_pipeline.mix_sources(spark, documents, "")
+        assert [row.doc_id for row in mixed.collect()] == scheduled
+        for docs in (mixed, stored(mixed)):
+            sequences = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id").collect()
+            assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
+            assert Counter(row.doc_id for row in sequences if row.start == 0) == Counter(scheduled)
+            for length in {row.length for row in sequences}:
+                bucket = [row.doc_id for row in sequences if row.length == length]
+                assert bucket == [doc_id for doc_id in scheduled if doc_id in bucket]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, [], SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
