@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.llm import exact_dedup, jaccard_join, language_id, mixing, packing
 from tallymill.llm.corpus import load
 from tallymill.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, tokenizer_file
-from tallymill.workspace import stored
+from tallymill.workspace import temporary_tables
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Each result is written as Parquet and read again."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the ``documents`` in ``sf_dir``.
+
+    Each result is written as Parquet and read again, and is removed once the next one has been written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return load(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        with temporary_tables() as keep:
+            return keep(stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

@@ -2,21 +2,29 @@
 
 1. Each document becomes a point: its shingles are hashed into groups, and counted per group.
 2. Documents that could link are brought together in cells. Two sets that reach the threshold share
-   one of their rarest few shingles, and all holders of such a shingle join the cell of the first.
-3. Each cell's points are indexed in an R-tree (see ``count_tree``). Only the documents with a partner
-   within the bound have their texts fetched, and only pairs not yet connected are verified.
+   several of their rarest shingles, so each can spare its most widely held few, such as those of a
+   stock line. The other holders of such a shingle join the cell of the first.
+3. Each cell's points are indexed in an R-tree (see ``count_tree``). Long texts have similar counts
+   whatever they say, so the tree's pairs are also held against parities, a bit or two per shingle.
+4. Only the documents with a partner within both bounds have their texts fetched, and only pairs not
+   yet connected are verified.
 
 A large cell is cut into tiles of bounded size, each of which also gets the cell's most typical
 document. That connects a crowd of near copies in linear work. Whatever then lies outside the cell's
 largest component is compared with all its tiles, so no link between components is lost.
+
+A document can sit in many tiles. Tiles are therefore worked off in as many passes as it takes for
+each to shuffle no more than about a quarter of the corpus.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -30,11 +38,17 @@ from tallymill.llm.shingles import shingle_sets, word_commonness
 from tallymill.operators.joins import join_spread
 from tallymill.session import shuffle_partitions
 from tallymill.tasks import map_rows
-from tallymill.workspace import stored
+from tallymill.workspace import stored, temporary_tables
 
 _HASH_GROUPS = 256
 _SHINGLES_PER_TILE = 4_000_000
-_PROFILES = "doc_id bigint, n_shingles bigint, digest binary, point binary, rare array<bigint>"
+# A pass over tiles shuffles about this share of the corpus's bytes, or this many if that is more.
+_PASS_SHARE = 1 / 4
+_LEAST_PASS_BYTES = 256 << 20
+_PROFILES = (
+    "doc_id bigint, n_bytes bigint, n_shingles bigint, digest binary, point binary, parities binary, "
+    "rare array<bigint>, spare int"
+)
 # A document's seat in a tile. Those with one component_id are known to be connected already.
 _SEATS = "tile bigint, doc_id bigint, component_id bigint, probes boolean, indexed boolean"
 _SEAT_COLUMNS = ["tile", "doc_id", "component_id", "probes", "indexed"]
@@ -60,9 +74,19 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < percent <= 100 or tile_documents < 1:
         raise ValueError("Shingles and tiles can't be empty, and percent must lie between 1 and 100.")
-    corpus = texts_by_id(documents)
-    commonness = documents.sparkSession.sparkContext.broadcast(word_commonness(corpus, sample_size))
-    measure = _Measure(shingle_words, percent, commonness)
+    with temporary_tables() as keep:
+        corpus = texts_by_id(documents)
+        commonness = documents.sparkSession.sparkContext.broadcast(word_commonness(corpus, sample_size))
+        return keep(_groups(corpus, _Measure(shingle_words, percent, commonness), tile_documents))
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Return the row with the least id, with all its columns, from each of the ``near_duplicate_groups``."""
+    groups = near_duplicate_groups(documents, shingle_words, percent)
+    return keep_documents(documents, groups.where("doc_id = component_id"))
+
+
+def _groups(corpus: DataFrame, measure: "_Measure", tile_documents: int) -> DataFrame:
     profiles = stored(map_slices(corpus, measure.profile, _PROFILES))
 
     # Of identical sets, only the first takes part in the join.
@@ -70,8 +94,7 @@ def near_duplicate_groups(
     firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies")).where("copies > 1")
     twins = join_spread(filled.select("digest", F.col("doc_id").alias("a")), stored(firsts), ["digest"])
     twins = stored(twins.where("a <> b").select("a", "b"))
-    distinct = join_decisions(filled, twins.select(F.col("a").alias("doc_id")), "left_anti")
-    members = _cell_members(distinct, tile_documents)
+    members = _cell_members(filled, twins.select(F.col("a").alias("doc_id")), tile_documents)
 
     links = twins.union(_verified_links(_first_seats(members), profiles, corpus, measure))
     components = connected_components(links)
@@ -84,12 +107,6 @@ def near_duplicate_groups(
     return _with_components(profiles.select("doc_id", "n_shingles"), components)
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Return the row with the least id, with all its columns, from each of the ``near_duplicate_groups``."""
-    groups = near_duplicate_groups(documents, shingle_words, percent)
-    return keep_documents(documents, groups.where("doc_id = component_id"))
-
-
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
@@ -106,15 +123,23 @@ def _every_tile(count: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
 
 
-def _cell_members(profiles: DataFrame, tile_documents: int) -> DataFrame:
-    """Return each ``cell``'s documents, with the number of ``tiles`` it needs and, if several, its ``hub``."""
-    holders = profiles.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
-    shared = holders.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
+def _cell_members(profiles: DataFrame, copies: DataFrame, tile_documents: int) -> DataFrame:
+    """Return each ``cell``'s documents but ``copies``, with the ``tiles`` it needs and, if several, its ``hub``."""
+
+    def holders(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", F.explode("rare").alias("shingle"))
+
+    distinct = join_decisions(profiles, copies, "left_anti")
+    shared = holders(distinct).groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
+    widest_first = F.sort_array(F.collect_list(F.struct("holders", "cell")), asc=False)
+    needed = F.array_distinct(F.slice("shared.cell", F.col("spare") + 1, F.size("shared")))
+    # Copies leave after the salted join, which would otherwise write all its input to disk first.
     members = stored(
-        join_spread(holders, stored(shared.where("holders > 1")), ["shingle"])
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.collect_set("cell").alias("cells"), F.sum("holders").alias("typical"))
-        .select(F.explode("cells").alias("cell"), "doc_id", "n_shingles", "typical")
+        join_spread(holders(profiles), stored(shared.where("holders > 1")), ["shingle"])
+        .groupBy("doc_id")
+        .agg(widest_first.alias("shared"), F.sum("holders").alias("typical"))
+        .join(distinct.select("doc_id", "n_shingles", "spare"), "doc_id")
+        .select(F.explode(needed).alias("cell"), "doc_id", "n_shingles", "typical")
     )
     hub = F.min_by("doc_id", F.struct(-F.col("typical"), "doc_id"))
     cells = members.groupBy("cell").agg(_tiles_needed(tile_documents).alias("tiles"), hub.alias("hub"))
@@ -149,13 +174,27 @@ def _remaining_seats(members: DataFrame, tile_documents: int) -> DataFrame:
 
 def _verified_links(seats: DataFrame, profiles: DataFrame, corpus: DataFrame, measure: "_Measure") -> DataFrame:
     """Return links (``a``, ``b``) that connect whatever is similar within a tile."""
+    corpus_bytes = profiles.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
+    pass_bytes = max(int(corpus_bytes * _PASS_SHARE), _LEAST_PASS_BYTES)
+
+    def in_passes(work: Callable[[DataFrame], DataFrame], rows: DataFrame, seat_bytes: Column) -> DataFrame:
+        seated = rows.groupBy("doc_id").count().join(profiles.select("doc_id", seat_bytes.alias("bytes")), "doc_id")
+        passes = seated.agg(F.zeroifnull(F.sum(F.col("count") * F.col("bytes")))).first()[0] // pass_bytes + 1
+        return reduce(DataFrame.union, (stored(work(rows.where(F.pmod("tile", passes) == no))) for no in range(passes)))
+
+    def bounded(rows: DataFrame) -> DataFrame:
+        return map_rows(_by_tile(rows.join(profiles, "doc_id"), "point", "parities"), measure.within_bound, _SEATS)
+
+    def verified(rows: DataFrame) -> DataFrame:
+        return map_batches(_by_tile(join_decisions(corpus, rows), "text"), measure.verify, "a bigint, b bigint")
 
-    def by_tile(rows: DataFrame, payload: str) -> DataFrame:
-        tasks = shuffle_partitions(rows.sparkSession)
-        return rows.select(*_SEAT_COLUMNS, payload).repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
+    hopeful = in_passes(bounded, seats, F.length("point") + F.length("parities"))
+    return in_passes(verified, hopeful, F.col("n_bytes"))
 
-    hopeful = map_rows(by_tile(seats.join(profiles, "doc_id"), "point"), measure.within_bound, _SEATS)
-    return stored(map_batches(by_tile(join_decisions(corpus, hopeful), "text"), measure.verify, "a bigint, b bigint"))
+
+def _by_tile(rows: DataFrame, *payload: str) -> DataFrame:
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.select(*_SEAT_COLUMNS, *payload).repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
 
 
 class _Measure:
@@ -165,27 +204,34 @@ class _Measure:
         self._shingle_words, self._percent, self._commonness = shingle_words, percent, commonness
 
     def profile(self, batch: pa.RecordBatch) -> Sequence:
-        """Describe each set by its size, a digest, its point, and more rare shingles than a similar set can lack."""
+        """Describe each set by its size, a digest, its point and parities, and its rarest shingles."""
         sets = self._sets(batch["text"])
         return (
             batch["doc_id"],
+            pc.binary_length(batch["text"]).cast(pa.int64()),
             [len(tokens) for tokens in sets],
             [xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets],
             [_point(tokens).tobytes() for tokens in sets],
-            [tokens[: len(tokens) * (100 - self._percent) // 100 + 1] for tokens in sets],
+            [_parities(tokens).tobytes() for tokens in sets],
+            [tokens[: self._rare_count(len(tokens))] for tokens in sets],
+            [self._spare(len(tokens)) for tokens in sets],
         )
 
     def within_bound(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        """Yield the seats whose point has a partner in its tile."""
+        """Yield the seats whose point and parities have a partner in their tile."""
         for _, tile in groupby(rows, itemgetter(0)):
             seats = list(tile)
-            points = [np.frombuffer(seat[-1], f"u{len(seat[-1]) // _HASH_GROUPS}") for seat in seats]
+            points = [np.frombuffer(seat[-2], f"u{len(seat[-2]) // _HASH_GROUPS}") for seat in seats]
+            sizes = np.stack(points).sum(axis=1, dtype=np.int64).tolist()
             hopeful = np.zeros(len(seats), bool)
             for left, right in self._candidates(seats, points, np.array([seat[2] for seat in seats])):
-                hopeful[left] = hopeful[right] = True
+                undecided = ~(hopeful[left] & hopeful[right])
+                for x, y in zip(left[undecided].tolist(), right[undecided].tolist()):
+                    if not (hopeful[x] and hopeful[y]) and self._close(seats[x][-1], seats[y][-1], sizes[x] + sizes[y]):
+                        hopeful[x] = hopeful[y] = True
                 if hopeful.all():
                     break
-            yield from (seats[no][:-1] for no in np.flatnonzero(hopeful))
+            yield from (seats[no][:-2] for no in np.flatnonzero(hopeful))
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         """Compare the sets of each tile's candidate pairs. Link each document to the least one it connects with."""
@@ -215,6 +261,20 @@ class _Measure:
             open_pairs = (labels[left] != labels[right]) & ((left < right) | ~indexed[left])
             yield left[open_pairs], right[open_pairs]
 
+    def _spare(self, size: int) -> int:
+        """Return how many rare shingles a set may pass over: under half of what it shares with a similar one."""
+        return size * self._percent * (100 - self._percent) // 80_000
+
+    def _rare_count(self, size: int) -> int:
+        """Return one more than a similar set can lack, plus what this set and the largest similar one can spare."""
+        return size * (100 - self._percent) // 100 + 1 + self._spare(size) + self._spare(size * 100 // self._percent)
+
+    def _close(self, x: bytes, y: bytes, summed_sizes: int) -> bool:
+        """Test two sets' parities. Each bit that differs stands for a shingle that only one of them has."""
+        short, long = (np.frombuffer(bits, np.uint64) for bits in sorted((x, y), key=len))
+        differing = int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+        return may_link((summed_sizes - differing) // 2, summed_sizes, self._percent)
+
     def _similar(self, x: np.ndarray, y: np.ndarray) -> bool:
         overlap = np.count_nonzero(y.take(np.searchsorted(y, x), mode="clip") == x)
         return may_link(overlap, len(x) + len(y), self._percent)
@@ -232,3 +292,9 @@ class _Measure:
 def _point(tokens: np.ndarray) -> np.ndarray:
     counts = np.bincount(tokens % _HASH_GROUPS, minlength=_HASH_GROUPS)
     return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def _parities(tokens: np.ndarray) -> np.ndarray:
+    """Return a bit per hash group that says whether its count is odd. Their number is a power of two, so they fold."""
+    groups = max(1 << len(tokens).bit_length(), 64)
+    return np.packbits(np.bincount((tokens // _HASH_GROUPS) & (groups - 1), minlength=groups).astype(np.uint8) & 1)

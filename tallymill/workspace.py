@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,6 +18,8 @@ _TABLE_SETTINGS = {
     # A batch on its way to Python is held several times over, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
+# The clean-up of the innermost open ``temporary_tables`` block.
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,10 +55,29 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed and readers skip the columns they don't need. The
     shuffle files that went into it are freed at once, so a long job needs disk for one step at a time.
+    Within ``temporary_tables``, the table lasts only as long as that block.
     """
+    return _write_table(rows, _cleanup.get())
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``stored`` makes in a block when it ends.
+
+    Yields a function that stores the block's result as ``stored`` would have outside the block.
+    """
+    outer = _cleanup.get()
+    with ExitStack() as inner:
+        inner.callback(_cleanup.reset, _cleanup.set(inner))
+        yield lambda rows: _write_table(rows, outer)
+
+
+def _write_table(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     table = ScratchFolder(Location(spark, shared_root(spark)), "table")
     table.discard_on_exit()
+    if cleanup is not None:
+        cleanup.callback(table.discard)
     with overriding(spark, _TABLE_SETTINGS):
         rows.write.mode("append").options(**_TABLE_OPTIONS).parquet(table.location.path)
     return spark.read.schema(rows.schema).parquet(literal_path(table.location.path))

@@ -3,8 +3,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.llm import queries
+from tallymill.llm import jaccard_join, queries
 from tallymill.llm.components import connected_components
 from tallymill.llm.count_tree import CountTree
 from tallymill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
@@ -57,6 +58,41 @@ def test_report_matches_brute_force(spark):
     assert_rows(queries.near_duplicates(spark, sample_dir("sf0.001")), expected)
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The bytes of points and of texts that each pass sends to its tiles."""
+    passes, by_tile = {"point": [], "text": []}, jaccard_join._by_tile
+
+    def measured(rows, *payload):
+        passes[payload[0]].append(rows.agg(F.sum(F.octet_length(payload[0]))).first()[0] or 0)
+        return by_tile(rows, *payload)
+
+    monkeypatch.setattr(jaccard_join, "_by_tile", measured)
+    return passes
+
+
+@pytest.mark.parametrize(("shared_words", "seated"), [(20, False), (4000, True)])
+def test_long_texts_that_only_share_a_passage_are_never_fetched(spark, shuffled, shared_words, seated):
+    draw = random.Random(1)
+    vocabulary, passage = random_words(draw, 50), random_words(draw, shared_words)
+    rows = [(no, " ".join(passage + draw.choices(vocabulary, k=12_000))) for no in range(6)]
+    assert_rows(near_duplicate_groups(table(spark, rows)), by_brute_force(rows, 5, 80))
+    assert any(shuffled["point"]) == seated and not any(shuffled["text"])
+
+
+def test_passes_bound_what_is_shuffled_at_once_and_lose_no_link(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LEAST_PASS_BYTES", 1)
+    draw = random.Random(1)
+    # What only the longer text has is its rarest part, and just within or just beyond what a link allows.
+    longer = [[f"{word}{no}" for word in random_words(draw, 5 * draw.randint(80, 120) + 4)] for no in range(60)]
+    shorter = [words[(len(words) - 4) // 5 + no % 2 :] for no, words in enumerate(longer)]
+    rows = list(enumerate(map(" ".join, longer + shorter)))
+    expected = by_brute_force(rows, 5, 80)
+    assert len({label for *_, label in expected}) == 90
+    assert_rows(near_duplicate_groups(table(spark, rows)), expected)
+    assert max(shuffled["text"]) < sum(len(text) for _, text in rows) / 2 < sum(shuffled["text"])
+
+
 def test_the_tree_finds_exactly_the_pairs_within_the_bound():
     points = np.random.default_rng(1).integers(0, 9, (300, 6)).astype(np.uint8) + 1
     sizes, rows = points.sum(axis=1, dtype=np.int64), np.arange(len(points))

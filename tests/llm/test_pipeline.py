@@ -6,7 +6,8 @@ from tallymill.llm import corpus, mixing
 from tallymill.llm.corpus import SCHEMAS
 from tallymill.llm.queries import SOURCE_WEIGHTS
 from tallymill.session import overriding
-from tallymill.workspace import stored
+from tallymill.sources.folders import Location
+from tallymill.workspace import shared_root, stored
 from tests.llm.corpora import edited, random_words, table
 
 
@@ -57,6 +58,22 @@ def test_sequences_follow_the_schedule_of_the_mix(spark):
                 assert bucket == [doc_id for doc_id in scheduled if doc_id in bucket]
 
 
+def test_a_stage_finds_only_its_input_on_disk(spark, tmp_path, monkeypatch):
+    def tables():
+        return {name for name in Location(spark, shared_root(spark)).visible_names() if name.startswith("table-")}
+
+    def stage(_spark, docs, _folder):
+        found.append(len(tables() - before))
+        return stored(docs)
+
+    before, found = tables(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    table(spark, [(1, "one")]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row.text for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == ["one"]
+    assert found == [0, 1, 1] and len(tables() - before) == 1
+    assert corpus.load(spark, str(tmp_path), "documents").count() == 1
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, [], SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
