@@ -5,7 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sizing import repartition_by_size
+
 WINDOW_HOURS = 5
+# A task holds all its windows at once, and they take some thirty times the stored bytes of their rows.
+_INPUT_BYTES_PER_TASK = 8 << 20
 
 
 def windows_holding(hour: Column) -> Column:
@@ -17,11 +21,12 @@ def window_totals(rows: DataFrame, key: str, hour: Column, totals: Mapping[str,
     """Compute additive aggregates per ``key`` and ``window_hour``.
 
     Rows are first totalled by hour, so they are never copied into five windows, and a key
-    shrinks to one row per hour however hot it is. Those rows are copied only after the shuffle.
+    shrinks to one row per hour however hot it is. Those rows are copied only after the shuffle,
+    whose number of tasks follows the size of the input, so that a task's memory doesn't.
     """
     hourly = rows.groupBy(key, hour.alias("hour")).agg(*(total.alias(name) for name, total in totals.items()))
     return (
-        hourly.repartition(key)
+        repartition_by_size(hourly, key, _INPUT_BYTES_PER_TASK)
         .select(key, windows_holding(F.col("hour")).alias("window_hour"), *totals)
         .groupBy(key, "window_hour")
         .agg(*(F.sum(name).alias(name) for name in totals))

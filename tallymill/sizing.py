@@ -1,14 +1,19 @@
 """Choosing between a cheap plan for small data and one that holds at any size."""
 
 import re
+from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from tallymill.session import shuffle_partitions
 from tallymill.sources.folders import Location
 from tallymill.workspace import materialize
 
 _GROWING_STEPS = r"Generate|Join|Expand|\w+In(Arrow|Pandas)"
 _SHUFFLING_STEPS = r"Aggregate|Deduplicate|Join|Window|Sort|Repartition|Rebalance|FlatMap"
+# The size of an input that isn't stored is only Spark's estimate, and can be far too high.
+_MOST_TASKS_PER_PARTITION = 100
 
 
 def has_small_inputs(rows: DataFrame) -> bool:
@@ -16,18 +21,23 @@ def has_small_inputs(rows: DataFrame) -> bool:
 
     This looks at stored sizes and runs no job. An input of unknown size counts as large.
     """
+    budget = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return all(total <= budget for total in accumulate(_input_sizes(rows), initial=0))
+
+
+def repartition_by_size(rows: DataFrame, key: str, task_bytes: int) -> DataFrame:
+    """Shuffle ``rows`` by ``key``, to a task for every ``task_bytes`` of what they are computed from.
+
+    This is for rows that multiply after the shuffle, which Spark can't foresee when it merges partitions.
+    It runs no job. Inputs of unknown size, and those too small to give every core that much, are left to Spark.
+    """
     spark = rows.sparkSession
-    budget = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget >= 0 and inputs.hasNext():
-        source = inputs.next()
-        if source.nodeName() == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
-            # Spark keeps the estimate it had before a checkpoint, not the size that came out.
-            _, size = Location(spark, source.rdd().getCheckpointFile().get()).usage()
-        else:
-            size = int(source.computeStats().sizeInBytes())
-        budget -= size
-    return budget >= 0
+    total = sum(_input_sizes(rows))
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    partitions = shuffle_partitions(spark)
+    if not task_bytes * min(spark.sparkContext.defaultParallelism, partitions) < total < unknown:
+        return rows.repartition(key)
+    return rows.repartition(min(total // task_bytes + 1, _MOST_TASKS_PER_PARTITION * partitions), key)
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -45,5 +55,16 @@ def needs_shuffle(rows: DataFrame) -> bool:
     return _has_step(rows, _SHUFFLING_STEPS)
 
 
+def _input_sizes(rows: DataFrame) -> Iterator[int]:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while inputs.hasNext():
+        source = inputs.next()
+        if source.nodeName() == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
+            # Spark keeps the estimate it had before a checkpoint, not the size that came out.
+            yield Location(rows.sparkSession, source.rdd().getCheckpointFile().get()).usage()[1]
+        else:
+            yield int(source.computeStats().sizeInBytes())
+
+
 def _has_step(rows: DataFrame, names: str) -> bool:
     return re.search(rf"(?m)^[ :+-]*({names})", rows._jdf.queryExecution().withCachedData().toString()) is not None

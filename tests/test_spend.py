@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import spend_report
-from tallymill.operators import spend
+from tallymill.operators import sliding, spend
 from tallymill.operators.forecast import backtest_forecast
 from tallymill.queries import spend as reports
 from tallymill.queries.spend_sql import COMPLETE_TRANSACTIONS, TRANSACTION_WINDOWS
@@ -17,6 +17,19 @@ def archive(spark, *rows):
     return dataset(spark, "account_transactions", [(*row[:2], at(row[2]), at(row[2]), row[3]) for row in rows])
 
 
+def test_a_larger_archive_gets_more_tasks_and_no_fuller_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sliding, "_INPUT_BYTES_PER_TASK", 1000, raising=False)
+    fullest = []
+    for accounts in (5_000, 25_000):
+        path = str(tmp_path / str(accounts))
+        archive(spark, *((no, no, "2024-05-01 10:00", 1) for no in range(accounts))).coalesce(1).write.parquet(path)
+        sums = spend.window_sums(spark.read.parquet(path))
+        per_task = [row["count"] for row in sums.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 5 * accounts
+        fullest.append(max(per_task))
+    assert fullest[1] < 1.5 * fullest[0]
+
+
 def test_loads_are_merged_once_and_never_as_an_average_of_averages(spark, store, tmp_path, monkeypatch):
     first = archive(
         spark, (1, 10, "2024-05-01 10:00", 1), (1, 20, "2024-05-01 10:59", 1), (2, 5, "2024-05-01 10:00", 1)
