@@ -198,21 +198,47 @@ def _pattern_graph(corpus: DataFrame, candidates: DataFrame, given: DataFrame, l
 
     # A pattern that is followed by nothing but seeds has nothing to discover.
     patterns = stored(
-        edges.groupBy("context", "shape")
+        edges.groupBy("context", "shape", "seed_kind")
         .agg(F.count("*").alias("identifiers"), F.count("seed_kind").alias("seeds"))
+        .groupBy("context", "shape")
+        .agg(*(F.sum(name).alias(name) for name in ("identifiers", "seeds")), F.max("seeds").alias("of_one_kind"))
         .withColumn("of_any_shape", F.sum("identifiers").over(Window.partitionBy("context")))
         .where((F.col("identifiers") > limits.min_support) & (F.col("identifiers") > F.col("seeds")))
     )
-    selective = _selective(corpus, patterns, limits.min_selectivity).select("context", "shape", "identifiers")
+    promising = _promising(patterns, edges, limits)
+    selective = _selective(corpus, promising, limits.min_selectivity).select("context", "shape", "identifiers")
     return stored(join_spread(edges, stored(selective), ["context", "shape"]))
 
 
+def _promising(patterns: DataFrame, edges: DataFrame, limits: Bootstrap) -> DataFrame:
+    """Keep the ``patterns`` that could become confident in some turn. No other can find anything.
+
+    At best, all patterns are selective, and every value that they reach is certain and of the kind that
+    helps most. A larger corpus has ever more common words before identifiers by chance, and this sets
+    them aside without looking up their uses.
+    """
+    keys = ["context", "shape"]
+    support = F.col("of_one_kind") + F.zeroifnull("reached")
+    suffices = (support >= limits.min_support) & (support / (F.col("identifiers") + 1) >= limits.min_confidence)
+    unknown = edges.where(F.col("seed_kind").isNull())
+    promising, earlier = stored(patterns.withColumn("reached", F.lit(0)).where(suffices)), 0
+    for _ in range(limits.iterations - 1):
+        if (count := promising.count()) == earlier:
+            break
+        values = stored(join_spread(unknown, promising.select(keys), keys, "left_semi").select("value").distinct())
+        reached = join_spread(unknown, values, ["value"], "left_semi").groupBy(keys).agg(F.count("*").alias("reached"))
+        promising, earlier = stored(patterns.join(reached, keys, "left").where(suffices)), count
+    return promising.drop("reached")
+
+
 def _selective(corpus: DataFrame, patterns: DataFrame, least: float) -> DataFrame:
     """Keep the ``patterns`` with few misses, which are uses of their context that no identifier follows.
 
     A common word shows in the many settings it has in the corpus, or in how often the very texts that
     hold its identifiers use it otherwise. The larger count is taken, and neither grows with copies.
     """
+    if patterns.isEmpty():
+        return patterns
     holds = F.col("identifiers") / (F.col("of_any_shape") + F.zeroifnull("misses")) >= least
     # More texts only add settings, so a pattern that fails on some fails on all, and needn't be shuffled.
     previewed = _distinct_misses(_uses(corpus.sample(_PREVIEW, seed=0), patterns))

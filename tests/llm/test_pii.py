@@ -110,5 +110,18 @@ def test_distinct_uses_in_unrelated_texts_still_rule_a_context_out(spark, monkey
     assert learned(spark, RING_TEXTS + others) == set()
 
 
+def test_uses_are_listed_only_for_contexts_that_could_become_confident(spark, monkeypatch):
+    def recorded(corpus, patterns):
+        looked_up.update(row.context for row in patterns.collect())
+        return uses(corpus, patterns)
+
+    looked_up, uses = set(), pii._uses
+    monkeypatch.setattr(pii, "_uses", recorded)
+    values = ("+49 40 5552{}", "192.168.100.{}", "X{}0042Z", "{}000017")
+    by_chance = [f"the {value.format(no)} and the rest" for value in values for no in range(10, 16)]
+    assert learned(spark, RING_TEXTS + by_chance) == {("phone", "030 555010")}
+    assert looked_up == {"ring"}
+
+
 def test_no_rows_give_no_rows(spark):
     assert pii.find_personal_data(table(spark, [])).isEmpty()
