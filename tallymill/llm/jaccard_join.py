@@ -59,14 +59,12 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     percent: int = 80,
     tile_documents: int = 1024,
-    sample_size: int = 10_000,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more, and group them.
 
     Words are runs without ASCII white space, with A-Z in lower case. A text with too few words is one
     shingle. Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links
-    lead to. ``tile_documents``, and the ``sample_size`` documents that tell rare words from common ones,
-    affect only the speed. Shingles are compared by 56-bit hashes.
+    lead to. ``tile_documents`` affects only the speed. Shingles are compared by 56-bit hashes.
 
     A null or blank text has no shingles and links with nothing. Rows without an id are left out, and
     rows that share one count once, with the least of their texts. Other columns are ignored, and no
@@ -76,7 +74,7 @@ def near_duplicate_groups(
         raise ValueError("Shingles and tiles can't be empty, and percent must lie between 1 and 100.")
     with temporary_tables() as keep:
         corpus = texts_by_id(documents)
-        commonness = documents.sparkSession.sparkContext.broadcast(word_commonness(corpus, sample_size))
+        commonness = documents.sparkSession.sparkContext.broadcast(word_commonness(corpus))
         return keep(_groups(corpus, _Measure(shingle_words, percent, commonness), tile_documents))
 
 

@@ -1,6 +1,6 @@
 """Texts as sorted sets of hashed word shingles, the probably rarest first."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,24 +9,35 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import Words, map_slices, mixed, run_starts
-from tallymill.llm.corpus import in_sample
+from tallymill.llm.batches import Words, map_batches, mixed, run_starts, slices
 
 _WORD_CELLS = 1 << 20
 _HASH_BITS = 56
+# Five words this common still fit the seven bits above a shingle's hash.
+_MOST_COMMONNESS = 25
 
 
-def word_commonness(corpus: DataFrame, sample_size: int) -> np.ndarray:
-    """Estimate from about ``sample_size`` documents how common words are: log counts, in a hash table of 1 MB."""
+def word_commonness(corpus: DataFrame) -> np.ndarray:
+    """Count the words of all documents. Return log counts, in a hash table of 1 MB.
 
-    def count(batch: pa.RecordBatch) -> Sequence:
-        words, hashes = _hashed_words(batch["text"])
-        return (hashes % _WORD_CELLS).astype(np.int32), np.bincount(words.codes)
+    A huge corpus's counts are scaled down alike, so that they still tell rare shingles from common ones.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        found = np.zeros(_WORD_CELLS, np.int64)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                words, hashes = _hashed_words(batch["text"][part])
+                np.add.at(found, hashes % _WORD_CELLS, np.bincount(words.codes))
+        cells = np.flatnonzero(found)
+        yield cells.astype(np.int32), found[cells]
 
-    counts = map_slices(corpus.where(in_sample(corpus.count(), sample_size)), count, "cell int, count bigint")
+    counts = map_batches(corpus.select("text"), count, "cell int, count bigint")
     totals = counts.groupBy("cell").agg(F.sum("count").alias("count")).where("count > 1").toArrow()
+    logs = np.log2(totals["count"].to_numpy()).astype(np.int64)
+    excess = logs.max(initial=_MOST_COMMONNESS) - _MOST_COMMONNESS
     commonness = np.zeros(_WORD_CELLS, np.uint8)
-    commonness[totals["cell"].to_numpy()] = np.log2(totals["count"].to_numpy())
+    commonness[totals["cell"].to_numpy()] = np.maximum(logs - excess, 0)
     return commonness
 
 

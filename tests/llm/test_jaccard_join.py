@@ -9,6 +9,7 @@ from tallymill.llm import jaccard_join, queries
 from tallymill.llm.components import connected_components
 from tallymill.llm.count_tree import CountTree
 from tallymill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tallymill.llm.shingles import word_commonness
 from tallymill.session import local_rows
 from tests.llm.corpora import edited, lowered, random_words, sample_rows, table, words_of
 from tests.support import assert_rows, sample_dir
@@ -93,6 +94,12 @@ def test_passes_bound_what_is_shuffled_at_once_and_lose_no_link(spark, shuffled,
     assert max(shuffled["text"]) < sum(len(text) for _, text in rows) / 2 < sum(shuffled["text"])
 
 
+def test_the_words_of_every_document_are_counted(spark):
+    corpus = spark.range(1 << 15).selectExpr("id AS doc_id", "concat('All w', id % 8) AS text")
+    commonness = word_commonness(corpus)
+    assert sorted(commonness[commonness > 0]) == [12] * 8 + [15]
+
+
 def test_the_tree_finds_exactly_the_pairs_within_the_bound():
     points = np.random.default_rng(1).integers(0, 9, (300, 6)).astype(np.uint8) + 1
     sizes, rows = points.sum(axis=1, dtype=np.int64), np.arange(len(points))
