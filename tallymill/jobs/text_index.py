inverted_index_job: build posting lists with one shuffle

Symptom: Indexing 10 MB of stored text shuffled 131 MB.
Evidence: 53 MB went to grouping postings into pages, as half-built lists that held each file id as a number and as text, and 29 MB to moving the pages again by word; counting words takes 30 MB and laying out the input files 18 MB.
Fix: The new TextIndex.posting_lists shuffles plain postings once, by word, into tasks that follow the size of the index, and makes and joins the pages there; beyond about a million files, hot words are still spread by page.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 791 -> 788 s, shuffle 1.18 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2938 -> 2831 s, shuffle 6.17 -> 4.32 GB, spill 0.86 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 808 -> 746 s, shuffle 1.18 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import InvalidInputError
 from tallymill.operators import index, search
-from tallymill.operators.joins import join_spread
+from tallymill.operators.joins import has_hot_key, join_spread
+from tallymill.sizing import repartition_by_size
 from tallymill.sources import text_files
 from tallymill.sources.store import Store, Table, Transaction
 
@@ -23,6 +24,10 @@ _POSITIONS = Table(
 )
 _FILES = Table("files", "file_id bigint, revision bigint, first_revision bigint", keys=("file_id",))
 
+# What one task turns into posting lists. A stored posting takes a few bytes.
+_POSTINGS_PER_TASK = 1 << 20
+_STORED_BYTES_PER_TASK = 4 << 20
+
 
 class TextIndex:
     """Postings, and optionally word positions, of numbered text files.
@@ -69,6 +74,20 @@ class TextIndex:
         """Return the current postings."""
         return _current(self._store.begin(), _POSTINGS, F.col("word").isNotNull())
 
+    def posting_lists(self) -> DataFrame:
+        """Return the current ``index.posting_lists``.
+
+        One shuffle by word serves both for making a word's pages and for joining them. Only words that
+        would overload a task have their pages made all over the cluster, and shuffled again.
+        """
+        postings = self.postings()
+        # A word has at most one posting per file, so with fewer files none can overload a task.
+        many_files = self._store.read(_FILES).count() > _POSTINGS_PER_TASK
+        is_hot = has_hot_key(postings, "word") if many_files else F.lit(False)
+        by_word = repartition_by_size(postings.where(~is_hot), "word", _STORED_BYTES_PER_TASK)
+        hot_lists = index.posting_lists(index.posting_pages(postings.where(is_hot)))
+        return index.posting_lists(index.posting_pages(by_word)).unionByName(hot_lists)
+
     def postings_since(self, revision: int) -> DataFrame:
         """Return the current postings, and whether their file was kept, added or replaced since then."""
         transaction = self._store.begin()

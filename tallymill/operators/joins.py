@@ -55,6 +55,12 @@ def join_spread(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Sketch the column ``key``, and return a test for the rows whose key would overload a task."""
+    key_hash = F.xxhash64(key)
+    return key_hash.isin(_hot_values(rows, key_hash, shuffle_partitions(rows.sparkSession)))
+
+
 def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
     """Return the values that alone would fill more than half of an average task."""
     summary = (

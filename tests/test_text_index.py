@@ -1,13 +1,16 @@
 import math
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tallymill.errors import InvalidInputError
+from tallymill.jobs import text_index
 from tallymill.jobs.text_index import TextIndex
 from tallymill.operators import index
 from tallymill.queries.text import index_size_approx
 from tallymill.queries.text_sql import TERM_COUNTS
+from tallymill.session import shuffle_partitions
 from tests.support import assert_rows, dataset, duck, plan_of, write_lines
 
 
@@ -39,6 +42,40 @@ def test_a_folder_is_indexed_by_the_ids_in_its_file_names(stored, tmp_path):
     assert_rows(stored.search_phrases({1: "blue fish", 2: "sky blue", 3: ""}), [(1, 0, 1, 3), (1, 10, 2, 1)])
 
 
+def test_posting_lists_take_one_shuffle_whose_tasks_follow_the_size(spark, stored, monkeypatch):
+    stored.add_files(files(spark, {1: "a b", 2: "a"}))
+    assert re.findall(r"hashpartitioning\((\w+)#", plan_of(stored.posting_lists())) == ["word"]
+
+    monkeypatch.setattr(text_index, "_STORED_BYTES_PER_TASK", 16)
+    (tasks,) = re.findall(r"hashpartitioning\(word#\d+, (\d+)\)", plan_of(stored.posting_lists()))
+    assert int(tasks) > shuffle_partitions(spark)
+
+
+def test_only_a_hot_word_is_spread_by_page(spark, stored, monkeypatch):
+    ids = [no << index.PAGE_BITS for no in range(40)]
+    stored.add_files(files(spark, {file_id: f"the w{file_id}" for file_id in ids}))
+    paged, posting_pages = [], index.posting_pages
+    monkeypatch.setattr(index, "posting_pages", lambda rows: paged.append(rows) or posting_pages(rows))
+    monkeypatch.setattr(text_index, "_POSTINGS_PER_TASK", 10)
+
+    rare = [(f"w{file_id}", f"{file_id}:1", 1, 1) for file_id in ids]
+    assert_rows(stored.posting_lists(), [("the", ",".join(f"{file_id}:1" for file_id in ids), 40, 40), *rare])
+    (spread,) = (rows for rows in paged if "Exchange" not in plan_of(rows))
+    assert_rows(spread.select("word"), [("the",)] * 40)
+
+
+@pytest.mark.parametrize("postings_per_task", [0, 100])
+def test_posting_lists_of_null_empty_and_repeated_lines(spark, stored, monkeypatch, postings_per_task):
+    monkeypatch.setattr(text_index, "_POSTINGS_PER_TASK", postings_per_task)
+    assert_rows(stored.posting_lists(), [])
+    lines = [(70_000, 1, "a"), (70_000, 1, "a"), (9, 1, "a  b"), (-3, 1, "a"), (4, 1, ""), (5, 1, " "), (6, 1, None)]
+    stored.add_files(dataset(spark, "text_lines", [*lines, (None, 1, "b")]))
+
+    expected = [("", "4:1,9:1", 2, 2), ("a", "-3:1,9:1,70000:2", 3, 4), ("b", "1,9:1", 2, 2)]
+    assert_rows(stored.posting_lists(), expected)
+    assert_rows(index.posting_lists(index.posting_pages(stored.postings())), expected)
+
+
 def test_a_file_without_an_id_fails_the_job(stored, tmp_path):
     write_lines(tmp_path / "texts/notes.txt", ["word"])
     with pytest.raises(PySparkException, match="notes.txt"):
