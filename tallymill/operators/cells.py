@@ -53,12 +53,16 @@ def affects(*columns: tuple[str, str]) -> Column:
 
 def newest_versions(log: DataFrame) -> DataFrame:
     """Reduce a log, in one pass, to each cell's newest put and each row's newest delete."""
-    version = _version_of(log)
+    version, is_put = _version_of(log), F.col("op") == "put"
     rest = [name for name in log.columns if name not in ("op", "row_key", *version)]
-    keys = ["op", "row_key", *(F.when(F.col("op") == "put", F.col(name)) for name in CELL_KEY[1:])]
-    # This aggregate sorts its input. Leading with a hash spares it comparing keys that begin alike.
-    newest = log.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*version, *rest)).alias("newest"))
-    return measured(newest.select("op", "row_key", "newest.*").select(log.columns))
+    # Family and qualifier are shuffled once: in the key of a put, or with the version of a delete.
+    in_key = [F.when(is_put, F.col(name)).alias(f"put_{name}") for name in CELL_KEY[1:]]
+    in_version = {name: F.when(is_put, None).otherwise(F.col(name)).alias(name) for name in CELL_KEY[1:]}
+    mutation = F.struct(*version, *(in_version.get(name, name) for name in rest))
+    # This aggregate sorts its input. Leading with the row key keeps a row's cells together, which compresses well.
+    newest = log.groupBy("row_key", *in_key, "op").agg(F.max(mutation).alias("newest")).select("*", "newest.*")
+    rejoined = {name: F.when(is_put, F.col(f"put_{name}")).otherwise(F.col(name)) for name in CELL_KEY[1:]}
+    return measured(newest.withColumns(rejoined).select(log.columns))
 
 
 def live_cells(log: DataFrame) -> DataFrame:

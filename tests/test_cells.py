@@ -16,7 +16,7 @@ from tallymill.jobs.cell_table import CellTable
 from tallymill.operators import cells, scores, uploads
 from tallymill.queries import cells as reports
 from tallymill.queries.cells_sql import LIVE_CELLS
-from tallymill.session import local_rows
+from tallymill.session import local_rows, overriding
 from tallymill.sources.datasets import load
 from tallymill.sources.store import Transaction
 from tests.odd_rows import student
@@ -106,6 +106,40 @@ def test_shuffled_and_repeated_writes_equal_a_sequential_replay(spark, table):
     assert [row.scan_no for row in scanned] == list(range(1, len(scanned) + 1))
 
 
+def test_newest_versions_shuffle_a_cells_key_once(spark, monkeypatch):
+    monkeypatch.setattr(cells, "measured", lambda rows: rows)
+    log = dataset(spark, "cell_mutations", [put(no, "a", f"{no:01000}", "v") for no in range(100)])
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        newest = cells.newest_versions(log)
+        assert len(newest.collect()) == 100
+    step = newest._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("dataSize").value() < 100 * 1500
+    assert "xxhash64" not in plan_of(newest)
+
+
+def test_newest_versions_keep_null_tied_and_repeated_mutations_as_they_are(spark):
+    winners = [
+        put(1, None, "q", "no row key"),
+        put(2, "a", None, "no qualifier"),
+        put(3, "a", "", None),
+        put(4, "a", None, "no column", family=None),
+        put(5, "a", "q", "tied, greater"),
+        (6, "a", "put", "score", "undated", "v", None),
+        (8, "a", "delete", "score", "stray", "v", START),
+        (9, "a", None, "info", "q", "no op", START),
+    ]
+    losers = [
+        put(5, "a", "q", "tied"),
+        (10, "a", "put", "score", "q", "undated", None),
+        delete(7, "a", 0),
+        (8, "a", "delete", "info", "z", "z", START),
+    ]
+    assert_rows(cells.newest_versions(dataset(spark, "cell_mutations", [*winners, *losers, *winners])), winners)
+    assert_rows(cells.newest_versions(dataset(spark, "cell_mutations", [])), [])
+
+
 def test_gets_see_later_deletes_and_push_the_key_into_the_scan(spark, table):
     table.apply(dataset(spark, "cell_mutations", [put(1, "a", "q", "1"), put(2, "a", "r", "2"), put(3, "b", "q", "3")]))
     table.apply(dataset(spark, "cell_mutations", [delete(4, "b", 0)]))
