compact_table_unpartitioned: let each merge task read its own files

Symptom: Loading 14 MB of logs and merging their 320 files into 6 shuffled 66 MB.
Evidence: 33 MB went to sending every row to the task of its file's group, although groups are whole files; the other 33 MB builds the table of small files in the first place.
Fix: For an unpartitioned table merged into at most 100 files, each group's task scans only its own run of file names, with no shuffle or broadcast; the row check and the switch stay, and other tables, Hive tables and those with char columns keep the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 608 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2200 -> 2076 s, shuffle 4.01 -> 2.00 GB, spill 0.57 -> 0.78 GB, read 1.27 -> 1.27 GB, longest task 20 -> 33 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 531 -> 569 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,8 @@ Partitions are taken in steps of limited size. In each step:
 3. Each partition is switched through the catalog (see ``sources.table_twin``), unless its files have
    changed since they were listed.
 
-That is two reads, one shuffle and one write. Other jobs may write to the table before, between and
+That is two reads, one shuffle and one write. An unpartitioned table that is merged into few files needs
+no shuffle, as each group's task reads its own files. Other jobs may write to the table before, between and
 after switches, also after a stop. During the few metadata calls of a switch nobody may write to that
 partition, and a read of it may fail or come up short. One compaction may run per table. For tables that
 are never quiet, see ``jobs.online_compaction``.
@@ -16,6 +17,7 @@ are never quiet, see ``jobs.online_compaction``.
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -29,7 +31,8 @@ from tallymill.operators.joins import join_spread
 from tallymill.plans import compaction as plans
 from tallymill.plans.packing import TARGET_FILE_BYTES, group_by_size
 from tallymill.session import local_rows, overriding
-from tallymill.sources.table_files import FileTable, PartitionSpec
+from tallymill.sources.folders import Location
+from tallymill.sources.table_files import FileTable, PartitionSpec, split_by_file
 from tallymill.sources.table_twin import LaterWrites, Twin
 from tallymill.workspace import materialize
 
@@ -39,6 +42,8 @@ _log = logging.getLogger(__name__)
 FILES_PER_STEP = 200_000
 BYTES_PER_STEP = 1 << 40
 _PARTITIONS_PER_STEP = 1000
+# Planning a scan goes over the table's whole listing, so only this many groups can each have their own.
+_SCANS_PER_STEP = 100
 
 _MESSAGES = {
     "compacted": "The selected files were merged.",
@@ -58,6 +63,8 @@ _MESSAGES = {
 # Each group must become one file, and no unreadable file may be passed over.
 _EXACT_REWRITE = {
     "spark.sql.files.maxRecordsPerFile": "0",
+    # Otherwise a union of single partitions is run as a single task.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.files.ignoreCorruptFiles": "false",
     "spark.sql.files.ignoreMissingFiles": "false",
     "hive.exec.dynamic.partition.mode": "nonstrict",
@@ -178,6 +185,8 @@ def _rewritten(table: FileTable, plan: DataFrame, partitions: list[Row]) -> Twin
 def _in_groups(table: FileTable, plan: DataFrame, partitions: list[Row]) -> DataFrame:
     """Send every row to the ``_task`` of its file's group, which is null for a file that wasn't listed."""
     *first_tasks, task_count = accumulate((partition.groups for partition in partitions), initial=0)
+    if not table.info.partition_columns and task_count <= _SCANS_PER_STEP and table.can_split_by_file():
+        return _read_by_group(table, plan, partitions[0])
     folders = (partition.relative_path for partition in partitions)
     offsets = local_rows(table.spark, zip(folders, first_tasks), "relative_path string, first_task bigint")
     tasks = plan.join(F.broadcast(offsets), "relative_path").select(
@@ -191,6 +200,17 @@ def _in_groups(table: FileTable, plan: DataFrame, partitions: list[Row]) -> Data
     return assigned.drop("_file").repartitionById(task_count, F.zeroifnull("_task"))
 
 
+def _read_by_group(table: FileTable, plan: DataFrame, partition: Row) -> DataFrame:
+    """Have each ``_task`` read its group of an unpartitioned table, which is a run of files in name order."""
+    rows = table.rows([partition.partition_key])
+    unlisted = set(Location(table.spark, table.info.location).visible_names()).difference(partition.files)
+    is_listed = ~table.source_file().isin(unlisted)
+    first_files = sorted(plan.groupBy("group_no").agg(F.min("file_name")).collect())
+    groups = split_by_file(rows, [name for _, name in first_files[1:]])
+    tasks = (group.withColumn("_task", F.when(is_listed, no)).coalesce(1) for no, group in enumerate(groups))
+    return reduce(DataFrame.union, tasks)
+
+
 def _fingerprint(schema: StructType) -> tuple[Column, Column]:
     """Aggregate rows to their number and the sum of their hashes, whatever their order."""
     parts = []

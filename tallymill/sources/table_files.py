@@ -1,9 +1,11 @@
 """A catalog table seen as partitions and files."""
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from itertools import pairwise
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,6 +83,14 @@ class FileTable:
         """Name the file that a row is being read from, relative to the table."""
         return _percent_decoded(F.substring_index(F.input_file_name(), "/", -1 - len(self.info.partition_columns)))
 
+    def can_split_by_file(self) -> bool:
+        """Test whether scans can skip files by name. Hive's readers and the padding of ``char`` columns prevent it."""
+        try:
+            self.spark.table(self.name).metadataColumn("_metadata")
+        except AnalysisException:
+            return False
+        return self.info.provider != "hive"
+
     def adopt_file_columns(self, relative_paths: Collection[str]) -> None:
         """Add to the catalog any column that only the Parquet or ORC files in these folders know of."""
         if self.info.provider not in ("parquet", "orc"):
@@ -120,6 +130,13 @@ class FileTable:
         return folder
 
 
+def split_by_file(rows: DataFrame, cuts: Sequence[str]) -> list[DataFrame]:
+    """Split a scan before each of the ascending file names in ``cuts``. Each part opens only its own files."""
+    name, starts = _percent_decoded(rows.metadataColumn("_metadata")["file_name"]), ["", *cuts]
+    ranges = [(name >= start) & (name < end) for start, end in pairwise(starts)]
+    return [rows.where(in_range) for in_range in (*ranges, name >= starts[-1])]
+
+
 def _partition_clause(relative_path: str) -> str:
     entries = []
     for folder in relative_path.split("/"):

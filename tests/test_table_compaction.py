@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from tallymill.jobs import table_compaction
 from tallymill.jobs.table_compaction import CompactionResult, compact_table
 from tallymill.session import local_rows, overriding
 from tallymill.sources import catalog
-from tallymill.sources.table_files import FileTable
+from tallymill.sources.table_files import FileTable, split_by_file
 from tallymill.sources.table_twin import Twin
-from tests.support import SimulatedStop, assert_rows, read_tree, stop
+from tests.support import SimulatedStop, assert_rows, plan_of, read_tree, stop
 
 ROWS = [*((no // 2, "a") for no in range(6)), (None, "b"), (None, "b"), (7, "b"), (8, "c")]
 LAYOUTS = ["parquet PARTITIONED BY (part)", "orc"]
@@ -36,6 +38,13 @@ class SmallFiles:
         with overriding(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             local_rows(self.spark, rows, self.schema).coalesce(1).write.insertInto(self.name, overwrite=True)
 
+    def add_files(self, files):
+        """Add Parquet files of ``value`` and ``part`` under the given names, with the name as ``part``."""
+        for name, values in files.items():
+            columns = {"value": pa.array(values, pa.int32()), "part": pa.array([name] * len(values), pa.string())}
+            pq.write_table(pa.table(columns), self.folder / name)
+        self.spark.catalog.refreshTable(self.name)
+
     def is_tidy(self):
         return [path.name for path in self.folder.parent.iterdir()] == ["small_files"]
 
@@ -133,6 +142,54 @@ def test_an_unpartitioned_table_keeps_its_format_and_properties(spark, database,
     assert_rows(table.rows(), ROWS)
 
 
+@pytest.mark.parametrize(("most_scans", "shuffled"), [(4, False), (3, True)])
+def test_few_groups_are_merged_without_a_shuffle_into_the_same_files(
+    spark, database, monkeypatch, most_scans, shuffled
+):
+    table = SmallFiles(spark, database, using="parquet")
+    names = ["a b", "a!", "a%20b", "a+b", "a[1]", "az", "aé", "a😀"]
+    table.add_files(dict.fromkeys(names, [1, 1, None]) | {"az": []})
+    (table.folder / "blank").touch()
+    grouped, in_groups = [], table_compaction._in_groups
+    monkeypatch.setattr(table_compaction, "_in_groups", lambda *args: grouped.append(in_groups(*args)) or grouped[-1])
+    monkeypatch.setattr(table_compaction, "_SCANS_PER_STEP", most_scans)
+
+    # Merging schemas would need a footer in the blank file.
+    assert compact_table(spark, table.name, file_num=4, merge_schemas=False) == CompactionResult("compacted", 8, 4)
+    assert ("Exchange" in plan_of(grouped[0])) == shuffled
+    merged = [set(pq.read_table(path)["part"].to_pylist()) for path in sorted(table.folder.glob("part-*"))]
+    assert merged == [{"a b", "a!"}, {"a%20b", "a+b"}, {"a[1]"}, {"aé", "a😀"}]
+    assert_rows(table.rows(), [(value, name) for name in names if name != "az" for value in (1, 1, None)])
+
+
+def test_each_part_of_a_split_scan_opens_only_its_own_files(spark, database):
+    table = SmallFiles(spark, database, using="parquet")
+    table.add_files(dict.fromkeys("abcdef", [1]))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert [part.rdd.getNumPartitions() for part in split_by_file(table.rows(), ["b", "e"])] == [1, 3, 2]
+
+
+@pytest.mark.parametrize("column", ["part char(1)", "part varchar(1)", "_metadata string"])
+def test_columns_that_may_hide_file_names_do_not_hinder_compaction(spark, database, column):
+    table = SmallFiles(spark, database, f"value int, {column}", "orc")
+    table.schema = "value int, part string"
+    table.append(ROWS)
+    assert compact_table(spark, table.name, file_num=2) == CompactionResult("compacted", 10, 2)
+    assert table.files().total() == 2
+    assert_rows(table.rows(), ROWS)
+
+
+@pytest.mark.parametrize("late_file", ["a", "z z"])
+def test_an_unlisted_file_stops_the_replacement_of_an_unpartitioned_table(spark, database, monkeypatch, late_file):
+    table = SmallFiles(spark, database, using="parquet")
+    table.add_files(dict.fromkeys("bcd", [1]))
+    monkeypatch.setattr(FileTable, "adopt_file_columns", lambda *_: table.add_files({late_file: [1]}))
+    with pytest.raises(VerificationError):
+        compact_table(spark, table.name, file_num=2)
+    assert_rows(table.rows(), [(1, name) for name in (*"bcd", late_file)])
+    assert table.is_tidy()
+
+
 def test_a_column_that_only_newer_files_have_survives(spark, database):
     table = SmallFiles(spark, database, "id int", "parquet")
     table.append([(1,), (2,)])
